@@ -1,11 +1,12 @@
 """The Spark session and the data folders of the tests."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from tests.support import Landing
+from tests.support import Landing, changed_settings
 from trilane import build_session
 
 
@@ -16,6 +17,7 @@ def spark():
         "trilane-tests",
         "local[*]",
         {
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.ui.showConsoleProgress": "false",
@@ -42,19 +44,8 @@ def data_dir():
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def change(values):
-        for name, value in values.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as stack:
+        yield lambda values: stack.enter_context(changed_settings(spark, values))
 
 
 @pytest.fixture

@@ -3,16 +3,20 @@
 import json
 import math
 import os
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from importlib import import_module
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from trilane.sources.store import Transaction
 from trilane.sources.tables import SCHEMAS, read_table
 
 NOON = datetime(2025, 10, 24, 12, tzinfo=UTC)
@@ -23,6 +27,40 @@ def at(seconds=0, **more):
     return NOON + timedelta(seconds=seconds, **more)
 
 
+@contextmanager
+def changed_settings(spark, values):
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+class Stopped(Exception):
+    """The made-up failure with which a test interrupts a job."""
+
+
+@contextmanager
+def stopped_before_writing(table_name):
+    """Expect the block to be interrupted when it comes to write the named table."""
+    replace = Transaction.replace
+
+    def failing(changes, table, *arguments, **named):
+        if table.name == table_name and table_name in changes.table_names():
+            raise Stopped(table_name)
+        replace(changes, table, *arguments, **named)
+
+    with patch.object(Transaction, "replace", failing), pytest.raises(Stopped):
+        yield
+
+
 def arrow_table(schema, rows):
     """Rows given as tuples, or as dicts whose missing columns are null."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
@@ -46,6 +84,12 @@ def tuples(result, *columns):
     return sorted((tuple(row.values()) for row in records(chosen)), key=_sort_key)
 
 
+def evaluate(spark, data_type, values, function):
+    """A column function applied to each of the values, in their order."""
+    rows = frame(spark, f"position INT, value {data_type}", list(enumerate(values)))
+    return [result for _, result in tuples(rows, "position", function(rows["value"]).alias("out"))]
+
+
 def assert_same_rows(actual, expected):
     """Compare two lists of tuples as multisets, allowing for rounding in floats."""
     assert len(actual) == len(expected)

@@ -1,23 +1,74 @@
 """Every query whose result SQL can state must return what DuckDB computes."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_matches_sql, sql_of
+from tests.support import Landing, assert_matches_sql, changed_settings, sql_of
 from trilane import queries
+from trilane.sources.tables import MissingInput
 
 RESTATED = [name for name in queries.__all__ if sql_of(getattr(queries, name))]
+NEED_AIR_STATES = {"air_ingest", "air_dashboard_refresh", "all_feeds_load"}
+
+# With these, small tables get the plans of large ones: sliced hot keys and shuffled joins.
+CLUSTER_PLANS = {"spark.trilane.minSliceRows": "4", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+def run_side_by_side(request, spark, folder, settings):
+    """Start the selected queries of a test class together; one alone leaves most cores idle."""
+
+    def check(name):
+        query = getattr(queries, name)
+        result = query(spark, folder)
+        if sql_of(query):
+            assert_matches_sql(result, folder, sql_of(query))
+        return result
+
+    tests = (item for item in request.session.items if item.cls is request.cls)
+    names = sorted({item.callspec.params["name"] for item in tests})
+    with changed_settings(spark, settings), ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(check, name) for name in names}
 
 
 @pytest.mark.parametrize("name", RESTATED)
-def test_query_matches_sql(spark, data_dir, name):
-    query, folder = getattr(queries, name), data_dir("sf0.01")
-    assert_matches_sql(query(spark, folder), folder, sql_of(query))
+class TestOrdinaryTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def checks(cls, request, spark, data_dir):
+        yield from run_side_by_side(request, spark, data_dir("sf0.01"), {})
+
+    def test_query_matches_sql(self, checks, name):
+        checks[name].result()
+
+    def test_plan_has_no_cross_join_and_no_row_wise_python(self, checks, name, capsys):
+        checks[name].result().explain()
+        plan = capsys.readouterr().out
+        assert not any(slow in plan for slow in ("Cartesian", "NestedLoop", "BatchEvalPython"))
 
 
 @pytest.mark.parametrize("name", RESTATED)
-def test_query_matches_sql_on_odd_rows_with_the_plans_of_a_cluster(
-    spark, data_dir, settings, tiny_slices, name
-):
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    query, folder = getattr(queries, name), data_dir("odd")
-    assert_matches_sql(query(spark, folder), folder, sql_of(query))
+class TestOddTablesWithClusterPlans:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def checks(cls, request, spark, data_dir):
+        yield from run_side_by_side(request, spark, data_dir("odd"), CLUSTER_PLANS)
+
+    def test_query_matches_sql(self, checks, name):
+        checks[name].result()
+
+
+@pytest.mark.parametrize("name", queries.__all__)
+class TestEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def checks(cls, request, spark, tmp_path_factory):
+        folder = Landing(spark, tmp_path_factory.mktemp("empty")).fill_up().dir
+        yield from run_side_by_side(request, spark, folder, {})
+
+    def test_query_copes(self, checks, name):
+        if name in NEED_AIR_STATES:
+            assert isinstance(checks[name].exception(), MissingInput)
+        else:
+            result = checks[name].result()
+            assert name in RESTATED or result.isEmpty()

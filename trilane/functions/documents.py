@@ -2,38 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "faulty",
+    "columnNameOfCorruptRecord": "_faulty",
 }
 
 _STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+)'
 
 
-def json_document(text: Column | str, schema: str) -> Column:
-    """Parse a JSON object into a struct, once per row; anything but a whole object gives null.
+def with_document(rows: DataFrame, text: Column | str, schema: str) -> DataFrame:
+    """Add ``document``, a JSON object parsed into a struct; anything but a whole object is null.
 
     ``from_json`` alone returns what it could read of a cut-off document and ignores text after
     the closing brace. Parsing inside an envelope with an end marker shows both. A member of the
     wrong type is null and leaves the rest of the document readable.
-
-    The result is a generator of exactly one row, to be used with ``withColumn``. Catalyst would
-    copy a plain expression into every filter on it and parse the text again each time.
     """
-    enveloped = F.concat(F.lit('{"body":'), text, F.lit(',"ended":true}'))
+    enveloped = F.concat(F.lit('{"_body":'), text, F.lit(',"_ended":true}'))
     envelope = F.from_json(
-        enveloped, f"body STRUCT<{schema}>, ended BOOLEAN, faulty STRING", _STRICT_JSON
+        enveloped, f"_body STRUCT<{schema}>, _ended BOOLEAN, _faulty STRING", _STRICT_JSON
+    )
+    well_formed = F.col("_faulty").isNull() | F.try_parse_json("_faulty").isNotNull()
+    # Catalyst would copy a plain expression into every filter on it, and parse again each time.
+    # It cannot do that with a generator, and this one yields exactly one row.
+    return rows.select("*", F.inline(F.array(envelope))).select(
+        *rows.columns, F.when(F.col("_ended") & well_formed, F.col("_body")).alias("document")
     )
-
-    def body_if_sound(parsed: Column) -> Column:
-        well_formed = parsed["faulty"].isNull() | F.try_parse_json(parsed["faulty"]).isNotNull()
-        return F.when(parsed["ended"] & well_formed, parsed["body"])
-
-    return F.explode(F.transform(F.array(envelope), body_if_sound))
 
 
 def numbers_as_text(document: Column | str) -> Column:

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trilane.operators.joins import spread_join
+from trilane.operators.keyed import first_per_key
+from trilane.session import shuffle_partitions
 
 MAX_EDITS = 2
 # A text has about half its squared length in deletion variants, so longer ones go by thirds.
@@ -36,17 +38,17 @@ def _short_candidates(texts: DataFrame, dictionary: DataFrame) -> DataFrame:
     text by way of that variant, so the smallest of them stands for all. That bounds the partners
     of a variant by its length, however many similar entries there are.
     """
-    index = (
-        _deletion_variants(dictionary, "entry", _SHORT_LENGTH)
-        .groupBy("variant", "first_gap", "second_gap")
-        .agg(F.min("entry").alias("entry"))
-    )
+    variants = _deletion_variants(dictionary, "entry", _SHORT_LENGTH)
+    index = first_per_key(variants, ["variant", "first_gap", "second_gap"], "entry")
     probes = _deletion_variants(texts, "text", _SHORT_LENGTH + MAX_EDITS)
-    return probes.join(index.hint("shuffle_hash"), "variant").select("text", "entry")
+    return probes.join(index, "variant").select("text", "entry")
 
 
 def _deletion_variants(rows: DataFrame, name: str, longest: int) -> DataFrame:
-    """One row per way of deleting up to two characters; a gap at position 0 deletes nothing."""
+    """One row per way of deleting up to two characters; a gap at position 0 deletes nothing.
+
+    The rows multiply about a hundredfold here, so they are spread over all tasks first.
+    """
     text, first, second = F.col(name), F.col("first_gap"), F.col("second_gap")
     remaining = (
         F.substr(text, F.lit(1), first - 1),
@@ -55,6 +57,7 @@ def _deletion_variants(rows: DataFrame, name: str, longest: int) -> DataFrame:
     )
     return (
         rows.where(F.length(text) <= longest)
+        .repartition(shuffle_partitions(rows.sparkSession), name)
         .withColumn("second_gap", F.explode(F.sequence(F.lit(0), F.length(text))))
         .withColumn("first_gap", F.explode(F.sequence(F.lit(0), F.greatest(second - 1, F.lit(0)))))
         .withColumn("variant", F.concat(*remaining))

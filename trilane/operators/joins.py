@@ -19,12 +19,12 @@ BLOCK_ROWS = 2048
 _SAMPLES_PER_BLOCK = 32
 
 
-def broadcast_if_small(frame: DataFrame, items: Column) -> DataFrame:
+def broadcast_if_small(frame: DataFrame, items: Column | int = 1) -> DataFrame:
     """Compute a lookup frame, and mark it for broadcast only if its measured size allows.
 
     ``items`` is the number of fixed-size entries in a row. A larger frame is joined by a shuffle.
     """
-    lookup, size = checkpoint_measured(frame, items=F.zeroifnull(F.sum(items)))
+    lookup, size = checkpoint_measured(frame, items=F.zeroifnull(F.sum(F.lit(items))))
     return _hinted(lookup, size["items"])
 
 

@@ -2,42 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trilane.operators.ranking import with_global_rank
 
 
-def first_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Column | str, **aggregates: Column
-) -> DataFrame:
-    """Per key the row with the lowest ``order``; see ``last_per_key``."""
-    return _pick(rows, keys, F.min_by, order, aggregates)
-
-
-def last_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Column | str, **aggregates: Column
-) -> DataFrame:
-    """Per key the row with the highest ``order``, nulls in other columns included.
+def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
+    """Per key the first row in ``order``. Rows of one key that tie must be copies.
 
-    Rows of one key that tie in ``order`` must be copies. ``aggregates`` run over all rows of the
-    key and replace or add columns. This is an aggregation, not a window: a hot key shrinks to one
-    row per task before the shuffle, and Catalyst drops the columns that nobody reads.
+    Spark applies the rank limit in every task before the shuffle (a partial ``WindowGroupLimit``),
+    so even a key that holds most of the rows arrives as one row per task.
     """
-    return _pick(rows, keys, F.max_by, order, aggregates)
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
-def _pick(
-    rows: DataFrame,
-    keys: Sequence[str],
-    choose: Callable[[str, Column | str], Column],
-    order: Column | str,
-    aggregates: dict[str, Column],
+def merge_per_key(
+    rows: DataFrame, keys: Sequence[str], recency: Column | str, **aggregates: Column
 ) -> DataFrame:
-    chosen = {name: choose(name, order) for name in rows.columns if name not in keys}
-    return rows.groupBy(*keys).agg(*(v.alias(name) for name, v in (chosen | aggregates).items()))
+    """Per key the row with the greatest ``recency``, nulls included. Works on streams too.
+
+    ``aggregates`` run over all rows of the key and replace or add columns.
+    """
+    taken = [name for name in rows.columns if name not in keys and name not in aggregates]
+    merged = rows.groupBy(*keys).agg(
+        F.max_by(F.struct(*taken), recency).alias("_winner"),
+        *(aggregate.alias(name) for name, aggregate in aggregates.items()),
+    )
+    return merged.select(*keys, "_winner.*", *aggregates)
 
 
 def new_surrogate_keys(

@@ -11,13 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trilane.functions.geo import point
 from trilane.operators.joins import broadcast_if_small
 
 # A power of two, so that finding a coordinate's cell involves no rounding.
-CELLS_PER_DEGREE = 4
-
-_OUTSIDE, _INSIDE, _ON_RING = 0, 1, 2
+CELLS_PER_DEGREE = 2
 
 
 def with_containing_areas(
@@ -29,101 +26,80 @@ def with_containing_areas(
     polygon's first ring is its outline and the others are holes. Geometry is planar, and a point
     on any ring is outside.
     """
-    y, x = point()
-    shapes = F.col("shapes")
-    size = F.aggregate(shapes, F.lit(0), lambda total, shape: total + 1 + _edge_count(shape))
-    index = broadcast_if_small(_cell_index(areas, name), items=size)
-    containing = F.filter(shapes, lambda s: s["rings"].isNull() | _contains(s["rings"], x, y))
+    index = broadcast_if_small(_cell_index(areas, name), items=F.col("_n_items"))
+    tested = f"filter(_doubtful, shape -> {_encloses('shape.rings', 'longitude', 'latitude')}).area"
+    containing = f"""CASE WHEN size(_doubtful) > 0 THEN array_union(_certain, {tested})
+        ELSE coalesce(_certain, array()) END"""
     return (
-        points.withColumns({"_column": _cell(x), "_row": _cell(y)})
+        points.withColumns({"_column": _cell("longitude"), "_row": _cell("latitude")})
         .join(index, ["_column", "_row"], "left")
-        .select(
-            *points.columns,
-            F.coalesce(F.array_distinct(containing["area"]), F.array()).alias(output),
-        )
+        .select(*points.columns, F.expr(containing).alias(output))
     )
 
 
-def _cell(degrees: Column) -> Column:
-    return F.floor(degrees * CELLS_PER_DEGREE)
+def _cell(degrees: str) -> Column:
+    return F.expr(f"try_cast(floor({degrees} * {CELLS_PER_DEGREE}) AS INT)")
+
+
+def _encloses(rings: str, x: str, y: str) -> str:
+    """SQL for: the point is inside the outline and outside every hole.
+
+    Each edge to the east of the point flips a sign, and an edge through it makes the sign 0. The
+    product is thus -1 inside a ring, 1 outside and 0 on it.
+    """
+    side = f"(e.x2 - e.x1) * ({y} - e.y1) - (e.y2 - e.y1) * ({x} - e.x1)"
+    return f"""array_contains({rings}.is_hole, false) AND forall({rings}, ring ->
+        if(ring.is_hole, 1, -1) = aggregate(ring.edges, 1, (sign, e) -> sign * CASE
+            WHEN {y} < e.y1 OR {y} > e.y2 THEN 1
+            WHEN {side} > 0 THEN if({y} < e.y2, -1, 1)
+            WHEN {side} = 0 AND {x} >= least(e.x1, e.x2) AND {x} <= greatest(e.x1, e.x2) THEN 0
+            ELSE 1 END))"""
 
 
 def _edges(areas: DataFrame, name: str) -> DataFrame:
     """One row per edge, pointing north, so that neighbours compute a shared edge alike."""
-    start, end = (
-        F.struct(F.col(f"ends.{side}.lat").alias("y"), F.col(f"ends.{side}.lon").alias("x"))
-        for side in ("vertices", "successors")
-    )
-    low, high = F.least(start, end), F.greatest(start, end)
+    successor = "vertices[(corner + 1) % size(vertices)]"
     return (
         areas.select(F.col(name).alias("area"), F.posexplode("polygons").alias("polygon", "rings"))
-        .select("area", "polygon", F.posexplode("rings").alias("ring", "vertices"))
-        .withColumn(
-            "successors",
-            F.concat(F.slice("vertices", 2, F.size("vertices")), F.slice("vertices", 1, 1)),
+        .select("area", "polygon", F.posexplode("rings").alias("ring_no", "vertices"))
+        .selectExpr(
+            "area",
+            "polygon",
+            "ring_no",
+            f"""explode(transform(vertices, (vertex, corner) -> sort_array(array(
+                struct(vertex.lat AS y, vertex.lon AS x),
+                struct({successor}.lat AS y, {successor}.lon AS x))))) AS ends""",
         )
-        .withColumn("ends", F.explode(F.arrays_zip("vertices", "successors")))
-        .withColumns({"x1": low["x"], "y1": low["y"], "x2": high["x"], "y2": high["y"]})
-        .select("area", "polygon", "ring", F.struct("x1", "y1", "x2", "y2").alias("edge"))
+        .selectExpr("*", "ends[0].x AS x1", "ends[0].y AS y1", "ends[1].x AS x2", "ends[1].y AS y2")
+        .withColumns({"west": _cell("least(x1, x2)"), "east": _cell("greatest(x1, x2)")})
     )
 
 
 def _cell_index(areas: DataFrame, name: str) -> DataFrame:
-    """Per cell the polygons that may contain its points; ``rings`` is null where one surely does."""
-
-    def west(edge: Column) -> Column:
-        return _cell(F.least(edge["x1"], edge["x2"]))
-
-    def east(edge: Column) -> Column:
-        return _cell(F.greatest(edge["x1"], edge["x2"]))
-
-    edge, column, rings = F.col("edge"), F.col("_column"), F.col("rings")
+    """Per cell the areas that certainly contain its points, and the polygons that may."""
     grid_rows = (
         _edges(areas, name)
-        .withColumn("_row", F.explode(F.sequence(_cell(edge["y1"]), _cell(edge["y2"]))))
+        .withColumn("_row", F.explode(F.sequence(_cell("y1"), _cell("y2"))))
         .repartition("_row")
-        .groupBy("_row", "area", "polygon", "ring")
-        .agg(F.collect_list(edge).alias("edges"))
+        .groupBy("_row", "area", "polygon", "ring_no")
+        .agg(F.expr("collect_list(struct(x1, y1, x2, y2, west, east)) AS edges"))
         .groupBy("_row", "area", "polygon")
-        .agg(F.collect_list(F.struct((F.col("ring") > 0).alias("is_hole"), "edges")).alias("rings"))
-    )
-    all_edges = F.flatten(rings["edges"])
-    columns = F.sequence(
-        F.array_min(F.transform(all_edges, west)), F.array_max(F.transform(all_edges, east))
-    )
-    touched = F.exists(all_edges, lambda e: column.between(west(e), east(e)))
-    centre = ((F.col(axis) + 0.5) / CELLS_PER_DEGREE for axis in ("_column", "_row"))
-    reachable = F.transform(
-        rings, lambda ring: ring.withField("edges", F.filter(ring["edges"], lambda e: east(e) >= column))
+        .agg(F.expr("collect_list(struct(ring_no > 0 AS is_hole, edges)) AS rings"))
+        .withColumn("edges", F.flatten("rings.edges"))
     )
+    centre = (f"(({axis} + 0.5D) / {CELLS_PER_DEGREE})" for axis in ("_column", "_row"))
+    reachable = """transform(rings, ring ->
+        struct(ring.is_hole AS is_hole, filter(ring.edges, e -> e.east >= _column) AS edges))"""
     return (
-        grid_rows.withColumn("_column", F.explode(columns))
-        .where(touched | _contains(rings, *centre))
-        .select("_column", "_row", F.struct("area", F.when(touched, reachable).alias("rings")).alias("shape"))
+        grid_rows.withColumn(
+            "_column", F.explode(F.sequence(F.array_min("edges.west"), F.array_max("edges.east")))
+        )
+        .withColumn("touched", F.expr("exists(edges, e -> e.west <= _column AND _column <= e.east)"))
+        .where(f"touched OR {_encloses('rings', *centre)}")
         .groupBy("_column", "_row")
-        .agg(F.collect_list("shape").alias("shapes"))
-    )
-
-
-def _edge_count(shape: Column) -> Column:
-    return F.zeroifnull(F.array_size(F.flatten(shape["rings"]["edges"])))
-
-
-def _contains(rings: Column, x: Column, y: Column) -> Column:
-    """Whether the point is inside the outline and outside every hole, by counting crossings."""
-
-    def cross(state: Column, edge: Column) -> Column:
-        x1, y1, x2, y2 = (edge[part] for part in ("x1", "y1", "x2", "y2"))
-        side = (x2 - x1) * (y - y1) - (y2 - y1) * (x - x1)
-        return (
-            F.when((state == _ON_RING) | (y < y1) | (y > y2), state)
-            .when((side == 0) & x.between(F.least(x1, x2), F.greatest(x1, x2)), _ON_RING)
-            .when((side > 0) & (y < y2), _INSIDE - state)
-            .otherwise(state)
+        .agg(
+            F.expr("collect_set(area) FILTER (WHERE NOT touched) AS _certain"),
+            F.expr(f"collect_list(if(touched, struct(area, {reachable} AS rings), null)) _doubtful"),
+            F.expr("sum(if(touched, 1 + size(edges), 1)) AS _n_items"),
         )
-
-    def admits(ring: Column) -> Column:
-        needed = F.when(ring["is_hole"], _OUTSIDE).otherwise(_INSIDE)
-        return F.aggregate(ring["edges"], F.lit(_OUTSIDE), cross) == needed
-
-    return F.array_contains(rings["is_hole"], False) & F.forall(rings, admits)
+    )

@@ -37,9 +37,9 @@ def pairs_nearby(
     """Pairs of rows at most ``radius_km`` apart, as structs ``probe`` and ``target``.
 
     ``within`` gives the greatest allowed difference for further numeric columns, such as time.
-    ``may_pair`` compares the two rows' ``owner``. It is applied to whole boxes, so the many rows
-    of one owner that lie next to each other are never paired only to be filtered out. The result
-    also has ``distance_km``. Both inputs are read twice.
+    ``may_pair`` compares the two rows' ``owner``, which may be null. It is applied to whole boxes,
+    so the many rows of one owner that lie next to each other are never paired only to be filtered
+    out. The result also has ``distance_km``. Both inputs are read twice.
     """
     reach = {axis: radius_km for axis in _SPACE} | dict(within)
     width = {axis: distance * _REACHES_PER_CELL for axis, distance in reach.items()}
@@ -53,10 +53,15 @@ def pairs_nearby(
             *reach,
         )
 
+    is_self_join = probes is targets
     probes, targets = located(probes, "probe"), located(targets, "target")
     probe_visit, target_visit = ["probe_cell", "probe_owner"], ["target_cell", "target_owner"]
     probe_boxes = checkpoint(_boxes(probes, probe_visit, reach, "probe"))
-    target_boxes = checkpoint(_boxes(targets, target_visit, reach, "target"))
+    target_boxes = _boxes(targets, target_visit, reach, "target")
+    if is_self_join:
+        target_boxes = probe_boxes.toDF(*target_boxes.columns)
+    else:
+        target_boxes = checkpoint(target_boxes)
     meetings = (
         spread_join(
             _in_reached_cells(probe_boxes, reach, width),
@@ -66,11 +71,15 @@ def pairs_nearby(
         .where(may_pair(F.col("probe_owner"), F.col("target_owner")) & _boxes_in_reach(reach))
         .select(*probe_visit, *target_visit)
     )
+
+    def with_rows(boxes: DataFrame, rows: DataFrame, side: str) -> DataFrame:
+        members = rows.selectExpr(f"{side}_cell AS cell", f"{side}_owner AS owner", side)
+        in_box = F.expr(f"cell = {side}_cell AND owner <=> {side}_owner")
+        return boxes.join(members, in_box).drop("cell", "owner", f"{side}_cell", f"{side}_owner")
+
     close = [F.abs(F.col("probe")[axis] - F.col("target")[axis]) <= within[axis] for axis in within]
     return (
-        probes.select(*probe_visit, "probe")
-        .join(meetings, probe_visit)
-        .join(targets.select(*target_visit, "target"), target_visit)
+        with_rows(with_rows(meetings, probes, "probe"), targets, "target")
         .withColumn("distance_km", great_circle_km(point("probe."), point("target.")))
         .where(reduce(and_, [*close, F.col("distance_km") <= radius_km]))
         .select("probe", "target", "distance_km")

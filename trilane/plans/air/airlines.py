@@ -59,8 +59,7 @@ def airline_lookup(airlines: DataFrame, one_per_code: bool = False) -> DataFrame
     if not one_per_code:
         return lookup
     inactive = ~F.col("airline_active").eqNullSafe("Y")
-    chosen = first_per_key(lookup, ["airline_icao_code"], F.struct(inactive, *AIRLINE_DETAILS))
-    return chosen.select(lookup.columns)
+    return first_per_key(lookup, ["airline_icao_code"], inactive, *AIRLINE_DETAILS)
 
 
 def with_airline(rows: DataFrame, lookup: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trilane.functions.geo import EARTH_RADIUS_KM, GERMAN_BOX, Box
@@ -24,17 +24,20 @@ from trilane.sources.scratch import checkpoint, checkpoint_measured
 MIN_SPAN_KM = 150.0
 MAX_DETOUR = 1.5
 
-# A corridor's core holds at least this many flights, and this share of all.
-MIN_CORE_FLIGHTS = 3
-MIN_CORE_SHARE = 0.006
+# A corridor's core holds at least this share of all flights, and exceeds the traffic around it by
+# this many standard deviations of a Poisson count.
+MIN_CORE_SHARE = 0.005
+MIN_SIGNIFICANCE = 4.0
 
 _HEADING_BINS = 90
 _OFFSET_BIN_KM = 12.0
 _BOW_BIN_KM = 20.0
 _BIN = ["heading_bin", "offset_bin", "bow_bin"]
-# A corridor's core reaches one bin from its peak and its catchment two; peaks keep further apart.
-_CORE_BINS, _CATCHMENT_BINS, _PEAK_DISTANCE_BINS = 1, 2, 3
+# A corridor's core reaches one bin from its peak and its catchment two; its surroundings reach three.
+_CORE_BINS, _CATCHMENT_BINS, _SURROUNDING_BINS = 1, 2, 3
 _WAYPOINT_SPACING_KM = 100.0
+# A few stray flights must not prolong a centre line: the share of its best waypoint's points.
+_MIN_WAYPOINT_SUPPORT = 0.05
 
 
 def track_shapes(positions: DataFrame, airspace: Box = GERMAN_BOX) -> DataFrame:
@@ -100,20 +103,27 @@ def _spread(bins: DataFrame, distance: int) -> DataFrame:
 
 def corridor_bins(shapes: DataFrame, min_core_flights: float) -> DataFrame:
     """The histogram bins that belong to a corridor, which is named by its ``peak``."""
-    histogram = shapes.groupBy(_BIN).agg(F.count("*").alias("n"))
+    histogram = checkpoint(shapes.groupBy(_BIN).agg(F.count("*").alias("n")))
+
+    def flights_within(distance: int, name: str) -> DataFrame:
+        return _spread(histogram, distance).groupBy(_BIN).agg(F.sum("n").alias(name))
+
+    # Scattered traffic is even in heading and offset but hardly ever bows, so areas are compared.
+    core_area, whole_area = ((2 * bins + 1) ** 2 for bins in (_CORE_BINS, _SURROUNDING_BINS))
+    density = F.col("density")
+    by_chance = (F.col("around") - density) * core_area / (whole_area - core_area)
     cores = checkpoint(
-        _spread(histogram, _CORE_BINS)
-        .groupBy(_BIN)
-        .agg(F.sum("n").alias("density"))
-        .where(F.col("density") >= min_core_flights)
-        .join(histogram, _BIN)
+        histogram.join(flights_within(_CORE_BINS, "density"), _BIN)
+        .join(flights_within(_SURROUNDING_BINS, "around"), _BIN)
+        .where(density >= min_core_flights)
+        .where(density >= by_chance + MIN_SIGNIFICANCE * F.sqrt(by_chance + 1))
         .select(*_BIN, F.struct("density", "n", *_BIN).alias("peak"))
     )
 
     def strongest_within(candidates: DataFrame, distance: int) -> DataFrame:
         return _spread(candidates, distance).groupBy(_BIN).agg(F.max("peak").alias("peak"))
 
-    peaks = cores.intersect(strongest_within(cores, _PEAK_DISTANCE_BINS))
+    peaks = cores.intersect(strongest_within(cores, _SURROUNDING_BINS))
     return strongest_within(peaks, _CATCHMENT_BINS)
 
 
@@ -125,7 +135,9 @@ def _centre_lines(members: DataFrame) -> DataFrame:
     return (
         members.select("peak", F.inline(F.array("first", "middle", "last")))
         .groupBy("peak", F.floor(along / _WAYPOINT_SPACING_KM).alias("stretch"))
-        .agg(waypoint.alias("waypoint"))
+        .agg(waypoint.alias("waypoint"), F.count("*").alias("n"))
+        .withColumn("most", F.max("n").over(Window.partitionBy("peak")))
+        .where(F.col("n") >= _MIN_WAYPOINT_SUPPORT * F.col("most"))
         .groupBy("peak")
         .agg(F.sort_array(F.collect_list(F.struct("stretch", "waypoint"))).alias("line"))
         .select("peak", F.col("line.waypoint").alias("centre_line"))
@@ -137,7 +149,7 @@ def corridors(
 ) -> DataFrame:
     """One row per one-way corridor, the busiest first, with its traffic and centre line."""
     shapes, total = checkpoint_measured(track_shapes(positions, airspace), flights=F.count("*"))
-    bins = corridor_bins(shapes, max(MIN_CORE_FLIGHTS, min_share * total["flights"]))
+    bins = corridor_bins(shapes, min_share * total["flights"])
     members = shapes.join(bins, _BIN)
     mean_heading = F.degrees(F.atan2(F.avg(F.sin("heading")), F.avg(F.cos("heading"))))
     traffic = members.groupBy("peak").agg(

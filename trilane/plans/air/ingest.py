@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trilane.functions.times import utc_day
-from trilane.operators.keyed import last_per_key
+from trilane.operators.keyed import merge_per_key
 from trilane.plans.air.geofence import Geofence, lacks_key, read_geofence
 from trilane.plans.air.routes import ROUTE_LOOKBACK_SECONDS, flights_timed, with_routes
 from trilane.plans.air.states import POSITION_KEY, distinct_positions, latest_aircraft
 from trilane.plans.loading import take_unread
-from trilane.sources.scratch import checkpoint_measured, staged
+from trilane.sources.scratch import checkpoint, checkpoint_measured
 from trilane.sources.store import Store, Table, Transaction, open_store
 from trilane.sources.tables import SCHEMAS, MissingInput, read_table
 
@@ -51,7 +51,7 @@ def merge_aircraft(stored: DataFrame, seen: DataFrame, keep_known_route: bool =
         has_route = F.coalesce("departure_airport", "arrival_airport").isNotNull()
         for airport in ("departure_airport", "arrival_airport"):
             kept[airport] = F.max_by(airport, F.when(has_route, recency))
-    return last_per_key(both, AIRCRAFT.key, recency, **kept).drop("is_new")
+    return merge_per_key(both, AIRCRAFT.key, recency, **kept).drop("is_new")
 
 
 def upsert_aircraft(
@@ -93,9 +93,9 @@ def load_air(
             if states.isEmpty():
                 raise MissingInput("the air feed holds no states")
             return
-        with staged(store.spark, fence.keep(unread)) as kept:
-            upsert_aircraft(changes, kept, flights, keep_known_route)
-            append_positions(changes, kept)
+        kept = checkpoint(fence.keep(unread))
+        upsert_aircraft(changes, kept, flights, keep_known_route)
+        append_positions(changes, kept)
         changes.append(KEYLESS_STATES, unread.where(lacks_key()))
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trilane.functions.times import MICROS
+from trilane.operators.constraints import repeated_keys
+from trilane.operators.joins import broadcast_if_small
 from trilane.operators.proximity import pairs_nearby
 from trilane.plans.air.states import POSITION_KEY, is_airborne, read_positions
 from trilane.sources.scratch import checkpoint
@@ -33,9 +35,11 @@ def nearest_traffic(
         .withColumn("micros", F.unix_micros("observed_at"))
         .select("icao24", *_SITE)
     )
-    # A site with a single aircraft keeps its address; a shared one has none and meets its own.
-    sole_aircraft = F.when(F.count("*") == 1, F.min("icao24"))
-    sites = checkpoint(flying.groupBy(_SITE).agg(sole_aircraft.alias("icao24")))
+    shared_sites = broadcast_if_small(repeated_keys(flying, _SITE).select(_SITE))
+    # A site of one aircraft keeps its address. A shared one has none, and so meets its own too.
+    sites = flying.join(shared_sites, _SITE, "left_anti").unionByName(
+        shared_sites, allowMissingColumns=True
+    )
 
     def differ(site_owner: Column, aircraft: Column) -> Column:
         return ~site_owner.eqNullSafe(aircraft)
@@ -44,25 +48,35 @@ def nearest_traffic(
     company = checkpoint(
         pairs_nearby(sites, flying, "icao24", differ, radius_km, within)
         .where(F.abs(F.col("probe.altitude") - F.col("target.altitude")) < feet)
-        .groupBy(
-            *(F.col("probe")[name].alias(name) for name in _SITE),
-            F.col("probe.icao24").isNull().alias("shared"),
-            F.col("target.icao24").alias("nearest_icao24"),
-        )
+        .select("probe.*", F.col("target.icao24").alias("nearest_icao24"), "distance_km")
+        .groupBy(*_SITE, "icao24", "nearest_icao24")
         .agg(F.min("distance_km").alias("distance_km"))
     )
-    head_counts = company.groupBy(_SITE).agg(
-        (F.count("*") - F.max(F.col("shared").cast("int"))).alias("n_nearby")
+    is_shared = F.col("icao24").isNull()
+    residents = flying.join(shared_sites, _SITE, "left_semi")
+    return (
+        company.where(~is_shared)
+        .unionByName(_per_resident(company.where(is_shared), residents), allowMissingColumns=True)
+        .groupBy("icao24", F.timestamp_micros("micros").alias("observed_at"))
+        .agg(
+            F.coalesce(F.max("n_others"), F.count("*")).alias("n_nearby"),
+            F.min(F.struct("distance_km", "nearest_icao24")).alias("nearest"),
+        )
+        .select(*POSITION_KEY, "n_nearby", "nearest.nearest_icao24", "nearest.distance_km")
     )
-    # Of a site's two nearest aircraft, at least one is not the aircraft that asks.
+
+
+def _per_resident(company: DataFrame, residents: DataFrame) -> DataFrame:
+    """Hand each aircraft of a shared site the site's head count and its two nearest aircraft.
+
+    At least one of those two is not the aircraft itself, so it needs no more than that.
+    """
+    head_counts = company.groupBy(_SITE).agg((F.count("*") - 1).alias("n_others"))
     by_distance = Window.partitionBy(_SITE).orderBy("distance_km", "nearest_icao24")
     nearest_two = company.withColumn("place", F.row_number().over(by_distance)).where("place <= 2")
     return (
-        flying.join(nearest_two.join(head_counts, _SITE), _SITE)
+        residents.join(nearest_two.drop("icao24", "place").join(head_counts, _SITE), _SITE)
         .where(F.col("icao24") != F.col("nearest_icao24"))
-        .groupBy("icao24", F.timestamp_micros("micros").alias("observed_at"), "n_nearby")
-        .agg(F.min(F.struct("distance_km", "nearest_icao24")).alias("nearest"))
-        .select(*POSITION_KEY, "n_nearby", "nearest.nearest_icao24", "nearest.distance_km")
     )
 
 

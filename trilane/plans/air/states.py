@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trilane.functions.times import MINUTE, slot_start
-from trilane.operators.keyed import first_per_key, last_per_key
+from trilane.operators.keyed import first_per_key, merge_per_key
 from trilane.sources.tables import read_table
 
 BUCKET_SECONDS = 10 * MINUTE
@@ -62,7 +62,7 @@ def latest_aircraft(states: DataFrame) -> DataFrame:
             F.min("fetched_at").alias("first_seen"),
         )
     )
-    return last_per_key(identities, ["icao24"], "state_id", first_seen=F.min("first_seen"))
+    return merge_per_key(identities, ["icao24"], "state_id", first_seen=F.min("first_seen"))
 
 
 def read_positions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trilane.functions.text import restore_line_breaks
-from trilane.operators.keyed import last_per_key
+from trilane.operators.keyed import first_per_key
 from trilane.operators.ordered import KeyedOrder, following
 from trilane.sources.road_documents import (
     CONTENT_COLUMNS,
+    DELIVERY_ORDER,
     HTTP_OK,
     LIST_SERVICE,
     flatten_events,
@@ -18,11 +19,10 @@ from trilane.sources.road_documents import (
     parse_events,
 )
 from trilane.sources.scratch import checkpoint_measured
-from trilane.sources.tables import read_table
+from trilane.sources.tables import read_for_parsing, read_table
 
 MAIN_ROADS = tuple(f"A{number}" for number in range(1, 10))
 
-_DELIVERY_ORDER = ("response_id", "event_index")
 _WHOLE_MINUTES = r"\A[0-9]{1,6}\z"
 
 
@@ -71,10 +71,10 @@ def validate_runs(responses: DataFrame) -> DataFrame:
 def event_revisions(events: DataFrame, warnings: DataFrame) -> DataFrame:
     """Per event its number of changes, its last content, and whether the stored row differs."""
     deliveries, size = checkpoint_measured(
-        events.where("accepted").select("warning_id", *_DELIVERY_ORDER, *CONTENT_COLUMNS),
+        events.where("accepted").select("warning_id", *DELIVERY_ORDER, *CONTENT_COLUMNS),
         rows=F.count("*"),
     )
-    order = KeyedOrder.fit(deliveries, "warning_id", *_DELIVERY_ORDER, n_rows=size["rows"])
+    order = KeyedOrder.fit(deliveries, "warning_id", *DELIVERY_ORDER, n_rows=size["rows"])
     content, successor = F.struct(*CONTENT_COLUMNS), F.col("successor")
     latest = (
         order.scan(deliveries, successor=following(*CONTENT_COLUMNS))
@@ -102,12 +102,13 @@ def delays_by_highway(events: DataFrame) -> DataFrame:
         "run_at",
         "highway_name",
         "warning_id",
-        F.struct(*_DELIVERY_ORDER).alias("delivery"),
+        *DELIVERY_ORDER,
         (F.col("blocked_text") == "true").alias("blocked"),
         F.regexp_substr("delay_text", F.lit(_WHOLE_MINUTES)).cast("int").alias("minutes"),
     )
+    last_first = map(F.desc, DELIVERY_ORDER)
     return (
-        last_per_key(readings, ["run_at", "highway_name", "warning_id"], "delivery")
+        first_per_key(readings, ["warning_id", "run_at", "highway_name"], *last_first)
         .groupBy("run_at", "highway_name")
         .agg(
             F.count("*").alias("n_events"),
@@ -120,13 +121,13 @@ def delays_by_highway(events: DataFrame) -> DataFrame:
 
 
 def _read_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_events(read_table(spark, data_dir, "api_responses"))
+    return parse_events(read_for_parsing(spark, data_dir, "api_responses"))
 
 
 def road_event_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """All warnings and roadworks of the feed as typed rows, the unusable ones marked."""
     return _read_events(spark, data_dir).select(
-        *_DELIVERY_ORDER,
+        *DELIVERY_ORDER,
         "run_at",
         "highway_name",
         "event_type",
@@ -143,7 +144,7 @@ def road_list_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def road_run_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which road runs have failed responses, faulty events or an event listed twice."""
-    return validate_runs(read_table(spark, data_dir, "api_responses"))
+    return validate_runs(read_for_parsing(spark, data_dir, "api_responses"))
 
 
 def road_event_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,16 +21,16 @@ from trilane.plans.road.store import (
 )
 from trilane.session import run_together
 from trilane.sources.road_documents import (
-    CONTENT_COLUMNS,
+    DELIVERY_ORDER,
     EVENT_TYPES,
     LIST_SERVICE,
     flatten_events,
     has_failed,
     parse_documents,
 )
-from trilane.sources.scratch import checkpoint, staged
+from trilane.sources.scratch import checkpoint
 from trilane.sources.store import Store, Table, Transaction, open_store
-from trilane.sources.tables import read_table
+from trilane.sources.tables import read_for_parsing, read_table
 
 
 def get_or_create_ids(
@@ -71,25 +71,12 @@ def named_roads(documents: DataFrame) -> DataFrame:
     return documents.where("readable").select(names.alias("highway_name"))
 
 
-def first_versions(events: DataFrame) -> DataFrame:
-    """Every event as it was first delivered."""
-    described = events.select(
-        "warning_id",
-        "highway_name",
-        "event_type",
-        *CONTENT_COLUMNS,
-        F.struct("response_id", "event_index").alias("delivery"),
-    )
-    return first_per_key(described, ["warning_id"], "delivery")
-
-
 def load_roads(store: Store, responses: DataFrame, refuse_repeats: bool = False) -> None:
     """Load the road responses that the store has not seen, parents first, in one commit.
 
     Stored warnings never change. Failed responses and incomplete events go to quarantine tables.
     An event that a run lists twice is sighted once, or fails the load with ``refuse_repeats``.
     """
-    spark = store.spark
     with store.transaction() as changes:
         unread = take_unread(changes, responses, "response_id", "responses_loaded_up_to")
         if unread is None:
@@ -97,27 +84,28 @@ def load_roads(store: Store, responses: DataFrame, refuse_repeats: bool = False)
         documents = parse_documents(unread).withColumns(
             {"failed": has_failed(), "payload": F.when(has_failed(), F.col("payload"))}
         )
-        with staged(spark, flatten_events(documents, keep_empty=True)) as parsed:
-            accepted = parsed.where("accepted")
-            rejected = parsed.where(F.col("event_index").isNotNull() & ~F.col("accepted"))
-            if refuse_repeats:
-                require_unique(accepted, ["run_at", "warning_id"])
-            highways, runs, *_ = run_together(
-                spark,
-                lambda: register_highways(changes, named_roads(parsed)),
-                lambda: register_runs(changes, parsed.select("run_at")),
-                lambda: changes.append(FAILED_RESPONSES, parsed.where("failed")),
-                lambda: changes.append(REJECTED_EVENTS, rejected),
-            )
-            changes.insert_absent(WARNINGS, first_versions(accepted).join(highways, "highway_name"))
-            sighted = accepted.select("warning_id", "run_at").distinct()
-            changes.insert_absent(SIGHTINGS, sighted.join(runs, "run_at"))
+        parsed = checkpoint(flatten_events(documents, keep_empty=True))
+        accepted = parsed.where("accepted")
+        rejected = parsed.where(F.col("event_index").isNotNull() & ~F.col("accepted"))
+        if refuse_repeats:
+            require_unique(accepted, ["run_at", "warning_id"])
+        highways, runs, *_ = run_together(
+            store.spark,
+            lambda: register_highways(changes, named_roads(parsed)),
+            lambda: register_runs(changes, parsed.select("run_at")),
+            lambda: changes.append(FAILED_RESPONSES, parsed.where("failed")),
+            lambda: changes.append(REJECTED_EVENTS, rejected),
+        )
+        as_first_delivered = first_per_key(accepted, ["warning_id"], *DELIVERY_ORDER)
+        changes.insert_absent(WARNINGS, as_first_delivered.join(highways, "highway_name"))
+        sighted = accepted.select("warning_id", "run_at").distinct()
+        changes.insert_absent(SIGHTINGS, sighted.join(runs, "run_at"))
 
 
 def load_landed_roads(store: Store, data_dir: str) -> None:
     """Run the road load on a data folder."""
     create_missing_tables(store, data_dir, *ROAD_TABLES)
-    load_roads(store, read_table(store.spark, data_dir, "api_responses"))
+    load_roads(store, read_for_parsing(store.spark, data_dir, "api_responses"))
 
 
 def warning_register(roads: RoadTables) -> DataFrame:

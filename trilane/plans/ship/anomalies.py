@@ -25,7 +25,7 @@ IMPOSSIBLE_KNOTS = 60.0
 POSITION_ERROR_KM = 1.0
 DRIFT_KNOTS = 1.5
 # A movement is unusual where at most this share of the other ships shows it.
-UNUSUAL_SHARE = 0.02
+UNUSUAL_SHARE = 0.01
 
 # The shares of all waters weigh as much as this many ships of the area itself.
 _PRIOR_SHIPS = 2.0

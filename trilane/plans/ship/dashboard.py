@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trilane.functions.destinations import place_name
-from trilane.functions.documents import json_document, numbers_as_text
+from trilane.functions.documents import numbers_as_text, with_document
 from trilane.functions.geo import Point, point
 from trilane.functions.text import first_non_empty, one_decimal
 from trilane.functions.times import time_text
@@ -94,14 +94,14 @@ def map_points(candidates: DataFrame) -> DataFrame:
 
 def weather_cards(weather: DataFrame) -> DataFrame:
     """The display texts of each stored weather row; an unreadable document shows as no weather."""
-    document = json_document(numbers_as_text("weather"), "current: MAP<STRING, STRING>")
+    parsed = with_document(weather, numbers_as_text("weather"), "current: MAP<STRING, STRING>")
     current = F.col("document.current")
     has_weather = F.coalesce(F.size(current) > 0, F.lit(False))
     texts = {
         name: F.concat(F.coalesce(current[member], F.lit(NO_VALUE)), F.lit(unit))
         for name, (member, unit) in WEATHER_FIELDS.items()
     } | {"updated_text": time_text("updated_at"), "provider": F.col("provider")}
-    return weather.withColumn("document", document).select(
+    return parsed.select(
         "destination",
         has_weather.alias("has_weather"),
         *(F.when(has_weather, text).alias(name) for name, text in texts.items()),

@@ -21,7 +21,7 @@ from trilane.plans.ship.store import (
     stored_positions,
     with_corrections,
 )
-from trilane.sources.scratch import staged
+from trilane.sources.scratch import checkpoint
 from trilane.sources.ship_messages import (
     BROKEN,
     CORRECTION,
@@ -31,7 +31,7 @@ from trilane.sources.ship_messages import (
     parse_messages,
 )
 from trilane.sources.store import Store, Table, open_store
-from trilane.sources.tables import read_table
+from trilane.sources.tables import read_for_parsing
 
 log = logging.getLogger(__name__)
 
@@ -63,8 +63,7 @@ def load_ships(store: Store, messages: DataFrame, drop_untimed: bool = False) ->
         parsed = parse_messages(unread)
         if drop_untimed:
             parsed = parsed.where(~(is_kind(POSITION) & F.col("time_fallback")))
-        with staged(store.spark, parsed) as batch:
-            n_positions = changes.notes["positions_written"] = apply_messages(changes, batch)
+        n_positions = apply_messages(changes, checkpoint(parsed))
     log.info("wrote %d position messages", n_positions)
     return n_positions
 
@@ -122,10 +121,10 @@ def load_strict_runs(store: Store, messages: DataFrame, until: datetime | None =
             messages = messages.where(received >= F.timestamp_seconds(F.lit(logged + RUN_SECONDS)))
         if until is not None:
             messages = messages.where(received < slot_start(F.lit(until), RUN_SECONDS))
-        in_runs = parse_messages(messages).withColumn("run_start", slot_start(received, RUN_SECONDS))
-        with staged(store.spark, in_runs) as parsed:
-            changes.append(RUN_LOG, run_log(parsed, changes.read(REPORTS)))
-            apply_messages(changes, _of_sound_runs(parsed))
+        run_start = slot_start(received, RUN_SECONDS)
+        parsed = checkpoint(parse_messages(messages).withColumn("run_start", run_start))
+        changes.append(RUN_LOG, run_log(parsed, changes.read(REPORTS)))
+        apply_messages(changes, _of_sound_runs(parsed))
 
 
 def backfill_destinations(store: Store, messages: DataFrame | None = None) -> DataFrame:
@@ -143,8 +142,9 @@ def backfill_destinations(store: Store, messages: DataFrame | None = None) -> Da
         changed = changes.append(
             BACKFILL_LOG, differing.withColumnRenamed("destination", "new_destination")
         )
-        days = changes.partitions_of(REPORTS, changed)
-        changes.replace(REPORTS, with_corrections(changes.read(REPORTS, days), corrections), days)
+        if days := changes.partitions_of(REPORTS, changed):
+            corrected = with_corrections(changes.read(REPORTS, days), corrections)
+            changes.replace(REPORTS, corrected, days)
     return changed
 
 
@@ -157,14 +157,14 @@ def _open_with_positions(spark: SparkSession, data_dir: str, store_dir: str | No
 def ship_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge the vessel messages into the positions table and return that table."""
     store = _open_with_positions(spark, data_dir, store_dir)
-    load_ships(store, read_table(spark, data_dir, "ship_messages"))
+    load_ships(store, read_for_parsing(spark, data_dir, "ship_messages"))
     return stored_positions(store.snapshot())
 
 
 def ship_run_commits(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load the vessel messages in all-or-nothing half-hour runs and return the run log."""
     store = _open_with_positions(spark, data_dir, store_dir)
-    load_strict_runs(store, read_table(spark, data_dir, "ship_messages"))
+    load_strict_runs(store, read_for_parsing(spark, data_dir, "ship_messages"))
     return store.read(RUN_LOG)
 
 
@@ -173,4 +173,4 @@ def ship_destination_backfill(
 ) -> DataFrame:
     """Write each ship's last announced destination into its history and list the changed rows."""
     store = _open_with_positions(spark, data_dir, store_dir)
-    return backfill_destinations(store, read_table(spark, data_dir, "ship_messages"))
+    return backfill_destinations(store, read_for_parsing(spark, data_dir, "ship_messages"))

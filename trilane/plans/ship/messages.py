@@ -18,7 +18,7 @@ from trilane.sources.ship_messages import (
     parse_corrections,
     parse_messages,
 )
-from trilane.sources.tables import read_table
+from trilane.sources.tables import read_for_parsing
 
 HEAVY_SHARE = 0.01
 
@@ -104,19 +104,19 @@ def heavy_hitters(messages: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
 
 def ship_message_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each vessel message is a position, a destination correction or to be skipped."""
-    return dispatch(read_table(spark, data_dir, "ship_messages"))
+    return dispatch(read_for_parsing(spark, data_dir, "ship_messages"))
 
 
 def ship_destination_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ship's sequence of announced destinations, which the positions table overwrites."""
-    return voyages(read_table(spark, data_dir, "ship_messages"))
+    return voyages(read_for_parsing(spark, data_dir, "ship_messages"))
 
 
 def ship_destination_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each position message, the destination that its ship had last announced by then."""
-    return destinations_as_of(read_table(spark, data_dir, "ship_messages"))
+    return destinations_as_of(read_for_parsing(spark, data_dir, "ship_messages"))
 
 
 def destination_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The destinations that make up at least one percent of all announcements, from a sketch."""
-    return heavy_hitters(read_table(spark, data_dir, "ship_messages"))
+    return heavy_hitters(read_for_parsing(spark, data_dir, "ship_messages"))

@@ -118,27 +118,31 @@ def predicted_destinations(fixes: DataFrame, held_out: Column) -> DataFrame:
     teachers = ships.where(trains).withColumnRenamed("destination_name", "predicted_name")
     traits = checkpoint(track_traits(fixes))
 
-    most_votes = F.struct(-F.col("votes"), "predicted_name")
-    trait_votes = (
+    favourite = F.max_by("predicted_name", F.struct("votes", "predicted_name"))
+    model = (
         traits.join(teachers, "mmsi")
         .groupBy("trait", "predicted_name")
         .agg(F.count("*").alias("votes"))
+        .groupBy("trait")
+        .agg(
+            favourite.alias("predicted_name"),
+            (F.max("votes") / (F.sum("votes") + _DOUBT)).alias("certainty"),
+        )
     )
-    certainty = F.max("votes") / (F.sum("votes") + _DOUBT)
-    model = first_per_key(trait_votes, ["trait"], most_votes, certainty=certainty)
 
     asked = ships.where(~trains)
-    ship_votes = (
+    # Votes are summed as decimals, so that the order of the rows cannot tip a tie.
+    elected = (
         traits.join(asked, "mmsi", "left_semi")
         .join(model, "trait")
         .groupBy("mmsi", "predicted_name")
-        .agg(F.sum(F.pow("certainty", 2).cast("decimal(9, 8)")).alias("votes"))
-    )
-    commonest = teachers.groupBy("predicted_name").agg(F.count("*").alias("votes"))
-    fallback = commonest.agg(F.min_by("predicted_name", most_votes)).scalar()
-    return asked.join(first_per_key(ship_votes, ["mmsi"], most_votes), "mmsi", "left").select(
-        "mmsi", "destination_name", F.coalesce("predicted_name", fallback).alias("predicted_name")
+        .agg(F.sum(F.pow("certainty", 2).cast("decimal(8, 7)")).alias("votes"))
+        .groupBy("mmsi")
+        .agg(favourite.alias("elected"))
     )
+    commonest = teachers.groupBy("predicted_name").agg(F.count("*").alias("votes")).agg(favourite)
+    prediction = F.coalesce("elected", commonest.scalar()).alias("predicted_name")
+    return asked.join(elected, "mmsi", "left").select("mmsi", "destination_name", prediction)
 
 
 def ship_status_model(spark: SparkSession, data_dir: str) -> DataFrame:

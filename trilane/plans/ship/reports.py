@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trilane.functions.destinations import is_known, place_name
 from trilane.functions.geo import GLOBE, point
-from trilane.operators.keyed import last_per_key
+from trilane.operators.keyed import first_per_key
 from trilane.sources.tables import read_table
 
 REPORT_KEY = ("mmsi", "reported_at")
@@ -51,7 +51,7 @@ def latest_with_destination(positions: DataFrame) -> DataFrame:
         & F.col("latitude").isNotNull()
         & F.col("longitude").isNotNull()
     )
-    latest = last_per_key(usable, ["mmsi"], "reported_at")
+    latest = first_per_key(usable, ["mmsi"], F.desc("reported_at"))
     return latest.withColumn("destination_name", place_name("destination"))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trilane.functions.times import utc_day
-from trilane.operators.keyed import last_per_key
+from trilane.operators.keyed import merge_per_key
 from trilane.plans.ship.reports import REPORT_KEY
 from trilane.session import run_together
 from trilane.sources.ship_messages import BROKEN, CORRECTION, POSITION, is_kind
@@ -51,18 +51,19 @@ def merge_reports(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """Per ship and time the last message gives the values, and the first one ``created_at``."""
     creation = {name: F.min_by(name, _arrival("created_by")) for name in ("created_at", "created_by")}
     both = stored.unionByName(arrived.select(stored.columns))
-    return last_per_key(both, REPORT_KEY, _arrival("written_by"), **creation)
+    return merge_per_key(both, REPORT_KEY, _arrival("written_by"), **creation)
 
 
 def merge_corrections(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """Per ship the last correction."""
-    return last_per_key(stored.unionByName(arrived.select(stored.columns)), ["mmsi"], "message_id")
+    return merge_per_key(stored.unionByName(arrived.select(stored.columns)), ["mmsi"], "message_id")
 
 
 def apply_messages(changes: Transaction, parsed: DataFrame) -> int:
     """Merge parsed messages into the store and return the number of position messages.
 
-    Unreadable payloads go to quarantine. ``parsed`` is read several times.
+    That number is also kept with the commit. Unreadable payloads go to quarantine. ``parsed`` is
+    read several times.
     """
     positions = parsed.where(is_kind(POSITION)).withColumns(
         {
@@ -80,6 +81,7 @@ def apply_messages(changes: Transaction, parsed: DataFrame) -> int:
         partial(changes.upsert, CORRECTIONS, parsed.where(is_kind(CORRECTION)), merge_corrections),
         partial(changes.insert_absent, UNREADABLE_MESSAGES, unreadable.distinct()),
     )
+    changes.notes["positions_written"] = n_positions
     return n_positions
 
 

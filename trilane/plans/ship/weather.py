@@ -19,7 +19,7 @@ from trilane.plans.ship.ingest import load_ships
 from trilane.plans.ship.store import REPORTS, STORE_NAME, WEATHER, stored_positions
 from trilane.sources.scratch import checkpoint, checkpoint_measured
 from trilane.sources.store import Store, open_store
-from trilane.sources.tables import read_table
+from trilane.sources.tables import read_for_parsing, read_table
 from trilane.sources.weather_documents import (
     current_conditions,
     resolved_places,
@@ -35,8 +35,7 @@ QUEUE_LENGTH = 50
 def newest_weather(weather: DataFrame) -> DataFrame:
     """Per ``destination_name`` the freshest of its spellings' rows, as ``weather_destination``."""
     named = weather.withColumn("destination_name", place_name("destination"))
-    freshest = F.struct(-F.unix_micros("updated_at"), "destination")
-    chosen = first_per_key(named, ["destination_name"], freshest)
+    chosen = first_per_key(named, ["destination_name"], F.desc("updated_at"), "destination")
     return chosen.withColumnRenamed("destination", "weather_destination")
 
 
@@ -99,7 +98,7 @@ def load_landed_ships(store: Store, data_dir: str) -> DataFrame:
     """
     spark = store.spark
     create_missing_tables(store, data_dir, REPORTS, WEATHER)
-    load_ships(store, read_table(spark, data_dir, "ship_messages"))
+    load_ships(store, read_for_parsing(spark, data_dir, "ship_messages"))
     destinations = checkpoint(destination_traffic(stored_positions(store.snapshot())))
     written = refresh_weather(store, destinations, read_table(spark, data_dir, "api_responses"))
     untouched = F.when(F.col("updated_at").isNotNull(), "kept").otherwise("none")

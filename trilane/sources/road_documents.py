@@ -8,7 +8,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trilane.functions.documents import json_document
+from trilane.functions.documents import with_document
 from trilane.functions.text import parse_decimal
 
 HTTP_OK = 200
@@ -29,6 +29,7 @@ DOCUMENT_SCHEMA = (
     f"roads: ARRAY<STRING>, warning: ARRAY<{EVENT_SCHEMA}>, roadworks: ARRAY<{EVENT_SCHEMA}>"
 )
 
+DELIVERY_ORDER = ("response_id", "event_index")
 CONTENT_COLUMNS = ("title", "description", "latitude", "longitude")
 
 
@@ -42,8 +43,7 @@ def parse_documents(responses: DataFrame, services: tuple[str, ...] = ROAD_SERVI
     sound_payload = F.when(F.col("http_status") == HTTP_OK, F.col("payload"))
     events = (F.when(service == name, F.col(f"document.{name}")) for name in EVENT_TYPES)
     return (
-        responses.where(service.isin(*services))
-        .withColumn("document", json_document(sound_payload, DOCUMENT_SCHEMA))
+        with_document(responses.where(service.isin(*services)), sound_payload, DOCUMENT_SCHEMA)
         .withColumns(
             {
                 "readable": F.col("document").isNotNull(),

@@ -7,8 +7,6 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -45,18 +43,3 @@ def checkpoint_measured(frame: DataFrame, **metrics: Column) -> tuple[DataFrame,
     named = [metric.alias(name) for name, metric in metrics.items()]
     kept = checkpoint(frame.observe(observation, *named))
     return kept, observation.get
-
-
-@contextmanager
-def staged(spark: SparkSession, frame: DataFrame) -> Iterator[DataFrame]:
-    """Hold a frame as typed Parquet during a block whose readers want a few columns each.
-
-    The folder is made here under a fresh name, and is removed again when the block ends.
-    """
-    location = new_folder(spark, "staged")
-    frame.write.mode("errorifexists").parquet(location)
-    try:
-        yield spark.read.schema(frame.schema).parquet(location)
-    finally:
-        path = spark._jvm.org.apache.hadoop.fs.Path(location)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

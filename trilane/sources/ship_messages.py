@@ -6,18 +6,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trilane.functions.destinations import NO_DESTINATION, announced_name, is_known
-from trilane.functions.documents import json_document
+from trilane.functions.documents import with_document
 from trilane.functions.text import first_non_empty
 from trilane.functions.times import parse_instant
 
-# The two message parts are maps: an empty part must be told from one that holds only nulls, and
-# static data has members that differ in case alone.
+# Static data is a map because two of its members differ in case alone.
 MESSAGE_SCHEMA = """
     MessageType: STRING,
     MetaData: STRUCT<
         MMSI: STRING, ShipName: STRING, Destination: STRING, time_utc: STRING, timestamp: STRING
     >,
-    Message: STRUCT<PositionReport: MAP<STRING, STRING>, ShipStaticData: MAP<STRING, STRING>>"""
+    Message: STRUCT<
+        PositionReport: STRUCT<
+            Latitude: DOUBLE, Longitude: DOUBLE, Sog: DOUBLE, Cog: DOUBLE, NavigationalStatus: INT
+        >,
+        ShipStaticData: MAP<STRING, STRING>
+    >"""
+
+# The column that each member of a position report fills.
+REPORT_COLUMNS = {
+    "Latitude": "latitude",
+    "Longitude": "longitude",
+    "Sog": "sog",
+    "Cog": "cog",
+    "NavigationalStatus": "navigational_status",
+}
 
 BROKEN = "broken"
 NO_MMSI = "no_mmsi"
@@ -42,25 +55,26 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     report = F.col("document.Message.PositionReport")
     static = F.col("document.Message.ShipStaticData")
     named = first_non_empty(meta["Destination"], static["Destination"], static["destination"])
-    fields = messages.withColumn("document", json_document("payload", MESSAGE_SCHEMA)).withColumns(
+    fields = with_document(messages, "payload", MESSAGE_SCHEMA).withColumns(
         {
             "message_type": F.col("document.MessageType"),
             "mmsi": meta["MMSI"].try_cast("bigint"),
             "ship_name": meta["ShipName"],
-            "latitude": report["Latitude"].try_cast("double"),
-            "longitude": report["Longitude"].try_cast("double"),
-            "sog": report["Sog"].try_cast("double"),
-            "cog": report["Cog"].try_cast("double"),
-            "navigational_status": report["NavigationalStatus"].try_cast("int"),
+            **{column: report[member] for member, column in REPORT_COLUMNS.items()},
             "destination": F.coalesce(named, F.lit(NO_DESTINATION)),
             "sent_at": parse_instant(first_non_empty(meta["time_utc"], meta["timestamp"])),
         }
     )
+    # Only the text can tell an empty report from one that holds nothing but nulls.
+    has_report = report.isNotNull() & (
+        F.coalesce(*REPORT_COLUMNS.values()).isNotNull()
+        | (F.get_json_object("payload", "$.Message.PositionReport") != "{}")
+    )
     kind = (
         F.when(F.col("document").isNull(), BROKEN)
         .when(F.col("mmsi").isNull(), NO_MMSI)
         .when((F.size(static) > 0) & is_known(announced_name("destination")), CORRECTION)
-        .when(F.size(report) > 0, POSITION)
+        .when(has_report, POSITION)
         .otherwise(IGNORED)
     )
     return fields.withColumns(

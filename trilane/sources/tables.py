@@ -58,35 +58,52 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether the table has been landed in the data folder."""
-    return _landed_format(Folder(spark, data_dir), name) is not None
+    folder = Folder(spark, data_dir)
+    return any(folder.exists(f"{name}.{file_format}") for file_format in FORMATS)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, optional: bool = False) -> DataFrame:
     """Read a landed table. An ``optional`` table that is not there reads as empty."""
-    folder = Folder(spark, data_dir)
-    file_format = _landed_format(folder, name)
-    if file_format is None:
-        if optional:
-            return empty_frame(spark, SCHEMAS[name])
-        raise MissingInput(f"no table {name} in {data_dir}")
+    if optional and not has_table(spark, data_dir, name):
+        return empty_frame(spark, SCHEMAS[name])
+    folder, file_format = _locate(spark, data_dir, name)
     reader = spark.read.schema(SCHEMAS[name]).format(file_format).option("mode", "FAILFAST")
     return reader.load(folder.path(f"{name}.{file_format}"))
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table whose payloads are about to be parsed.
+
+    JSON compresses so well that a few file splits can hold minutes of parsing. If there are too
+    few to keep the cores busy the rows are dealt out first; a larger table is not shuffled.
+    """
+    rows = read_table(spark, data_dir, name)
+    return _on_all_cores(rows, rows)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a landed table as a stream of its files, oldest first."""
-    folder = Folder(spark, data_dir)
-    file_format = _landed_format(folder, name)
-    if file_format is None:
-        raise MissingInput(f"no table {name} in {data_dir}")
+    folder, file_format = _locate(spark, data_dir, name)
     reader = spark.readStream.schema(SCHEMAS[name]).format(file_format).option("mode", "FAILFAST")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # File streams refuse the path of a single file, but take a pattern that matches one.
-    return reader.load(folder.path(f"{{{name}.{file_format}}}"))
+    rows = reader.load(folder.path(f"{{{name}.{file_format}}}"))
+    if "payload" in rows.columns:
+        return _on_all_cores(rows, read_table(spark, data_dir, name))
+    return rows
+
 
+def _on_all_cores(rows: DataFrame, scan: DataFrame) -> DataFrame:
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else rows
 
-def _landed_format(folder: Folder, name: str) -> str | None:
-    return next((suffix for suffix in FORMATS if folder.exists(f"{name}.{suffix}")), None)
+
+def _locate(spark: SparkSession, data_dir: str, name: str) -> tuple[Folder, str]:
+    folder = Folder(spark, data_dir)
+    for file_format in FORMATS:
+        if folder.exists(f"{name}.{file_format}"):
+            return folder, file_format
+    raise MissingInput(f"no table {name} in {data_dir}")

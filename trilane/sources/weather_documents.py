@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trilane.functions.documents import json_document
+from trilane.functions.documents import with_document
 from trilane.functions.text import parse_decimal
-from trilane.operators.keyed import last_per_key
+from trilane.operators.keyed import first_per_key
 from trilane.sources.road_documents import HTTP_OK
 
 PLACE_SCHEMA = """
@@ -25,7 +25,7 @@ def resolved_places(responses: DataFrame) -> DataFrame:
     asked = responses.where(F.col("service") == "geocode")
     answers = _newest_answers(asked.withColumnRenamed("request_key", "place_text"), ["place_text"])
     return (
-        answers.withColumn("document", json_document("payload", PLACE_SCHEMA))
+        with_document(answers, "payload", PLACE_SCHEMA)
         .select("place_text", F.get("document.results", 0).alias("best"))
         .select("place_text", "best.*")
         .withColumnRenamed("name", "resolved_name")
@@ -45,8 +45,7 @@ def current_conditions(responses: DataFrame) -> DataFrame:
     given_as_null = F.array_contains(F.json_object_keys("payload"), "current")
     current = F.coalesce("document.current", F.when(given_as_null, "null"), F.lit("{}"))
     return (
-        _newest_answers(asked, ["latitude", "longitude"])
-        .withColumn("document", json_document("payload", FORECAST_SCHEMA))
+        with_document(_newest_answers(asked, ["latitude", "longitude"]), "payload", FORECAST_SCHEMA)
         .where(F.col("document").isNotNull())
         .select("latitude", "longitude", current.alias("current"), "run_at")
     )
@@ -54,13 +53,11 @@ def current_conditions(responses: DataFrame) -> DataFrame:
 
 def with_weather_readings(weather: DataFrame) -> DataFrame:
     """Add the place name, temperature and wind of the ``weather`` document, null if unreadable."""
-    parsed = weather.withColumn("document", json_document("weather", STORED_WEATHER_SCHEMA))
+    parsed = with_document(weather, "weather", STORED_WEATHER_SCHEMA)
     return parsed.select(*weather.columns, "document.resolved_name", "document.current.*")
 
 
 def _newest_answers(responses: DataFrame, request: list[str]) -> DataFrame:
     """The newest answer to each request, if its status is good. An older one never stands in."""
-    answers = responses.dropna(subset=request).select(
-        *request, "response_id", "run_at", "http_status", "payload"
-    )
-    return last_per_key(answers, request, "response_id").where(F.col("http_status") == HTTP_OK)
+    newest = first_per_key(responses.dropna(subset=request), request, F.desc("response_id"))
+    return newest.where(F.col("http_status") == HTTP_OK)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trilane.functions.times import MINUTE, seconds_between, slot_number, utc_day
-from trilane.operators.keyed import last_per_key
+from trilane.operators.keyed import merge_per_key
 from trilane.plans.air.counts import BUSY_THRESHOLD
 from trilane.plans.air.geofence import lacks_key
 from trilane.plans.air.ingest import POSITIONS, append_positions
@@ -93,7 +93,7 @@ def add_to_alerts(changes: Transaction, reports: DataFrame) -> None:
 def last_positions(states: DataFrame) -> DataFrame:
     """Per aircraft the newest located state; a late one never moves the aircraft back."""
     newest_then_first = F.struct("observed_at", -F.col("state_id"))
-    return last_per_key(
+    return merge_per_key(
         located_states(states).select(
             "icao24",
             "observed_at",

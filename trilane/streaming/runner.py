@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from trilane.sources.scratch import staged
+from trilane.sources.scratch import checkpoint
 from trilane.sources.store import Store, Transaction
 
 # With an interval such as "30 seconds" here, streams keep running instead of ending when caught up.
@@ -26,8 +26,9 @@ def run_into_store(
     """
 
     def commit_batch(rows: DataFrame, batch_id: int) -> None:
-        # Staging evaluates the batch once, and lets the merge run with adaptive execution.
-        with staged(store.spark, rows) as batch, store.transaction() as changes:
+        # The checkpoint evaluates the batch, and any streaming state behind it, exactly once.
+        batch = checkpoint(rows)
+        with store.transaction() as changes:
             changes.notes["batch_id"] = batch_id
             write(changes, batch)
 

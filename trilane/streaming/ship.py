@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from trilane.functions.destinations import place_name
 from trilane.functions.geo import GERMAN_BOX, Box, point
 from trilane.functions.times import utc_day
-from trilane.operators.keyed import last_per_key
+from trilane.operators.keyed import merge_per_key
 from trilane.plans.loading import create_missing_tables
 from trilane.plans.ship.store import (
     CORRECTIONS,
@@ -51,8 +51,8 @@ def subscribed(messages: DataFrame, box: Box = GERMAN_BOX) -> DataFrame:
 
 
 def merge_batch(changes: Transaction, parsed: DataFrame) -> None:
-    """Apply a micro-batch, and keep its number of position messages with the commit."""
-    n_positions = changes.notes["positions_written"] = apply_messages(changes, parsed)
+    """Apply a micro-batch and report its number of position messages."""
+    n_positions = apply_messages(changes, parsed)
     log.info("batch %d has %d position messages", changes.notes["batch_id"], n_positions)
 
 
@@ -94,7 +94,7 @@ def ship_destination_weather_stream(
     """Keep each ship's last announced destination current, and show the stored weather there."""
     store = open_store(spark, store_dir, "ship_destination_stream")
     corrections = parse_corrections(stream_table(spark, data_dir, "ship_messages", files_per_batch))
-    latest = last_per_key(corrections.drop("received_at"), ["mmsi"], "message_id")
+    latest = merge_per_key(corrections.drop("received_at"), ["mmsi"], "message_id")
     run_into_store(latest, store, lambda changes, rows: changes.upsert(CORRECTIONS, rows), "update")
 
     # Weather is joined on reading, so that it does not go stale while a ship stays on course.
