@@ -24,10 +24,10 @@ from trilane.sources.scratch import checkpoint, checkpoint_measured
 MIN_SPAN_KM = 150.0
 MAX_DETOUR = 1.5
 
-# A corridor's core holds at least this share of all flights, and exceeds the traffic around it by
-# this many standard deviations of a Poisson count.
+# A corridor's core holds at least this share of all flights.
 MIN_CORE_SHARE = 0.005
-MIN_SIGNIFICANCE = 4.0
+# The accepted risk that scattered traffic forms a corridor by chance anywhere in the airspace.
+FALSE_ALARM_RISK = 0.01
 
 _HEADING_BINS = 90
 _OFFSET_BIN_KM = 12.0
@@ -101,22 +101,36 @@ def _spread(bins: DataFrame, distance: int) -> DataFrame:
     return bins.withColumn("heading_bin", _on_compass(F.col("heading_bin")))
 
 
+def _stands_out(in_core: Column, in_all: Column, n_bins: int) -> Column:
+    """A likelihood-ratio test of a core against its surroundings, sound for small counts too.
+
+    Scattered traffic is even in heading and offset but hardly ever bows, so areas are compared.
+    The more bins are searched the higher the bar, by the Chernoff and Bonferroni bounds.
+    """
+    core_share = ((2 * _CORE_BINS + 1) / (2 * _SURROUNDING_BINS + 1)) ** 2
+
+    def evidence(seen: Column, share: float) -> Column:
+        return F.zeroifnull(2 * seen * F.log(seen / (in_all * share)))
+
+    deviance = evidence(in_core, core_share) + evidence(in_all - in_core, 1 - core_share)
+    bar = 2 * math.log(max(n_bins, 1) / FALSE_ALARM_RISK)
+    return (in_core > in_all * core_share) & (deviance >= bar)
+
+
 def corridor_bins(shapes: DataFrame, min_core_flights: float) -> DataFrame:
     """The histogram bins that belong to a corridor, which is named by its ``peak``."""
-    histogram = checkpoint(shapes.groupBy(_BIN).agg(F.count("*").alias("n")))
+    histogram, size = checkpoint_measured(
+        shapes.groupBy(_BIN).agg(F.count("*").alias("n")), bins=F.count("*")
+    )
 
     def flights_within(distance: int, name: str) -> DataFrame:
         return _spread(histogram, distance).groupBy(_BIN).agg(F.sum("n").alias(name))
 
-    # Scattered traffic is even in heading and offset but hardly ever bows, so areas are compared.
-    core_area, whole_area = ((2 * bins + 1) ** 2 for bins in (_CORE_BINS, _SURROUNDING_BINS))
-    density = F.col("density")
-    by_chance = (F.col("around") - density) * core_area / (whole_area - core_area)
     cores = checkpoint(
         histogram.join(flights_within(_CORE_BINS, "density"), _BIN)
         .join(flights_within(_SURROUNDING_BINS, "around"), _BIN)
-        .where(density >= min_core_flights)
-        .where(density >= by_chance + MIN_SIGNIFICANCE * F.sqrt(by_chance + 1))
+        .where(F.col("density") >= min_core_flights)
+        .where(_stands_out(F.col("density"), F.col("around"), size["bins"]))
         .select(*_BIN, F.struct("density", "n", *_BIN).alias("peak"))
     )
 
