@@ -61,7 +61,9 @@ def test_one_decimal_goes_by_the_binary_value(spark):
 
 
 def test_blanks_are_not_empty(spark):
-    chosen = evaluate(spark, "STRING", [None, "", " "], lambda t: text.first_non_empty(t, F.lit("x")))
+    chosen = evaluate(
+        spark, "STRING", [None, "", " "], lambda t: text.first_non_empty(t, F.lit("x"))
+    )
     assert chosen == ["x", "x", " "]
 
 

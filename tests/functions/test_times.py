@@ -9,7 +9,7 @@ def test_slots_include_their_start_also_before_1970(spark):
         at(0): at(0),
         at(599.999999): at(0),
         at(600): at(600),
-        datetime(1969, 12, 31, 23, 59, 59, 500_000, UTC): datetime(1969, 12, 31, 23, 50, tzinfo=UTC),
+        datetime.fromtimestamp(-0.5, UTC): datetime.fromtimestamp(-600, UTC),
     }
     starts = evaluate(spark, "TIMESTAMP", cases, lambda time: times.slot_start(time, 600))
     assert starts == list(cases.values())

@@ -6,12 +6,34 @@ from pyspark.sql import functions as F
 from tests.support import at, frame, tuples
 from trilane.operators import joins
 from trilane.operators.intervals import aggregate_over_intervals
+from trilane.settings import MAX_BROADCAST_BYTES, MIN_SLICE_ROWS
 
 
-@pytest.mark.parametrize(("items", "broadcast"), [(1, True), (joins.MAX_BROADCAST_ITEMS, False)])
-def test_only_a_measured_small_side_is_broadcast(spark, capsys, items, broadcast):
-    spark.range(100).join(joins.broadcast_if_small(spark.range(5), items), "id").explain()
-    assert ("Broadcast" in capsys.readouterr().out) == broadcast
+def largest_task_share(rows):
+    per_task = [n for _, n in tuples(rows.groupBy(F.spark_partition_id()).count())]
+    return max(per_task) / sum(per_task)
+
+
+@pytest.mark.parametrize(("text_bytes", "broadcast"), [(10, True), (1000, False)])
+def test_only_a_lookup_that_measures_small_is_broadcast(
+    spark, settings, capsys, text_bytes, broadcast
+):
+    settings({MAX_BROADCAST_BYTES.name: "1000"})
+    lookup = spark.range(5).withColumn("texts", F.array(F.lit("x" * text_bytes)))
+    joins.lookup_join(spark.range(100), lookup, ["id"], spread_by="id").explain()
+    assert ("SortMergeJoin" not in capsys.readouterr().out) == broadcast
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_large_lookup_is_joined_with_hot_and_null_keys_salted(spark, settings, how):
+    settings({MAX_BROADCAST_BYTES.name: "0", MIN_SLICE_ROWS.name: "100"})
+    settings({"spark.sql.adaptive.enabled": "false"})
+    key = F.expr("CASE id % 4 WHEN 0 THEN 7 WHEN 1 THEN 999 WHEN 2 THEN id % 401 END")
+    rows = spark.range(20_000).withColumn("key", key)
+    lookup = spark.range(250).select((F.col("id") % 200).alias("key"), F.col("id").alias("value"))
+    joined = joins.lookup_join(rows, lookup, ["key"], how, spread_by="id")
+    assert tuples(joined) == tuples(rows.join(lookup, "key", how))
+    assert largest_task_share(joined) < 0.25
 
 
 def test_a_crowded_key_is_joined_exactly_and_by_many_tasks(spark):
@@ -22,8 +44,7 @@ def test_a_crowded_key_is_joined_exactly_and_by_many_tasks(spark):
     left, right = side("a", 400), side("b", 300)
     joined = joins.spread_join(left, right, "key", block_rows=16)
     assert tuples(joined) == tuples(left.join(right, "key"))
-    per_task = [n for _, n in tuples(joined.groupBy(F.spark_partition_id()).count())]
-    assert max(per_task) < sum(per_task) / 4
+    assert largest_task_share(joined) < 0.25
 
 
 def test_lookback_finds_the_latest_event_in_range(spark):

@@ -6,7 +6,14 @@ from trilane.operators.constraints import ConstraintViolation, repeated_keys, re
 from trilane.operators.keyed import first_per_key, merge_per_key, new_surrogate_keys
 
 SCHEMA = "key STRING, arrival INT, value STRING"
-ROWS = [("a", 2, "x"), ("a", 1, None), ("a", 1, None), ("a", 3, None), (None, 4, "y"), (None, 5, "z")]
+ROWS = [
+    ("a", 2, "x"),
+    ("a", 1, None),
+    ("a", 1, None),
+    ("a", 3, None),
+    (None, 4, "y"),
+    (None, 5, "z"),
+]
 
 
 def test_the_first_row_wins_with_its_nulls(spark):

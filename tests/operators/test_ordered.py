@@ -32,7 +32,9 @@ def rows(spark, series):
 
 ORDERS = {
     "plain": KeyedOrder("key", ("step",)),
-    "sliced": KeyedOrder("key", ("step",), ("hot", "key3"), tuple(map(float, range(-4000, 4000, 97)))),
+    "sliced": KeyedOrder(
+        "key", ("step",), ("hot", "key3"), tuple(map(float, range(-4000, 4000, 97)))
+    ),
 }
 
 
@@ -73,7 +75,9 @@ def test_versions_are_numbered_and_closed_across_slices(rows, series, tiny_slice
         stretches = [list(stretch) for _, stretch in groupby(own, lambda row: row[1])]
         starts = [stretch[0][0] for stretch in stretches] + [None]
         for index, stretch in enumerate(stretches):
-            expected.append((key, index + 1, stretch[0][1], *starts[index : index + 2], len(stretch)))
+            expected.append(
+                (key, index + 1, stretch[0][1], *starts[index : index + 2], len(stretch))
+            )
     found = versions(rows.withColumn("time", F.col("step")), "key", "step", ["value"], "time")
     assert tuples(found.drop("step")) == expected
 

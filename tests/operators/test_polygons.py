@@ -2,8 +2,8 @@ import pytest
 
 from tests.brute_force import polygon_contains
 from tests.support import frame, ring, square, tuples
-from trilane.operators import joins
 from trilane.operators.polygons import with_containing_areas
+from trilane.settings import MAX_BROADCAST_BYTES
 
 AREAS = {
     "frame": [[square(-2, -2, 2, 2), square(-1, -1, 0.25, 0.25)[::-1]], [square(2.5, 0, 3, 0.5)]],
@@ -16,9 +16,9 @@ AREAS = {
 }
 
 
-@pytest.mark.parametrize("broadcast_limit", [joins.MAX_BROADCAST_ITEMS, 0])
-def test_points_on_edges_corners_and_in_holes_are_outside(spark, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ITEMS", broadcast_limit)
+@pytest.mark.parametrize("broadcast_limit", [MAX_BROADCAST_BYTES.default, 0])
+def test_points_on_edges_corners_and_in_holes_are_outside(spark, settings, broadcast_limit):
+    settings({MAX_BROADCAST_BYTES.name: broadcast_limit})
     lattice = [(x / 8, y / 8) for x in range(-26, 35) for y in range(-26, 35)]
     points = frame(spark, "longitude DOUBLE, latitude DOUBLE", [(None, 1.0), *lattice, (1e30, 0.0)])
     areas = frame(spark, "country_borders", list(AREAS.items()))
@@ -30,6 +30,6 @@ def test_points_on_edges_corners_and_in_holes_are_outside(spark, monkeypatch, br
             if x is not None and any(rings and polygon_contains(x, y, rings) for rings in polygons)
         )
 
-    found = tuples(with_containing_areas(points, areas, "country_name"))
+    found = tuples(with_containing_areas(points, areas, "country_name", "latitude"))
     assert len(found) == len(lattice) + 2
     assert [sorted(names) for _, _, names in found] == [containing(x, y) for x, y, _ in found]

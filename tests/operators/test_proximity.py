@@ -54,19 +54,21 @@ def test_chain_clusters_equal_the_components_of_all_close_pairs(spark):
     first_member = {}
     found = {
         number: first_member.setdefault(component, number)
-        for number, component in tuples(with_chain_cluster(points, 0.5), "id", "component")
+        for number, component in tuples(with_chain_cluster(points, "id", 0.5), "id", "component")
     }
     assert found == smallest_connected(range(len(places)), links)
 
 
 def test_a_chain_through_many_tiles_is_one_component(spark):
-    there_and_back = [(x, 5) for x in range(-4200, 4200)] + [(x, -5) for x in range(4200, -4300, -1)]
+    there_and_back = [(x, 5) for x in range(-4200, 4200)]
+    there_and_back += [(x, -5) for x in range(4200, -4300, -1)]
     links = [(*a, *b) for a, b in pairwise(there_and_back)] + [(9, 900, 8, 901)]
     cells = frame(spark, "x INT, y INT", [*there_and_back, (9, 900), (8, 901), (70, 70)])
     packed = frame(spark, "x INT, y INT, to_x INT, to_y INT", links).select(
         pack_cell(F.col("x"), F.col("y")).alias("a"),
         pack_cell(F.col("to_x"), F.col("to_y")).alias("b"),
     )
-    labelled = with_component(cells.withColumn("cell", pack_cell(cells.x, cells.y)), "cell", packed)
+    cells = cells.withColumn("cell", pack_cell(cells.x, cells.y))
+    labelled = with_component(cells, "cell", "cell", packed)
     sizes = labelled.groupBy(*unpack_cell(F.col("component"), 2)).count()
     assert tuples(sizes) == [(-4299, -5, len(there_and_back)), (8, 901, 2), (70, 70, 1)]

@@ -13,7 +13,11 @@ def test_many_tracks_at_once_equal_one_at_a_time(spark):
         return accumulate(dice.gauss(0.2, 1) for _ in range(steps))
 
     tracks = [list(zip(walk(size), walk(size))) for size in (1, 2, 3, 10, 40, 500)]
-    tracks += [[(1.0, 1.0)] * 5, [(0.0, 0.0), (9.0, 0.0), (0.0, 0.0)], [(0.0, 0.0), (9.0, 0.0), (1.0, 0.0)]]
+    tracks += [
+        [(1.0, 1.0)] * 5,
+        [(0.0, 0.0), (9.0, 0.0), (0.0, 0.0)],
+        [(0.0, 0.0), (9.0, 0.0), (1.0, 0.0)],
+    ]
     rows = [(n, step, *place) for n, track in enumerate(tracks) for step, place in enumerate(track)]
     dice.shuffle(rows)
     points = frame(spark, "track INT, step INT, longitude DOUBLE, latitude DOUBLE", rows)

@@ -82,7 +82,9 @@ def test_airport_scores_are_the_page_rank_of_distinct_flights(spark, data_dir):
     )
     edges = [tuple(row.values()) for row in routes.to_pylist()]
     found = tuples(queries.airport_importance(spark, folder))
-    assert {row[0]: row[3] for row in found} == pytest.approx(brute_force.page_rank(edges), rel=1e-7)
+    assert {row[0]: row[3] for row in found} == pytest.approx(
+        brute_force.page_rank(edges), rel=1e-7
+    )
     for airport, n_departures, n_arrivals, _ in found:
         assert n_departures == sum(n for source, _, n in edges if source == airport)
         assert n_arrivals == sum(n for _, target, n in edges if target == airport)

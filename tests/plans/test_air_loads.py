@@ -17,7 +17,9 @@ from trilane.plans.air.ingest import AIRCRAFT, KEYLESS_STATES, POSITIONS, load_a
 from trilane.sources.store import open_store
 
 
-def test_instalments_stops_and_reruns_give_the_tables_of_one_load(spark, data_dir, landing, store_dir):
+def test_instalments_stops_and_reruns_give_the_tables_of_one_load(
+    spark, data_dir, landing, store_dir
+):
     source = data_dir("sf0.001")
     landing.copy(source, "country_borders", "flight_history")
     first, second = instalments(source, "air_states", "state_id", 2)
@@ -31,12 +33,16 @@ def test_instalments_stops_and_reruns_give_the_tables_of_one_load(spark, data_di
 
     for _ in range(2):
         landing.checked(queries.air_ingest, store_dir=store_dir)
-    assert_matches_sql(store.read(AIRCRAFT).drop("state_id"), source, duckdb_sql.AIR_AIRCRAFT_UPSERT)
+    assert_matches_sql(
+        store.read(AIRCRAFT).drop("state_id"), source, duckdb_sql.AIR_AIRCRAFT_UPSERT
+    )
     keyless = "FROM air_states WHERE icao24 IS NULL OR observed_at IS NULL"
     assert_matches_sql(store.read(KEYLESS_STATES), source, keyless)
 
 
-@pytest.mark.parametrize(("keep_known_route", "route"), [(False, (None, None)), (True, ("AAAA", ""))])
+@pytest.mark.parametrize(
+    ("keep_known_route", "route"), [(False, (None, None)), (True, ("AAAA", ""))]
+)
 def test_a_later_run_updates_the_aircraft_but_not_its_positions(
     spark, landing, store_dir, keep_known_route, route
 ):

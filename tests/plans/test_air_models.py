@@ -30,8 +30,12 @@ def test_the_forecast_does_not_look_at_the_counts_it_predicts(spark, data_dir):
     counts = regional_counts(read_positions(spark, data_dir("sf0.001")))
     honest = backtest(counts)
     is_held_out = F.col("bucket_start") >= honest.agg(F.min("bucket_start")).scalar()
-    altered = counts.withColumn("n_aircraft", F.when(is_held_out, 999).otherwise(F.col("n_aircraft")))
-    assert_same_rows(tuples(backtest(altered).drop("n_aircraft")), tuples(honest.drop("n_aircraft")))
+    altered = counts.withColumn(
+        "n_aircraft", F.when(is_held_out, 999).otherwise(F.col("n_aircraft"))
+    )
+    assert_same_rows(
+        tuples(backtest(altered).drop("n_aircraft")), tuples(honest.drop("n_aircraft"))
+    )
 
 
 @pytest.mark.parametrize(("earlier", "predicted"), [([], 0.0), ([state(1, seconds=-86400)], 1.0)])
@@ -83,7 +87,10 @@ def test_planted_corridors_are_found_among_scattered_flights(spark, landing):
         aside, phase = dice.gauss(0, 0.06), dice.random()
         for step in range(6):
             done = (step + phase) / 6
-            place = {"longitude": x1 + (x2 - x1) * done + aside, "latitude": y1 + (y2 - y1) * done + aside}
+            place = {
+                "longitude": x1 + (x2 - x1) * done + aside,
+                "latitude": y1 + (y2 - y1) * done + aside,
+            }
             states.append(state(len(states), f"a{number}", 600 * step, **place))
 
     found = records(queries.air_corridor_discovery(spark, landing.add(air_states=states).dir))

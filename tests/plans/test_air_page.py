@@ -17,7 +17,13 @@ def snapshots(*sizes):
     """One snapshot per ten minutes, with the given numbers of aircraft."""
     callsigns = ["DAL1", "CHX7", "dal2", "X", "", None, *(f"Q{n:02d}9" for n in range(12))]
     return [
-        state(1000 * run + n, f"a{n}", 600 * run, callsign=callsigns[n % 18], altitude=n * 10.0 or None)
+        state(
+            1000 * run + n,
+            f"a{n}",
+            600 * run,
+            callsign=callsigns[n % 18],
+            altitude=n * 10.0 or None,
+        )
         for run, size in enumerate(sizes)
         for n in range(size)
     ]
@@ -33,7 +39,8 @@ def test_the_headline_shows_the_earliest_peak_and_the_newest_busy_bucket(landing
 
 def test_equal_altitudes_are_all_blue(landing):
     landing.add(air_states=[state(1, "a", altitude=500.0), state(2, "b", altitude=500.0)])
-    assert tuples(landing.checked(queries.air_altitude_map_points), "color") == [([0, 50, 255],)] * 2
+    points = landing.checked(queries.air_altitude_map_points)
+    assert tuples(points, "color") == [([0, 50, 255],)] * 2
 
 
 def test_a_repeated_airline_code_can_be_narrowed_to_the_active_airline(spark):

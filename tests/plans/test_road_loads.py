@@ -23,7 +23,9 @@ def test_instalments_stops_and_reruns_add_nothing_twice(spark, data_dir, landing
     first, second = instalments(source, "api_responses", "response_id", 2)
     store = open_store(spark, store_dir, "road")
 
-    queries.road_ingest(spark, landing.copy(source, *EXPORTS).add(api_responses=first).dir, store_dir)
+    queries.road_ingest(
+        spark, landing.copy(source, *EXPORTS).add(api_responses=first).dir, store_dir
+    )
     runs_before = tuples(store.read(RUNS))
     with stopped_before_writing("road_sightings"):
         queries.road_ingest(spark, landing.add(api_responses=second).dir, store_dir)
@@ -66,7 +68,8 @@ def test_new_ids_do_not_adopt_rows_whose_parent_is_lost(landing):
         road_sightings=[("w1", 2)],
         api_responses=[response(1, "warning", "A2", [road_event("w1")])],
     )
-    assert tuples(landing.checked(queries.road_ingest), "highway_name", "n_sightings") == [(None, 2)]
+    warnings = landing.checked(queries.road_ingest)
+    assert tuples(warnings, "highway_name", "n_sightings") == [(None, 2)]
 
 
 def test_a_strict_load_refuses_an_event_listed_twice(spark, landing, store_dir):

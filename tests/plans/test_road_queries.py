@@ -89,7 +89,8 @@ def test_the_page_shows_the_newest_run_and_keeps_rows_without_parents(spark, lan
         road_sightings=[("jam", 7), ("jam", 2), ("works", 2), ("other", 2), ("lost", 2)],
     )
     rows = queries.road_dashboard_refresh(spark, landing.dir, store_dir)
-    assert tuples(rows, "warning_id", "description", "highway_name", "run_at", "color", "radius") == [
+    shown = ("warning_id", "description", "highway_name", "run_at", "color", "radius")
+    assert tuples(rows, *shown) == [
         ("jam", "one\ntwo\n" + "x" * 75, "A1", at(600), [255, 0, 0], 5000),
         ("lost", None, None, at(600), [0, 255, 0], 5000),
         ("other", "Slow", "A1", at(600), [0, 255, 0], 5000),
@@ -130,7 +131,9 @@ def test_predicted_durations_beat_the_median(spark, data_dir, data_set, allowed)
     trains = ~events.is_open & (events.highway_id % 5 != 0)
     found = queries.road_duration_model(spark, folder).toPandas()
     facts = ["warning_id", "is_open", "n_runs"]
-    assert sorted(found[facts].to_numpy().tolist()) == sorted(events[~trains][facts].to_numpy().tolist())
+    assert sorted(found[facts].to_numpy().tolist()) == sorted(
+        events[~trains][facts].to_numpy().tolist()
+    )
     assert (found.predicted_runs >= 1).all()
 
     closed = found[~found.is_open]

@@ -24,7 +24,12 @@ UNDER_WAY = {"Latitude": 54, "Longitude": 8.5, "Sog": 9.5}
 
 
 def place(response_id, text, latitude, longitude=10.0, **more):
-    found = {"name": text.title(), "country": "Norland", "latitude": latitude, "longitude": longitude}
+    found = {
+        "name": text.title(),
+        "country": "Norland",
+        "latitude": latitude,
+        "longitude": longitude,
+    }
     return response(response_id, "geocode", text, {"results": [found, {"name": "Second"}]}, **more)
 
 
@@ -38,7 +43,8 @@ def test_loads_in_instalments_equal_applying_the_messages_one_by_one(spark, land
         queries.ship_ingest(spark, landing.add(ship_messages=messages[150:]).dir, store_dir)
     assert tuples(stored_positions(store.snapshot())) == halfway
     for _ in range(2):
-        assert tuples(landing.checked(queries.ship_ingest, store_dir=store_dir), *COMPARED) == expected
+        positions = landing.checked(queries.ship_ingest, store_dir=store_dir)
+        assert tuples(positions, *COMPARED) == expected
 
     assert not backfill_destinations(store).isEmpty()
     assert tuples(store.read(REPORTS), *COMPARED) == expected
@@ -101,7 +107,8 @@ def test_a_backfill_rewrites_only_days_with_a_change(spark, landing, store_dir):
     assert queries.ship_destination_backfill(spark, landing.dir, store_dir).isEmpty()
 
     store = open_store(spark, store_dir, "ship")
-    assert tuples(store.read(REPORTS), "mmsi", "destination") == [(1, "KIEL"), (1, "KIEL"), (2, None)]
+    stored = tuples(store.read(REPORTS), "mmsi", "destination")
+    assert stored == [(1, "KIEL"), (1, "KIEL"), (2, None)]
     replaced = [folder for folder in store.unused_folders() if REPORTS.name in folder]
     assert [folder.rpartition("=")[2] for folder in replaced] == ["2025-10-24"]
 
@@ -110,7 +117,9 @@ def test_only_the_newest_answers_decide_the_weather(spark, landing, store_dir):
     spellings = ["\tKIEL ", "kiel", "FAILED", "NOWHERE", "BARE", "VOID", "unknown"]
     landing.add(
         ship_positions=[report(n, 0, destination=name) for n, name in enumerate(spellings)],
-        destination_weather=[(name, 1.0, 1.0, "null", "other", at(-9)) for name in ("FAILED", "BARE")],
+        destination_weather=[
+            (name, 1.0, 1.0, "null", "other", at(-9)) for name in ("FAILED", "BARE")
+        ],
         api_responses=[
             place(1, "KIEL", 54.5),
             place(2, "FAILED", 54.5),
@@ -120,12 +129,15 @@ def test_only_the_newest_answers_decide_the_weather(spark, landing, store_dir):
             place(6, "VOID", 2),
             place(7, "unknown", 54.5),
             response(8, "weather", "54.5,10.0", {"current": {"temperature_2m": -9}}),
-            response(9, "weather", "54.50,10", {"current": {"temperature_2m": 5.0, "x": None}}, run=60),
+            response(
+                9, "weather", "54.50,10", {"current": {"temperature_2m": 5.0, "x": None}}, run=60
+            ),
             response(10, "weather", "1,10", {}),
             response(11, "weather", "2,10", {"current": None}),
         ],
     )
-    first, again = (queries.destination_weather_refresh(spark, landing.dir, store_dir) for _ in "12")
+    first = queries.destination_weather_refresh(spark, landing.dir, store_dir)
+    again = queries.destination_weather_refresh(spark, landing.dir, store_dir)
     assert tuples(first) == tuples(again)
     assert tuples(first.drop("weather", "longitude")) == [
         ("\tKIEL ", 54.5, "open-meteo", at(60), "Kiel", 5.0),

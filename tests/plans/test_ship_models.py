@@ -53,7 +53,9 @@ def test_models_do_not_look_at_the_answers(spark, data_dir, model, answer, predi
     positions = read_table(spark, data_dir("sf0.01"), "ship_positions").where(ON_GLOBE)
     held_out = F.col("mmsi") % 2 == 0
     blinded = positions.withColumn(answer, F.when(~held_out, F.col(answer))).drop("raw_payload")
-    seen, unseen = (tuples(model(rows, held_out), "mmsi", prediction) for rows in (positions, blinded))
+    seen, unseen = (
+        tuples(model(rows, held_out), "mmsi", prediction) for rows in (positions, blinded)
+    )
     assert seen == unseen
 
 

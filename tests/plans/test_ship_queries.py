@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from tests.brute_force import closest_entry, douglas_peucker, segment_distance
-from tests.support import at, message, records, report, run_sql, tuples
+from tests.support import at, message, report, run_sql, tuples
 from trilane import queries
 from trilane.plans.ship import duckdb_sql
 from trilane.sources.store import open_store
@@ -51,7 +51,9 @@ def test_the_page_stores_what_the_single_queries_return(spark, data_dir, store_d
     page = open_store(spark, store_dir, "ship_page")
     assert tuples(page.read("cards")) == tuples(queries.ship_cards(spark, folder))
     assert tuples(page.read("map_points")) == tuples(queries.ship_map_points(spark, folder))
-    assert tuples(page.read("weather_cards")) == tuples(queries.destination_weather_cards(spark, folder))
+    assert tuples(page.read("weather_cards")) == tuples(
+        queries.destination_weather_cards(spark, folder)
+    )
 
     picks = [tuples(queries.ship_random_pick(spark, folder, seed)) for seed in (1, 1, 2, 3)]
     assert all(pick in candidates for (pick,) in picks)
@@ -61,7 +63,8 @@ def test_the_page_stores_what_the_single_queries_return(spark, data_dir, store_d
 def test_an_escaped_member_name_still_makes_a_correction(landing):
     message_id, received_at, payload = message(1, 7, static={"Destination": "KIEL"})
     escaped = (message_id, received_at, payload.replace("ShipStatic", "Ship\\u0053tatic"))
-    assert landing.add(ship_messages=[escaped]).checked(queries.ship_destination_history).count() == 1
+    landing.add(ship_messages=[escaped])
+    assert landing.checked(queries.ship_destination_history).count() == 1
 
 
 def test_heavy_hitters_stand_out_among_more_names_than_the_sketch_has_counters(spark, landing):
@@ -117,11 +120,14 @@ def test_thinned_tracks_are_faithful_and_short(spark, data_dir, settings, min_sl
     returned = tuples(queries.ship_track_simplify(spark, folder))
     unclaimed, n_needed = Counter(returned), 0
     for mmsi, times, places in (track.values() for track in tracks.to_pylist()):
-        kept = [i for i, time in enumerate(times) if unclaimed.pop((mmsi, time, *places[i]), 0) == 1]
+        kept = [
+            i for i, time in enumerate(times) if unclaimed.pop((mmsi, time, *places[i]), 0) == 1
+        ]
         assert (kept[0], kept[-1]) == (0, len(times) - 1)
         for index in set(range(len(times))) - set(kept):
             after = bisect(kept, index)
-            assert segment_distance(places[index], places[kept[after - 1]], places[kept[after]]) <= 0.001
+            start, end = places[kept[after - 1]], places[kept[after]]
+            assert segment_distance(places[index], start, end) <= 0.001
         n_needed += len(douglas_peucker(places, 0.001))
     assert not unclaimed
     assert len(returned) <= 1.25 * n_needed

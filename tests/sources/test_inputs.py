@@ -15,7 +15,9 @@ def test_json_lines_are_read_with_the_declared_types(spark, tmp_path):
     line = {"state_id": 1, "observed_at": "2025-10-24T12:00:00Z", "squawk": "0042", "other": 1}
     (tmp_path / "air_states.json").write_text(json.dumps(line))
     states = read_table(spark, str(tmp_path), "air_states")
-    assert tuples(states, "state_id", "observed_at", "squawk", "icao24") == [(1, at(), "0042", None)]
+    assert tuples(states, "state_id", "observed_at", "squawk", "icao24") == [
+        (1, at(), "0042", None)
+    ]
 
 
 def test_a_missing_table_is_an_error_unless_optional(spark, tmp_path):
@@ -74,6 +76,7 @@ def cluster_session(settings):
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    assert shared_folder(cluster_session({"spark.checkpoint.dir": "hdfs:///work"})) == "hdfs:///work"
+    configured = cluster_session({"spark.checkpoint.dir": "hdfs:///work"})
+    assert shared_folder(configured) == "hdfs:///work"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster_session({}))

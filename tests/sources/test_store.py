@@ -3,7 +3,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.support import frame, tuples
-from trilane.sources import store as store_module
 from trilane.sources.store import Store, StoreBusy, Table
 
 SCHEMA = "day INT, name STRING, value INT"
@@ -66,6 +65,20 @@ def test_the_newest_of_many_commits_is_found(store):
         assert store.snapshot().notes["touches"] == number
 
 
+def test_compaction_unites_the_folders_of_a_partition(spark, store):
+    with store.transaction() as changes:
+        for table in (FACTS, NOTES):
+            for rows in ([(3, "x", 5)], [], [(3, "y", 6)]):
+                changes.append(table, frame(spark, SCHEMA, rows))
+    before = store.snapshot()
+    store.compact()
+    after = store.snapshot()
+    assert [len(state.folders("notes")) for state in (before, after)] == [2, 1]
+    assert [len(state.folders("facts", ["3"])) for state in (before, after)] == [3, 1]
+    assert after.folders("facts", ["1", "2"]) == before.folders("facts", ["1", "2"])
+    assert all(tuples(after.read(table)) == tuples(before.read(table)) for table in (FACTS, NOTES))
+
+
 def test_publishing_replaces_earlier_outputs(spark, store):
     store.publish({"numbers": spark.range(5)})
     store.publish({"numbers": spark.range(2)})
@@ -93,7 +106,7 @@ def test_taking_over_a_lease_shuts_its_holder_out(spark, store, store_dir):
             touch(store)
 
 
-def test_the_lease_of_a_silent_job_runs_out(spark, store, store_dir, monkeypatch):
-    monkeypatch.setattr(store_module, "LEASE_SECONDS", -1)
+def test_the_lease_of_a_silent_job_runs_out(spark, store, store_dir, settings):
+    settings({"spark.trilane.leaseSeconds": "-1"})
     with store.exclusive():
         touch(Store(spark, store_dir))

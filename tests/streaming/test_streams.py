@@ -10,7 +10,9 @@ from tests.support import Stopped, at, instalments, state, tuples
 from trilane import queries
 from trilane.sources.store import Transaction, open_store
 
-AIR, ROAD, SHIP = ("air_states", "state_id"), ("api_responses", "response_id"), ("ship_messages", "message_id")
+AIR = ("air_states", "state_id")
+ROAD = ("api_responses", "response_id")
+SHIP = ("ship_messages", "message_id")
 
 # Each stream's feed, and the order in which its three parts land; a part may be delivered again.
 DELIVERIES = {

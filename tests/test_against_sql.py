@@ -11,8 +11,12 @@ from trilane.sources.tables import MissingInput
 RESTATED = [name for name in queries.__all__ if sql_of(getattr(queries, name))]
 NEED_AIR_STATES = {"air_ingest", "air_dashboard_refresh", "all_feeds_load"}
 
-# With these, small tables get the plans of large ones: sliced hot keys and shuffled joins.
-CLUSTER_PLANS = {"spark.trilane.minSliceRows": "4", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+# With these, small tables get the plans of large ones: sliced and salted keys, shuffled joins.
+CLUSTER_PLANS = {
+    "spark.trilane.minSliceRows": "4",
+    "spark.trilane.maxBroadcastBytes": "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 
 def run_side_by_side(request, spark, folder, settings):

@@ -26,9 +26,15 @@ def test_a_failed_feed_spares_the_others_and_is_caught_up_later(
     assert_matches_sql(sizes.drop("n_before"), source, expected)
     assert roads.snapshot().folders("road_sightings") == loaded
 
+    main(["compact", "--store", store_dir, "--feeds", "road"])
+    assert f"{store_dir}/road/road_runs/" in capsys.readouterr().out
+    assert len(roads.snapshot().folders("road_runs")) == 1
+
     main(["pages", *folders])
     report = capsys.readouterr().out
-    assert all(name in report for name in ("air_page/metrics", "road_page/headline", "ship_page/cards"))
+    assert all(
+        name in report for name in ("air_page/metrics", "road_page/headline", "ship_page/cards")
+    )
 
 
 def test_a_second_load_of_a_feed_is_turned_away(spark, data_dir, store_dir, capsys):
@@ -39,7 +45,9 @@ def test_a_second_load_of_a_feed_is_turned_away(spark, data_dir, store_dir, caps
 
 def test_a_query_takes_parameters_and_writes_its_result(spark, data_dir, tmp_path):
     output, folder = str(tmp_path / "out"), data_dir("sf0.001")
-    main(["query", "air_count_series", "--input", folder, "--set", "threshold=0", "--output", output])
+    main(
+        ["query", "air_count_series", "--input", folder, "--set", "threshold=0", "--output", output]
+    )
     assert tuples(spark.read.parquet(output)) == tuples(queries.air_count_series(spark, folder, 0))
 
 

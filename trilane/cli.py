@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from trilane import queries
-from trilane.plans.overall.feeds import FEEDS, all_feeds_load, refresh_pages
+from trilane.plans.overall.feeds import FEEDS, all_feeds_load, compact_stores, refresh_pages
 from trilane.session import build_session
 from trilane.sources.store import StoreBusy
 from trilane.sources.tables import MissingInput
@@ -28,11 +28,13 @@ def build_parser() -> argparse.ArgumentParser:
     load = commands.add_parser("load", help="load what is new in the feeds")
     pages = commands.add_parser("pages", help="rebuild the pages' data sets from the store")
     query = commands.add_parser("query", help="run a named query")
+    compact = commands.add_parser("compact", help="merge small files and list unused folders")
 
     for command in (load, pages, query):
         command.add_argument("--input", required=True, help="folder of the landed tables")
+    for command in (load, pages, query, compact):
         command.add_argument("--store", required=command is not query, help="folder of the store")
-    for command in (load, pages):
+    for command in (load, pages, compact):
         command.add_argument("--feeds", nargs="+", choices=list(FEEDS), default=list(FEEDS))
     load.add_argument("--take-over", action="store_true", help="end the lease of a load that died")
     query.add_argument("name", choices=queries.__all__, metavar="NAME")
@@ -61,14 +63,27 @@ def _query_options(arguments: argparse.Namespace) -> dict[str, Any]:
     return dict(arguments.options) | ({"store_dir": arguments.store} if arguments.store else {})
 
 
-def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    if arguments.command == "query":
-        return getattr(queries, arguments.name)(spark, arguments.input, **_query_options(arguments))
-    if arguments.command == "pages":
-        return refresh_pages(spark, arguments.input, arguments.store, arguments.feeds)
-    return all_feeds_load(
-        spark, arguments.input, arguments.store, arguments.feeds, arguments.take_over
-    )
+def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    match arguments.command:
+        case "load":
+            folders = arguments.input, arguments.store
+            _show(all_feeds_load(spark, *folders, arguments.feeds, arguments.take_over))
+        case "pages":
+            _show(refresh_pages(spark, arguments.input, arguments.store, arguments.feeds))
+        case "compact":
+            for folder in compact_stores(spark, arguments.store, arguments.feeds):
+                print(folder)
+        case "query":
+            query = getattr(queries, arguments.name)
+            result = query(spark, arguments.input, **_query_options(arguments))
+            if arguments.output:
+                result.write.parquet(arguments.output)
+            else:
+                _show(result)
+
+
+def _show(result: DataFrame) -> None:
+    result.show(PREVIEW_ROWS, truncate=40)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -88,10 +103,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("trilane").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"trilane {arguments.command}")
     try:
-        result = _run(spark, arguments)
+        _run(spark, arguments)
     except (MissingInput, StoreBusy) as error:
         parser.exit(1, f"trilane: {error}\n")
-    if getattr(arguments, "output", None):
-        result.write.parquet(arguments.output)
-    else:
-        result.show(PREVIEW_ROWS, truncate=40)

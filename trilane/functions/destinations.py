@@ -1,7 +1,7 @@
 """Ship destinations are typed by hand; these expressions decide which ones mean something.
 
 Two rules apply. Pages match a ship to stored weather by ``place_name``, which trims spaces only.
-Loads judge an announcement by ``announced_name``, which strips all Unicode white space. A lone
+Loads check an announcement by ``announced_name``, which strips all Unicode white space. A lone
 tab is therefore a known destination on a page, yet never a valid announcement.
 """
 

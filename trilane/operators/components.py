@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trilane.operators.joins import lookup_join
 from trilane.sources.scratch import checkpoint, checkpoint_measured
 from trilane.sources.tables import empty_frame
 
@@ -37,8 +38,8 @@ def unpack_cell(packed: Column, n_axes: int) -> list[Column]:
     return [(bits.bitwiseAND(2**_AXIS_BITS - 1) - _ORIGIN).cast("int") for bits in shifted]
 
 
-def with_component(rows: DataFrame, cell: str, links: DataFrame) -> DataFrame:
-    """Add ``component``: the smallest packed cell that ``links`` (``a``, ``b``) connect ``cell`` to."""
+def with_component(rows: DataFrame, row_id: str, cell: str, links: DataFrame) -> DataFrame:
+    """Add ``component``: the smallest cell that ``cell`` reaches over ``links`` (a, b)."""
     merges = empty_frame(rows.sparkSession, _MERGES_SCHEMA)
     for bits in _TILE_BITS:
         links, left = checkpoint_measured(links, links=F.count("*"))
@@ -48,7 +49,8 @@ def with_component(rows: DataFrame, cell: str, links: DataFrame) -> DataFrame:
         found = checkpoint(_merge_in_tiles(links.where(in_tile), bits))
         merges = _renamed(merges, "into", found).unionByName(found)
         links = _renamed(_renamed(links.where(~in_tile), "a", found), "b", found).distinct()
-    return _renamed(rows.withColumn("component", F.col(cell)), "component", merges)
+    labelled = lookup_join(rows, merges.toDF(cell, "into"), [cell], "left", spread_by=row_id)
+    return labelled.select(*rows.columns, F.coalesce("into", cell).alias("component"))
 
 
 def _tile(cell: str, bits: int) -> Column:

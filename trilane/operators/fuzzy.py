@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trilane.operators.joins import spread_join
 from trilane.operators.keyed import first_per_key
-from trilane.session import shuffle_partitions
+from trilane.settings import shuffle_partitions
 
 MAX_EDITS = 2
 # A text has about half its squared length in deletion variants, so longer ones go by thirds.
@@ -80,10 +80,11 @@ def _long_candidates(texts: DataFrame, dictionary: DataFrame) -> DataFrame:
         "third", F.explode(F.array(*(third("entry", entry_size, part) for part in range(3))))
     )
     text_size = F.length("text")
+    entry_sizes = F.sequence(text_size - MAX_EDITS, text_size + MAX_EDITS)
     placements = [(0, 0), (1, -1), (1, 0), (1, 1), (2, text_size - size)]
     probes = (
         texts.where(text_size > _SHORT_LENGTH - MAX_EDITS)
-        .withColumn("entry_size", F.explode(F.sequence(text_size - MAX_EDITS, text_size + MAX_EDITS)))
+        .withColumn("entry_size", F.explode(entry_sizes))
         .withColumn("third", F.explode(F.array(*(third("text", size, *at) for at in placements))))
         .select("text", "third")
     )

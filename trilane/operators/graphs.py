@@ -100,7 +100,7 @@ def _with_own_links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _along(links: DataFrame, state: DataFrame) -> DataFrame:
-    """The state is still partitioned by node from the step before, so only a hash table is built."""
+    """The state is still partitioned by node from the step before, so it is not shuffled."""
     return links.join(state.withColumnRenamed("node", "source").hint("shuffle_hash"), "source")
 
 

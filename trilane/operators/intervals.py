@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trilane.operators.joins import lookup_join
 from trilane.operators.ordered import KeyedOrder, sum_before
 from trilane.sources.scratch import checkpoint_measured
 
@@ -61,13 +62,11 @@ def aggregate_over_intervals(
         .groupBy(key, "block")
         .agg(*merged)
     )
-    return (
-        gaps_and_ranges.where(F.col("gap").isNull())
-        .select(*interval, F.explode_outer(_covering_blocks(levels)).alias("block"))
-        .join(blocks, [key, "block"], "left")
-        .groupBy(*interval)
-        .agg(*merged)
+    tiles = gaps_and_ranges.where(F.col("gap").isNull()).select(
+        *interval, "from_gap", F.explode_outer(_covering_blocks(levels)).alias("block")
     )
+    covered = lookup_join(tiles, blocks, [key, "block"], "left", spread_by="from_gap")
+    return covered.groupBy(*interval).agg(*merged)
 
 
 def _block(level: int, number: Column) -> Column:

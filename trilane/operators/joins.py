@@ -1,35 +1,91 @@
-"""Joins that need more care than Spark's own choice of strategy.
+"""Joins that stay balanced when one key holds a large share of the rows.
 
-Plain many-to-one lookups are left to Spark throughout the library: it broadcasts a side only after
-checking its size, and adaptive execution splits the hot keys of the other.
+A join between two table scans is left to Spark, which checks a side's size before broadcasting it
+and splits hot keys adaptively. It can do neither when a side is the result of an aggregation.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from trilane.functions.times import MICROS
 from trilane.operators.sampling import hash_sample
-from trilane.session import shuffle_partitions
-from trilane.sources.scratch import checkpoint_measured
+from trilane.settings import MAX_BROADCAST_BYTES, MIN_SLICE_ROWS, shuffle_partitions
+from trilane.sources.scratch import checkpoint, checkpoint_measured
 
-MAX_BROADCAST_ITEMS = 500_000
 BLOCK_ROWS = 2048
 _SAMPLES_PER_BLOCK = 32
+_MAX_SALTED_KEYS = 10_000
 
 
-def broadcast_if_small(frame: DataFrame, items: Column | int = 1) -> DataFrame:
-    """Compute a lookup frame, and mark it for broadcast only if its measured size allows.
+def _measured(frame: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint a frame, and measure in the same pass about how many bytes it takes in memory."""
 
-    ``items`` is the number of fixed-size entries in a row. A larger frame is joined by a shuffle.
-    """
-    lookup, size = checkpoint_measured(frame, items=F.zeroifnull(F.sum(F.lit(items))))
-    return _hinted(lookup, size["items"])
+    def content_bytes(field: StructField) -> Column | int:
+        if isinstance(field.dataType, StringType | BinaryType):
+            return F.zeroifnull(F.octet_length(field.name))
+        if isinstance(field.dataType, AtomicType):
+            return 0
+        return F.zeroifnull(F.octet_length(F.to_json(field.name)))
+
+    row_bytes = sum(map(content_bytes, frame.schema), 32 + 8 * len(frame.schema))
+    kept, size = checkpoint_measured(frame, bytes=F.zeroifnull(F.sum(F.lit(row_bytes))))
+    return kept, size["bytes"]
+
+
+def _fits_broadcast(frame: DataFrame, n_bytes: int) -> bool:
+    return n_bytes <= MAX_BROADCAST_BYTES.of(frame.sparkSession)
 
 
-def _hinted(lookup: DataFrame, n_items: int) -> DataFrame:
-    return lookup.hint("broadcast" if n_items <= MAX_BROADCAST_ITEMS else "merge")
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: str
+) -> DataFrame:
+    """``rows.join(lookup, keys, how)`` for an inner or left join with few lookup rows per key.
+
+    The lookup is computed once. If its measured size allows it is broadcast, and ``rows`` is not
+    shuffled. Otherwise the hot keys of ``rows`` are salted by ``spread_by``, a column that varies
+    within a key, and their lookup rows are copied once per salt.
+    """
+    keys = list(keys)
+    lookup, n_bytes = _measured(lookup)
+    if _fits_broadcast(lookup, n_bytes):
+        return rows.join(F.broadcast(lookup), keys, how)
+
+    salts = F.broadcast(_salt_counts(rows, keys, spread_by))
+    n_salts = F.coalesce("_n_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(salts, keys, "left").withColumn("_salt", salt).drop("_n_salts")
+
+    # A row with a null key matches nothing, so it may go to any task.
+    keyless = reduce(or_, (F.col(key).isNull() for key in keys))
+    anywhere = F.xxhash64(spread_by)
+    spread = salted(rows, F.when(keyless, anywhere).otherwise(F.pmod(anywhere, n_salts)))
+    copied = salted(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return spread.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _salt_counts(rows: DataFrame, keys: list[str], spread_by: str) -> DataFrame:
+    """Into how many parts to cut each of the largest keys; at most ``_MAX_SALTED_KEYS`` rows."""
+    spark = rows.sparkSession
+    part_rows = MIN_SLICE_ROWS.of(spark)
+    samples_per_part = min(_SAMPLES_PER_BLOCK, part_rows)
+    parts = F.ceil(F.col("count") / samples_per_part)
+    return checkpoint(
+        hash_sample(rows, [*keys, spread_by], samples_per_part / part_rows)
+        .groupBy(keys)
+        .count()
+        .where(parts > 1)
+        .orderBy(F.desc("count"))
+        .limit(_MAX_SALTED_KEYS)
+        .select(*keys, F.least(parts, F.lit(4 * shuffle_partitions(spark))).alias("_n_salts"))
+    )
 
 
 def spread_join(
@@ -52,11 +108,10 @@ def spread_join(
         for side in sides
     ]
     sizes = samples[0].union(samples[1]).groupBy(key).agg(*n_blocks)
-    crowded, found = checkpoint_measured(
-        sizes.where(F.greatest("n_left", "n_right") > 1), keys=F.count("*")
-    )
-    if not found["keys"]:
+    crowded, n_bytes = _measured(sizes.where(F.greatest("n_left", "n_right") > 1))
+    if not n_bytes:
         return left.join(right, key)
+    crowded = crowded.hint("broadcast" if _fits_broadcast(crowded, n_bytes) else "merge")
 
     block_pair = [key, "left_block", "right_block"]
 
@@ -64,7 +119,7 @@ def spread_join(
         rows = sides[side]
         own_blocks, other_blocks = (F.greatest(f"n_{name}", F.lit(1)) for name in (side, other))
         return (
-            rows.join(_hinted(crowded, found["keys"]), key, "left")
+            rows.join(crowded, key, "left")
             .withColumn(f"{side}_block", F.pmod(F.xxhash64(*rows.columns), own_blocks))
             .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), other_blocks - 1)))
             .drop("n_left", "n_right")

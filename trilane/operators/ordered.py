@@ -18,12 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trilane.operators.sampling import estimated_rows, hash_sample
-from trilane.session import shuffle_partitions
+from trilane.settings import MIN_SLICE_ROWS, shuffle_partitions
 
 SLICE = "_slice"
-MIN_SLICE_ROWS_SETTING = "spark.trilane.minSliceRows"
 
-_MIN_SLICE_ROWS = 50_000
 _PREFERRED_MAX_SLICE_ROWS = 2_000_000
 _SLICES_PER_TASK = 4
 _MAX_SLICES = 200_000
@@ -80,7 +78,7 @@ def _earlier(window: WindowSpec) -> WindowSpec:
 def rows_per_slice(spark: SparkSession, total_rows: int) -> int:
     """A slice is a fraction of a task's fair share, but large enough to repay the stitching."""
     fair_share = total_rows // (_SLICES_PER_TASK * shuffle_partitions(spark))
-    smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
+    smallest = MIN_SLICE_ROWS.of(spark)
     return max(min(fair_share, _PREFERRED_MAX_SLICE_ROWS), total_rows // _MAX_SLICES, smallest)
 
 
@@ -157,16 +155,11 @@ class KeyedOrder:
             return local
 
         order = F.struct(*self.order)
-        across_slices = Window.partitionBy(self.key).orderBy(SLICE)
-        handed_over = (
-            rows.where(self._is_hot())
-            .groupBy(*group)
-            .agg(*(s.summarise(s.value, order).alias(name) for name, s in scans.items()))
-            .select(
-                *group,
-                *(s.look(F.col(name), across_slices).alias(f"_{name}") for name, s in scans.items()),
-            )
-        )
+        across = Window.partitionBy(self.key).orderBy(SLICE)
+        summaries = (s.summarise(s.value, order).alias(name) for name, s in scans.items())
+        outside = (s.look(F.col(name), across).alias(f"_{name}") for name, s in scans.items())
+        slices = rows.where(self._is_hot()).groupBy(*group).agg(*summaries)
+        handed_over = slices.select(*group, *outside)
         stitched = {name: s.combine(F.col(name), F.col(f"_{name}")) for name, s in scans.items()}
         return local.join(handed_over, group, "left").withColumns(stitched).select(local.columns)
 

@@ -11,30 +11,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trilane.operators.joins import broadcast_if_small
+from trilane.operators.joins import lookup_join
 
 # A power of two, so that finding a coordinate's cell involves no rounding.
 CELLS_PER_DEGREE = 2
 
 
 def with_containing_areas(
-    points: DataFrame, areas: DataFrame, name: str, output: str = "areas"
+    points: DataFrame, areas: DataFrame, name: str, point_id: str
 ) -> DataFrame:
-    """Add an array with the ``name`` of every area that strictly contains the point.
+    """Add ``areas``, an array with the ``name`` of every area that strictly contains the point.
 
     ``areas.polygons`` nests polygons, their rings and the rings' ``lon``/``lat`` vertices. A
     polygon's first ring is its outline and the others are holes. Geometry is planar, and a point
     on any ring is outside.
     """
-    index = broadcast_if_small(_cell_index(areas, name), items=F.col("_n_items"))
     tested = f"filter(_doubtful, shape -> {_encloses('shape.rings', 'longitude', 'latitude')}).area"
     containing = f"""CASE WHEN size(_doubtful) > 0 THEN array_union(_certain, {tested})
         ELSE coalesce(_certain, array()) END"""
-    return (
-        points.withColumns({"_column": _cell("longitude"), "_row": _cell("latitude")})
-        .join(index, ["_column", "_row"], "left")
-        .select(*points.columns, F.expr(containing).alias(output))
-    )
+    cell = {"_column": _cell("longitude"), "_row": _cell("latitude")}
+    index = _cell_index(areas, name)
+    located = lookup_join(points.withColumns(cell), index, list(cell), "left", spread_by=point_id)
+    return located.select(*points.columns, F.expr(containing).alias("areas"))
 
 
 def _cell(degrees: str) -> Column:
@@ -88,18 +86,17 @@ def _cell_index(areas: DataFrame, name: str) -> DataFrame:
         .withColumn("edges", F.flatten("rings.edges"))
     )
     centre = (f"(({axis} + 0.5D) / {CELLS_PER_DEGREE})" for axis in ("_column", "_row"))
-    reachable = """transform(rings, ring ->
-        struct(ring.is_hole AS is_hole, filter(ring.edges, e -> e.east >= _column) AS edges))"""
+    eastward_part = """struct(area, transform(rings, ring -> struct(
+        ring.is_hole AS is_hole, filter(ring.edges, e -> e.east >= _column) AS edges)) AS rings)"""
     return (
         grid_rows.withColumn(
             "_column", F.explode(F.sequence(F.array_min("edges.west"), F.array_max("edges.east")))
         )
-        .withColumn("touched", F.expr("exists(edges, e -> e.west <= _column AND _column <= e.east)"))
+        .withColumn("touched", F.expr("exists(edges, e -> _column BETWEEN e.west AND e.east)"))
         .where(f"touched OR {_encloses('rings', *centre)}")
         .groupBy("_column", "_row")
         .agg(
             F.expr("collect_set(area) FILTER (WHERE NOT touched) AS _certain"),
-            F.expr(f"collect_list(if(touched, struct(area, {reachable} AS rings), null)) _doubtful"),
-            F.expr("sum(if(touched, 1 + size(edges), 1)) AS _n_items"),
+            F.expr(f"collect_list({eastward_part}) FILTER (WHERE touched) AS _doubtful"),
         )
     )

@@ -86,7 +86,7 @@ def pairs_nearby(
     )
 
 
-def with_chain_cluster(points: DataFrame, radius_km: float) -> DataFrame:
+def with_chain_cluster(points: DataFrame, point_id: str, radius_km: float) -> DataFrame:
     """Add ``component``, shared by all points that steps of at most ``radius_km`` connect.
 
     The cells are so small that the points of one cell are all linked, however many they are. What
@@ -114,10 +114,7 @@ def with_chain_cluster(points: DataFrame, radius_km: float) -> DataFrame:
         .join(target_boxes.withColumn("cell", coarse_cell), "cell")
         .where((F.col("probe_cell") < F.col("target_cell")) & _boxes_in_reach(reach))
     )
-    gaps = (
-        F.greatest(F.col(f"target_low{a}") - F.col(a), F.col(a) - F.col(f"target_high{a}"), F.lit(0))
-        for a in _SPACE
-    )
+    gaps = (F.expr(f"greatest(target_low{a} - {a}, {a} - target_high{a}, 0)") for a in _SPACE)
     hopeful = (
         spots_as("probe")
         .join(neighbours, "probe_cell")
@@ -128,7 +125,7 @@ def with_chain_cluster(points: DataFrame, radius_km: float) -> DataFrame:
         great_circle_km(point("probe."), point("target.")) <= radius_km
     )
     links = hopeful.join(spots_as("target"), linked, "left_semi").select("a", "b").distinct()
-    return with_component(located, "_cell", links).select(*points.columns, "component")
+    return with_component(located, point_id, "_cell", links).select(*points.columns, "component")
 
 
 def _in_space(rows: DataFrame) -> DataFrame:

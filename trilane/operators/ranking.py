@@ -30,7 +30,7 @@ def with_global_rank(rows: DataFrame, by: Column, ties: Sequence[str], rank: str
 
 
 def top_k(rows: DataFrame, k: int, order: Sequence[Column | str], rank: str) -> DataFrame:
-    """The first ``k`` rows, numbered from 1 in the column ``rank``. Only ``k`` rows leave a task."""
+    """The first ``k`` rows, numbered from 1 in ``rank``. Only ``k`` rows leave a task."""
     leading = rows.orderBy(*order).limit(k)
     return leading.withColumn(rank, F.row_number().over(Window.orderBy(*order)))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 def simplify_tracks(
     points: DataFrame, track: Sequence[str], order: str, tolerance: float, n_batches: int
 ) -> DataFrame:
-    """Keep each track's ends and enough points that none dropped is over ``tolerance`` off the line.
+    """Keep each track's ends and enough points to draw it to within ``tolerance``.
 
     Distances are measured in the longitude-latitude plane. The numeric columns ``track`` must
     delimit tracks of bounded size. These are dealt into ``n_batches`` batches, and all open

@@ -76,7 +76,8 @@ def fleet_sizes(aircraft: DataFrame) -> DataFrame:
 def top_shares(fleets: DataFrame, lookup: DataFrame, k: int = TOP_AIRLINES) -> DataFrame:
     """The ``k`` largest airlines and one row for all others. Reads ``fleets`` more than once."""
     order = [F.desc("n_aircraft"), *map(F.asc_nulls_last, ("prefix", *AIRLINE_DETAILS))]
-    ranked = top_k_with_remainder(with_airline(fleets, lookup), k, order, "share_rank", "n_aircraft")
+    airlines = with_airline(fleets, lookup)
+    ranked = top_k_with_remainder(airlines, k, order, "share_rank", "n_aircraft")
     remainder_labels = {"prefix": OTHERS_PREFIX} | dict.fromkeys(AIRLINE_DETAILS, OTHERS_LABEL)
     labelled = {
         name: F.when(F.col("share_rank") > k, label).otherwise(F.col(name))

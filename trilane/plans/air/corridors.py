@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trilane.functions.geo import EARTH_RADIUS_KM, GERMAN_BOX, Box
+from trilane.operators.joins import lookup_join
 from trilane.operators.ranking import top_k
 from trilane.plans.air.states import read_positions
 from trilane.plans.air.tracks import MAX_SPEED_KMH, flight_legs, leg_km
@@ -33,7 +34,7 @@ _HEADING_BINS = 90
 _OFFSET_BIN_KM = 12.0
 _BOW_BIN_KM = 20.0
 _BIN = ["heading_bin", "offset_bin", "bow_bin"]
-# A corridor's core reaches one bin from its peak and its catchment two; its surroundings reach three.
+# How many bins from its peak a corridor's core, its catchment and its surroundings reach.
 _CORE_BINS, _CATCHMENT_BINS, _SURROUNDING_BINS = 1, 2, 3
 _WAYPOINT_SPACING_KM = 100.0
 # A few stray flights must not prolong a centre line: the share of its best waypoint's points.
@@ -48,7 +49,8 @@ def track_shapes(positions: DataFrame, airspace: Box = GERMAN_BOX) -> DataFrame:
     km_east = km_north * math.cos(math.radians(centre_latitude))
 
     def place(longitude: Column, latitude: Column) -> Column:
-        east, north = (longitude - centre_longitude) * km_east, (latitude - centre_latitude) * km_north
+        east = (longitude - centre_longitude) * km_east
+        north = (latitude - centre_latitude) * km_north
         named = {"longitude": longitude, "latitude": latitude, "east": east, "north": north}
         return F.struct(*(value.alias(name) for name, value in named.items()))
 
@@ -71,6 +73,7 @@ def track_shapes(positions: DataFrame, airspace: Box = GERMAN_BOX) -> DataFrame:
     )
     east, north = (F.col("last")[axis] - F.col("first")[axis] for axis in ("east", "north"))
     span = F.hypot(east, north)
+    bow_km = F.col("offset_km") - _sideways(F.col("first"))
     return (
         flights.where((span >= MIN_SPAN_KM) & (F.col("length_km") <= MAX_DETOUR * span))
         .withColumn("heading", F.atan2(east, north))
@@ -79,7 +82,7 @@ def track_shapes(positions: DataFrame, airspace: Box = GERMAN_BOX) -> DataFrame:
             {
                 "heading_bin": _on_compass(F.floor(F.col("heading") / math.tau * _HEADING_BINS)),
                 "offset_bin": F.floor(F.col("offset_km") / _OFFSET_BIN_KM),
-                "bow_bin": F.floor((F.col("offset_km") - _sideways(F.col("first"))) / _BOW_BIN_KM + 0.5),
+                "bow_bin": F.floor(bow_km / _BOW_BIN_KM + 0.5),
             }
         )
     )
@@ -164,7 +167,7 @@ def corridors(
     """One row per one-way corridor, the busiest first, with its traffic and centre line."""
     shapes, total = checkpoint_measured(track_shapes(positions, airspace), flights=F.count("*"))
     bins = corridor_bins(shapes, min_share * total["flights"])
-    members = shapes.join(bins, _BIN)
+    members = lookup_join(shapes, bins, _BIN, spread_by="started_at")
     mean_heading = F.degrees(F.atan2(F.avg(F.sin("heading")), F.avg(F.cos("heading"))))
     traffic = members.groupBy("peak").agg(
         F.count("*").alias("n_flights"),

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trilane.functions.geo import GERMAN_BOX, Box, point
+from trilane.operators.joins import lookup_join
 from trilane.operators.polygons import with_containing_areas
 from trilane.plans.air.states import POSITION_KEY, located_states
 from trilane.sources.store import open_store
@@ -27,8 +28,8 @@ class Geofence:
     def with_inside(self, states: DataFrame) -> DataFrame:
         """Add ``inside``: strictly inside the country, whatever the box says."""
         polygons = self.borders.where(F.col("country_name") == self.country)
-        located = with_containing_areas(states, polygons, "country_name", "inside")
-        return located.withColumn("inside", F.size("inside") > 0)
+        located = with_containing_areas(states, polygons, "country_name", "state_id")
+        return located.withColumn("inside", F.size("areas") > 0).drop("areas")
 
     def keep(self, states: DataFrame) -> DataFrame:
         """The located states within box and country. The box test reaches the scan."""
@@ -59,7 +60,7 @@ def dropped_states(states: DataFrame, fence: Geofence) -> DataFrame:
     )
     repeated = F.when(F.col("state_id") > F.col("first_id"), "repeated")
     return (
-        judged.join(first_of_repeats, key, "left")
+        lookup_join(judged, first_of_repeats, key, "left", spread_by="state_id")
         .select(*states.columns, F.coalesce("verdict", repeated).alias("verdict"))
         .where(F.col("verdict").isNotNull())
     )
@@ -89,7 +90,7 @@ def air_country_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("longitude").isNotNull() & F.col("latitude").isNotNull()
     )
     borders = read_table(spark, data_dir, "country_borders")
-    return with_containing_areas(states, borders, "country_name").select(
+    return with_containing_areas(states, borders, "country_name", "state_id").select(
         "state_id", "icao24", F.explode_outer("areas").alias("country_name")
     )
 

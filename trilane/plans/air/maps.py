@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trilane.functions.geo import grid_cell, point
 from trilane.functions.times import slot_start
+from trilane.operators.joins import lookup_join
 from trilane.operators.sampling import sample_per_group
 from trilane.plans.air.airlines import airline_prefix, read_airline_lookup, with_airline
 from trilane.plans.air.states import (
@@ -40,20 +41,11 @@ def with_aircraft_and_airline(
     positions: DataFrame, aircraft: DataFrame, lookup: DataFrame
 ) -> DataFrame:
     """Positions with their aircraft, once for every airline that its callsign names."""
-    described = positions.join(
-        aircraft.select("icao24", "callsign", "origin_country", "first_seen").alias("aircraft"),
-        "icao24",
-    ).select(
-        bucket_start(),
-        "state_id",
-        "icao24",
-        *POSITION_VALUES,
-        "aircraft.callsign",
-        "aircraft.origin_country",
-        "first_seen",
-        F.zeroifnull("altitude").alias("altitude_filled"),
-    )
-    return with_airline(described.select("*", airline_prefix()), lookup)
+    own = positions.select(bucket_start(), "state_id", "icao24", *POSITION_VALUES)
+    details = ["callsign", "origin_country", "first_seen"]
+    joined = lookup_join(own, aircraft.select("icao24", *details), ["icao24"], spread_by="state_id")
+    filled = F.zeroifnull("altitude").alias("altitude_filled")
+    return with_airline(joined.select(*own.columns, *details, filled, airline_prefix()), lookup)
 
 
 def altitude_map_points(positions: DataFrame) -> DataFrame:

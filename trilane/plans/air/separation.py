@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trilane.functions.times import MICROS
 from trilane.operators.constraints import repeated_keys
-from trilane.operators.joins import broadcast_if_small
+from trilane.operators.joins import lookup_join
 from trilane.operators.proximity import pairs_nearby
 from trilane.plans.air.states import POSITION_KEY, is_airborne, read_positions
 from trilane.sources.scratch import checkpoint
@@ -35,25 +35,25 @@ def nearest_traffic(
         .withColumn("micros", F.unix_micros("observed_at"))
         .select("icao24", *_SITE)
     )
-    shared_sites = broadcast_if_small(repeated_keys(flying, _SITE).select(_SITE))
+    shared_sites = checkpoint(repeated_keys(flying, _SITE))
+    counted = lookup_join(flying, shared_sites, _SITE, "left", spread_by="icao24")
+    is_alone = F.col("n_rows").isNull()
     # A site of one aircraft keeps its address. A shared one has none, and so meets its own too.
-    sites = flying.join(shared_sites, _SITE, "left_anti").unionByName(
-        shared_sites, allowMissingColumns=True
-    )
+    sites = counted.where(is_alone).unionByName(shared_sites, allowMissingColumns=True)
 
     def differ(site_owner: Column, aircraft: Column) -> Column:
         return ~site_owner.eqNullSafe(aircraft)
 
     within = {"micros": seconds * MICROS, "altitude": feet}
     company = checkpoint(
-        pairs_nearby(sites, flying, "icao24", differ, radius_km, within)
+        pairs_nearby(sites.drop("n_rows"), flying, "icao24", differ, radius_km, within)
         .where(F.abs(F.col("probe.altitude") - F.col("target.altitude")) < feet)
         .select("probe.*", F.col("target.icao24").alias("nearest_icao24"), "distance_km")
         .groupBy(*_SITE, "icao24", "nearest_icao24")
         .agg(F.min("distance_km").alias("distance_km"))
     )
     is_shared = F.col("icao24").isNull()
-    residents = flying.join(shared_sites, _SITE, "left_semi")
+    residents = counted.where(~is_alone).drop("n_rows")
     return (
         company.where(~is_shared)
         .unionByName(_per_resident(company.where(is_shared), residents), allowMissingColumns=True)
@@ -74,10 +74,9 @@ def _per_resident(company: DataFrame, residents: DataFrame) -> DataFrame:
     head_counts = company.groupBy(_SITE).agg((F.count("*") - 1).alias("n_others"))
     by_distance = Window.partitionBy(_SITE).orderBy("distance_km", "nearest_icao24")
     nearest_two = company.withColumn("place", F.row_number().over(by_distance)).where("place <= 2")
-    return (
-        residents.join(nearest_two.drop("icao24", "place").join(head_counts, _SITE), _SITE)
-        .where(F.col("icao24") != F.col("nearest_icao24"))
-    )
+    per_site = nearest_two.drop("icao24", "place").join(head_counts, _SITE)
+    handed_out = lookup_join(residents, per_site, _SITE, spread_by="icao24")
+    return handed_out.where(F.col("icao24") != F.col("nearest_icao24"))
 
 
 def air_nearest_traffic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trilane.functions.geo import great_circle_km, point
 from trilane.functions.times import HOUR, MINUTE, seconds_between
+from trilane.operators.joins import lookup_join
 from trilane.operators.ordered import KeyedOrder, previous, sum_before
 from trilane.plans.air.geofence import Geofence, read_geofence
 from trilane.plans.air.states import (
@@ -111,13 +112,9 @@ def trajectories(
     parts = numbered.groupBy(
         "icao24", (F.floor(F.col("earlier") / part_size) + 1).alias("part_no")
     ).agg(F.sort_array(F.collect_list(F.struct(*listed))).alias("points"))
-    return parts.join(aircraft, "icao24").select(
-        "icao24",
-        "callsign",
-        "origin_country",
-        "first_seen",
-        "part_no",
-        *(F.col("points")[name].alias(name) for name in listed),
+    described = aircraft.select("icao24", "callsign", "origin_country", "first_seen")
+    return lookup_join(parts, described, ["icao24"], spread_by="part_no").select(
+        *described.columns, "part_no", *(F.col("points")[name].alias(name) for name in listed)
     )
 
 

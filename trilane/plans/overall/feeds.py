@@ -1,4 +1,4 @@
-"""Loading all feeds into one store folder, and building all pages from it."""
+"""Loading all feeds into one store folder, building the pages from it, and keeping it tidy."""
 
 from __future__ import annotations
 
@@ -100,3 +100,16 @@ def refresh_pages(
     pages = run_together(spark, *(partial(build, name) for name in dict.fromkeys(feeds)))
     data_sets = {name: rows for page in pages for name, rows in page.items()}
     return row_counts("data_set", data_sets, "n_rows")
+
+
+def compact_stores(
+    spark: SparkSession, store_dir: str, feeds: Sequence[str] = tuple(FEEDS)
+) -> list[str]:
+    """Merge the small files of many loads, and return the folders that are no longer in use."""
+    unused = []
+    for name in feeds:
+        store = open_store(spark, store_dir, name)
+        with store.exclusive():
+            store.compact()
+            unused += store.unused_folders()
+    return unused

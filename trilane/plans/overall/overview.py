@@ -17,21 +17,24 @@ from trilane.sources.tables import read_table
 ZOOM_LEVELS = (1, 4, 16)
 
 
-def density_grid(points: DataFrame, object_id: str, levels: Sequence[int] = ZOOM_LEVELS) -> DataFrame:
+def density_grid(
+    points: DataFrame, object_id: str, levels: Sequence[int] = ZOOM_LEVELS
+) -> DataFrame:
     """Points and distinct objects per cell, for ``levels`` (powers of two) of cells per degree.
 
     The points are counted once, in the finest grid; the coarser grids are rolled up from it.
     """
     finest = max(levels)
     cell = grid_cell(point(), finest)
-    coarsened = {axis: F.floor(F.col(axis) * F.col("cells_per_degree") / finest) for axis in cell}
+    zoom = F.col("cells_per_degree") / finest
+    coarse_cell = (F.floor(F.col(axis) * zoom).cast("int").alias(axis) for axis in cell)
     return (
         points.where(GLOBE.contains(point()))
         .withColumns(cell)
         .groupBy(*cell, object_id)
         .agg(F.count("*").alias("n_points"))
         .withColumn("cells_per_degree", F.explode(F.lit(list(levels))))
-        .groupBy("cells_per_degree", *(at.cast("int").alias(axis) for axis, at in coarsened.items()))
+        .groupBy("cells_per_degree", *coarse_cell)
         .agg(F.sum("n_points").alias("n_points"), F.count_distinct(object_id).alias("n_objects"))
     )
 

@@ -27,7 +27,7 @@ _WHOLE_MINUTES = r"\A[0-9]{1,6}\z"
 
 
 def check_road_lists(responses: DataFrame, required: tuple[str, ...] = MAIN_ROADS) -> DataFrame:
-    """Judge every road list by its status, its shape and the roads it must contain."""
+    """Check every road list for its status, its shape and the roads it must contain."""
     missing = F.array_except(F.lit(sorted(required)), "roads")
     verdict = (
         F.when(F.col("http_status") != HTTP_OK, "http_error")

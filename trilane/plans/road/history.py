@@ -69,9 +69,11 @@ def run_changes(sightings: DataFrame, runs: DataFrame, warnings: DataFrame) -> D
     )
     # What leaves after one run is booked as cleared in the next.
     none = F.lit(0).cast("bigint")
-    own_run, next_run = ("run_at", "active", "appearing", none), ("next_run_at", none, none, "leaving")
+    own_run = ("run_at", "active", "appearing", none)
+    next_run = ("next_run_at", none, none, "leaving")
+    bookings = F.stack(F.lit(2), *own_run, *next_run).alias("run_at", *counts)
     return (
-        per_run.select("event_type", F.stack(F.lit(2), *own_run, *next_run).alias("run_at", *counts))
+        per_run.select("event_type", bookings)
         .where(F.greatest(*counts) > 0)
         .groupBy("run_at", "event_type")
         .agg(*(F.sum(name).alias(name) for name in counts))
@@ -83,7 +85,8 @@ def highway_daily_load(roads: RoadTables) -> DataFrame:
     group = ["local_day", "highway_name"]
     sighted = (
         roads.sightings.join(roads.runs.withColumn("local_day", local_day("run_at")), "run_id")
-        .join(roads.warnings.join(roads.highways, "highway_id", "left"), "warning_id")
+        .join(roads.warnings, "warning_id")
+        .join(roads.highways, "highway_id", "left")
     )
     per_event_and_per_run = sighted.groupingSets(
         [[*group, "warning_id", "event_type"], [*group, "run_id"]],

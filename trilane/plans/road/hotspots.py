@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trilane.operators.joins import lookup_join
 from trilane.operators.proximity import with_chain_cluster
 from trilane.sources.scratch import checkpoint
 from trilane.sources.tables import read_table
@@ -15,11 +16,12 @@ LINK_KM = 0.5
 def hotspots(warnings: DataFrame, link_km: float = LINK_KM) -> DataFrame:
     """Each warning with the smallest id and the size of the chain of close warnings it is in."""
     places = warnings.select("warning_id", "latitude", "longitude")
-    members = checkpoint(with_chain_cluster(places, link_km).select("warning_id", "component"))
+    clustered = with_chain_cluster(places, "warning_id", link_km)
+    members = checkpoint(clustered.select("warning_id", "component"))
     spots = members.groupBy("component").agg(
         F.min("warning_id").alias("hotspot_id"), F.count("*").alias("hotspot_size")
     )
-    return members.join(spots, "component").drop("component")
+    return lookup_join(members, spots, ["component"], spread_by="warning_id").drop("component")
 
 
 def road_hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from trilane.functions.geo import KM_PER_NAUTICAL_MILE, great_circle_km, grid_cell, point
 from trilane.functions.times import HOUR, utc_day
+from trilane.operators.joins import lookup_join
 from trilane.operators.ordered import KeyedOrder, previous
 from trilane.operators.ranking import with_global_rank
 from trilane.plans.ship.reports import REPORT_KEY, is_still, known_cog, known_sog, read_fixes
@@ -42,7 +43,8 @@ _FINDINGS = {
 
 def classified_reports(fixes: DataFrame) -> DataFrame:
     """The number of reports per ship, UTC day, area and class of movement."""
-    reachable_km = POSITION_ERROR_KM + IMPOSSIBLE_KNOTS * KM_PER_NAUTICAL_MILE * leg_seconds() / HOUR
+    top_speed_kmh = IMPOSSIBLE_KNOTS * KM_PER_NAUTICAL_MILE
+    reachable_km = POSITION_ERROR_KM + top_speed_kmh * leg_seconds() / HOUR
     manner = (
         F.when(great_circle_km(point("previous."), point()) > reachable_km, "jump")
         .when(is_still(), "still")
@@ -77,7 +79,8 @@ def normal_movement(reports: DataFrame) -> DataFrame:
     visiting = habits.groupBy(_AREA).agg(F.count_distinct("mmsi").alias("n_visiting"))
     everywhere = showing.groupBy(_MOVEMENT).agg(F.sum("n_showing").alias("n_anywhere"))
     prior = F.col("n_anywhere") / visiting.agg(F.sum("n_visiting")).scalar()
-    share = (F.col("n_showing") - 1 + _PRIOR_SHIPS * prior) / (F.col("n_visiting") - 1 + _PRIOR_SHIPS)
+    others_showing, others = F.col("n_showing") - 1, F.col("n_visiting") - 1
+    share = (others_showing + _PRIOR_SHIPS * prior) / (others + _PRIOR_SHIPS)
     # A jump stays impossible even where many ships make it, as to the coordinates (0, 0).
     capped = F.when(F.col("manner") == "jump", F.least(share, F.lit(UNUSUAL_SHARE**2)))
     return (
@@ -91,14 +94,15 @@ def track_anomalies(fixes: DataFrame) -> DataFrame:
     """Every ship's daily track, ranked by how surprising its worst and its average report are."""
     reports = checkpoint(classified_reports(fixes))
     n_reports, surprise = F.col("n_reports"), F.zeroifnull(-F.log2("share"))
-    unusual = F.col("share") <= UNUSUAL_SHARE
+    n_unusual = F.when(F.col("share") <= UNUSUAL_SHARE, n_reports).otherwise(0)
     tallies = (
-        F.sum(F.when(unusual & (F.col("manner") == manner), n_reports).otherwise(0)).alias(f"n_{name}")
+        F.sum(F.when(F.col("manner") == manner, n_unusual).otherwise(0)).alias(f"n_{name}")
         for manner, name in _FINDINGS.items()
     )
     worst_cell = F.max(F.struct(surprise, *_AREA))
+    model = normal_movement(reports)
     tracks = (
-        reports.join(normal_movement(reports), [*_AREA, *_MOVEMENT], "left")
+        lookup_join(reports, model, [*_AREA, *_MOVEMENT], "left", spread_by="mmsi")
         .groupBy("mmsi", "track_day")
         .agg(
             (F.max(surprise) + F.sum(surprise * n_reports) / F.sum(n_reports)).alias("score"),

@@ -10,6 +10,7 @@ from trilane.functions.documents import numbers_as_text, with_document
 from trilane.functions.geo import Point, point
 from trilane.functions.text import first_non_empty, one_decimal
 from trilane.functions.times import time_text
+from trilane.operators.joins import lookup_join
 from trilane.operators.sampling import pick_one
 from trilane.plans.ship.reports import latest_with_destination
 from trilane.sources.scratch import checkpoint
@@ -52,7 +53,8 @@ def with_destination_weather(ships: DataFrame, weather: DataFrame) -> DataFrame:
         "provider",
         F.col("updated_at").alias("weather_updated_at"),
     )
-    return ships.join(places, "destination_name", "left").drop("destination_name")
+    joined = lookup_join(ships, places, ["destination_name"], "left", spread_by="mmsi")
+    return joined.drop("destination_name")
 
 
 def cards(ships: DataFrame) -> DataFrame:

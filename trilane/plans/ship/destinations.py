@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trilane.functions.destinations import is_known, place_name
 from trilane.functions.geo import KM_PER_NAUTICAL_MILE, great_circle_km, point
 from trilane.operators.fuzzy import closest_entries
+from trilane.operators.joins import lookup_join
 from trilane.plans.ship.reports import is_moving, latest_with_destination, on_globe
 from trilane.plans.ship.weather import newest_weather
 from trilane.sources.scratch import checkpoint
@@ -41,9 +42,9 @@ def arrival_estimates(positions: DataFrame, weather: DataFrame) -> DataFrame:
         "destination_name", "weather_destination", F.struct("latitude", "longitude").alias("place")
     )
     hours = F.col("distance_km") / (KM_PER_NAUTICAL_MILE * F.col("sog"))
+    ships = latest_with_destination(on_globe(positions))
     return (
-        latest_with_destination(on_globe(positions))
-        .join(places, "destination_name")
+        lookup_join(ships, places, ["destination_name"], spread_by="mmsi")
         .withColumn("distance_km", great_circle_km(point(), point("place.")))
         .withColumn("hours_to_go", F.when(is_moving(), hours))
         .select("mmsi", "reported_at", "weather_destination", "distance_km", "hours_to_go")

@@ -311,7 +311,9 @@ WITH RECURSIVE still AS (
     SELECT mmsi, floor(longitude * 128)::INT AS cell_x, floor(latitude * 128)::INT AS cell_y
     FROM ship_positions WHERE {ON_GLOBE} AND sog < 0.5
 ),
-dense AS (SELECT cell_x, cell_y, count(*) AS n_reports FROM still GROUP BY ALL HAVING n_reports >= 3),
+dense AS (
+    SELECT cell_x, cell_y, count(*) AS n_reports FROM still GROUP BY ALL HAVING n_reports >= 3
+),
 reachable AS (
     SELECT *, cell_x AS x, cell_y AS y FROM dense
     UNION

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trilane.functions.times import MINUTE, slot_start
+from trilane.operators.joins import lookup_join
 from trilane.operators.ranking import over_time_slots
 from trilane.plans.loading import create_missing_tables, take_unread
 from trilane.plans.ship.reports import REPORT_KEY
@@ -21,6 +22,7 @@ from trilane.plans.ship.store import (
     stored_positions,
     with_corrections,
 )
+from trilane.session import run_together
 from trilane.sources.scratch import checkpoint
 from trilane.sources.ship_messages import (
     BROKEN,
@@ -68,10 +70,11 @@ def load_ships(store: Store, messages: DataFrame, drop_untimed: bool = False) ->
     return n_positions
 
 
-def run_log(parsed: DataFrame, stored: DataFrame) -> DataFrame:
+def run_log(parsed: DataFrame, sound: DataFrame, stored: DataFrame) -> DataFrame:
     """What each run of messages does to the table ``stored``, for all runs at once.
 
-    A report enlarges the table in the first successful run that carries its key.
+    ``sound`` holds the messages of the successful runs. A report enlarges the table in the first
+    of them that carries its key.
     """
     succeeded = F.count_if(is_kind(BROKEN)) == 0
     runs = (
@@ -86,8 +89,7 @@ def run_log(parsed: DataFrame, stored: DataFrame) -> DataFrame:
         )
     )
     growth = (
-        _of_sound_runs(parsed)
-        .where(is_kind(POSITION))
+        sound.where(is_kind(POSITION))
         .groupBy(*REPORT_KEY)
         .agg(F.min("run_start").alias("run_start"))
         .join(stored, list(REPORT_KEY), "left_anti")
@@ -103,11 +105,6 @@ def run_log(parsed: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _of_sound_runs(parsed: DataFrame) -> DataFrame:
-    failed = parsed.where(is_kind(BROKEN)).select("run_start").distinct()
-    return parsed.join(failed, "run_start", "left_anti")
-
-
 def load_strict_runs(store: Store, messages: DataFrame, until: datetime | None = None) -> None:
     """Load the runs after the last logged one; a run with an unreadable message changes nothing.
 
@@ -123,8 +120,14 @@ def load_strict_runs(store: Store, messages: DataFrame, until: datetime | None =
             messages = messages.where(received < slot_start(F.lit(until), RUN_SECONDS))
         run_start = slot_start(received, RUN_SECONDS)
         parsed = checkpoint(parse_messages(messages).withColumn("run_start", run_start))
-        changes.append(RUN_LOG, run_log(parsed, changes.read(REPORTS)))
-        apply_messages(changes, _of_sound_runs(parsed))
+        failed = parsed.where(is_kind(BROKEN)).select("run_start").distinct()
+        sound = lookup_join(parsed, failed, ["run_start"], "left_anti", spread_by="message_id")
+        entries = run_log(parsed, sound, changes.read(REPORTS))
+        run_together(
+            store.spark,
+            lambda: changes.append(RUN_LOG, entries),
+            lambda: apply_messages(changes, sound),
+        )
 
 
 def backfill_destinations(store: Store, messages: DataFrame | None = None) -> DataFrame:

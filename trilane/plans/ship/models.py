@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from trilane.functions.destinations import is_known, place_name
 from trilane.functions.geo import great_circle_km, grid_cell, point
 from trilane.functions.times import HOUR
-from trilane.operators.keyed import first_per_key
+from trilane.operators.joins import lookup_join
 from trilane.operators.ordered import KeyedOrder, following, previous
 from trilane.plans.ship.reports import REPORT_KEY, is_moving, known_cog, known_sog, read_fixes
 from trilane.plans.ship.tracks import leg_seconds
@@ -133,8 +133,7 @@ def predicted_destinations(fixes: DataFrame, held_out: Column) -> DataFrame:
     asked = ships.where(~trains)
     # Votes are summed as decimals, so that the order of the rows cannot tip a tie.
     elected = (
-        traits.join(asked, "mmsi", "left_semi")
-        .join(model, "trait")
+        lookup_join(traits.join(asked, "mmsi", "left_semi"), model, ["trait"], spread_by="mmsi")
         .groupBy("mmsi", "predicted_name")
         .agg(F.sum(F.pow("certainty", 2).cast("decimal(8, 7)")).alias("votes"))
         .groupBy("mmsi")

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trilane.functions.times import utc_day
+from trilane.operators.joins import lookup_join
 from trilane.operators.keyed import merge_per_key
 from trilane.plans.ship.reports import REPORT_KEY
 from trilane.session import run_together
@@ -49,7 +50,8 @@ def _arrival(message_id: str) -> Column:
 
 def merge_reports(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """Per ship and time the last message gives the values, and the first one ``created_at``."""
-    creation = {name: F.min_by(name, _arrival("created_by")) for name in ("created_at", "created_by")}
+    first_arrival = _arrival("created_by")
+    creation = {name: F.min_by(name, first_arrival) for name in ("created_at", "created_by")}
     both = stored.unionByName(arrived.select(stored.columns))
     return merge_per_key(both, REPORT_KEY, _arrival("written_by"), **creation)
 
@@ -87,15 +89,13 @@ def apply_messages(changes: Transaction, parsed: DataFrame) -> int:
 
 def with_corrections(reports: DataFrame, corrections: DataFrame) -> DataFrame:
     """Reports with their corrected ``destination``, ``old_destination`` and its ``message_id``."""
+    announced = corrections.withColumnRenamed("destination", "announced")
     overrides = F.col("message_id") > _arrival("written_by")
+    own = F.col("destination")
+    corrected = F.when(overrides, F.col("announced")).otherwise(own)
     return (
-        reports.join(corrections.withColumnRenamed("destination", "announced"), "mmsi", "left")
-        .withColumns(
-            {
-                "old_destination": F.col("destination"),
-                "destination": F.when(overrides, F.col("announced")).otherwise(F.col("destination")),
-            }
-        )
+        lookup_join(reports, announced, ["mmsi"], "left", spread_by="reported_at")
+        .withColumns({"destination": corrected, "old_destination": own})
         .drop("announced")
     )
 

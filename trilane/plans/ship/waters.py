@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trilane.functions.geo import grid_cell, point
 from trilane.functions.times import MICROS
 from trilane.operators.components import pack_cell, unpack_cell, with_component
+from trilane.operators.joins import lookup_join
 from trilane.operators.proximity import pairs_nearby
 from trilane.plans.ship.reports import is_moving, is_still, read_fixes
 from trilane.sources.scratch import checkpoint
@@ -61,16 +62,18 @@ def mooring_areas(fixes: DataFrame, min_reports: int = MIN_REPORTS_PER_CELL) ->
     links = dense.select(F.col("cell").alias("a"), F.explode(neighbours).alias("b")).join(
         dense.select(F.col("cell").alias("b")), "b", "left_semi"
     )
-    members = checkpoint(with_component(dense, "cell", links))
+    members = with_component(dense, "cell", "cell", links)
 
-    sizes = members.groupBy("component").agg(F.count("*").alias("area_cells"))
-    visitors = (
-        visits.join(members.select("cell", "component"), "cell")
+    areas = (
+        lookup_join(visits, members.select("cell", "component"), ["cell"], spread_by="mmsi")
         .groupBy("component")
-        .agg(F.count_distinct("mmsi").alias("area_ships"))
+        .agg(
+            F.count_distinct("cell").alias("area_cells"),
+            F.count_distinct("mmsi").alias("area_ships"),
+        )
     )
     area_x, area_y = unpack_cell(F.col("component"), 2)
-    return members.join(sizes.join(visitors, "component"), "component").select(
+    return lookup_join(members, areas, ["component"], spread_by="cell").select(
         x.alias("cell_x"),
         y.alias("cell_y"),
         "n_reports",

@@ -11,6 +11,7 @@ from trilane.functions.destinations import announced_name, is_known, place_name
 from trilane.functions.documents import json_object
 from trilane.functions.text import strip_white_space
 from trilane.functions.times import iso_text
+from trilane.operators.joins import lookup_join
 from trilane.operators.keyed import first_per_key
 from trilane.operators.ranking import top_k
 from trilane.operators.unions import tagged_union
@@ -52,19 +53,19 @@ def fetched_weather(destinations: DataFrame, responses: DataFrame) -> DataFrame:
         iso_text("run_at").alias("fetched_at"),
         provider,
     )
-    return (
+    placed = (
         destinations.where(is_known(announced_name("destination")))
         .select("destination", strip_white_space("destination").alias("place_text"))
         .join(resolved_places(responses), "place_text")
-        .join(current_conditions(responses), ["latitude", "longitude"])
-        .select(
-            "destination",
-            "latitude",
-            "longitude",
-            json_object(summary, current=F.col("current")).alias("weather"),
-            provider,
-            F.col("run_at").alias("updated_at"),
-        )
+    )
+    coordinates = ["latitude", "longitude"]
+    conditions = current_conditions(responses)
+    return lookup_join(placed, conditions, coordinates, spread_by="destination").select(
+        "destination",
+        *coordinates,
+        json_object(summary, current=F.col("current")).alias("weather"),
+        provider,
+        F.col("run_at").alias("updated_at"),
     )
 
 
@@ -75,10 +76,11 @@ def refresh_weather(store: Store, destinations: DataFrame, responses: DataFrame)
     """
     fetched, size = checkpoint_measured(fetched_weather(destinations, responses), rows=F.count("*"))
     with store.transaction() as changes:
-        known = changes.read(WEATHER).select("destination", F.lit("replaced").alias("weather_state"))
+        before = changes.read(WEATHER)
         changes.upsert(WEATHER, fetched)
         changes.notes["destinations_written"] = size["rows"]
     log.info("wrote the weather of %d destinations", size["rows"])
+    known = before.select("destination", F.lit("replaced").alias("weather_state"))
     return fetched.select("destination").join(known, "destination", "left").fillna("inserted")
 
 

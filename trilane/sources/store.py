@@ -21,14 +21,15 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trilane.session import run_together
+from trilane.settings import LEASE_SECONDS
 from trilane.sources.files import Folder
 from trilane.sources.scratch import new_folder
 from trilane.sources.tables import empty_frame
 
-LEASE_SECONDS = 3600
 _UNPARTITIONED = "all"
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
@@ -63,6 +64,10 @@ class Snapshot:
         """The tables that have been created."""
         return sorted(self._tables)
 
+    def partitions(self, name: str) -> list[str]:
+        """The partitions of a table that hold rows."""
+        return sorted(self._tables[name]["partitions"])
+
     def folders(self, name: str, partitions: Collection[str] | None = None) -> list[str]:
         """The data folders of a table, relative to the store."""
         stored = self._tables.get(name, {}).get("partitions", {})
@@ -136,7 +141,8 @@ class Transaction(Snapshot):
         outdated = self.partitions_of(table, met_again)
         stored = self.read(table, outdated)
         if merge is None:
-            merged = stored.join(arriving, key, "left_anti").unionByName(rows.select(stored.columns))
+            untouched = stored.join(arriving, key, "left_anti")
+            merged = untouched.unionByName(rows.select(stored.columns))
         else:
             merged = merge(stored, rows)
         self.replace(table, merged, outdated)
@@ -154,13 +160,12 @@ class Transaction(Snapshot):
         schema = StructType.fromDDL(table.schema)
         rows = rows.select(schema.names).to(schema)
         if table.partition is None:
-            rows.write.parquet(self._folder.path(target))
-            return {_UNPARTITIONED: target}
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        laid_out = rows.withColumn("part", table.partition()).hint("rebalance", "part")
-        laid_out.sortWithinPartitions("part", *table.key).write.parquet(
-            self._folder.path(target), partitionBy="part"
-        )
+            rows = rows.withColumn("part", F.lit(_UNPARTITIONED))
+        else:
+            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+            rows = rows.withColumn("part", table.partition()).hint("rebalance", "part")
+            rows = rows.sortWithinPartitions("part", *table.key)
+        rows.write.parquet(self._folder.path(target), partitionBy="part")
         return {
             name.removeprefix("part="): f"{target}/{name}"
             for name in self._folder.names(target)
@@ -213,7 +218,8 @@ class Store:
         if not take_over:
             self._check_lease(claim)
         holder = uuid.uuid4().hex
-        claim.notes["lease"] = {"holder": holder, "until": time.time() + LEASE_SECONDS}
+        until = time.time() + LEASE_SECONDS.of(self.spark)
+        claim.notes["lease"] = {"holder": holder, "until": until}
         claim.commit()
         self._lease_holder = holder
         try:
@@ -224,6 +230,16 @@ class Store:
             if release.notes.pop("lease", {}).get("holder") == holder:
                 release.commit()
 
+    def compact(self, min_folders: int = 2) -> None:
+        """Rewrite into large files each partition that many small loads have added to."""
+        with self.transaction() as changes:
+            for name in changes.table_names():
+                for part in changes.partitions(name):
+                    if len(changes.folders(name, [part])) >= min_folders:
+                        rows = changes.read(name, [part])
+                        table = Table(name, rows.schema.toDDL(), partition=partial(F.lit, part))
+                        changes.replace(table, rows, [part])
+
     def unused_folders(self) -> list[str]:
         """Written folders that the newest commit does not use: replaced data and failed writes."""
         snapshot = self.snapshot()

@@ -6,12 +6,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from trilane.settings import TRIGGER_SECONDS
 from trilane.sources.scratch import checkpoint
 from trilane.sources.store import Store, Transaction
 
-# With an interval such as "30 seconds" here, streams keep running instead of ending when caught up.
-TRIGGER_SETTING = "spark.trilane.triggerInterval"
-
 
 def run_into_store(
     stream: DataFrame,
@@ -32,12 +30,13 @@ def run_into_store(
             changes.notes["batch_id"] = batch_id
             write(changes, batch)
 
-    interval = store.spark.conf.get(TRIGGER_SETTING, None)
+    interval = TRIGGER_SECONDS.of(store.spark)
+    trigger = {"processingTime": f"{interval} seconds"} if interval else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(commit_batch)
         .outputMode(output_mode)
         .option("checkpointLocation", store.folder.path("checkpoint"))
-        .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
+        .trigger(**trigger)
         .start()
     )
     try:

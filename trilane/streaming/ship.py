@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from trilane.functions.destinations import place_name
 from trilane.functions.geo import GERMAN_BOX, Box, point
 from trilane.functions.times import utc_day
+from trilane.operators.joins import lookup_join
 from trilane.operators.keyed import merge_per_key
 from trilane.plans.loading import create_missing_tables
 from trilane.plans.ship.store import (
@@ -50,6 +51,11 @@ def subscribed(messages: DataFrame, box: Box = GERMAN_BOX) -> DataFrame:
     )
 
 
+def pass_on_once(changes: Transaction, messages: DataFrame) -> None:
+    """Append the messages that no batch has delivered before."""
+    changes.insert_absent(SUBSCRIBED_MESSAGES, messages.distinct())
+
+
 def merge_batch(changes: Transaction, parsed: DataFrame) -> None:
     """Apply a micro-batch and report its number of position messages."""
     n_positions = apply_messages(changes, parsed)
@@ -79,9 +85,7 @@ def ship_subscription_stream(
     """Pass on each message of the subscribed types and area exactly once."""
     store = open_store(spark, store_dir, "ship_subscription_stream")
     kept = subscribed(stream_table(spark, data_dir, "ship_messages", files_per_batch))
-    run_into_store(
-        kept, store, lambda changes, rows: changes.insert_absent(SUBSCRIBED_MESSAGES, rows.distinct())
-    )
+    run_into_store(kept, store, pass_on_once)
     return store.read(SUBSCRIBED_MESSAGES)
 
 
@@ -99,9 +103,9 @@ def ship_destination_weather_stream(
 
     # Weather is joined on reading, so that it does not go stale while a ship stays on course.
     weather = newest_weather(read_table(spark, data_dir, "destination_weather"))
-    ships = store.read(CORRECTIONS)
-    return (
-        ships.withColumn("destination_name", place_name("destination"))
-        .join(with_weather_readings(weather), "destination_name", "left")
-        .select(*ships.columns, "weather_destination", "temperature_2m", "wind_speed_10m")
+    readings = with_weather_readings(weather).select(
+        "destination_name", "weather_destination", "temperature_2m", "wind_speed_10m"
     )
+    ships = store.read(CORRECTIONS).withColumn("destination_name", place_name("destination"))
+    joined = lookup_join(ships, readings, ["destination_name"], "left", spread_by="mmsi")
+    return joined.drop("destination_name")
