@@ -30,6 +30,9 @@ def test_a_failed_feed_spares_the_others_and_is_caught_up_later(
     assert f"{store_dir}/road/road_runs/" in capsys.readouterr().out
     assert len(roads.snapshot().folders("road_runs")) == 1
 
+    for query in (queries.road_event_episodes, queries.ship_daily_distance):
+        assert query(spark, store_dir).count() > query(spark, source).count()
+
     main(["pages", *folders])
     report = capsys.readouterr().out
     assert all(

@@ -21,13 +21,15 @@ from trilane.sources.tables import empty_frame
 
 _AXIS_BITS = 21
 _ORIGIN = 2 ** (_AXIS_BITS - 1)
+MAX_COORDINATE = _ORIGIN - 1
+
 # Tiles are 2 ** bits cells wide; the last one is the whole grid.
 _TILE_BITS = (8, 12, 16, _AXIS_BITS)
 _MERGES_SCHEMA = "merged BIGINT, into BIGINT"
 
 
 def pack_cell(*coordinates: Column) -> Column:
-    """Up to three cell coordinates within about ±1,000,000 as one number that sorts like them."""
+    """Up to three cell coordinates within ±``MAX_COORDINATE``, as a number that sorts alike."""
     shifted = (coordinate.cast("bigint") + _ORIGIN for coordinate in coordinates)
     return reduce(lambda packed, next_axis: packed * 2**_AXIS_BITS + next_axis, shifted)
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trilane.functions.geo import EARTH_RADIUS_KM, cartesian_km, great_circle_km, point
-from trilane.operators.components import pack_cell, with_component
+from trilane.operators.components import MAX_COORDINATE, pack_cell, with_component
 from trilane.operators.joins import spread_join
 from trilane.sources.scratch import checkpoint
 
@@ -95,6 +95,8 @@ def with_chain_cluster(points: DataFrame, point_id: str, radius_km: float) -> Da
     """
     chord = 2 * EARTH_RADIUS_KM * math.sin(radius_km / (2 * EARTH_RADIUS_KM))
     side = chord / math.sqrt(3) / _SLACK
+    if EARTH_RADIUS_KM >= side * MAX_COORDINATE:
+        raise ValueError(f"a radius of {radius_km} km needs a finer grid than a cell id can hold")
     located = _in_space(points).withColumn(
         "_cell", pack_cell(*(F.floor(F.col(axis) / side) for axis in _SPACE))
     )

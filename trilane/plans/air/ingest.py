@@ -93,6 +93,7 @@ def load_air(
             if states.isEmpty():
                 raise MissingInput("the air feed holds no states")
             return
+        # Staged once, with their types, for both writes.
         kept = checkpoint(fence.keep(unread))
         upsert_aircraft(changes, kept, flights, keep_known_route)
         append_positions(changes, kept)

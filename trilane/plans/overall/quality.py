@@ -102,7 +102,7 @@ def key_uniqueness_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored road rows whose highway, warning or run is missing."""
-    return lost_parents(RoadTables.exported(spark, data_dir))
+    return lost_parents(RoadTables.read(spark, data_dir))
 
 
 def required_field_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from trilane.functions.text import restore_line_breaks, wrap_lines
 from trilane.functions.times import time_text
-from trilane.plans.road.store import RoadTables
+from trilane.plans.road.store import RUNS, SIGHTINGS, WARNINGS, RoadTables, read_road_tables
 from trilane.sources.road_documents import ROADWORKS, WARNING
 from trilane.sources.scratch import checkpoint
 from trilane.sources.store import Snapshot, Store, open_store
-from trilane.sources.tables import read_table
 
 PAGE_NAME = "road_page"
 LINE_WIDTH = 80
@@ -99,28 +98,25 @@ def road_dashboard_refresh(
 ) -> DataFrame:
     """Rebuild the road page and return its map rows: the events of the newest run."""
     page = open_store(spark, store_dir, PAGE_NAME)
-    return refresh_road_page(RoadTables.exported(spark, data_dir), page).read("map_rows")
+    return refresh_road_page(RoadTables.read(spark, data_dir), page).read("map_rows")
 
 
 def road_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of the newest run as the page lists them below its map."""
-    return table_view(map_rows(RoadTables.exported(spark, data_dir)))
+    return table_view(map_rows(RoadTables.read(spark, data_dir)))
 
 
 def road_headline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current roadworks and warnings, the map centre and the local time of the last update."""
-    runs, sightings, warnings = (
-        read_table(spark, data_dir, name)
-        for name in ("road_runs", "road_sightings", "road_warnings")
-    )
+    runs, sightings, warnings = read_road_tables(spark, data_dir, RUNS, SIGHTINGS, WARNINGS)
     return headline(runs, current_events(runs, sightings, warnings))
 
 
 def road_description_wrap(spark: SparkSession, data_dir: str, width: int = LINE_WIDTH) -> DataFrame:
     """Every stored description with its line breaks restored, wrapped at 80 characters."""
+    (warnings,) = read_road_tables(spark, data_dir, WARNINGS)
     return (
-        read_table(spark, data_dir, "road_warnings")
-        .select("warning_id", restore_line_breaks("description").alias("unescaped"))
+        warnings.select("warning_id", restore_line_breaks("description").alias("unescaped"))
         .withColumn("pieces", wrap_lines(F.col("unescaped"), width))
         .withColumn("wrapped", F.array_join("pieces", "\n"))
     )

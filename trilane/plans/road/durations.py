@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from trilane.functions.geo import grid_cell, point
 from trilane.functions.text import restore_line_breaks
+from trilane.plans.road.store import RUNS, SIGHTINGS, WARNINGS, read_road_tables
 from trilane.sources.scratch import checkpoint_measured
-from trilane.sources.tables import read_table
 
 HOLD_OUT_EVERY = 5
 # Enough terms for the stock phrases of traffic reports, and few enough to fit in a single pass.
@@ -82,6 +82,5 @@ def predicted_durations(events: DataFrame, held_out: Column) -> DataFrame:
 
 def road_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected number of runs of the open road events, and of those on held-out highways."""
-    names = ("road_warnings", "road_sightings", "road_runs")
-    events = observed_durations(*(read_table(spark, data_dir, name) for name in names))
+    events = observed_durations(*read_road_tables(spark, data_dir, WARNINGS, SIGHTINGS, RUNS))
     return predicted_durations(events, held_out=F.col("highway_id") % HOLD_OUT_EVERY == 0)

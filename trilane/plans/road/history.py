@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from trilane.functions.times import local_day
 from trilane.operators.ranking import over_time_slots
-from trilane.plans.road.store import RoadTables
+from trilane.plans.road.store import RUNS, SIGHTINGS, WARNINGS, RoadTables, read_road_tables
 from trilane.sources.road_documents import ROADWORKS, WARNING
-from trilane.sources.tables import read_table
 
 
 def in_run_sequence(sightings: DataFrame, runs: DataFrame) -> DataFrame:
@@ -111,16 +110,14 @@ def highway_daily_load(roads: RoadTables) -> DataFrame:
 
 def road_event_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods during which each road event was active, and when it was cleared."""
-    sightings = read_table(spark, data_dir, "road_sightings")
-    return episodes(sightings, read_table(spark, data_dir, "road_runs"))
+    return episodes(*read_road_tables(spark, data_dir, SIGHTINGS, RUNS))
 
 
 def road_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each road snapshot compared with the one before: events active, appeared and cleared."""
-    names = ("road_sightings", "road_runs", "road_warnings")
-    return run_changes(*(read_table(spark, data_dir, name) for name in names))
+    return run_changes(*read_road_tables(spark, data_dir, SIGHTINGS, RUNS, WARNINGS))
 
 
 def road_highway_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Highways ranked each day by how much warnings and roadworks affected them."""
-    return highway_daily_load(RoadTables.exported(spark, data_dir))
+    return highway_daily_load(RoadTables.read(spark, data_dir))

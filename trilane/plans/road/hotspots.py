@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from trilane.operators.joins import lookup_join
 from trilane.operators.proximity import with_chain_cluster
+from trilane.plans.road.store import WARNINGS, read_road_tables
 from trilane.sources.scratch import checkpoint
-from trilane.sources.tables import read_table
 
 LINK_KM = 0.5
 
@@ -24,6 +24,8 @@ def hotspots(warnings: DataFrame, link_km: float = LINK_KM) -> DataFrame:
     return lookup_join(members, spots, ["component"], spread_by="warning_id").drop("component")
 
 
-def road_hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def road_hotspot_clusters(
+    spark: SparkSession, data_dir: str, link_km: float = LINK_KM
+) -> DataFrame:
     """All stored road events, grouped into chains of events at most 500 metres apart."""
-    return hotspots(read_table(spark, data_dir, "road_warnings"))
+    return hotspots(*read_road_tables(spark, data_dir, WARNINGS), link_km)

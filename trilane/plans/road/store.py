@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trilane.sources.store import Snapshot, Table
+from trilane.sources.store import Snapshot, Table, open_store
 from trilane.sources.tables import SCHEMAS, read_table
 
 STORE_NAME = "road"
@@ -49,6 +49,14 @@ class RoadTables(NamedTuple):
         return cls(*(state.read(table) for table in ROAD_TABLES))
 
     @classmethod
-    def exported(cls, spark: SparkSession, data_dir: str) -> RoadTables:
-        """The tables of a data folder."""
-        return cls(*(read_table(spark, data_dir, table.name) for table in ROAD_TABLES))
+    def read(cls, spark: SparkSession, folder: str) -> RoadTables:
+        """The tables of a store folder, or their exports in a data folder."""
+        return cls(*read_road_tables(spark, folder, *ROAD_TABLES))
+
+
+def read_road_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
+    """Some road tables, from one commit of a store folder or from the exports in a data folder."""
+    state = open_store(spark, folder, STORE_NAME).snapshot()
+    if state.version:
+        return [state.read(table) for table in tables]
+    return [read_table(spark, folder, table.name) for table in tables]

@@ -16,7 +16,8 @@ from trilane.functions.times import HOUR, utc_day
 from trilane.operators.joins import lookup_join
 from trilane.operators.ordered import KeyedOrder, previous
 from trilane.operators.ranking import with_global_rank
-from trilane.plans.ship.reports import REPORT_KEY, is_still, known_cog, known_sog, read_fixes
+from trilane.plans.ship.reports import is_still, known_cog, known_sog, read_fixes
+from trilane.plans.ship.store import REPORT_KEY
 from trilane.plans.ship.tracks import leg_seconds
 from trilane.sources.scratch import checkpoint
 

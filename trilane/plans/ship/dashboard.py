@@ -13,9 +13,9 @@ from trilane.functions.times import time_text
 from trilane.operators.joins import lookup_join
 from trilane.operators.sampling import pick_one
 from trilane.plans.ship.reports import latest_with_destination
+from trilane.plans.ship.store import read_ship_positions, read_weather
 from trilane.sources.scratch import checkpoint
 from trilane.sources.store import Snapshot, Store, open_store
-from trilane.sources.tables import read_table
 
 PAGE_NAME = "ship_page"
 
@@ -125,8 +125,8 @@ def refresh_ship_page(positions: DataFrame, weather: DataFrame, page: Store) ->
 
 
 def _read_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    ships = page_ships(read_table(spark, data_dir, "ship_positions"))
-    return with_destination_weather(ships, read_table(spark, data_dir, "destination_weather"))
+    ships = page_ships(read_ship_positions(spark, data_dir))
+    return with_destination_weather(ships, read_weather(spark, data_dir))
 
 
 def ship_dashboard_refresh(
@@ -134,8 +134,8 @@ def ship_dashboard_refresh(
 ) -> DataFrame:
     """Rebuild the ship page and return its candidates: last known position with weather."""
     return refresh_ship_page(
-        read_table(spark, data_dir, "ship_positions"),
-        read_table(spark, data_dir, "destination_weather"),
+        read_ship_positions(spark, data_dir),
+        read_weather(spark, data_dir),
         open_store(spark, store_dir, PAGE_NAME),
     ).read("candidates")
 
@@ -147,7 +147,7 @@ def ship_random_pick(spark: SparkSession, data_dir: str, seed: int = 0) -> DataF
 
 def ship_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The display card of every ship with a known destination."""
-    return cards(page_ships(read_table(spark, data_dir, "ship_positions")))
+    return cards(page_ships(read_ship_positions(spark, data_dir)))
 
 
 def ship_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,4 +157,4 @@ def ship_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def destination_weather_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather card of every stored destination."""
-    return weather_cards(read_table(spark, data_dir, "destination_weather"))
+    return weather_cards(read_weather(spark, data_dir))

@@ -10,9 +10,9 @@ from trilane.functions.geo import KM_PER_NAUTICAL_MILE, great_circle_km, point
 from trilane.operators.fuzzy import closest_entries
 from trilane.operators.joins import lookup_join
 from trilane.plans.ship.reports import is_moving, latest_with_destination, on_globe
+from trilane.plans.ship.store import read_ship_positions, read_weather
 from trilane.plans.ship.weather import newest_weather
 from trilane.sources.scratch import checkpoint
-from trilane.sources.tables import read_table
 from trilane.sources.weather_documents import with_weather_readings
 
 
@@ -69,20 +69,16 @@ def spelling_suggestions(positions: DataFrame, weather: DataFrame) -> DataFrame:
     return suggested.toDF("destination_name", "n_ships", "suggested_name", "edit_distance")
 
 
-def _read_positions_and_weather(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in ("ship_positions", "destination_weather")]
-
-
 def destination_inbound_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ships bound for each destination, across spellings, next to the newest weather there."""
-    return inbound_summary(*_read_positions_and_weather(spark, data_dir))
+    return inbound_summary(read_ship_positions(spark, data_dir), read_weather(spark, data_dir))
 
 
 def ship_arrival_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ship's remaining distance and sailing time to its destination."""
-    return arrival_estimates(*_read_positions_and_weather(spark, data_dir))
+    return arrival_estimates(read_ship_positions(spark, data_dir), read_weather(spark, data_dir))
 
 
 def destination_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """A known place for each hand-typed destination that finds no weather, if one is close."""
-    return spelling_suggestions(*_read_positions_and_weather(spark, data_dir))
+    return spelling_suggestions(read_ship_positions(spark, data_dir), read_weather(spark, data_dir))

@@ -12,9 +12,9 @@ from trilane.functions.times import MINUTE, slot_start
 from trilane.operators.joins import lookup_join
 from trilane.operators.ranking import over_time_slots
 from trilane.plans.loading import create_missing_tables, take_unread
-from trilane.plans.ship.reports import REPORT_KEY
 from trilane.plans.ship.store import (
     CORRECTIONS,
+    REPORT_KEY,
     REPORTS,
     STORE_NAME,
     apply_messages,

@@ -15,10 +15,10 @@ from trilane.functions.geo import great_circle_km, grid_cell, point
 from trilane.functions.times import HOUR
 from trilane.operators.joins import lookup_join
 from trilane.operators.ordered import KeyedOrder, following, previous
-from trilane.plans.ship.reports import REPORT_KEY, is_moving, known_cog, known_sog, read_fixes
+from trilane.plans.ship.reports import is_moving, known_cog, known_sog, read_fixes
+from trilane.plans.ship.store import REPORT_KEY, read_ship_positions
 from trilane.plans.ship.tracks import leg_seconds
 from trilane.sources.scratch import checkpoint, checkpoint_measured
-from trilane.sources.tables import read_table
 
 HOLD_OUT_EVERY = 5
 UNDEFINED_STATUS = 15
@@ -146,7 +146,7 @@ def predicted_destinations(fixes: DataFrame, held_out: Column) -> DataFrame:
 
 def ship_status_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The navigational status that a ship's movement suggests, where the crew left it undefined."""
-    return predicted_statuses(read_table(spark, data_dir, "ship_positions"), _is_held_out())
+    return predicted_statuses(read_ship_positions(spark, data_dir), _is_held_out())
 
 
 def ship_destination_model(spark: SparkSession, data_dir: str) -> DataFrame:

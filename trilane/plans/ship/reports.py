@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from trilane.functions.destinations import is_known, place_name
 from trilane.functions.geo import GLOBE, point
 from trilane.operators.keyed import first_per_key
-from trilane.sources.tables import read_table
-
-REPORT_KEY = ("mmsi", "reported_at")
+from trilane.plans.ship.store import read_ship_positions
 
 # Below this many knots a ship lies still.
 MIN_MOVING_SOG = 0.5
@@ -57,4 +55,4 @@ def latest_with_destination(positions: DataFrame) -> DataFrame:
 
 def read_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored reports with real coordinates."""
-    return on_globe(read_table(spark, data_dir, "ship_positions"))
+    return on_globe(read_ship_positions(spark, data_dir))

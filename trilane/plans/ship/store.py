@@ -14,19 +14,19 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trilane.functions.times import utc_day
 from trilane.operators.joins import lookup_join
 from trilane.operators.keyed import merge_per_key
-from trilane.plans.ship.reports import REPORT_KEY
 from trilane.session import run_together
 from trilane.sources.ship_messages import BROKEN, CORRECTION, POSITION, is_kind
-from trilane.sources.store import Snapshot, Table, Transaction
-from trilane.sources.tables import SCHEMAS
+from trilane.sources.store import Snapshot, Table, Transaction, open_store
+from trilane.sources.tables import SCHEMAS, read_table
 
 STORE_NAME = "ship"
+REPORT_KEY = ("mmsi", "reported_at")
 
 # The two ids name the first and last message for the row; imported rows have neither.
 REPORTS = Table(
@@ -104,3 +104,15 @@ def stored_positions(state: Snapshot) -> DataFrame:
     """The positions table with all corrections applied."""
     corrected = with_corrections(state.read(REPORTS), state.read(CORRECTIONS))
     return corrected.drop("created_by", "written_by", "message_id", "old_destination")
+
+
+def read_ship_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """The positions table of a store folder, or its export in a data folder."""
+    state = open_store(spark, folder, STORE_NAME).snapshot()
+    return stored_positions(state) if state.version else read_table(spark, folder, REPORTS.name)
+
+
+def read_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """The weather table of a store folder, or its export in a data folder."""
+    state = open_store(spark, folder, STORE_NAME).snapshot()
+    return state.read(WEATHER) if state.version else read_table(spark, folder, WEATHER.name)

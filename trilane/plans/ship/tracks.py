@@ -12,7 +12,8 @@ from trilane.functions.times import DAY, HOUR, MINUTE, seconds_between, slot_num
 from trilane.operators.ordered import SLICE, KeyedOrder, previous, rows_per_slice
 from trilane.operators.sampling import estimated_rows
 from trilane.operators.simplify import simplify_tracks
-from trilane.plans.ship.reports import REPORT_KEY, is_still, known_sog, read_fixes
+from trilane.plans.ship.reports import is_still, known_sog, read_fixes
+from trilane.plans.ship.store import REPORT_KEY
 
 # A longer gap between two reports is a silence, about which nothing is assumed.
 MAX_GAP_SECONDS = HOUR

@@ -17,7 +17,14 @@ from trilane.operators.ranking import top_k
 from trilane.operators.unions import tagged_union
 from trilane.plans.loading import create_missing_tables
 from trilane.plans.ship.ingest import load_ships
-from trilane.plans.ship.store import REPORTS, STORE_NAME, WEATHER, stored_positions
+from trilane.plans.ship.store import (
+    REPORTS,
+    STORE_NAME,
+    WEATHER,
+    read_ship_positions,
+    read_weather,
+    stored_positions,
+)
 from trilane.sources.scratch import checkpoint, checkpoint_measured
 from trilane.sources.store import Store, open_store
 from trilane.sources.tables import read_for_parsing, read_table
@@ -142,7 +149,7 @@ def destination_weather_refresh(
     """Resolve every known destination to a place and its weather, and return the weather table."""
     store = open_store(spark, store_dir, STORE_NAME)
     create_missing_tables(store, data_dir, WEATHER)
-    destinations = read_table(spark, data_dir, "ship_positions").select("destination").distinct()
+    destinations = read_ship_positions(spark, data_dir).select("destination").distinct()
     refresh_weather(store, destinations, read_table(spark, data_dir, "api_responses"))
     return with_weather_readings(store.read(WEATHER)).drop("wind_speed_10m")
 
@@ -158,5 +165,5 @@ def destination_refresh_queue(
     spark: SparkSession, data_dir: str, length: int = QUEUE_LENGTH
 ) -> DataFrame:
     """The 50 destinations whose weather is fetched next: alphabetically, and stalest first."""
-    positions = read_table(spark, data_dir, "ship_positions")
-    return refresh_queues(positions, read_table(spark, data_dir, "destination_weather"), length)
+    positions = read_ship_positions(spark, data_dir)
+    return refresh_queues(positions, read_weather(spark, data_dir), length)
