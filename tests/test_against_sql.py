@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from tests.awkward_tables import awkward_tables
 from tests.support import Landing, assert_matches_sql, changed_settings, sql_of
 from trilane import queries
 from trilane.sources.tables import MissingInput
@@ -62,6 +63,18 @@ class TestOddTablesWithClusterPlans:
         checks[name].result()
 
 
+@pytest.mark.parametrize("name", RESTATED)
+class TestAwkwardTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def checks(cls, request, spark, tmp_path_factory):
+        folder = Landing(spark, tmp_path_factory.mktemp("awkward")).add(**awkward_tables(1)).dir
+        yield from run_side_by_side(request, spark, folder, {})
+
+    def test_query_matches_sql(self, checks, name):
+        checks[name].result()
+
+
 @pytest.mark.parametrize("name", queries.__all__)
 class TestEmptyTables:
     @pytest.fixture(scope="class")
