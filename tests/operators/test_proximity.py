@@ -1,3 +1,5 @@
+import cmath
+import math
 import random
 from itertools import combinations, pairwise
 from operator import lt
@@ -6,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import smallest_connected
 from tests.support import frame, haversine_km, tuples
+from trilane.operators.chains import with_chain_cluster
 from trilane.operators.components import pack_cell, unpack_cell, with_component
-from trilane.operators.proximity import pairs_nearby, with_chain_cluster
+from trilane.operators.proximity import pairs_nearby
 
 
 def scattered_places(dice, per_region):
@@ -31,7 +34,7 @@ def test_nearby_pairs_equal_all_pairs_filtered(spark):
         for number, place in enumerate(scattered_places(dice, 150))
     ]
     points = frame(spark, "id INT, owner INT, time INT, latitude DOUBLE, longitude DOUBLE", rows)
-    pairs = pairs_nearby(points, points, "owner", lt, 0.8, {"time": 7})
+    pairs = pairs_nearby(points, points, 0.8, {"time": 7}, "owner", lt)
     expected = [
         (a[0], b[0])
         for a in rows
@@ -59,6 +62,21 @@ def test_chain_clusters_equal_the_components_of_all_close_pairs(spark):
     assert found == smallest_connected(range(len(places)), links)
 
 
+def test_one_close_pair_links_two_crowds_and_a_near_miss_does_not(spark):
+    km = 1 / math.radians(6371)
+    rows = []
+    for number, gap in enumerate([0.4999, 0.5001] * 5):
+        # Two rings of 20 metres, facing each other at an angle at which no axis has its extreme.
+        for side in (0, 1):
+            centre = complex(number / 10, 0) + cmath.rect(side * (gap + 0.04) * km, 0.7)
+            ring = (centre + cmath.rect(0.02 * km, 0.7 + math.tau * n / 40) for n in range(40))
+            rows += [(number, place.imag, place.real) for place in ring]
+    points = frame(spark, "number INT, latitude DOUBLE, longitude DOUBLE", rows)
+    clustered = with_chain_cluster(points, "number", 0.5)
+    found = tuples(clustered.groupBy("number").agg(F.count_distinct("component")))
+    assert found == list(enumerate([1, 2] * 5))
+
+
 def test_a_chain_through_many_tiles_is_one_component(spark):
     there_and_back = [(x, 5) for x in range(-4200, 4200)]
     there_and_back += [(x, -5) for x in range(4200, -4300, -1)]

@@ -81,8 +81,8 @@ def test_compaction_unites_the_folders_of_a_partition(spark, store):
 
 def test_publishing_replaces_earlier_outputs(spark, store):
     store.publish({"numbers": spark.range(5)})
-    store.publish({"numbers": spark.range(2)})
-    assert tuples(store.read("numbers")) == [(0,), (1,)]
+    store.publish({"numbers": spark.range(2).withColumn("text", F.lit("new"))})
+    assert tuples(store.read("numbers")) == [(0, "new"), (1, "new")]
 
 
 def test_a_lease_keeps_others_out_until_its_block_ends(spark, store, store_dir):

@@ -105,4 +105,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         _run(spark, arguments)
     except (MissingInput, StoreBusy) as error:
-        parser.exit(1, f"trilane: {error}\n")
+        reasons = [str(error), *getattr(error, "__notes__", ())]
+        parser.exit(1, "".join(f"trilane: {reason}\n" for reason in reasons))

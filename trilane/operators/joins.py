@@ -12,50 +12,30 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from trilane.functions.times import MICROS
 from trilane.operators.sampling import hash_sample
-from trilane.settings import MAX_BROADCAST_BYTES, MIN_SLICE_ROWS, shuffle_partitions
-from trilane.sources.scratch import checkpoint, checkpoint_measured
+from trilane.settings import MIN_SLICE_ROWS, shuffle_partitions
+from trilane.sources.scratch import checkpoint, checkpoint_sized
 
 BLOCK_ROWS = 2048
 _SAMPLES_PER_BLOCK = 32
 _MAX_SALTED_KEYS = 10_000
 
 
-def _measured(frame: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint a frame, and measure in the same pass about how many bytes it takes in memory."""
-
-    def content_bytes(field: StructField) -> Column | int:
-        if isinstance(field.dataType, StringType | BinaryType):
-            return F.zeroifnull(F.octet_length(field.name))
-        if isinstance(field.dataType, AtomicType):
-            return 0
-        return F.zeroifnull(F.octet_length(F.to_json(field.name)))
-
-    row_bytes = sum(map(content_bytes, frame.schema), 32 + 8 * len(frame.schema))
-    kept, size = checkpoint_measured(frame, bytes=F.zeroifnull(F.sum(F.lit(row_bytes))))
-    return kept, size["bytes"]
-
-
-def _fits_broadcast(frame: DataFrame, n_bytes: int) -> bool:
-    return n_bytes <= MAX_BROADCAST_BYTES.of(frame.sparkSession)
-
-
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: str
 ) -> DataFrame:
-    """``rows.join(lookup, keys, how)`` for an inner or left join with few lookup rows per key.
+    """``rows.join(lookup, keys, how)`` for inner and all left joins, with few lookup rows a key.
 
     The lookup is computed once. If its measured size allows it is broadcast, and ``rows`` is not
     shuffled. Otherwise the hot keys of ``rows`` are salted by ``spread_by``, a column that varies
     within a key, and their lookup rows are copied once per salt.
     """
     keys = list(keys)
-    lookup, n_bytes = _measured(lookup)
-    if _fits_broadcast(lookup, n_bytes):
-        return rows.join(F.broadcast(lookup), keys, how)
+    sized = checkpoint_sized(lookup)
+    if sized.fits_broadcast:
+        return rows.join(sized.hinted(), keys, how)
 
     salts = F.broadcast(_salt_counts(rows, keys, spread_by))
     n_salts = F.coalesce("_n_salts", F.lit(1))
@@ -67,7 +47,7 @@ def lookup_join(
     keyless = reduce(or_, (F.col(key).isNull() for key in keys))
     anywhere = F.xxhash64(spread_by)
     spread = salted(rows, F.when(keyless, anywhere).otherwise(F.pmod(anywhere, n_salts)))
-    copied = salted(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    copied = salted(sized.frame, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return spread.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
@@ -108,10 +88,9 @@ def spread_join(
         for side in sides
     ]
     sizes = samples[0].union(samples[1]).groupBy(key).agg(*n_blocks)
-    crowded, n_bytes = _measured(sizes.where(F.greatest("n_left", "n_right") > 1))
-    if not n_bytes:
+    crowded = checkpoint_sized(sizes.where(F.greatest("n_left", "n_right") > 1))
+    if not crowded.n_bytes:
         return left.join(right, key)
-    crowded = crowded.hint("broadcast" if _fits_broadcast(crowded, n_bytes) else "merge")
 
     block_pair = [key, "left_block", "right_block"]
 
@@ -119,7 +98,7 @@ def spread_join(
         rows = sides[side]
         own_blocks, other_blocks = (F.greatest(f"n_{name}", F.lit(1)) for name in (side, other))
         return (
-            rows.join(crowded, key, "left")
+            rows.join(crowded.hinted(), key, "left")
             .withColumn(f"{side}_block", F.pmod(F.xxhash64(*rows.columns), own_blocks))
             .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), other_blocks - 1)))
             .drop("n_left", "n_right")

@@ -1,162 +1,57 @@
-"""Finding what lies close together on the globe, through grid cells instead of all pairs.
-
-Both operators first shrink the rows of a cell to a bounding box, match the boxes, and only then
-look at the rows of those boxes that are within reach of each other.
-"""
+"""A distance join on the globe, with no seam at the poles or the date line."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
-from operator import add, and_
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trilane.functions.geo import EARTH_RADIUS_KM, cartesian_km, great_circle_km, point
-from trilane.operators.components import MAX_COORDINATE, pack_cell, with_component
-from trilane.operators.joins import spread_join
+from trilane.functions.geo import great_circle_km, point
+from trilane.operators.boxes import SPACE, Grid, in_space
 from trilane.sources.scratch import checkpoint
 
-_SPACE = ("_x", "_y", "_z")
 # Wider cells copy fewer boxes to their neighbours, narrower ones match fewer boxes in vain.
 _REACHES_PER_CELL = 6
-# Boxes are matched a little generously, so that rounding never decides; the exact test follows.
-_SLACK = 1 + 1e-6
 
 
 def pairs_nearby(
     probes: DataFrame,
     targets: DataFrame,
-    owner: str,
-    may_pair: Callable[[Column, Column], Column],
     radius_km: float,
-    within: Mapping[str, float],
+    within: Mapping[str, float] | None = None,
+    owner: str | None = None,
+    may_pair: Callable[[Column, Column], Column] = lambda probe, target: F.lit(True),
 ) -> DataFrame:
     """Pairs of rows at most ``radius_km`` apart, as structs ``probe`` and ``target``.
 
     ``within`` gives the greatest allowed difference for further numeric columns, such as time.
-    ``may_pair`` compares the two rows' ``owner``, which may be null. It is applied to whole boxes,
-    so the many rows of one owner that lie next to each other are never paired only to be filtered
-    out. The result also has ``distance_km``. Both inputs are read twice.
+    ``may_pair`` compares the two rows' ``owner``, which may be null. A box holds the rows of one
+    owner in one cell, so the many rows of a hot owner that lie next to each other are never paired
+    only to be filtered out. The result also has ``distance_km``. Both inputs are read twice.
     """
-    reach = {axis: radius_km for axis in _SPACE} | dict(within)
-    width = {axis: distance * _REACHES_PER_CELL for axis, distance in reach.items()}
-    home = F.xxhash64(*(F.floor(F.col(axis) / width[axis]) for axis in reach))
-
-    def located(rows: DataFrame, side: str) -> DataFrame:
-        return _in_space(rows).select(
-            home.alias(f"{side}_cell"),
-            F.col(owner).alias(f"{side}_owner"),
-            F.struct(*rows.columns).alias(side),
-            *reach,
-        )
-
-    is_self_join = probes is targets
-    probes, targets = located(probes, "probe"), located(targets, "target")
-    probe_visit, target_visit = ["probe_cell", "probe_owner"], ["target_cell", "target_owner"]
-    probe_boxes = checkpoint(_boxes(probes, probe_visit, reach, "probe"))
-    target_boxes = _boxes(targets, target_visit, reach, "target")
-    if is_self_join:
-        target_boxes = probe_boxes.toDF(*target_boxes.columns)
-    else:
-        target_boxes = checkpoint(target_boxes)
-    meetings = (
-        spread_join(
-            _in_reached_cells(probe_boxes, reach, width),
-            target_boxes.withColumn("cell", F.col("target_cell")),
-            "cell",
-        )
-        .where(may_pair(F.col("probe_owner"), F.col("target_owner")) & _boxes_in_reach(reach))
-        .select(*probe_visit, *target_visit)
-    )
-
-    def with_rows(boxes: DataFrame, rows: DataFrame, side: str) -> DataFrame:
-        members = rows.selectExpr(f"{side}_cell AS cell", f"{side}_owner AS owner", side)
-        in_box = F.expr(f"cell = {side}_cell AND owner <=> {side}_owner")
-        return boxes.join(members, in_box).drop("cell", "owner", f"{side}_cell", f"{side}_owner")
-
-    close = [F.abs(F.col("probe")[axis] - F.col("target")[axis]) <= within[axis] for axis in within]
-    return (
-        with_rows(with_rows(meetings, probes, "probe"), targets, "target")
+    within = dict(within or {})
+    reach = dict.fromkeys(SPACE, radius_km) | within
+    grid = Grid(reach, {axis: distance * _REACHES_PER_CELL for axis, distance in reach.items()})
+    whose = F.col(owner) if owner else F.lit(0)
+    box = F.xxhash64(grid.cell(), whose)
+
+    def boxes(rows: DataFrame) -> DataFrame:
+        by_box = in_space(rows).groupBy(box.alias("box"), whose.alias("owner"))
+        return checkpoint(by_box.agg(*grid.extents()))
+
+    def members(rows: DataFrame, role: str) -> DataFrame:
+        return in_space(rows).select(box.alias(f"{role}_box"), F.struct(*rows.columns).alias(role))
+
+    probe_boxes = boxes(probes)
+    pairs = (
+        grid.boxes_in_reach(probe_boxes, probe_boxes if targets is probes else boxes(targets))
+        .where(may_pair(F.col("probe_owner"), F.col("target_owner")))
+        .join(members(probes, "probe"), "probe_box")
+        .join(members(targets, "target"), "target_box")
+        .select("probe", "target")
         .withColumn("distance_km", great_circle_km(point("probe."), point("target.")))
-        .where(reduce(and_, [*close, F.col("distance_km") <= radius_km]))
-        .select("probe", "target", "distance_km")
-    )
-
-
-def with_chain_cluster(points: DataFrame, point_id: str, radius_km: float) -> DataFrame:
-    """Add ``component``, shared by all points that steps of at most ``radius_km`` connect.
-
-    The cells are so small that the points of one cell are all linked, however many they are. What
-    is left is to find a single link between two neighbouring cells, where a semi join can stop at
-    the first hit.
-    """
-    chord = 2 * EARTH_RADIUS_KM * math.sin(radius_km / (2 * EARTH_RADIUS_KM))
-    side = chord / math.sqrt(3) / _SLACK
-    if EARTH_RADIUS_KM >= side * MAX_COORDINATE:
-        raise ValueError(f"a radius of {radius_km} km needs a finer grid than a cell id can hold")
-    located = _in_space(points).withColumn(
-        "_cell", pack_cell(*(F.floor(F.col(axis) / side) for axis in _SPACE))
-    )
-    spots = checkpoint(located.select("_cell", "latitude", "longitude", *_SPACE).distinct())
-
-    def spots_as(role: str) -> DataFrame:
-        place = F.struct("latitude", "longitude").alias(role)
-        return spots.select(F.col("_cell").alias(f"{role}_cell"), place, *_SPACE)
-
-    # A coarse cell is eight fine cells wide, which bounds the boxes that one box can meet.
-    reach, width = dict.fromkeys(_SPACE, chord), dict.fromkeys(_SPACE, 8 * side)
-    coarse_cell = F.xxhash64(*(F.floor(F.col(f"target_low{a}") / width[a]) for a in _SPACE))
-    probe_boxes = _boxes(spots_as("probe"), ["probe_cell"], reach, "probe")
-    target_boxes = _boxes(spots_as("target"), ["target_cell"], reach, "target")
-    neighbours = (
-        _in_reached_cells(probe_boxes, reach, width)
-        .join(target_boxes.withColumn("cell", coarse_cell), "cell")
-        .where((F.col("probe_cell") < F.col("target_cell")) & _boxes_in_reach(reach))
-    )
-    gaps = (F.expr(f"greatest(target_low{a} - {a}, {a} - target_high{a}, 0)") for a in _SPACE)
-    hopeful = (
-        spots_as("probe")
-        .join(neighbours, "probe_cell")
-        .where(reduce(add, (F.pow(gap, 2) for gap in gaps)) <= (chord * _SLACK) ** 2)
-        .select(F.col("probe_cell").alias("a"), F.col("target_cell").alias("b"), "probe")
-    )
-    linked = (F.col("b") == F.col("target_cell")) & (
-        great_circle_km(point("probe."), point("target.")) <= radius_km
-    )
-    links = hopeful.join(spots_as("target"), linked, "left_semi").select("a", "b").distinct()
-    return with_component(located, point_id, "_cell", links).select(*points.columns, "component")
-
-
-def _in_space(rows: DataFrame) -> DataFrame:
-    return rows.withColumns(dict(zip(_SPACE, cartesian_km(point()))))
-
-
-def _boxes(rows: DataFrame, group: Sequence[str], axes: Sequence[str], side: str) -> DataFrame:
-    lows = (F.min(axis).alias(f"{side}_low{axis}") for axis in axes)
-    highs = (F.max(axis).alias(f"{side}_high{axis}") for axis in axes)
-    return rows.groupBy(*group).agg(*lows, *highs)
-
-
-def _in_reached_cells(
-    probe_boxes: DataFrame, reach: Mapping[str, float], width: Mapping[str, float]
-) -> DataFrame:
-    """A copy of each probe box for every ``cell`` that something within its reach can lie in."""
-    copies = probe_boxes
-    for axis, distance in reach.items():
-        first = F.floor((F.col(f"probe_low{axis}") - distance * _SLACK) / width[axis])
-        last = F.floor((F.col(f"probe_high{axis}") + distance * _SLACK) / width[axis])
-        copies = copies.withColumn(f"cell{axis}", F.explode(F.sequence(first, last)))
-    cell = F.xxhash64(*(f"cell{axis}" for axis in reach))
-    return copies.select(*probe_boxes.columns, cell.alias("cell"))
-
-
-def _boxes_in_reach(reach: Mapping[str, float]) -> Column:
-    gaps = (
-        F.col(f"{one}_low{axis}") - F.col(f"{other}_high{axis}") <= distance * _SLACK
-        for axis, distance in reach.items()
-        for one, other in (("probe", "target"), ("target", "probe"))
     )
-    return reduce(and_, gaps)
+    for axis, limit in within.items():
+        pairs = pairs.where(F.abs(F.col("probe")[axis] - F.col("target")[axis]) <= limit)
+    return pairs.where(F.col("distance_km") <= radius_km)

@@ -254,6 +254,18 @@ SELECT icao24, observed_at, previous_at, CASE WHEN inside THEN 'entry' ELSE 'exi
     longitude, latitude
 FROM sides WHERE inside <> was_inside"""
 
+AIR_COUNTRY_TRAFFIC = f"""
+WITH {POSITIONS}, {LEGS}, {COUNTRIES},
+airborne AS (
+    SELECT *, previous_onground IS NOT TRUE AND leg_seconds <= 1800 AS flown
+    FROM legs WHERE onground IS NOT TRUE
+)
+SELECT country_name, timezone('UTC', observed_at)::DATE AS observed_day,
+    count(DISTINCT icao24) AS n_aircraft, count(*) AS n_positions,
+    coalesce(sum(leg_km) FILTER (flown), 0) AS distance_km,
+    coalesce(sum(leg_seconds) FILTER (flown), 0) / 3600 AS flight_hours
+FROM airborne LEFT JOIN countries USING (state_id) GROUP BY ALL"""
+
 AIR_TRAJECTORIES = f"""
 WITH {POSITIONS}, {_aircraft("air_states")},
 numbered AS (

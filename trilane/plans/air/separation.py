@@ -46,7 +46,7 @@ def nearest_traffic(
 
     within = {"micros": seconds * MICROS, "altitude": feet}
     company = checkpoint(
-        pairs_nearby(sites.drop("n_rows"), flying, "icao24", differ, radius_km, within)
+        pairs_nearby(sites.drop("n_rows"), flying, radius_km, within, "icao24", differ)
         .where(F.abs(F.col("probe.altitude") - F.col("target.altitude")) < feet)
         .select("probe.*", F.col("target.icao24").alias("nearest_icao24"), "distance_km")
         .groupBy(*_SITE, "icao24", "nearest_icao24")

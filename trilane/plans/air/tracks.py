@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trilane.functions.geo import great_circle_km, point
-from trilane.functions.times import HOUR, MINUTE, seconds_between
+from trilane.functions.times import HOUR, MINUTE, seconds_between, utc_day
 from trilane.operators.joins import lookup_join
 from trilane.operators.ordered import KeyedOrder, previous, sum_before
+from trilane.operators.polygons import with_containing_areas
 from trilane.plans.air.geofence import Geofence, read_geofence
 from trilane.plans.air.states import (
     POSITION_KEY,
@@ -98,6 +99,21 @@ def flight_segments(positions: DataFrame) -> DataFrame:
     )
 
 
+def country_traffic(positions: DataFrame, borders: DataFrame) -> DataFrame:
+    """Airborne traffic per country and UTC day; a leg counts where and when it ends."""
+    return (
+        with_containing_areas(flight_legs(positions), borders, "country_name", "state_id")
+        .withColumn("country_name", F.explode_outer("areas"))
+        .groupBy("country_name", utc_day("observed_at").alias("observed_day"))
+        .agg(
+            F.count_distinct("icao24").alias("n_aircraft"),
+            F.count("*").alias("n_positions"),
+            F.zeroifnull(F.sum(leg_km())).alias("distance_km"),
+            (F.zeroifnull(F.sum(leg_seconds())) / HOUR).alias("flight_hours"),
+        )
+    )
+
+
 def trajectories(
     aircraft: DataFrame, positions: DataFrame, part_size: int = POSITIONS_PER_PART
 ) -> DataFrame:
@@ -137,3 +153,9 @@ def air_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every aircraft with its whole trajectory as aligned lists, 1000 positions to a row."""
     aircraft = latest_aircraft(read_table(spark, data_dir, "air_states"))
     return trajectories(aircraft, read_positions(spark, data_dir))
+
+
+def air_country_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The aircraft, kilometres and flight hours that each country's airspace carried per day."""
+    borders = read_table(spark, data_dir, "country_borders")
+    return country_traffic(read_positions(spark, data_dir), borders)

@@ -1,7 +1,7 @@
 """The queries across all kinds of traffic, restated in DuckDB SQL."""
 
 from trilane.plans.air import duckdb_sql as air
-from trilane.plans.duckdb_sql import ON_GLOBE, berlin_text
+from trilane.plans.duckdb_sql import ON_GLOBE, berlin_text, slot
 from trilane.plans.road import duckdb_sql as road
 from trilane.plans.ship import duckdb_sql as ship
 
@@ -76,6 +76,18 @@ SELECT feed, to_timestamp((slot + 1) * seconds) AS outage_start,
     to_timestamp(next_slot * seconds) AS outage_end, next_slot - slot - 1 AS n_missed_runs
 FROM gaps WHERE n_missed_runs > 0"""
 
+FEED_LATENCY = f"""
+WITH {ship.MESSAGES},
+deliveries AS (
+    SELECT 'air' AS feed, observed_at AS happened, fetched_at AS arrived FROM air_states
+    UNION ALL SELECT 'ship', sent_at, received_at FROM messages WHERE kind = 'position'
+)
+SELECT feed, {slot("arrived", 3600)} AS hour_start, count(*) AS n_rows,
+    count(*) FILTER (delay > 60) AS n_over_minute, count(*) FILTER (delay > 3600) AS n_over_hour,
+    count(*) FILTER (delay > 86400) AS n_over_day, max(delay) AS max_delay_seconds
+FROM (SELECT *, (epoch_us(arrived) - epoch_us(happened)) / 1e6 AS delay FROM deliveries)
+WHERE happened IS NOT NULL GROUP BY ALL"""
+
 TRAFFIC_DENSITY_GRID = f"""
 WITH {air.POSITIONS},
 points AS (

@@ -1,4 +1,4 @@
-"""Data quality: broken keys, lost parents, missing values and silent feeds."""
+"""Data quality: broken keys, lost parents, missing values, and feeds that are silent or late."""
 
 from __future__ import annotations
 
@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from trilane.functions.destinations import place_name
 from trilane.functions.geo import GLOBE
-from trilane.functions.times import MINUTE, slot_number
+from trilane.functions.times import DAY, HOUR, MINUTE, seconds_between, slot_number, slot_start
 from trilane.operators.constraints import field_profile, orphans, repeated_keys
 from trilane.operators.ranking import over_time_slots
 from trilane.operators.unions import tagged_union
 from trilane.plans.road.store import RoadTables
-from trilane.sources.tables import read_table
+from trilane.sources.ship_messages import POSITION, is_kind, parse_messages
+from trilane.sources.tables import read_for_parsing, read_table
 
 # The keys that loads and joins assume to be unique.
 ASSUMED_KEYS = {
@@ -37,6 +38,8 @@ _COORDINATE_LIMITS = {"latitude": GLOBE.north, "longitude": GLOBE.east}
 # How often each feed is due.
 FEED_INTERVAL_SECONDS = {"air": 10 * MINUTE, "road": 10 * MINUTE, "ship": 30 * MINUTE}
 
+LATENESS_LIMITS = {"n_over_minute": MINUTE, "n_over_hour": HOUR, "n_over_day": DAY}
+
 
 def key_violations(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
     """The repeated values of a key, in columns named by type so that tables can be stacked."""
@@ -87,6 +90,20 @@ def outages(deliveries: DataFrame, time: str, interval_seconds: int) -> DataFram
     )
 
 
+def latency(deliveries: DataFrame, happened: str, arrived: str) -> DataFrame:
+    """Per hour of arrival, how many rows came how long after what they report."""
+    delay = seconds_between(happened, arrived)
+    return (
+        deliveries.where(F.col(happened).isNotNull())
+        .groupBy(slot_start(arrived, HOUR).alias("hour_start"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            *(F.count_if(delay > limit).alias(name) for name, limit in LATENESS_LIMITS.items()),
+            F.max(delay).alias("max_delay_seconds"),
+        )
+    )
+
+
 def key_uniqueness_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated values of the keys that the loads and joins assume to be unique."""
     tables = {name: read_table(spark, data_dir, name) for name in ASSUMED_KEYS}
@@ -128,3 +145,18 @@ def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
         for feed, (rows, time) in deliveries.items()
     }
     return tagged_union("feed", gaps)
+
+
+def feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late aircraft states and ship positions arrive, by hour: the basis for a watermark."""
+    messages = parse_messages(read_for_parsing(spark, data_dir, "ship_messages"))
+    timed_positions = (
+        messages.where(is_kind(POSITION) & ~F.col("time_fallback"))
+        .select("message_id", "reported_at", "received_at")
+        .distinct()
+    )
+    delays = {
+        "air": latency(read_table(spark, data_dir, "air_states"), "observed_at", "fetched_at"),
+        "ship": latency(timed_positions, "reported_at", "received_at"),
+    }
+    return tagged_union("feed", delays)

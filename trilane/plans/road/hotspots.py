@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trilane.operators.chains import with_chain_cluster
 from trilane.operators.joins import lookup_join
-from trilane.operators.proximity import with_chain_cluster
 from trilane.plans.road.store import WARNINGS, read_road_tables
 from trilane.sources.scratch import checkpoint
 

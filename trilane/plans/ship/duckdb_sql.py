@@ -323,3 +323,10 @@ reachable AS (
 SELECT r.cell_x, r.cell_y, r.n_reports, min(x) AS area_x, first(y ORDER BY x, y) AS area_y,
     count(DISTINCT (x, y)) AS area_cells, count(DISTINCT mmsi) AS area_ships
 FROM reachable r JOIN still s ON s.cell_x = r.x AND s.cell_y = r.y GROUP BY ALL"""
+
+SHIP_PORT_CALLS = f"""
+WITH stops AS ({SHIP_STOPS}), {newest_weather("latitude IS NOT NULL AND longitude IS NOT NULL")}
+SELECT mmsi, destination_name AS port_name, started_at, ended_at, {km("s.", "w.")} AS distance_km
+FROM stops s JOIN newest_weather w ON w.latitude BETWEEN s.latitude - 0.02 AND s.latitude + 0.02
+WHERE distance_km <= 2
+QUALIFY row_number() OVER (PARTITION BY mmsi, started_at ORDER BY distance_km, port_name) = 1"""

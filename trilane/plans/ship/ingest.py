@@ -145,7 +145,7 @@ def backfill_destinations(store: Store, messages: DataFrame | None = None) -> Da
         changed = changes.append(
             BACKFILL_LOG, differing.withColumnRenamed("destination", "new_destination")
         )
-        if days := changes.partitions_of(REPORTS, changed):
+        if days := REPORTS.partitions_of(changed):
             corrected = with_corrections(changes.read(REPORTS, days), corrections)
             changes.replace(REPORTS, corrected, days)
     return changed

@@ -11,13 +11,19 @@ from trilane.functions.geo import grid_cell, point
 from trilane.functions.times import MICROS
 from trilane.operators.components import pack_cell, unpack_cell, with_component
 from trilane.operators.joins import lookup_join
+from trilane.operators.keyed import first_per_key
 from trilane.operators.proximity import pairs_nearby
 from trilane.plans.ship.reports import is_moving, is_still, read_fixes
+from trilane.plans.ship.store import read_weather
+from trilane.plans.ship.tracks import stops
+from trilane.plans.ship.weather import newest_weather
 from trilane.sources.scratch import checkpoint
 
 ENCOUNTER_KM = 0.5
 ENCOUNTER_SECONDS = 60
 
+PORT_RADIUS_KM = 2.0
+
 MOORING_CELLS_PER_DEGREE = 128
 MIN_REPORTS_PER_CELL = 3
 # Half of a cell's eight neighbours; the other half link back to it.
@@ -33,7 +39,7 @@ def close_encounters(
     )
     earlier = F.least("probe.micros", "target.micros")
     return (
-        pairs_nearby(moving, moving, "mmsi", lt, radius_km, {"micros": seconds * MICROS})
+        pairs_nearby(moving, moving, radius_km, {"micros": seconds * MICROS}, "mmsi", lt)
         .groupBy(F.col("probe.mmsi").alias("mmsi_a"), F.col("target.mmsi").alias("mmsi_b"))
         .agg(
             F.count("*").alias("n_contacts"),
@@ -43,6 +49,21 @@ def close_encounters(
     )
 
 
+def port_calls(
+    lying: DataFrame, weather: DataFrame, radius_km: float = PORT_RADIUS_KM
+) -> DataFrame:
+    """Those stops that are within ``radius_km`` of a known place, each with the nearest one."""
+    places = (
+        newest_weather(weather.dropna(subset=["latitude", "longitude"]))
+        .groupBy("latitude", "longitude")
+        .agg(F.min("destination_name").alias("port_name"))
+    )
+    near = pairs_nearby(checkpoint(lying), checkpoint(places), radius_km).select(
+        "probe.mmsi", "target.port_name", "probe.started_at", "probe.ended_at", "distance_km"
+    )
+    return first_per_key(near, ["mmsi", "started_at"], "distance_km", "port_name")
+
+
 def mooring_areas(fixes: DataFrame, min_reports: int = MIN_REPORTS_PER_CELL) -> DataFrame:
     """The grid cells in which ships often lie still, joined into areas where they touch."""
     cell = grid_cell(point(), MOORING_CELLS_PER_DEGREE)
@@ -92,3 +113,8 @@ def ship_close_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
 def ship_mooring_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Berths and anchorages, found as connected areas in which ships lie still."""
     return mooring_areas(read_fixes(spark, data_dir))
+
+
+def ship_port_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ports at which ships really called, whatever destination their crews had typed."""
+    return port_calls(stops(read_fixes(spark, data_dir)), read_weather(spark, data_dir))

@@ -16,6 +16,7 @@ from trilane.plans.air.routes import air_positions_to_flights, air_route_flows,
 from trilane.plans.air.separation import air_nearest_traffic
 from trilane.plans.air.tracks import (
     air_border_crossings,
+    air_country_traffic,
     air_flight_segments,
     air_position_jumps,
     air_trajectories,
@@ -23,6 +24,7 @@ from trilane.plans.air.tracks import (
 from trilane.plans.overall.feeds import all_feeds_load
 from trilane.plans.overall.overview import traffic_density_grid, traffic_hourly_overview
 from trilane.plans.overall.quality import (
+    feed_latency,
     feed_outages,
     foreign_key_check,
     key_uniqueness_check,
@@ -72,7 +74,7 @@ from trilane.plans.ship.messages import (
 )
 from trilane.plans.ship.models import ship_destination_model, ship_status_model
 from trilane.plans.ship.tracks import ship_daily_distance, ship_stops, ship_track_simplify
-from trilane.plans.ship.waters import ship_close_encounters, ship_mooring_areas
+from trilane.plans.ship.waters import ship_close_encounters, ship_mooring_areas, ship_port_calls
 from trilane.plans.ship.weather import (
     destination_refresh_queue,
     destination_weather_refresh,
@@ -105,6 +107,7 @@ __all__ = [
     "air_count_stream",
     "air_count_watermark_stream",
     "air_country_assignment",
+    "air_country_traffic",
     "air_dashboard_refresh",
     "air_distinct_estimates",
     "air_emergency_stream",
@@ -134,6 +137,7 @@ __all__ = [
     "destination_refresh_queue",
     "destination_weather_cards",
     "destination_weather_refresh",
+    "feed_latency",
     "feed_outages",
     "foreign_key_check",
     "highway_key_assignment",
@@ -172,6 +176,7 @@ __all__ = [
     "ship_map_points",
     "ship_message_dispatch",
     "ship_mooring_areas",
+    "ship_port_calls",
     "ship_random_pick",
     "ship_run_commits",
     "ship_status_model",

@@ -40,8 +40,11 @@ def build_session(
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 
-    All of them run to their end; the first failure is raised after that.
+    All of them run to their end; the first failure is then raised, with notes of the others.
     """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    failures = [future.exception() for future in futures if future.exception()]
+    for other in failures[1:]:
+        failures[0].add_note(f"also failed: {other!r}")
     return [future.result() for future in futures]

@@ -7,9 +7,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+
+from trilane.settings import MAX_BROADCAST_BYTES
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,3 +47,34 @@ def checkpoint_measured(frame: DataFrame, **metrics: Column) -> tuple[DataFrame,
     named = [metric.alias(name) for name, metric in metrics.items()]
     kept = checkpoint(frame.observe(observation, *named))
     return kept, observation.get
+
+
+class Sized(NamedTuple):
+    """A checkpointed frame and about how many bytes it takes in memory."""
+
+    frame: DataFrame
+    n_bytes: int
+
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether the measured size allows a broadcast."""
+        return self.n_bytes <= MAX_BROADCAST_BYTES.of(self.frame.sparkSession)
+
+    def hinted(self) -> DataFrame:
+        """The frame, marked for a broadcast join if it fits and for a shuffled join if not."""
+        return self.frame.hint("broadcast" if self.fits_broadcast else "merge")
+
+
+def checkpoint_sized(frame: DataFrame) -> Sized:
+    """Checkpoint a frame and measure its size in the same pass."""
+
+    def content_bytes(field: StructField) -> Column | int:
+        if isinstance(field.dataType, StringType | BinaryType):
+            return F.zeroifnull(F.octet_length(field.name))
+        if isinstance(field.dataType, AtomicType):
+            return 0
+        return F.zeroifnull(F.octet_length(F.to_json(field.name)))
+
+    row_bytes = sum(map(content_bytes, frame.schema), 32 + 8 * len(frame.schema))
+    kept, size = checkpoint_measured(frame, bytes=F.zeroifnull(F.sum(F.lit(row_bytes))))
+    return Sized(kept, size["bytes"])

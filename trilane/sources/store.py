@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 from trilane.session import run_together
 from trilane.settings import LEASE_SECONDS
 from trilane.sources.files import Folder
-from trilane.sources.scratch import new_folder
+from trilane.sources.scratch import checkpoint_sized, new_folder
 from trilane.sources.tables import empty_frame
 
 _UNPARTITIONED = "all"
@@ -48,6 +48,14 @@ class Table:
     key: tuple[str, ...] = ()
     partition: Callable[[], Column] | None = None
 
+    def part(self) -> Column:
+        """The partition that a row belongs to."""
+        return (self.partition() if self.partition else F.lit(_UNPARTITIONED)).alias("part")
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The names of the partitions that ``rows`` belong to."""
+        return _part_names(rows.select(self.part()))
+
 
 class Snapshot:
     """The tables of a store as one commit left them, and the ``notes`` that jobs keep with them."""
@@ -80,17 +88,6 @@ class Snapshot:
             table = Table(table, self._tables[table]["schema"])
         return self._read_folders(table, self.folders(table.name, partitions))
 
-    def read_near(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Those partitions of a table that can hold the keys of ``rows``."""
-        return self.read(table, self.partitions_of(table, rows))
-
-    def partitions_of(self, table: Table, rows: DataFrame) -> set[str] | None:
-        """The partitions that ``rows`` belong to; ``None``, for all, if there is no choice."""
-        if table.partition is None or not self.folders(table.name):
-            return None
-        names = rows.select(table.partition().cast("string")).distinct()
-        return {name for (name,) in names.collect()}
-
     def _read_folders(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, table.schema)
@@ -103,7 +100,7 @@ class Transaction(Snapshot):
     def create(self, table: Table, rows: DataFrame | None = None) -> None:
         """Create a table unless it exists. Columns that its initial ``rows`` lack are null."""
         if table.name not in self._tables:
-            self._tables[table.name] = {"schema": " ".join(table.schema.split()), "partitions": {}}
+            self._declare(table)
             if rows is not None:
                 self.append(table, rows.to(StructType.fromDDL(table.schema)))
 
@@ -118,8 +115,7 @@ class Transaction(Snapshot):
     ) -> None:
         """Take the given partitions, by default all, out of a table, and add ``rows``."""
         written = self._write(table, rows)
-        self.create(table)
-        stored = self._tables[table.name]["partitions"]
+        stored = self._declare(table)
         for part in list(stored if partitions is None else partitions):
             stored.pop(part, None)
         for part, folder in written.items():
@@ -127,21 +123,21 @@ class Transaction(Snapshot):
 
     def insert_absent(self, table: Table, rows: DataFrame) -> DataFrame:
         """First write wins: append those of the key-unique ``rows`` whose key is not stored."""
-        absent = rows.join(self.read_near(table, rows), list(table.key), "left_anti")
-        return self.append(table, absent)
+        if self.folders(table.name):
+            rows = rows.join(self._met_again(table, rows), list(table.key), "left_anti")
+        return self.append(table, rows)
 
     def upsert(self, table: Table, rows: DataFrame, merge: Merge | None = None) -> None:
         """Last write wins, or ``merge(stored, rows)`` decides.
 
         Only those partitions are rewritten in which a stored key comes again.
         """
-        key = list(table.key)
-        arriving = rows.select(key).distinct()
-        met_again = self.read_near(table, rows).join(arriving, key, "left_semi")
-        outdated = self.partitions_of(table, met_again)
+        outdated = None
+        if table.partition is not None and self.folders(table.name):
+            outdated = table.partitions_of(self._met_again(table, rows))
         stored = self.read(table, outdated)
         if merge is None:
-            untouched = stored.join(arriving, key, "left_anti")
+            untouched = stored.join(rows, list(table.key), "left_anti")
             merged = untouched.unionByName(rows.select(stored.columns))
         else:
             merged = merge(stored, rows)
@@ -155,16 +151,29 @@ class Transaction(Snapshot):
         except FileExistsError as error:
             raise StoreBusy(f"{self._folder.location} changed during the write") from error
 
+    def _declare(self, table: Table) -> dict[str, list[str]]:
+        """Record a table's schema, and return its folders by partition for the caller to change."""
+        entry = self._tables.setdefault(table.name, {"partitions": {}})
+        entry["schema"] = " ".join(table.schema.split())
+        return entry["partitions"]
+
+    def _met_again(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The stored rows whose key occurs in ``rows``.
+
+        Only the partitions of ``rows`` are read, and for a batch of ordinary size its keys are
+        broadcast, so that the stored rows are not shuffled.
+        """
+        arriving = checkpoint_sized(rows.select(*table.key, table.part()).distinct())
+        nearby = self.read(table, _part_names(arriving.frame) if table.partition else None)
+        return nearby.join(arriving.hinted(), list(table.key), "left_semi")
+
     def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
         target = f"{table.name}/{uuid.uuid4().hex}"
         schema = StructType.fromDDL(table.schema)
-        rows = rows.select(schema.names).to(schema)
-        if table.partition is None:
-            rows = rows.withColumn("part", F.lit(_UNPARTITIONED))
-        else:
+        rows = rows.select(schema.names).to(schema).select("*", table.part())
+        if table.partition is not None:
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            rows = rows.withColumn("part", table.partition()).hint("rebalance", "part")
-            rows = rows.sortWithinPartitions("part", *table.key)
+            rows = rows.hint("rebalance", "part").sortWithinPartitions("part", *table.key)
         rows.write.parquet(self._folder.path(target), partitionBy="part")
         return {
             name.removeprefix("part="): f"{target}/{name}"
@@ -274,5 +283,10 @@ def open_store(spark: SparkSession, store_dir: str | None, name: str) -> Store:
     return Store(spark, f"{store_dir or new_folder(spark, 'store')}/{name}")
 
 
+def _part_names(rows: DataFrame) -> set[str]:
+    names = rows.select("part").distinct().select(F.col("part").cast("string"))
+    return {name for (name,) in names.collect()}
+
+
 def _commit_name(version: int) -> str:
     return f"commits/{version:010d}.json"
