@@ -30,6 +30,7 @@ def _sparse(dice, **members):
 
 
 def _damaged(dice, text):
+    """Now and then a corrupted version of a document, made up for the test."""
     return dice.choice([text] * 20 + [text[:-1], text[: len(text) // 2], "{}", "[]", "null", ""])
 
 

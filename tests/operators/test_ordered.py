@@ -30,11 +30,11 @@ def rows(spark, series):
     return frame(spark, SCHEMA, [(key, *row) for key, own in series.items() for row in own])
 
 
+CUTS = tuple(map(float, range(-4000, 4000, 97)))
 ORDERS = {
     "plain": KeyedOrder("key", ("step",)),
-    "sliced": KeyedOrder(
-        "key", ("step",), ("hot", "key3"), tuple(map(float, range(-4000, 4000, 97)))
-    ),
+    "some keys cut": KeyedOrder("key", ("step",), CUTS, hot_keys=("hot", "key3")),
+    "all keys cut": KeyedOrder("key", ("step",), CUTS),
 }
 
 
@@ -91,5 +91,13 @@ def test_fitting_splits_a_hot_key_evenly_even_if_it_comes_in_a_burst(spark, tiny
     assert largest < 300_000 / 16
 
 
+def test_many_large_keys_share_a_few_cuts(spark, settings, tiny_slices):
+    settings({"spark.sql.shuffle.partitions": "300"})
+    rows = spark.range(300_000, numPartitions=2).withColumn("key", F.col("id") % 300)
+    order = KeyedOrder.fit(rows, "key", "id")
+    assert order.hot_keys is None
+    assert 3 <= len(order.cuts) <= 12
+
+
 def test_small_inputs_are_not_sliced(rows):
     assert KeyedOrder.fit(rows, "key", "step") == ORDERS["plain"]

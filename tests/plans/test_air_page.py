@@ -67,6 +67,11 @@ def test_a_refresh_replaces_every_data_set_of_the_page(spark, landing, store_dir
         assert_matches_sql(page.read(data_set), landing.dir, statement)
 
 
+def test_a_page_without_traffic_over_germany_counts_nothing(landing):
+    landing.add(air_states=[state(1, longitude=0.0)]).fill_up()
+    assert {n for _, n in tuples(landing.checked(queries.air_dashboard_refresh))} == {0}
+
+
 def test_the_map_sample_takes_twenty_real_positions_from_each_cell(spark, data_dir):
     folder = data_dir("sf0.01")
     positions = run_sql(

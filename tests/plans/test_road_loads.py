@@ -47,6 +47,7 @@ def test_faulty_input_is_quarantined_and_the_first_text_stays(spark, landing, st
             response(2, "roadworks", "A2", [road_event("w1", title="Later text")]),
             response(3, "warning", "A3", [road_event("w2")], status=503),
             response(4, "warning", None, [road_event("w3")]),
+            # A document cut off for the test.
             response(5, "warning", "A1", '{"warning": [', run=600),
         ]
     ).fill_up()

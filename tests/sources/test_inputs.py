@@ -70,13 +70,20 @@ def cluster_session(settings):
     """A stand-in for a session on a cluster that has not made a checkpoint yet."""
     chosen = [None]
     context = SimpleNamespace(
-        master="yarn", setCheckpointDir=chosen.append, getCheckpointDir=lambda: chosen[-1]
+        master="yarn",
+        setCheckpointDir=lambda folder: chosen.append(f"{folder}/{len(chosen)}"),
+        getCheckpointDir=lambda: chosen[-1],
     )
     return SimpleNamespace(sparkContext=context, conf=settings)
 
 
+def test_the_shared_folder_follows_the_sessions_setting():
+    session = cluster_session({"spark.checkpoint.dir": "hdfs:///scratch"})
+    assert shared_folder(session) == shared_folder(session) == "hdfs:///scratch/1"
+    session.conf["spark.checkpoint.dir"] = "hdfs:///other"
+    assert shared_folder(session) == "hdfs:///other/2"
+
+
 def test_a_cluster_must_name_its_shared_folder():
-    configured = cluster_session({"spark.checkpoint.dir": "hdfs:///work"})
-    assert shared_folder(configured) == "hdfs:///work"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster_session({}))

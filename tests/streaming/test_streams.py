@@ -1,5 +1,7 @@
 """Streams must leave the table of the batch query, wherever batches end and wherever they stop."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from unittest.mock import patch
 
 import pytest
@@ -90,3 +92,28 @@ def test_only_the_watermark_stream_forgets_old_buckets(spark, landing, store_dir
         bounded = queries.air_count_watermark_stream(spark, landing.dir, store_dir)
     assert tuples(exact) == [(at(0), 2, False), (at(week), 2, False)]
     assert tuples(bounded) == [(at(0), 1, False), (at(week), 2, False)]
+
+
+def test_a_stream_with_a_trigger_interval_keeps_taking_new_files(
+    spark, landing, store_dir, settings
+):
+    settings({"spark.trilane.triggerSeconds": "1"})
+    store = open_store(spark, store_dir, "air_count_stream")
+
+    def wait_for_batch(batch_id):
+        deadline = time.monotonic() + 120
+        while store.snapshot().notes.get("batch_id") != batch_id:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    landing.add(air_states=[state(1, "a")])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(queries.air_count_stream, spark, landing.dir, store_dir)
+        try:
+            wait_for_batch(0)
+            landing.add(air_states=[state(2, "b")])
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert tuples(store.read("bucket_counts")) == [(at(), 2)]

@@ -160,8 +160,10 @@ class Landing:
             self._n_files += 1
             path = Path(self.dir, f"{name}.parquet", f"{self._n_files:05d}.parquet")
             path.parent.mkdir(parents=True, exist_ok=True)
-            pq.write_table(rows if isinstance(rows, pa.Table) else arrow_table(name, rows), path)
-            os.utime(path, (at(self._n_files).timestamp(),) * 2)
+            hidden = path.with_name("_landing")
+            pq.write_table(rows if isinstance(rows, pa.Table) else arrow_table(name, rows), hidden)
+            os.utime(hidden, (at(self._n_files).timestamp(),) * 2)
+            hidden.rename(path)
         return self
 
     def copy(self, source_dir, *names):

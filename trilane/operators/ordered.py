@@ -9,7 +9,7 @@ Where no key is large, the plan *is* the plain window.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
@@ -26,6 +26,8 @@ _PREFERRED_MAX_SLICE_ROWS = 2_000_000
 _SLICES_PER_TASK = 4
 _MAX_SLICES = 200_000
 _SAMPLES_PER_SLICE = 32
+# With more hot keys than this, all keys are cut rather than naming the hot ones in the plan.
+_MAX_LISTED_KEYS = 256
 
 
 class Scan(NamedTuple):
@@ -82,24 +84,33 @@ def rows_per_slice(spark: SparkSession, total_rows: int) -> int:
     return max(min(fair_share, _PREFERRED_MAX_SLICE_ROWS), total_rows // _MAX_SLICES, smallest)
 
 
+def _fewest_cuts(spans: Iterable[tuple[float, float]]) -> tuple[float, ...]:
+    """As few points as possible such that each span holds one, so that keys share their cuts."""
+    cuts: list[float] = []
+    for first, last in sorted(spans, key=lambda span: span[1]):
+        if not cuts or cuts[-1] < first:
+            cuts.append(last)
+    return tuple(cuts)
+
+
 @dataclass(frozen=True)
 class KeyedOrder:
-    """The rows of each ``key`` in ``order``, with the ``hot_keys`` cut at ``cuts``.
+    """The rows of each ``key`` in ``order``, with the ``hot_keys`` (default: all) cut at ``cuts``.
 
-    ``order`` must be non-null and unique within a key; its first column is a number or a time.
-    The cuts only balance the work: any choice of them gives the same result.
+    The key and the first order column, a number or a time, must not be null. Rows that tie in the
+    order come in any order. The cuts only balance the work: any choice gives the same result.
     """
 
     key: str
     order: tuple[str, ...]
-    hot_keys: tuple[Any, ...] = ()
     cuts: tuple[float, ...] = ()
+    hot_keys: tuple[Any, ...] | None = None
 
     @classmethod
     def fit(cls, rows: DataFrame, key: str, *order: str, n_rows: int | None = None) -> KeyedOrder:
-        """Find the keys that exceed one slice, and where to cut them, from a sample.
+        """Find the keys that fill at least one slice, and where to cut them, from a sample.
 
-        The sample's size and the number of collected cuts are bounded by ``_MAX_SLICES``.
+        The sample's size and the number of collected slices are bounded by ``_MAX_SLICES``.
         """
         identity = (key, *order)
         n_rows = estimated_rows(rows, identity) if n_rows is None else n_rows
@@ -107,21 +118,23 @@ class KeyedOrder:
         if n_rows <= slice_rows:
             return cls(key, order)
         samples_per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
-        sample = hash_sample(rows, identity, samples_per_slice / slice_rows)
         position = F.row_number().over(Window.partitionBy(key).orderBy(order[0])) - 1
-        slice_starts = (
-            sample.withColumn(SLICE, F.floor(position / samples_per_slice))
-            .where(F.col(SLICE) > 0)
+        place = F.col(order[0]).cast("double")
+        full_slices = (
+            hash_sample(rows, identity, samples_per_slice / slice_rows)
+            .withColumn(SLICE, F.floor(position / samples_per_slice))
             .groupBy(key, SLICE)
-            .agg(F.min(order[0]).cast("double").alias("cut"))
+            .agg(F.count("*").alias("n"), F.array(F.min(place), F.max(place)).alias("span"))
+            .where(F.col("n") == samples_per_slice)
             .collect()
         )
-        hot_keys = {start[key] for start in slice_starts}
-        return cls(key, order, tuple(hot_keys), tuple(sorted({s["cut"] for s in slice_starts})))
+        cuts = _fewest_cuts(full["span"] for full in full_slices)
+        hot_keys = tuple({full[key] for full in full_slices})
+        return cls(key, order, cuts, hot_keys if len(hot_keys) <= _MAX_LISTED_KEYS else None)
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """Add the column ``SLICE``, which never decreases along a key's order."""
-        if not self.hot_keys:
+        if not self.cuts:
             return rows.withColumn(SLICE, F.lit(0))
         bucketizer = Bucketizer(
             splits=[-math.inf, *self.cuts, math.inf], inputCol="_place", outputCol=SLICE
@@ -148,10 +161,10 @@ class KeyedOrder:
         return marked.withColumn("stretch", F.coalesce(opens, "stretch")).drop(SLICE)
 
     def _scan(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
-        group = [self.key, SLICE] if self.hot_keys else [self.key]
+        group = [self.key, SLICE] if self.cuts else [self.key]
         in_slice = Window.partitionBy(*group).orderBy(*self.order)
         local = rows.withColumns({name: s.look(s.value, in_slice) for name, s in scans.items()})
-        if not self.hot_keys:
+        if not self.cuts:
             return local
 
         order = F.struct(*self.order)
@@ -164,4 +177,4 @@ class KeyedOrder:
         return local.join(handed_over, group, "left").withColumns(stitched).select(local.columns)
 
     def _is_hot(self) -> Column:
-        return F.col(self.key).isin(list(self.hot_keys))
+        return F.lit(True) if self.hot_keys is None else F.col(self.key).isin(list(self.hot_keys))

@@ -42,7 +42,7 @@ def versions(
     )
     # With hot keys the scan below reads its input twice.
     linked = order.scan(
-        checkpoint(found) if order.hot_keys else found,
+        checkpoint(found) if order.cuts else found,
         earlier=sum_before(F.col("n_versions")),
         successor=following("valid_from"),
     )

@@ -31,6 +31,8 @@ UNUSUAL_SHARE = 0.01
 
 # The shares of all waters weigh as much as this many ships of the area itself.
 _PRIOR_SHIPS = 2.0
+# Every track is credited with this many ordinary reports, so that a very short one proves little.
+_PRIOR_REPORTS = 3
 _AREA = ["cell_x", "cell_y"]
 _MOVEMENT = ["manner", "speed_band", "quadrant"]
 # What an unusual report is called, by its manner of movement, the gravest first.
@@ -100,13 +102,14 @@ def track_anomalies(fixes: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("manner") == manner, n_unusual).otherwise(0)).alias(f"n_{name}")
         for manner, name in _FINDINGS.items()
     )
+    mean_surprise = F.sum(surprise * n_reports) / (F.sum(n_reports) + _PRIOR_REPORTS)
     worst_cell = F.max(F.struct(surprise, *_AREA))
     model = normal_movement(reports)
     tracks = (
         lookup_join(reports, model, [*_AREA, *_MOVEMENT], "left", spread_by="mmsi")
         .groupBy("mmsi", "track_day")
         .agg(
-            (F.max(surprise) + F.sum(surprise * n_reports) / F.sum(n_reports)).alias("score"),
+            (F.max(surprise) + mean_surprise).alias("score"),
             F.sum(n_reports).alias("n_reports"),
             *tallies,
             ((worst_cell["cell_y"] + 0.5) / CELLS_PER_DEGREE).alias("near_latitude"),

@@ -8,6 +8,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from typing import Any, NamedTuple
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,14 +23,22 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may go without the setting; it gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
+    configured, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if configured:
+        if in_use is None or not _is_below(in_use, configured):
+            context.setCheckpointDir(configured)
+    elif in_use is None:
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="trilane-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="trilane-"))
     return context.getCheckpointDir()
 
 
+def _is_below(folder: str, parent: str) -> bool:
+    """Spark qualifies the configured folder with a scheme and adds one level to it."""
+    return folder.rpartition("/")[0].endswith(urlsplit(parent).path.rstrip("/"))
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
