@@ -111,3 +111,12 @@ def test_a_cascading_delete_is_all_or_nothing_and_repeatable(spark, data_dir, la
         assert tuples(open_store(spark, store_dir, "road").read(name)) == tuples(landing.read(name))
     for _ in range(2):
         landing.checked(queries.road_cascade_delete, store_dir=store_dir)
+
+
+def test_deleting_old_runs_leaves_recent_sightings_where_they_are(spark, data_dir, store_dir):
+    folder, store = data_dir("sf0.001"), open_store(spark, store_dir, "road")
+    queries.road_cascade_delete(spark, folder, store_dir, highway_name=None, keep_hours=1000)
+    before = set(store.snapshot().folders("road_sightings"))
+    queries.road_cascade_delete(spark, folder, store_dir, highway_name=None)
+    untouched = before.intersection(store.snapshot().folders("road_sightings"))
+    assert 0 < len(untouched) < len(before)

@@ -17,6 +17,7 @@ from trilane import queries
 from trilane.plans.ship import duckdb_sql
 from trilane.plans.ship.ingest import RUN_LOG, backfill_destinations, load_ships, load_strict_runs
 from trilane.plans.ship.store import REPORTS, UNREADABLE_MESSAGES, stored_positions
+from trilane.plans.ship.weather import load_landed_ships
 from trilane.sources.store import open_store
 from trilane.sources.tables import MissingInput
 
@@ -187,3 +188,18 @@ def test_positions_stay_when_the_weather_refresh_fails(spark, landing, store_dir
         ("KIEL", 1, 1, "inserted", at(0)),
         ("UNKNOWN", 1, 1, "none", None),
     ]
+
+
+def test_new_messages_and_new_answers_each_make_the_weather_due(spark, landing, store_dir):
+    store = open_store(spark, store_dir, "ship")
+
+    def weather_after(**landed):
+        load_landed_ships(store, landing.add(**landed).dir)
+        return tuples(store.read("destination_weather"), "destination", "updated_at")
+
+    answers = [place(1, "KIEL", 54.5), response(2, "weather", "54.5,10", {})]
+    assert weather_after(api_responses=answers, ship_messages=[message(1, 1, UNDER_WAY)]) == []
+    announcement = message(2, 1, static={"Destination": "KIEL"})
+    assert weather_after(ship_messages=[announcement]) == [("KIEL", at(0))]
+    fresher = response(3, "weather", "54.5,10", {}, run=60)
+    assert weather_after(api_responses=[fresher]) == [("KIEL", at(60))]

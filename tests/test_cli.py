@@ -18,13 +18,16 @@ def test_a_failed_feed_spares_the_others_and_is_caught_up_later(
         main(["load", *folders])
     assert "no table air_states" in capsys.readouterr().err
     roads = open_store(spark, store_dir, "road")
+    ships = open_store(spark, store_dir, "ship")
     loaded = roads.snapshot().folders("road_sightings")
+    refreshed = ships.snapshot().folders("destination_weather")
     assert "responses_loaded_up_to" in roads.snapshot().notes
 
     sizes = queries.all_feeds_load(spark, landing.copy(source, "air_states").dir, store_dir)
     expected = f"SELECT table_name, n_after FROM ({ALL_FEEDS_LOAD})"
     assert_matches_sql(sizes.drop("n_before"), source, expected)
     assert roads.snapshot().folders("road_sightings") == loaded
+    assert ships.snapshot().folders("destination_weather") == refreshed
 
     main(["compact", "--store", store_dir, "--feeds", "road"])
     assert f"{store_dir}/road/road_runs/" in capsys.readouterr().out

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 # The histogram spans four units either way in this many cells in all; the rim takes the rest.
@@ -43,31 +43,36 @@ def k_means(
     own. There are fewer than ``k`` groups only if there are fewer different points.
     """
     centres = _starting_centres(points, features, k, np.random.default_rng(seed))
-    earlier = centres
-    for _ in range(_MAX_PASSES if len(centres) else 0):
-        label = nearest_centre(features, centres)
-        misfit = F.array_min(_squared_distances(features, centres))
-        groups = sorted(
-            points.groupBy(label.alias("label"))
-            .agg(
-                F.count("*").alias("size"),
-                F.count_if(label != nearest_centre(features, earlier)).alias("moved"),
-                F.array(*map(F.avg, features)).alias("mean"),
-                (F.array(*map(F.min, features)) != F.array(*map(F.max, features))).alias("varied"),
-                F.array(*(F.max_by(name, misfit) for name in features)).alias("outlier"),
-            )
-            .collect()
-        )
+    if not len(centres):
+        return Clustering(centres, centres)
+    groups = _regroup(points, features, centres, before=centres)
+    for _ in range(_MAX_PASSES):
+        # A missing group is founded on the point that fits its present group worst.
+        founders = [group.outlier for group in groups if group.varied][: k - len(groups)]
+        none_missing = len(groups) == len(centres) and not founders
+        means = np.array([group.mean for group in groups] + founders)
+        groups = _regroup(points, features, means, before=centres)
         moved = sum(group.moved for group in groups) / sum(group.size for group in groups)
-        if earlier is not centres and moved <= unsettled:
-            return Clustering(earlier, centres)
-        means = [group.mean for group in groups]
-        spare = [group.outlier for group in groups if group.varied][: k - len(groups)]
-        complete = len(groups) == len(centres) and not spare
-        earlier, centres = centres, np.array(means + spare)
-        if not complete:
-            earlier = centres
-    return Clustering(earlier, centres)
+        if none_missing and moved <= unsettled:
+            break
+        centres = means
+    return Clustering(centres, means)
+
+
+def _regroup(
+    points: DataFrame, features: Sequence[str], centres: np.ndarray, before: np.ndarray
+) -> list[Row]:
+    """One pass over the points: a summary row for each centre that attracts any."""
+    label = nearest_centre(features, centres)
+    misfit = F.array_min(_squared_distances(features, centres))
+    summaries = points.groupBy(label.alias("label")).agg(
+        F.count("*").alias("size"),
+        F.count_if(label != nearest_centre(features, before)).alias("moved"),
+        F.array(*map(F.avg, features)).alias("mean"),
+        (F.array(*map(F.min, features)) != F.array(*map(F.max, features))).alias("varied"),
+        F.array(*(F.max_by(name, misfit) for name in features)).alias("outlier"),
+    )
+    return sorted(summaries.collect())
 
 
 def _squared_distances(features: Sequence[str], centres: np.ndarray) -> Column:

@@ -10,37 +10,50 @@ from pyspark.sql import functions as F
 from trilane.functions.times import HOUR, seconds_between
 from trilane.operators.unions import tagged_union
 from trilane.plans.loading import create_missing_tables
-from trilane.plans.road.store import ROAD_TABLES, STORE_NAME, RoadTables
+from trilane.plans.road.store import (
+    HIGHWAYS,
+    ROAD_TABLES,
+    RUNS,
+    SIGHTINGS,
+    STORE_NAME,
+    WARNINGS,
+    RoadTables,
+)
 from trilane.session import run_together
 from trilane.sources.store import Store, open_store
 
 
-def without_highway_and_old_runs(
-    roads: RoadTables, highway_name: str | None, keep_hours: float
-) -> RoadTables:
-    """The tables after a cascading delete. A parent that was missing beforehand deletes nothing."""
-    is_named = F.col("highway_name").eqNullSafe(highway_name)
-    age = seconds_between("run_at", roads.runs.agg(F.max("run_at")).scalar())
-    is_old = age > keep_hours * HOUR
+def cascade_delete(store: Store, highway_name: str | None, keep_hours: float) -> None:
+    """Delete a highway and old runs with their children, in one commit that leaves no new orphans.
 
-    deleted_highways = roads.highways.where(is_named)
-    deleted_warnings = roads.warnings.join(deleted_highways, "highway_id", "left_semi")
-    return RoadTables(
-        highways=roads.highways.where(~is_named),
-        runs=roads.runs.where(~is_old),
-        warnings=roads.warnings.join(deleted_highways, "highway_id", "left_anti"),
-        sightings=roads.sightings.join(roads.runs.where(is_old), "run_id", "left_anti").join(
-            deleted_warnings, "warning_id", "left_anti"
-        ),
-    )
+    A parent that was missing beforehand deletes nothing. Of the sightings, by far the largest
+    table, only the partitions that lose a row are rewritten.
+    """
+    with store.transaction() as changes:
+        roads = RoadTables.stored(changes)
+        is_named = F.col("highway_name").eqNullSafe(highway_name)
+        age = seconds_between("run_at", roads.runs.agg(F.max("run_at")).scalar())
+        is_old = age > keep_hours * HOUR
 
+        highways, runs = roads.highways.where(is_named), roads.runs.where(is_old)
+        warnings = roads.warnings.join(highways, "highway_id", "left_semi")
+        their_sightings = roads.sightings.join(warnings, "warning_id", "left_semi")
+        affected_runs = runs.select("run_id").union(their_sightings.select("run_id"))
+        affected = SIGHTINGS.partitions_of(affected_runs)
 
-def cascade_delete(store: Store, highway_name: str | None, keep_hours: float) -> None:
-    """Delete from all four tables in one commit, so that no stop can leave orphans."""
-    with store.transaction() as changes:
-        kept = without_highway_and_old_runs(RoadTables.stored(changes), highway_name, keep_hours)
-        writes = (partial(changes.replace, table, rows) for table, rows in zip(ROAD_TABLES, kept))
-        run_together(store.spark, *writes)
+        kept_warnings = roads.warnings.join(highways, "highway_id", "left_anti")
+        kept_sightings = (
+            changes.read(SIGHTINGS, affected)
+            .join(runs, "run_id", "left_anti")
+            .join(warnings, "warning_id", "left_anti")
+        )
+        run_together(
+            store.spark,
+            partial(changes.replace, HIGHWAYS, roads.highways.where(~is_named)),
+            partial(changes.replace, RUNS, roads.runs.where(~is_old)),
+            partial(changes.replace, WARNINGS, kept_warnings),
+            partial(changes.replace, SIGHTINGS, kept_sightings, affected),
+        )
 
 
 def road_cascade_delete(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from trilane.plans.ship.store import (
     REPORT_KEY,
     REPORTS,
     STORE_NAME,
+    WEATHER_NOTE,
     apply_messages,
     merge_corrections,
     stored_positions,
@@ -138,6 +139,7 @@ def backfill_destinations(store: Store, messages: DataFrame | None = None) -> Da
     with store.transaction() as changes:
         if messages is not None:
             changes.upsert(CORRECTIONS, parse_corrections(messages), merge_corrections)
+            changes.notes.pop(WEATHER_NOTE, None)
         corrections = changes.read(CORRECTIONS)
         differing = with_corrections(changes.read(REPORTS), corrections).where(
             ~F.col("destination").eqNullSafe(F.col("old_destination"))
@@ -165,9 +167,13 @@ def ship_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None
 
 
 def ship_run_commits(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Load the vessel messages in all-or-nothing half-hour runs and return the run log."""
+    """Load the vessel messages in all-or-nothing half-hour runs and return the run log.
+
+    With a store that is kept, the run that has not ended yet is left for the next call.
+    """
     store = _open_with_positions(spark, data_dir, store_dir)
-    load_strict_runs(store, read_for_parsing(spark, data_dir, "ship_messages"))
+    until = datetime.now(UTC) if store_dir else None
+    load_strict_runs(store, read_for_parsing(spark, data_dir, "ship_messages"), until)
     return store.read(RUN_LOG)
 
 

@@ -41,6 +41,9 @@ CORRECTIONS = Table(
 UNREADABLE_MESSAGES = Table("unreadable_messages", SCHEMAS["ship_messages"], key=("message_id",))
 WEATHER = Table("destination_weather", SCHEMAS["destination_weather"], key=("destination",))
 
+# The last response that the weather reflects. Whatever may change a destination withdraws it.
+WEATHER_NOTE = "weather_current_up_to"
+
 _BEFORE_ALL_MESSAGES = -(2**63)
 
 
@@ -84,6 +87,7 @@ def apply_messages(changes: Transaction, parsed: DataFrame) -> int:
         partial(changes.insert_absent, UNREADABLE_MESSAGES, unreadable.distinct()),
     )
     changes.notes["positions_written"] = n_positions
+    changes.notes.pop(WEATHER_NOTE, None)
     return n_positions
 
 

@@ -15,18 +15,19 @@ from trilane.operators.joins import lookup_join
 from trilane.operators.keyed import first_per_key
 from trilane.operators.ranking import top_k
 from trilane.operators.unions import tagged_union
-from trilane.plans.loading import create_missing_tables
+from trilane.plans.loading import create_missing_tables, take_unread
 from trilane.plans.ship.ingest import load_ships
 from trilane.plans.ship.store import (
     REPORTS,
     STORE_NAME,
     WEATHER,
+    WEATHER_NOTE,
     read_ship_positions,
     read_weather,
     stored_positions,
 )
 from trilane.sources.scratch import checkpoint, checkpoint_measured
-from trilane.sources.store import Store, open_store
+from trilane.sources.store import Store, Transaction, open_store
 from trilane.sources.tables import read_for_parsing, read_table
 from trilane.sources.weather_documents import (
     current_conditions,
@@ -76,18 +77,18 @@ def fetched_weather(destinations: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
-def refresh_weather(store: Store, destinations: DataFrame, responses: DataFrame) -> DataFrame:
-    """Upsert the weather of the given destinations, in one commit.
+def refresh_weather(
+    changes: Transaction, destinations: DataFrame, responses: DataFrame
+) -> DataFrame:
+    """Upsert the weather of the given destinations, and keep their number with the commit.
 
     Returns the destinations written, each with ``weather_state`` 'inserted' or 'replaced'.
     """
     fetched, size = checkpoint_measured(fetched_weather(destinations, responses), rows=F.count("*"))
-    with store.transaction() as changes:
-        before = changes.read(WEATHER)
-        changes.upsert(WEATHER, fetched)
-        changes.notes["destinations_written"] = size["rows"]
-    log.info("wrote the weather of %d destinations", size["rows"])
-    known = before.select("destination", F.lit("replaced").alias("weather_state"))
+    known = changes.read(WEATHER).select("destination", F.lit("replaced").alias("weather_state"))
+    changes.upsert(WEATHER, fetched)
+    changes.notes["destinations_written"] = size["rows"]
+    log.info("found the weather of %d destinations", size["rows"])
     return fetched.select("destination").join(known, "destination", "left").fillna("inserted")
 
 
@@ -100,20 +101,12 @@ def destination_traffic(positions: DataFrame) -> DataFrame:
     )
 
 
-def load_landed_ships(store: Store, data_dir: str) -> DataFrame:
-    """Run the whole ship job on a data folder, and say what became of each destination.
-
-    The positions commit first, so they stay if the weather refresh fails.
-    """
-    spark = store.spark
-    create_missing_tables(store, data_dir, REPORTS, WEATHER)
-    load_ships(store, read_for_parsing(spark, data_dir, "ship_messages"))
-    destinations = checkpoint(destination_traffic(stored_positions(store.snapshot())))
-    written = refresh_weather(store, destinations, read_table(spark, data_dir, "api_responses"))
+def weather_coverage(destinations: DataFrame, written: DataFrame, weather: DataFrame) -> DataFrame:
+    """Say for each destination what a refresh did to its weather, and how old that now is."""
     untouched = F.when(F.col("updated_at").isNotNull(), "kept").otherwise("none")
     return (
         destinations.join(written, "destination", "left")
-        .join(store.read(WEATHER), "destination", "left")
+        .join(weather, "destination", "left")
         .select(
             *destinations.columns,
             F.coalesce("weather_state", untouched).alias("weather_state"),
@@ -122,6 +115,21 @@ def load_landed_ships(store: Store, data_dir: str) -> DataFrame:
     )
 
 
+def _load_landed_messages(store: Store, data_dir: str) -> None:
+    create_missing_tables(store, data_dir, REPORTS, WEATHER)
+    load_ships(store, read_for_parsing(store.spark, data_dir, "ship_messages"))
+
+
+def load_landed_ships(store: Store, data_dir: str) -> None:
+    """Run what is left of the ship job: load new messages, then refresh outdated weather."""
+    _load_landed_messages(store, data_dir)
+    responses = read_table(store.spark, data_dir, "api_responses")
+    with store.transaction() as changes:
+        if take_unread(changes, responses, "response_id", WEATHER_NOTE) is not None:
+            destinations = stored_positions(changes).select("destination").distinct()
+            refresh_weather(changes, destinations, responses)
+
+
 def refresh_queues(positions: DataFrame, weather: DataFrame, length: int) -> DataFrame:
     """The destinations to ask about next when requests are rationed, under two strategies.
 
@@ -150,15 +158,25 @@ def destination_weather_refresh(
     store = open_store(spark, store_dir, STORE_NAME)
     create_missing_tables(store, data_dir, WEATHER)
     destinations = read_ship_positions(spark, data_dir).select("destination").distinct()
-    refresh_weather(store, destinations, read_table(spark, data_dir, "api_responses"))
+    with store.transaction() as changes:
+        refresh_weather(changes, destinations, read_table(spark, data_dir, "api_responses"))
     return with_weather_readings(store.read(WEATHER)).drop("wind_speed_10m")
 
 
 def ship_ingest_with_weather(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Load the vessel messages, then refresh the weather for the destinations they leave."""
-    return load_landed_ships(open_store(spark, store_dir, STORE_NAME), data_dir)
+    """Load the vessel messages, then refresh the weather for the destinations they leave.
+
+    The positions commit first, so they stay if the refresh fails.
+    """
+    store = open_store(spark, store_dir, STORE_NAME)
+    _load_landed_messages(store, data_dir)
+    responses = read_table(spark, data_dir, "api_responses")
+    with store.transaction() as changes:
+        destinations = checkpoint(destination_traffic(stored_positions(changes)))
+        written = refresh_weather(changes, destinations, responses)
+    return weather_coverage(destinations, written, changes.read(WEATHER))
 
 
 def destination_refresh_queue(
