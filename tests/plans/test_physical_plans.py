@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from trilane import queries
+from trilane.operators.fuzzy import closest_entries
 from trilane.plans.air.geofence import read_geofence
 from trilane.sources.tables import read_table
 
@@ -39,6 +41,11 @@ def test_deduplication_reads_only_the_columns_that_are_used(spark, data_dir, pla
     }
 
 
+def test_multiplied_rows_are_never_broadcast(spark, plan_of):
+    names = spark.range(5).select(F.concat(F.lit("port "), "id"))
+    assert "Broadcast" not in plan_of(closest_entries(names.toDF("text"), names.toDF("entry")))
+
+
 def test_ship_cards_do_not_read_the_raw_messages(spark, data_dir, plan_of):
     assert "raw_payload" not in plan_of(queries.ship_cards(spark, data_dir("sf0.001")))
 

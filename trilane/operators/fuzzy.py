@@ -41,7 +41,8 @@ def _short_candidates(texts: DataFrame, dictionary: DataFrame) -> DataFrame:
     variants = _deletion_variants(dictionary, "entry", _SHORT_LENGTH)
     index = first_per_key(variants, ["variant", "first_gap", "second_gap"], "entry")
     probes = _deletion_variants(texts, "text", _SHORT_LENGTH + MAX_EDITS)
-    return probes.join(index, "variant").select("text", "entry")
+    # Spark's size estimates overlook the multiplied rows, so it must not choose a broadcast.
+    return probes.join(index.hint("merge"), "variant").select("text", "entry")
 
 
 def _deletion_variants(rows: DataFrame, name: str, longest: int) -> DataFrame:

@@ -32,25 +32,8 @@ def aggregate_over_intervals(
     """
     interval = [key, "start", "end"]
     merged = [aggregate(name).alias(name) for name, aggregate in measures.items()]
-    role = F.col("role")
-
-    ends = (
-        intervals.select(interval)
-        .distinct()
-        .withColumn("role", F.explode(F.lit([_OPENS, _CLOSES])))
-        .withColumn("at", F.when(role == _OPENS, F.col("start")).otherwise(F.col("end")))
-    )
-    axis = points.withColumn("role", F.lit(_POINT)).unionByName(ends, allowMissingColumns=True)
-    order = KeyedOrder.fit(axis, key, "at", "role", "start", "end")
-    numbered = order.scan(axis, ends_before=sum_before(F.when(role != _POINT, 1)))
-
-    ends_before = F.col("ends_before")
     gaps_and_ranges, widest = checkpoint_measured(
-        numbered.groupBy(*interval, F.when(role == _POINT, ends_before).alias("gap")).agg(
-            F.max(F.when(role == _OPENS, ends_before + 1)).alias("from_gap"),
-            F.max(F.when(role == _CLOSES, ends_before + 1)).alias("until_gap"),
-            *merged,
-        ),
+        _gaps_and_ranges(points, intervals.select(interval).distinct(), key, merged),
         gaps=F.greatest(F.max(F.col("until_gap") - F.col("from_gap")), F.lit(1)),
     )
     levels = range(widest["gaps"].bit_length())
@@ -69,6 +52,27 @@ def aggregate_over_intervals(
     return covered.groupBy(*interval).agg(*merged)
 
 
+def _gaps_and_ranges(
+    points: DataFrame, intervals: DataFrame, key: str, aggregates: list[Column]
+) -> DataFrame:
+    """A row per ``gap`` with its points aggregated, and a row per interval with its gaps."""
+    role, ends_before = F.col("role"), F.col("ends_before")
+    ends = intervals.withColumn("role", F.explode(F.lit([_OPENS, _CLOSES]))).withColumn(
+        "at", F.when(role == _OPENS, F.col("start")).otherwise(F.col("end"))
+    )
+    axis = points.withColumn("role", F.lit(_POINT)).unionByName(ends, allowMissingColumns=True)
+    return (
+        KeyedOrder.fit(axis, key, "at", "role", "start", "end")
+        .scan(axis, ends_before=sum_before(F.when(role != _POINT, 1)))
+        .groupBy(*intervals.columns, F.when(role == _POINT, ends_before).alias("gap"))
+        .agg(
+            F.max(F.when(role == _OPENS, ends_before + 1)).alias("from_gap"),
+            F.max(F.when(role == _CLOSES, ends_before + 1)).alias("until_gap"),
+            *aggregates,
+        )
+    )
+
+
 def _block(level: int, number: Column) -> Column:
     """The id of the ``number``-th block of ``2 ** level`` gaps."""
     return number * 64 + level

@@ -1,7 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 A join between two table scans is left to Spark, which checks a side's size before broadcasting it
-and splits hot keys adaptively. It can do neither when a side is the result of an aggregation.
+and splits hot keys adaptively. When a side is the result of an aggregation, Spark learns its size
+only after shuffling the other side as well, and leaves hot keys whole.
 """
 
 from __future__ import annotations
@@ -75,7 +76,8 @@ def spread_join(
 
     Adaptive execution judges skew by the bytes going into a join, but here the work is the
     product of both sides. So each side of a crowded key is cut into blocks, and every pair of
-    blocks is joined on its own. The result is that of ``left.join(right, key)``.
+    blocks is joined on its own. The result is that of ``left.join(right, key)``. Neither side is
+    broadcast, because callers multiply rows in ways that Spark's size estimates overlook.
     """
     fraction = min(_SAMPLES_PER_BLOCK / block_rows, 1)
     sides = {"left": left, "right": right}
@@ -90,7 +92,7 @@ def spread_join(
     sizes = samples[0].union(samples[1]).groupBy(key).agg(*n_blocks)
     crowded = checkpoint_sized(sizes.where(F.greatest("n_left", "n_right") > 1))
     if not crowded.n_bytes:
-        return left.join(right, key)
+        return left.join(right.hint("merge"), key)
 
     block_pair = [key, "left_block", "right_block"]
 
@@ -105,7 +107,7 @@ def spread_join(
             .repartition(shuffle_partitions(rows.sparkSession), *block_pair)
         )
 
-    joined = dealt("left", "right").join(dealt("right", "left"), block_pair)
+    joined = dealt("left", "right").join(dealt("right", "left").hint("merge"), block_pair)
     return joined.drop("left_block", "right_block")
 
 

@@ -41,8 +41,8 @@ _WAYPOINT_SPACING_KM = 100.0
 _MIN_WAYPOINT_SUPPORT = 0.05
 
 
-def track_shapes(positions: DataFrame, airspace: Box = GERMAN_BOX) -> DataFrame:
-    """One row per long, purposeful flight: its shape, three points of it, and its histogram bin."""
+def _flight_outlines(positions: DataFrame, airspace: Box) -> DataFrame:
+    """Per flight its first, middle and last point, also in km from the centre of the airspace."""
     centre_latitude = (airspace.south + airspace.north) / 2
     centre_longitude = (airspace.west + airspace.east) / 2
     km_north = math.radians(EARTH_RADIUS_KM)
@@ -59,7 +59,7 @@ def track_shapes(positions: DataFrame, airspace: Box = GERMAN_BOX) -> DataFrame:
         return F.try_divide(F.sum(midpoint * F.col("leg_km")), F.sum("leg_km"))
 
     axes = ("longitude", "latitude")
-    flights = (
+    return (
         flight_legs(positions, MAX_SPEED_KMH)
         .withColumn("leg_km", leg_km())
         .groupBy("icao24", "started_at")
@@ -71,11 +71,16 @@ def track_shapes(positions: DataFrame, airspace: Box = GERMAN_BOX) -> DataFrame:
             F.avg("altitude").alias("altitude"),
         )
     )
+
+
+def track_shapes(positions: DataFrame, airspace: Box = GERMAN_BOX) -> DataFrame:
+    """One row per long, purposeful flight: its shape, three points of it, and its histogram bin."""
     east, north = (F.col("last")[axis] - F.col("first")[axis] for axis in ("east", "north"))
     span = F.hypot(east, north)
     bow_km = F.col("offset_km") - _sideways(F.col("first"))
     return (
-        flights.where((span >= MIN_SPAN_KM) & (F.col("length_km") <= MAX_DETOUR * span))
+        _flight_outlines(positions, airspace)
+        .where((span >= MIN_SPAN_KM) & (F.col("length_km") <= MAX_DETOUR * span))
         .withColumn("heading", F.atan2(east, north))
         .withColumn("offset_km", _sideways(F.col("middle")))
         .withColumns(

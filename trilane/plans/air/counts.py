@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from trilane.functions.times import time_text
@@ -40,7 +40,7 @@ def count_series(buckets: DataFrame) -> DataFrame:
 def count_headline(buckets: DataFrame) -> DataFrame:
     """The 'peak' and the 'latest' bucket with a UTC time label; no rows without buckets."""
 
-    def best(pick: str, *merit):
+    def best(pick: str, *merit: Column | str) -> Column:
         row = F.struct(F.lit(pick).alias("pick"), "bucket_start", "n_aircraft")
         return F.max_by(row, F.struct(*merit))
 

@@ -35,25 +35,20 @@ def nearest_traffic(
         .withColumn("micros", F.unix_micros("observed_at"))
         .select("icao24", *_SITE)
     )
-    shared_sites = checkpoint(repeated_keys(flying, _SITE))
-    counted = lookup_join(flying, shared_sites, _SITE, "left", spread_by="icao24")
-    is_alone = F.col("n_rows").isNull()
-    # A site of one aircraft keeps its address. A shared one has none, and so meets its own too.
-    sites = counted.where(is_alone).unionByName(shared_sites, allowMissingColumns=True)
+    sites, residents = _sites_and_residents(flying)
 
     def differ(site_owner: Column, aircraft: Column) -> Column:
         return ~site_owner.eqNullSafe(aircraft)
 
     within = {"micros": seconds * MICROS, "altitude": feet}
     company = checkpoint(
-        pairs_nearby(sites.drop("n_rows"), flying, radius_km, within, "icao24", differ)
+        pairs_nearby(sites, flying, radius_km, within, "icao24", differ)
         .where(F.abs(F.col("probe.altitude") - F.col("target.altitude")) < feet)
         .select("probe.*", F.col("target.icao24").alias("nearest_icao24"), "distance_km")
         .groupBy(*_SITE, "icao24", "nearest_icao24")
         .agg(F.min("distance_km").alias("distance_km"))
     )
     is_shared = F.col("icao24").isNull()
-    residents = counted.where(~is_alone).drop("n_rows")
     return (
         company.where(~is_shared)
         .unionByName(_per_resident(company.where(is_shared), residents), allowMissingColumns=True)
@@ -66,6 +61,18 @@ def nearest_traffic(
     )
 
 
+def _sites_and_residents(flying: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One row per site, and the positions of those aircraft that share theirs.
+
+    A site of one aircraft keeps its address. A shared one has none, and so meets its own too.
+    """
+    shared = checkpoint(repeated_keys(flying, _SITE))
+    counted = lookup_join(flying, shared, _SITE, "left", spread_by="icao24")
+    is_alone = F.col("n_rows").isNull()
+    sites = counted.where(is_alone).unionByName(shared, allowMissingColumns=True)
+    return sites.drop("n_rows"), counted.where(~is_alone).drop("n_rows")
+
+
 def _per_resident(company: DataFrame, residents: DataFrame) -> DataFrame:
     """Hand each aircraft of a shared site the site's head count and its two nearest aircraft.
 

@@ -47,7 +47,8 @@ def located_states(states: DataFrame) -> DataFrame:
 
 def distinct_positions(states: DataFrame) -> DataFrame:
     """One located state per aircraft and time of observation: the one that arrived first."""
-    return first_per_key(located_states(states), POSITION_KEY, "state_id")
+    # With the time first, the sort is mostly decided by its numeric prefix.
+    return first_per_key(located_states(states), ["observed_at", "icao24"], "state_id")
 
 
 def latest_aircraft(states: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -62,5 +63,5 @@ class Folder:
                 raise FileExistsError(self.path(name)) from error
             raise
 
-    def _entry(self, name: str):
+    def _entry(self, name: str) -> JavaObject:
         return self._path_class(self.path(name))
