@@ -6,7 +6,7 @@ from py4j.protocol import Py4JJavaError
 
 from tests.support import at, square, tuples
 from trilane.plans.air.airlines import load_airline_csv
-from trilane.sources.lookups import read_airline_csv, read_geojson_borders
+from trilane.sources.lookups import read_airlines, read_borders
 from trilane.sources.scratch import shared_folder
 from trilane.sources.tables import MissingInput, read_table
 
@@ -47,7 +47,7 @@ def test_an_airline_csv_with_other_columns_is_refused(spark, tmp_path):
     path = tmp_path / "airlines.csv"
     path.write_text("Name,ICAO,IATA,Callsign,Country,Active\nAir,SDA,SD,,,\n")
     with pytest.raises(Py4JJavaError, match="header"):
-        read_airline_csv(spark, str(path)).collect()
+        read_airlines(spark, str(tmp_path)).collect()
 
 
 def test_geojson_polygons_become_borders(spark, tmp_path):
@@ -57,10 +57,10 @@ def test_geojson_polygons_become_borders(spark, tmp_path):
         {"properties": {"NAME": kind}, "geometry": {"type": kind, "coordinates": coordinates}}
         for kind, coordinates in geometries.items()
     ]
-    path = tmp_path / "borders.geojson"
+    path = tmp_path / "country_borders.geojson"
     path.write_text(json.dumps({"type": "FeatureCollection", "features": features}, indent=1))
     polygon = [square(0, 1, 2.5, 3)]
-    assert tuples(read_geojson_borders(spark, str(path))) == [
+    assert tuples(read_borders(spark, str(tmp_path))) == [
         ("MultiPolygon", [polygon, polygon]),
         ("Polygon", [polygon]),
     ]

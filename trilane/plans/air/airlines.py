@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from trilane.operators.keyed import first_per_key
 from trilane.operators.ranking import top_k_with_remainder
 from trilane.plans.air.states import latest_aircraft
-from trilane.sources.lookups import read_airline_csv
+from trilane.sources.lookups import read_airline_csv, read_airlines
 from trilane.sources.scratch import checkpoint
 from trilane.sources.store import open_store
 from trilane.sources.tables import read_table
@@ -99,7 +99,7 @@ def country_shares(fleets: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def read_airline_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lookup built from the landed airlines table."""
-    return airline_lookup(read_table(spark, data_dir, "airlines"))
+    return airline_lookup(read_airlines(spark, data_dir))
 
 
 def load_airline_csv(spark: SparkSession, csv_path: str, store_dir: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from trilane.functions.geo import GERMAN_BOX, Box, point
 from trilane.operators.joins import lookup_join
 from trilane.operators.polygons import with_containing_areas
 from trilane.plans.air.states import POSITION_KEY, located_states
+from trilane.sources.lookups import read_borders
 from trilane.sources.store import open_store
 from trilane.sources.tables import read_table
 
@@ -81,7 +82,7 @@ def run_accounts(states: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def read_geofence(spark: SparkSession, data_dir: str) -> Geofence:
     """The default fence, over the landed country borders."""
-    return Geofence(read_table(spark, data_dir, "country_borders"))
+    return Geofence(read_borders(spark, data_dir))
 
 
 def air_country_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +90,7 @@ def air_country_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     states = read_table(spark, data_dir, "air_states").where(
         F.col("longitude").isNotNull() & F.col("latitude").isNotNull()
     )
-    borders = read_table(spark, data_dir, "country_borders")
+    borders = read_borders(spark, data_dir)
     return with_containing_areas(states, borders, "country_name", "state_id").select(
         "state_id", "icao24", F.explode_outer("areas").alias("country_name")
     )

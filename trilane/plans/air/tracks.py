@@ -18,6 +18,7 @@ from trilane.plans.air.states import (
     latest_aircraft,
     read_positions,
 )
+from trilane.sources.lookups import read_borders
 from trilane.sources.tables import read_table
 
 # After a longer silence nothing is assumed about what the aircraft did in between.
@@ -157,5 +158,5 @@ def air_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def air_country_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The aircraft, kilometres and flight hours that each country's airspace carried per day."""
-    borders = read_table(spark, data_dir, "country_borders")
+    borders = read_borders(spark, data_dir)
     return country_traffic(read_positions(spark, data_dir), borders)

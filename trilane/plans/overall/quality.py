@@ -12,6 +12,7 @@ from trilane.operators.constraints import field_profile, orphans, repeated_keys
 from trilane.operators.ranking import over_time_slots
 from trilane.operators.unions import tagged_union
 from trilane.plans.road.store import RoadTables
+from trilane.sources.lookups import read_airlines
 from trilane.sources.ship_messages import POSITION, is_kind, parse_messages
 from trilane.sources.tables import read_for_parsing, read_table
 
@@ -106,7 +107,8 @@ def latency(deliveries: DataFrame, happened: str, arrived: str) -> DataFrame:
 
 def key_uniqueness_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated values of the keys that the loads and joins assume to be unique."""
-    tables = {name: read_table(spark, data_dir, name) for name in ASSUMED_KEYS}
+    tables = {"airlines": read_airlines(spark, data_dir)}
+    tables |= {name: read_table(spark, data_dir, name) for name in ASSUMED_KEYS.keys() - tables}
     # The ship page matches weather by name, so two spellings of one name are a repeat.
     tables["destination_weather"] = tables["destination_weather"].withColumn(
         "destination", place_name("destination")

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trilane.sources.files import Folder
+from trilane.sources.tables import read_table
+
 # The header of the airline list, and the column of the airlines table that each field fills.
 AIRLINE_CSV_COLUMNS = {
     "Name": "airline_name",
@@ -57,3 +60,19 @@ def read_geojson_borders(spark: SparkSession, path: str, name_property: str = "N
             F.transform(polygons, lambda rings: F.transform(rings, vertices)).alias("polygons"),
         )
     )
+
+
+def read_airlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The airlines of a data folder: ``airlines.csv`` if there is one, else the landed table."""
+    folder = Folder(spark, data_dir)
+    if folder.exists("airlines.csv"):
+        return read_airline_csv(spark, folder.path("airlines.csv"))
+    return read_table(spark, data_dir, "airlines")
+
+
+def read_borders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The borders of a data folder: ``country_borders.geojson`` or else the landed table."""
+    folder = Folder(spark, data_dir)
+    if folder.exists("country_borders.geojson"):
+        return read_geojson_borders(spark, folder.path("country_borders.geojson"))
+    return read_table(spark, data_dir, "country_borders")
