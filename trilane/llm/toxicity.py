@@ -30,7 +30,7 @@ from trilane.sources.scratch import checkpoint, checkpoint_measured
 THRESHOLD = 0.5
 STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 
-# A term's input is this much, plus the log odds ratio left after so many standard errors of doubt.
+# A term's input is this much, plus the square of its log odds ratio less so many standard errors.
 _LEAST_SALIENCE = 0.1
 _DOUBT = 1.0
 _BATCH_EXAMPLES = 32
@@ -42,18 +42,18 @@ class Training:
     """How a model is fitted.
 
     ``max_examples`` bounds the labelled rows that are used; they are drawn by a hash of their id.
-    ``max_terms`` bounds the model. Nine tenths of it go to the terms that tell most about the
-    label, and the rest to the most frequent ones, which may matter in pairs only.
+    ``max_terms`` bounds the model. Nine tenths of it go to the terms that point most clearly
+    to toxicity, and the rest to the most frequent ones, which may matter in pairs only.
     """
 
     max_examples: int = 40_000
     max_terms: int = 10_000
     factors: int = 4
     shard_examples: int = 4_000
-    passes: int = 3
+    passes: int = 2
     steps_per_pass: int = 250
-    learning_rate: float = 0.5
-    l1: float = 1e-4
+    learning_rate: float = 1.0
+    l1: float = 1e-5
     factor_l2: float = 1e-3
     seed: int = 0
 
@@ -138,7 +138,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 def _word_terms(word: bytes) -> tuple[int, ...]:
     letters = word.decode()
-    stems = [letters[:n] for n in STEM_LENGTHS if n <= len(letters)]
+    stems = [letters[:n] for n in STEM_LENGTHS if n < len(letters)]
     return tuple(map(xxhash.xxh32_intdigest, map(str.encode, [f"{letters} ", *stems])))
 
 
@@ -191,8 +191,9 @@ def _chosen_terms(
     # One more example of average toxicity on either side keeps rare terms near the odds of all.
     rate = (n_toxic + 0.5) / (n_examples + 1)
     toxic, clean = F.col("toxic") + rate, F.col("n") - F.col("toxic") + 1 - rate
-    other_toxic, other_clean = n_toxic + 2 * rate - toxic, n_examples - n_toxic + 2 - 2 * rate - clean
-    log_odds = F.abs(F.log(toxic * other_clean / (clean * other_toxic)))
+    other_toxic = n_toxic + 2 * rate - toxic
+    other_clean = n_examples - n_toxic + 2 * (1 - rate) - clean
+    log_odds = F.log(toxic * other_clean / (clean * other_toxic))
     error = F.sqrt(sum(1 / (cell + 0.5) for cell in (toxic, clean, other_toxic, other_clean)))
     rated = checkpoint(counts.select("term", "n", (log_odds - _DOUBT * error).alias("evidence")))
     n_frequent = max_terms // 10
@@ -242,9 +243,9 @@ def _trainer(model: ToxicityModel, training: Training) -> Callable[[pa.Table], p
         values = np.r_[model.bias, model.parameters.ravel()]
         parameters = values[1:].reshape(model.parameters.shape)
         squares = np.full_like(values, 1e-4)
-        random = np.random.default_rng(training.seed)
-        order = np.resize(random.permutation(len(texts)), (training.steps_per_pass, _BATCH_EXAMPLES))
-        for batch in order:
+        n_steps = max(training.steps_per_pass, math.ceil(len(texts) / _BATCH_EXAMPLES))
+        order = np.random.default_rng(training.seed).permutation(len(texts))
+        for batch in np.resize(order, (n_steps, _BATCH_EXAMPLES)):
             inputs = _Inputs((texts[i] for i in batch), model.salience)
             predicted, derivatives = inputs.predict(parameters, values[0])
             errors = (predicted - toxic[batch]) / len(batch)
