@@ -58,11 +58,13 @@ def test_new_text_costs_about_its_entropy_and_noise_much_more(predictors):
     assert bits[1] > 3 * bits[0]
 
 
-def test_the_mixer_learns_to_distrust_wrong_predictions(predictors):
-    backwards = text_of("new", 4000)[::-1]
-    bits, n_bytes = code_lengths(pa.array([backwards[:60], backwards]), predictors)
-    early, overall = bits / n_bytes
-    assert overall < 0.9 * early
+def test_the_mixer_learns_to_distrust_wrong_predictions(predictors, monkeypatch):
+    backwards = pa.array([text_of("new", 4000)[::-1]])
+    learning, _ = code_lengths(backwards, predictors)
+    for rate in ("_MIXER_RATE", "_MAP_RATE"):
+        monkeypatch.setattr(f"trilane.llm.context_mixing.{rate}", 0)
+    frozen, _ = code_lengths(backwards, predictors)
+    assert learning < 0.9 * frozen
 
 
 @pytest.mark.parametrize("frequent_words", [0, 20, 100_000])
@@ -76,7 +78,7 @@ def test_odd_rows(spark, frequent_words):
 
 def test_without_training_every_byte_takes_eight_bits(spark):
     scored = score_documents(docs_frame(spark, [(1, "Ab  c")]), docs_frame(spark, []), 10)
-    assert_same_rows(tuples(scored), [(1, 3, 0, 0, 0.0, -48 * math.log10(2), 8.0)])
+    assert tuples(scored) == [pytest.approx((1, 3, 0, 0, 0, -48 * math.log10(2), 8), rel=1e-5)]
 
 
 def test_the_query(spark, data_dir):

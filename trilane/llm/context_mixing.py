@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from trilane.llm.batches import readable_text, slices, utf8_bytes
 
 # The contexts: so many bytes before, and (None) the word so far with the space before it.
-ORDERS = (2, 4, 6, None)
+ORDERS = (2, 3, 5, None)
 # The model takes 2 ** TABLE_BITS * 64 bytes, whatever the size of the corpus.
 TABLE_BITS = 20
 
@@ -33,13 +33,14 @@ _PART_BYTES = 2**18
 # The weight set for a byte, by the number of bytes of its word before it.
 _GATES = np.array([0, 1, 1, 2, 2, 2, 3, 3], np.uint8)
 _N_GATES = 4
-# The refining map is odd and piecewise linear, with bends at these logits.
-_KNOTS = (np.inf, 3.0, 1.0)
-_MIXER_RATE, _MAP_RATE = 0.1, 0.02
+# The refining map is odd and piecewise linear; doubtful and sure logits have their own slopes.
+_SURE_LOGIT = 2.0
+_MIXER_RATE, _MAP_RATE = 0.07, 0.02
 _FIRST_STEP_BYTES = 16
 _LOGIT_UNIT = np.float32(1 / 10)
 
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_CONTEXT_MULTIPLIER, _NIBBLE_MULTIPLIER = np.uint64([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F])
+_COUNTED_AT_ONCE = 2**13
 _NIBBLES = 16
 
 
@@ -56,8 +57,10 @@ def fit_predictors(docs: DataFrame, table_bits: int = TABLE_BITS) -> np.ndarray:
         for batch in slices(batches, _PART_BYTES):
             for _, parts in _coded_parts(batch["text"]):
                 stream = _Stream(parts)
-                cells = stream.cells(stream.places, table_bits)
-                np.add.at(counts.reshape(-1), cells.ravel(), np.uint32(1))
+                places = np.flatnonzero(stream.is_coded)
+                for first in range(0, len(places), _COUNTED_AT_ONCE):
+                    cells = stream.cells(places[first : first + _COUNTED_AT_ONCE], table_bits)
+                    np.add.at(counts.reshape(-1), cells.ravel(), np.uint32(1))
         for slots in np.array_split(np.flatnonzero(counts.any(axis=1)), _NIBBLES):
             yield pa.record_batch([slots, *counts[slots].T.astype(np.int64)], ["slot", *names])
 
@@ -93,10 +96,10 @@ class _Stream:
 
     def __init__(self, parts: list[bytes]):
         buffer = (b" " * _HISTORY).join([b"", *parts])
-        self.lengths = np.array(list(map(len, parts)))
-        self.part = np.repeat(np.arange(len(parts)), self.lengths)
-        self.places = np.arange(len(self.part)) + _HISTORY * self.part
         self._bytes = np.frombuffer(buffer, np.uint8, offset=_HISTORY)
+        self.bounds = np.cumsum([0, *(len(part) + _HISTORY for part in parts)])
+        self.is_coded = np.ones(len(self._bytes), bool)
+        self.is_coded[self.bounds[1:-1, None] + np.arange(-_HISTORY, 0)] = False
         self._history = np.ndarray(len(self._bytes), "<u8", buffer, strides=1).copy()
         index = np.arange(len(self._bytes), dtype=np.int32)
         opens_word = np.frombuffer(buffer, np.uint8)[_HISTORY - 1 : -1] == ord(" ")
@@ -108,12 +111,11 @@ class _Stream:
         history = self._history.take(places)
         byte = self._bytes.take(places).astype(np.uint64)
         high, low = byte >> 4, byte & 15
-        second_half = (high + 1) * _MULTIPLIER
+        second_half = (high + 1) * _NIBBLE_MULTIPLIER
         cells = np.empty((len(ORDERS), *places.shape, 2), np.uint64)
         for i, order in enumerate(ORDERS):
             context = history >> 8 * (_HISTORY - (order or self.depth.take(places) + 1))
-            hashed = (context * len(ORDERS) + i) * _MULTIPLIER
-            hashed = (hashed ^ hashed >> 32) * _MULTIPLIER
+            hashed = (context + (i << 58)) * _CONTEXT_MULTIPLIER
             cells[i, ..., 0] = hashed >> 64 - table_bits << 4 | high
             cells[i, ..., 1] = hashed + second_half >> 64 - table_bits << 4 | low
         return cells.view(np.intp)
@@ -156,8 +158,8 @@ class _Layer:
         self._squares = np.ones_like(self._weights)
         self._rate = rate
 
-    def combine(self, inputs: np.ndarray) -> np.ndarray:
-        return np.einsum("il,ilb->lb", self._weights[:, : inputs.shape[1]], inputs)
+    def combine(self, inputs: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+        return np.einsum("il,ilb->lb", self._weights[:, : inputs.shape[1]], inputs, out=out)
 
     def learn(self, inputs: np.ndarray, misses: np.ndarray) -> None:
         lanes = np.s_[:, : inputs.shape[1]]
@@ -173,16 +175,17 @@ def part_bits(parts: list[bytes], table: np.ndarray) -> np.ndarray:
     together, and each learns after every step. Logits are those of the bits that really come.
     """
     stream = _Stream(parts)
-    lane = stream.part * _N_GATES + _GATES[stream.depth[stream.places]]
-    sizes = np.bincount(lane, minlength=len(stream.lengths) * _N_GATES)
-    places = stream.places[np.argsort(lane.astype(np.min_scalar_type(len(sizes))), kind="stable")]
+    gates = _GATES.take(stream.depth)
+    by_gate = [np.flatnonzero((gates == gate) & stream.is_coded) for gate in range(_N_GATES)]
+    places = np.concatenate(by_gate)
+    sizes = np.concatenate([np.diff(some.searchsorted(stream.bounds)) for some in by_gate])
     by_size = np.argsort(-sizes, kind="stable")
     firsts, sizes = (np.cumsum(sizes) - sizes)[by_size], sizes[by_size]
 
     share = _LOGIT_UNIT / len(ORDERS)
     mixer = _Layer([share] * len(ORDERS), len(sizes), _MIXER_RATE * _LOGIT_UNIT)
-    refiner = _Layer([1.0, 0.0, 0.0], len(sizes), _MAP_RATE)
-    bits, done = np.zeros(len(sizes)), 0
+    refiner = _Layer([1.0, 0.0], len(sizes), _MAP_RATE)
+    nats, done = np.zeros(len(sizes)), 0
     while n_lanes := np.count_nonzero(sizes > done):
         steps = np.arange(done, done + max(_FIRST_STEP_BYTES, done // 6))
         real = steps < sizes[:n_lanes, None]
@@ -190,14 +193,14 @@ def part_bits(parts: list[bytes], table: np.ndarray) -> np.ndarray:
         packed = table.take(stream.cells(at, len(table).bit_length() - 1))
         packed.view(np.int64)[..., 0] *= real
         inputs = packed.view(np.int8).reshape(len(ORDERS), n_lanes, -1).astype(np.float32)
-        mixed = mixer.combine(inputs)
-        bent = np.stack([mixed.clip(-knot, knot) for knot in _KNOTS])
-        odds_against = np.exp(-refiner.combine(bent).clip(-15, 15))
+        mixed = np.empty((2, *inputs.shape[1:]), np.float32)
+        mixer.combine(inputs, out=mixed[0]).clip(-_SURE_LOGIT, _SURE_LOGIT, out=mixed[1])
+        odds_against = np.exp(-refiner.combine(mixed).clip(-30, 30))
         surprise = odds_against + 1
         # Beyond a lane's end the inputs are zero, which costs exactly one bit per bit.
-        bits[:n_lanes] += np.log2(surprise).sum(axis=1) - 8 * (~real).sum(axis=1)
-        misses = odds_against / surprise
+        nats[:n_lanes] += np.log(surprise).sum(axis=1) - np.log(256) * (~real).sum(axis=1)
+        misses = np.divide(odds_against, surprise, out=surprise)
         mixer.learn(inputs, misses)
-        refiner.learn(bent, misses)
+        refiner.learn(mixed, misses)
         done += len(steps)
-    return np.bincount(by_size // _N_GATES, bits)
+    return np.bincount(by_size % len(parts), nats) / np.log(2)
