@@ -38,6 +38,11 @@ def test_instants_need_an_offset(spark):
         "2025-10-24T12:00:01Z": at(1),
         "2025-10-24T13:00:01.5+01:00": at(1.5),
         "2025-10-24T06:30:01-0530": at(1),
+        "2025-10-24T12:54Z": at(minutes=54),
+        "20251024T125400Z": at(minutes=54),
+        "2025-10-24T12:54:00,5Z": at(0.5, minutes=54),
+        "20251024T14+02": at(0),
+        "2025-10-24T12:00:00.1234567891Z": at(0.123456),
     }
     unreadable = ["2025-13-45 99:00:00 +0000 UTC", "2025-02-30T12:00:00Z", "2025-10-24T12:00:01"]
     cases |= dict.fromkeys([*unreadable, "2025", "now", "n/a", "", None])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,30 +13,39 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "_faulty",
 }
 
+# The members of the envelope. No document can know their names, and so none can forge them.
+_PARTS, _ENDED = (f"_{secrets.token_hex(6)}" for _ in range(2))
+
 _STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+)'
 
 
-def with_document(rows: DataFrame, text: Column | str, schema: str) -> DataFrame:
-    """Add ``document``, a JSON object parsed into a struct; anything but a whole object is null.
+def with_document(
+    rows: DataFrame, text: Column | str, schema: str, many: bool = False
+) -> DataFrame:
+    """Add ``document``: a JSON object as a struct, or with ``many`` an array of them; else null.
 
     ``from_json`` alone returns what it could read of a cut-off document and ignores text after
-    the closing brace. Parsing inside an envelope with an end marker shows both. A member of the
-    wrong type is null and leaves the rest of the document readable.
+    the closing brace. Parsing it in a list in which an end marker must come next shows both. A
+    member of the wrong type is null and leaves the rest of the document readable.
     """
-    enveloped = F.concat(F.lit('{"_body":'), text, F.lit(',"_ended":true}'))
-    envelope = F.from_json(
-        enveloped, f"_body STRUCT<{schema}>, _ended BOOLEAN, _faulty STRING", _STRICT_JSON
-    )
+    part, marker = f"STRUCT<{schema}, {_ENDED}: BOOLEAN>", f'{{"{_ENDED}":true}}'
+    body, after = F.get(_PARTS, 0), F.get(_PARTS, 1)
+    if many:
+        part, marker, after = f"ARRAY<{part}>", f"[{marker}]", F.get(after, 0)
+    else:
+        body = body.dropFields(_ENDED)
+    enveloped = F.concat(F.lit(f'{{"{_PARTS}":['), text, F.lit(f",{marker}]}}"))
+    envelope = F.from_json(enveloped, f"{_PARTS} ARRAY<{part}>, _faulty STRING", _STRICT_JSON)
     well_formed = F.col("_faulty").isNull() | F.try_parse_json("_faulty").isNotNull()
     # Catalyst would copy a plain expression into every filter on it, and parse again each time.
     # It cannot do that with a generator, and this one yields exactly one row.
     return rows.select("*", F.inline(F.array(envelope))).select(
-        *rows.columns, F.when(F.col("_ended") & well_formed, F.col("_body")).alias("document")
+        *rows.columns, F.when(after[_ENDED] & well_formed, body).alias("document")
     )
 
 
 def numbers_as_text(document: Column | str) -> Column:
-    """Put quotes around the numbers of a JSON text, so that parsing keeps them as written."""
+    """Put quotes around the numbers of valid JSON, so that parsing keeps them as written."""
     return F.regexp_replace(document, _STRING_OR_NUMBER, '"$1$2"')
 
 

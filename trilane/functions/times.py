@@ -17,6 +17,11 @@ LOCAL_MINUTE_FORMAT = "dd.MM.yyyy HH:mm"
 _INSTANT = (
     r"\A(\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,9})? ?(?:Z|[+-]\d\d(?::?\d\d)?))(?: UTC)?\z"
 )
+# The rest of ISO 8601: no separators, a decimal comma, and no seconds or minutes.
+_OTHER_INSTANT = (
+    r"\A(\d{4})-?(\d\d)-?(\d\d)[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?"
+    r"(Z|[+-]\d\d(?::?\d\d)?)\z"
+)
 
 
 def slot_number(time: Column | str, seconds: int) -> Column:
@@ -68,4 +73,9 @@ def parse_instant(text: Column | str) -> Column:
 
     A bare cast would also take '2025' or a time without offset, in the session's zone.
     """
-    return F.regexp_extract(text, _INSTANT, 1).try_cast("timestamp")
+    respelt = F.regexp_replace(
+        F.regexp_extract(text, _OTHER_INSTANT, 0), _OTHER_INSTANT, "$1-$2-$3T$4:$5:$6.$7\\0$8"
+    )
+    completed = F.regexp_replace(respelt, ":(?=[:.])", ":00")
+    usual = F.regexp_extract(text, _INSTANT, 1)
+    return F.coalesce(usual.try_cast("timestamp"), completed.try_cast("timestamp"))
