@@ -17,6 +17,8 @@ from trilane.operators.joins import spread_join
 SPACE = ("x_km", "y_km", "z_km")
 # Boxes are matched a little generously, so that rounding never decides; an exact test follows.
 SLACK = 1 + 1e-6
+# The rows of a fuller box are compared in blocks of about this many, dealt over all tasks.
+BLOCK_ROWS = 256
 
 
 def in_space(rows: DataFrame) -> DataFrame:

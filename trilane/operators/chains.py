@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trilane.functions.geo import EARTH_RADIUS_KM, Point, great_circle_km
-from trilane.operators.boxes import SLACK, SPACE, Grid, in_space
+from trilane.operators.boxes import BLOCK_ROWS, SLACK, SPACE, Grid, in_space
 from trilane.operators.components import MAX_COORDINATE, pack_cell, with_component
-from trilane.operators.joins import lookup_join
+from trilane.operators.joins import lookup_join, spread_join
 from trilane.sources.scratch import checkpoint
 
 # A power of two, so that no cube straddles two cells of the grid that finds its neighbours.
@@ -64,7 +64,7 @@ def _neighbouring_cubes(spots: DataFrame, grid: Grid, radius_km: float) -> DataF
 
 def _search_for_links(spots: DataFrame, doubtful: DataFrame, radius_km: float) -> DataFrame:
     """Decide pairs of cubes by the spots of each that are within reach of the other's box."""
-    pair = ["probe_cube", "target_cube"]
+    pair = F.array("probe_cube", "target_cube").alias("pair")
 
     def facing(own: str, other: str) -> DataFrame:
         gaps = (
@@ -74,11 +74,10 @@ def _search_for_links(spots: DataFrame, doubtful: DataFrame, radius_km: float) -
         return (
             lookup_join(in_cube, doubtful, [f"{own}_cube"], spread_by=SPACE[0])
             .where(F.expr(" + ".join(gaps)) <= (radius_km * SLACK) ** 2)
-            .select(*pair, F.struct("latitude", "longitude").alias("place"))
-            .alias(own)
+            .select(pair, F.struct("latitude", "longitude").alias(own))
         )
 
-    same_pair = [F.col(f"probe.{cube}") == F.col(f"target.{cube}") for cube in pair]
-    close = _are_linked(F.col("probe.place"), F.col("target.place"), radius_km)
+    close = _are_linked(F.col("probe"), F.col("target"), radius_km)
     probes, targets = facing("probe", "target"), facing("target", "probe")
-    return probes.join(targets, [*same_pair, close], "left_semi").select(pair).distinct()
+    linked = spread_join(probes, targets, "pair", BLOCK_ROWS, any_with=close)
+    return linked.select(F.col("pair")[0], F.col("pair")[1]).distinct()

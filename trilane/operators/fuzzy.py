@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trilane.operators.joins import spread_join
+from trilane.operators.joins import lookup_join
 from trilane.operators.keyed import first_per_key
 from trilane.settings import shuffle_partitions
+from trilane.sources.scratch import checkpoint, checkpoint_measured
 
 MAX_EDITS = 2
 # A text has about half its squared length in deletion variants, so longer ones go by thirds.
 _SHORT_LENGTH = 32
+# Entries that share a third with more than this many others are told apart by the rest.
+_MAX_BUCKET = 32
 
 
 def closest_entries(texts: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -20,10 +23,9 @@ def closest_entries(texts: DataFrame, dictionary: DataFrame) -> DataFrame:
     Edits insert, delete or substitute one code point. Ties go to the smallest entry. Both inputs
     are read several times.
     """
-    texts, dictionary = texts.select("text"), dictionary.select("entry")
-    candidates = _short_candidates(texts, dictionary).union(_long_candidates(texts, dictionary))
     return (
-        candidates.withColumn("edits", F.levenshtein("text", "entry", MAX_EDITS))
+        candidate_pairs(texts, dictionary)
+        .withColumn("edits", F.levenshtein("text", "entry", MAX_EDITS))
         .where(F.col("edits") >= 0)
         .groupBy("text")
         .agg(F.min(F.struct("edits", "entry")).alias("best"))
@@ -31,18 +33,68 @@ def closest_entries(texts: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
 
 
-def _short_candidates(texts: DataFrame, dictionary: DataFrame) -> DataFrame:
+def candidate_pairs(texts: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Pairs (``text``, ``entry``) among which each text's closest entry is; few for each text.
+
+    Two edits leave one third of a long entry intact, so it is found by its thirds. Where many
+    entries share one, that third is cut out of them and of the texts that have it, and the search
+    starts again on the ``rest``. The ``context`` names what has been cut out so far.
+    """
+    whole = F.lit(0).cast("bigint").alias("context")
+    probes = texts.select("text", F.col("text").alias("rest"), whole)
+    entries = dictionary.select("entry", F.col("entry").alias("rest"), whole)
+    found = _short_candidates(probes, entries)
+    entry_sizes = F.sequence(F.length("rest") - MAX_EDITS, F.length("rest") + MAX_EDITS)
+    probes = probes.withColumn("size", F.explode(entry_sizes))
+    while True:
+        # If the first and the last third are damaged, the middle one has moved by one at most.
+        at_end = F.length("rest") - F.col("size")
+        probes = _by_thirds(probes, "text", [(0, 0), (1, -1), (1, 0), (1, 1), (2, at_end)])
+        entries = entries.withColumn("size", F.length("rest"))
+        entries = _by_thirds(entries, "entry", [(0, 0), (1, 0), (2, 0)])
+        crowded, size = checkpoint_measured(
+            entries.groupBy("context").count().where(F.col("count") > _MAX_BUCKET), n=F.count("*")
+        )
+        if not size["n"]:
+            return found.union(_matched(probes, entries, "context"))
+        rare = lookup_join(entries, crowded, ["context"], "left_anti", spread_by="entry")
+        found = found.union(_matched(probes, rare, "context"))
+        probes, entries = _among(probes, crowded), _among(entries, crowded)
+        found = found.union(_short_candidates(probes, entries))
+
+
+def _among(rows: DataFrame, contexts: DataFrame) -> DataFrame:
+    chosen = lookup_join(rows, contexts, ["context"], "left_semi", spread_by="rest")
+    return checkpoint(chosen.distinct())
+
+
+def _by_thirds(rows: DataFrame, name: str, placements: list[tuple[int, Column | int]]) -> DataFrame:
+    """Cut out a third of ``size`` characters, once for each placement: its number and shift."""
+    size = F.col("size")
+
+    def cut(part: int, moved: Column | int) -> Column:
+        start, stop = (F.floor(size * edge / 3).cast("int") + moved for edge in (part, part + 1))
+        third = F.substr("rest", start + 1, stop - start)
+        return F.struct(
+            F.concat(F.left("rest", start), F.substr("rest", stop + 1)).alias("rest"),
+            F.xxhash64("context", size, F.lit(part), third).alias("context"),
+            (size - (stop - start)).alias("size"),
+        )
+
+    cuts = F.array(*(cut(*placement) for placement in placements))
+    return rows.where(size > _SHORT_LENGTH).select(name, F.inline(cuts))
+
+
+def _short_candidates(probes: DataFrame, entries: DataFrame) -> DataFrame:
     """Two texts within two edits become equal when up to two characters are deleted from each.
 
     Entries that give the same variant by deleting the same positions are equally far from any
     text by way of that variant, so the smallest of them stands for all. That bounds the partners
     of a variant by its length, however many similar entries there are.
     """
-    variants = _deletion_variants(dictionary, "entry", _SHORT_LENGTH)
+    variants = _deletion_variants(entries, "entry", _SHORT_LENGTH)
     index = first_per_key(variants, ["variant", "first_gap", "second_gap"], "entry")
-    probes = _deletion_variants(texts, "text", _SHORT_LENGTH + MAX_EDITS)
-    # Spark's size estimates overlook the multiplied rows, so it must not choose a broadcast.
-    return probes.join(index.hint("merge"), "variant").select("text", "entry")
+    return _matched(_deletion_variants(probes, "text", _SHORT_LENGTH + MAX_EDITS), index, "variant")
 
 
 def _deletion_variants(rows: DataFrame, name: str, longest: int) -> DataFrame:
@@ -50,43 +102,21 @@ def _deletion_variants(rows: DataFrame, name: str, longest: int) -> DataFrame:
 
     The rows multiply about a hundredfold here, so they are spread over all tasks first.
     """
-    text, first, second = F.col(name), F.col("first_gap"), F.col("second_gap")
+    rest, first, second = F.col("rest"), F.col("first_gap"), F.col("second_gap")
     remaining = (
-        F.substr(text, F.lit(1), first - 1),
-        F.substr(text, first + 1, second - first - 1),
-        F.substr(text, second + 1),
+        F.substr(rest, F.lit(1), first - 1),
+        F.substr(rest, first + 1, second - first - 1),
+        F.substr(rest, second + 1),
     )
     return (
-        rows.where(F.length(text) <= longest)
+        rows.where(F.length(rest) <= longest)
         .repartition(shuffle_partitions(rows.sparkSession), name)
-        .withColumn("second_gap", F.explode(F.sequence(F.lit(0), F.length(text))))
+        .withColumn("second_gap", F.explode(F.sequence(F.lit(0), F.length(rest))))
         .withColumn("first_gap", F.explode(F.sequence(F.lit(0), F.greatest(second - 1, F.lit(0)))))
-        .withColumn("variant", F.concat(*remaining))
+        .withColumn("variant", F.xxhash64("context", F.concat(*remaining)))
     )
 
 
-def _long_candidates(texts: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Two edits leave one third of an entry intact.
-
-    An intact first or last third starts or ends the text as well. If both are damaged, the middle
-    third is intact and has moved by at most one character.
-    """
-
-    def third(name: str, size: Column, part: int, moved: Column | int = 0) -> Column:
-        start, stop = (F.floor(size * edge / 3).cast("int") for edge in (part, part + 1))
-        return F.xxhash64(size, F.lit(part), F.substr(name, start + moved + 1, stop - start))
-
-    entry_size, size = F.length("entry"), F.col("entry_size")
-    index = dictionary.where(entry_size > _SHORT_LENGTH).withColumn(
-        "third", F.explode(F.array(*(third("entry", entry_size, part) for part in range(3))))
-    )
-    text_size = F.length("text")
-    entry_sizes = F.sequence(text_size - MAX_EDITS, text_size + MAX_EDITS)
-    placements = [(0, 0), (1, -1), (1, 0), (1, 1), (2, text_size - size)]
-    probes = (
-        texts.where(text_size > _SHORT_LENGTH - MAX_EDITS)
-        .withColumn("entry_size", F.explode(entry_sizes))
-        .withColumn("third", F.explode(F.array(*(third("text", size, *at) for at in placements))))
-        .select("text", "third")
-    )
-    return spread_join(probes, index, "third").select("text", "entry")
+def _matched(probes: DataFrame, entries: DataFrame, key: str) -> DataFrame:
+    # Spark's size estimates overlook the multiplied rows, so it must not choose a broadcast.
+    return probes.join(entries.hint("merge"), key).select("text", "entry")

@@ -70,15 +70,30 @@ def _salt_counts(rows: DataFrame, keys: list[str], spread_by: str) -> DataFrame:
 
 
 def spread_join(
-    left: DataFrame, right: DataFrame, key: str, block_rows: int = BLOCK_ROWS
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    block_rows: int = BLOCK_ROWS,
+    any_with: Column | None = None,
 ) -> DataFrame:
-    """A many-to-many inner join on a numeric key that deals crowded keys out over the cluster.
+    """A many-to-many inner join on one key that deals crowded keys out over the cluster.
 
     Adaptive execution judges skew by the bytes going into a join, but here the work is the
     product of both sides. So each side of a crowded key is cut into blocks, and every pair of
     blocks is joined on its own. The result is that of ``left.join(right, key)``. Neither side is
     broadcast, because callers multiply rows in ways that Spark's size estimates overlook.
+
+    With ``any_with`` it is a semi join on that further condition, which stops at a row's first
+    match in a block; a row of ``left`` comes once for each block that has one.
     """
+
+    def joined(one: DataFrame, other: DataFrame, on: list[str]) -> DataFrame:
+        if any_with is None:
+            return one.join(other.hint("merge"), on)
+        other = other.withColumnsRenamed({name: f"_{name}" for name in on})
+        equal = [F.col(name) == F.col(f"_{name}") for name in on]
+        return one.join(other.hint("merge"), [*equal, any_with], "left_semi")
+
     fraction = min(_SAMPLES_PER_BLOCK / block_rows, 1)
     sides = {"left": left, "right": right}
     samples = [
@@ -92,7 +107,7 @@ def spread_join(
     sizes = samples[0].union(samples[1]).groupBy(key).agg(*n_blocks)
     crowded = checkpoint_sized(sizes.where(F.greatest("n_left", "n_right") > 1))
     if not crowded.n_bytes:
-        return left.join(right.hint("merge"), key)
+        return joined(left, right, [key])
 
     block_pair = [key, "left_block", "right_block"]
 
@@ -107,8 +122,8 @@ def spread_join(
             .repartition(shuffle_partitions(rows.sparkSession), *block_pair)
         )
 
-    joined = dealt("left", "right").join(dealt("right", "left").hint("merge"), block_pair)
-    return joined.drop("left_block", "right_block")
+    matched = joined(dealt("left", "right"), dealt("right", "left"), block_pair)
+    return matched.drop("left_block", "right_block")
 
 
 def lookback_join(

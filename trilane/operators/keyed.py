@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trilane.operators.ranking import with_global_rank
+from trilane.sources.scratch import checkpoint_measured
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
@@ -43,6 +44,8 @@ def new_surrogate_keys(
     The ids follow ``above`` without gaps, in the order of the number or time ``rank_by``.
     """
     (natural_key,) = wanted.columns
-    new = wanted.dropna().distinct().join(stored, natural_key, "left_anti")
-    numbered = with_global_rank(new, rank_by, [natural_key], id_column)
+    new, size = checkpoint_measured(
+        wanted.dropna().distinct().join(stored, natural_key, "left_anti"), rows=F.count("*")
+    )
+    numbered = with_global_rank(new, rank_by, [natural_key], id_column, size["rows"])
     return numbered.select((F.col(id_column) + above).alias(id_column), natural_key)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 _HISTOGRAM_CELLS = 32**3
 _HISTOGRAM_RADIUS = 4.0
 _STARTS = 12
-_MAX_PASSES = 100
+_PASSES_PER_START = 100
 
 
 class Clustering(NamedTuple):
@@ -35,18 +35,24 @@ def nearest_centre(features: Sequence[str], centres: np.ndarray) -> Column:
 
 
 def k_means(
-    points: DataFrame, features: Sequence[str], k: int, seed: int = 0, unsettled: float = 0.002
+    points: DataFrame,
+    features: Sequence[str],
+    k: int,
+    seed: int = 0,
+    unsettled: float = 0.002,
+    max_passes: int = 1000,
 ) -> Clustering:
     """Cluster standardised, non-null ``features``. ``points`` is read once per pass.
 
     At most the share ``unsettled`` of the points is nearer to another group's mean than to its
-    own. There are fewer than ``k`` groups only if there are fewer different points.
+    own. There are fewer than ``k`` groups only if there are fewer different points. Raises
+    ``RuntimeError`` if that state is not reached in ``max_passes``.
     """
     centres = _starting_centres(points, features, k, np.random.default_rng(seed))
     if not len(centres):
         return Clustering(centres, centres)
     groups = _regroup(points, features, centres, before=centres)
-    for _ in range(_MAX_PASSES):
+    for _ in range(max_passes):
         # A missing group is founded on the point that fits its present group worst.
         founders = [group.outlier for group in groups if group.varied][: k - len(groups)]
         none_missing = len(groups) == len(centres) and not founders
@@ -54,9 +60,9 @@ def k_means(
         groups = _regroup(points, features, means, before=centres)
         moved = sum(group.moved for group in groups) / sum(group.size for group in groups)
         if none_missing and moved <= unsettled:
-            break
+            return Clustering(centres, means)
         centres = means
-    return Clustering(centres, means)
+    raise RuntimeError(f"k-means has not settled after {max_passes} passes")
 
 
 def _regroup(
@@ -106,7 +112,7 @@ def _starting_centres(
         while len(centres) < k:
             centres = np.vstack([centres, random.choice(cells, p=appeal / appeal.sum())])
             appeal = sizes * distances(centres).min(axis=1)
-        for _ in range(_MAX_PASSES):
+        for _ in range(_PASSES_PER_START):
             labels = distances(centres).argmin(axis=1)
             members = (labels == np.unique(labels)[:, None]) * sizes
             before, centres = centres, members @ cells / members.sum(axis=1, keepdims=True)

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trilane.functions.geo import great_circle_km, point
-from trilane.operators.boxes import SPACE, Grid, in_space
-from trilane.sources.scratch import checkpoint
+from trilane.operators.boxes import BLOCK_ROWS, SPACE, Grid, in_space
+from trilane.operators.joins import lookup_join, spread_join
+from trilane.sources.scratch import checkpoint, checkpoint_measured
 
 # Wider cells copy fewer boxes to their neighbours, narrower ones match fewer boxes in vain.
 _REACHES_PER_CELL = 6
@@ -36,22 +37,44 @@ def pairs_nearby(
     whose = F.col(owner) if owner else F.lit(0)
     box = F.xxhash64(grid.cell(), whose)
 
-    def boxes(rows: DataFrame) -> DataFrame:
+    def boxes(rows: DataFrame) -> tuple[DataFrame, int]:
         by_box = in_space(rows).groupBy(box.alias("box"), whose.alias("owner"))
-        return checkpoint(by_box.agg(*grid.extents()))
+        found, size = checkpoint_measured(
+            by_box.agg(*grid.extents(), F.count("*").alias("rows")), most=F.max("rows")
+        )
+        return found, size["most"] or 0
 
     def members(rows: DataFrame, role: str) -> DataFrame:
         return in_space(rows).select(box.alias(f"{role}_box"), F.struct(*rows.columns).alias(role))
 
-    probe_boxes = boxes(probes)
-    pairs = (
-        grid.boxes_in_reach(probe_boxes, probe_boxes if targets is probes else boxes(targets))
+    probe_boxes, most_probes = probe_side = boxes(probes)
+    target_boxes, most_targets = probe_side if targets is probes else boxes(targets)
+    box_pairs = (
+        grid.boxes_in_reach(probe_boxes, target_boxes)
         .where(may_pair(F.col("probe_owner"), F.col("target_owner")))
-        .join(members(probes, "probe"), "probe_box")
-        .join(members(targets, "target"), "target_box")
-        .select("probe", "target")
-        .withColumn("distance_km", great_circle_km(point("probe."), point("target.")))
+        .select("probe_box", "target_box", F.greatest("probe_rows", "target_rows").alias("rows"))
     )
+    row_pairs = _in_blocks if max(most_probes, most_targets) > BLOCK_ROWS else _row_pairs
+    pairs = row_pairs(box_pairs, members(probes, "probe"), members(targets, "target"))
+    pairs = pairs.withColumn("distance_km", great_circle_km(point("probe."), point("target.")))
     for axis, limit in within.items():
         pairs = pairs.where(F.abs(F.col("probe")[axis] - F.col("target")[axis]) <= limit)
     return pairs.where(F.col("distance_km") <= radius_km)
+
+
+def _row_pairs(box_pairs: DataFrame, probes: DataFrame, targets: DataFrame) -> DataFrame:
+    return box_pairs.join(probes, "probe_box").join(targets, "target_box").select("probe", "target")
+
+
+def _in_blocks(box_pairs: DataFrame, probes: DataFrame, targets: DataFrame) -> DataFrame:
+    """The same pairs, with large boxes cut into blocks that are joined two at a time."""
+    box_pairs = checkpoint(box_pairs)
+    crowded = box_pairs.where(F.col("rows") > BLOCK_ROWS)
+
+    def facing(members: DataFrame, role: str) -> DataFrame:
+        paired = lookup_join(members, crowded, [f"{role}_box"], spread_by=role)
+        return paired.select(F.xxhash64("probe_box", "target_box").alias("pair"), role)
+
+    spread = spread_join(facing(probes, "probe"), facing(targets, "target"), "pair", BLOCK_ROWS)
+    others = _row_pairs(box_pairs.where(F.col("rows") <= BLOCK_ROWS), probes, targets)
+    return others.union(spread.drop("pair"))

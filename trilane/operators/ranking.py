@@ -19,13 +19,16 @@ def over_time_slots(*order: Column | str) -> WindowSpec:
     return Window.orderBy(*order)
 
 
-def with_global_rank(rows: DataFrame, by: Column, ties: Sequence[str], rank: str) -> DataFrame:
+def with_global_rank(
+    rows: DataFrame, by: Column, ties: Sequence[str], rank: str, n_rows: int | None = None
+) -> DataFrame:
     """Number any amount of rows from 1, by a number or time and then by the unique ``ties``.
 
     All rows are treated as one hot key, so they are ranked in slices rather than in one task.
     """
     keyed = rows.withColumns({"_all": F.lit(0), "_by": by})
-    numbered = KeyedOrder.fit(keyed, "_all", "_by", *ties).scan(keyed, _ahead=sum_before(F.lit(1)))
+    order = KeyedOrder.fit(keyed, "_all", "_by", *ties, n_rows=n_rows)
+    numbered = order.scan(keyed, _ahead=sum_before(F.lit(1)))
     return numbered.select(*rows.columns, (F.col("_ahead") + 1).alias(rank))
 
 
