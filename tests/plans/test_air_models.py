@@ -1,5 +1,6 @@
 import math
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -100,3 +101,19 @@ def test_planted_corridors_are_found_among_scattered_flights(spark, landing):
         assert corridor["n_flights"] == pytest.approx(n_flights, rel=0.15)
         assert max(segment_distance(point, start, end) for point in line) < 0.15
         assert math.dist(line[0], start) < 1.5 and math.dist(line[-1], end) < 1.5
+
+
+def test_any_number_of_small_corridors_is_found(spark, landing):
+    states = [state(0, "short hop")]
+    for turn, aside, _ in product(range(15), range(-7, 8), range(40)):
+        heading, name = (turn + 0.08) * math.tau / 15, f"a{len(states)}"
+        for step in range(3):
+            along, across = 120 * (step - 1), 72 * aside + 6
+            east = along * math.sin(heading) + across * math.cos(heading)
+            north = along * math.cos(heading) - across * math.sin(heading)
+            place = {"longitude": 10.503 + east / 69.76, "latitude": 51.143 + north / 111.19}
+            states.append(state(len(states), name, 600 * step, **place))
+    found = queries.air_corridor_discovery(spark, landing.add(air_states=states).dir)
+    assert tuples(found, "corridor_no", "n_flights", "traffic_share") == [
+        (number, 40, 40 / 9001) for number in range(1, 226)
+    ]

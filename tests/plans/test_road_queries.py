@@ -2,10 +2,21 @@ import textwrap
 
 import numpy as np
 import pytest
-
-from tests.support import assert_matches_sql, at, records, response, road_event, run_sql, tuples
+from pyspark.sql import functions as F
+
+from tests.support import (
+    assert_matches_sql,
+    at,
+    frame,
+    records,
+    response,
+    road_event,
+    run_sql,
+    tuples,
+)
 from trilane import queries
 from trilane.plans.road import duckdb_sql
+from trilane.plans.road.durations import predicted_durations
 from trilane.sources.store import open_store
 
 
@@ -150,3 +161,14 @@ def test_durations_are_predicted_from_one_example_or_none(spark, landing, highwa
     )
     found = queries.road_duration_model(spark, landing.dir).where("is_open")
     assert tuples(found) == [("open", True, 1, pytest.approx(predicted))]
+
+
+def test_a_rare_telling_word_changes_a_predicted_duration(spark):
+    texts = [("landslide", 500)] * 3 + [("queue", 2 + n % 3) for n in range(1000)]
+    rows = [(f"w{n}", False, text, n_runs) for n, (text, n_runs) in enumerate(texts)]
+    rows += [(text, True, text, 1) for text in ("landslide", "queue")]
+    events = frame(spark, "warning_id STRING, is_open BOOLEAN, title STRING, n_runs BIGINT", rows)
+    same = {"description": "", "event_type": "Warnung", "latitude": 50.0, "longitude": 8.0}
+    events = events.withColumns({name: F.lit(value) for name, value in same.items()})
+    found = dict(tuples(predicted_durations(events, F.lit(False)), "warning_id", "predicted_runs"))
+    assert found["queue"] < 4 and found["landslide"] > 200

@@ -3,11 +3,13 @@ from bisect import bisect
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.brute_force import closest_entry, douglas_peucker, segment_distance
 from tests.support import at, message, report, run_sql, tuples
 from trilane import queries
 from trilane.plans.ship import duckdb_sql
+from trilane.plans.ship.tracks import simplified_tracks
 from trilane.sources.store import open_store
 
 
@@ -131,3 +133,17 @@ def test_thinned_tracks_are_faithful_and_short(spark, data_dir, settings, min_sl
         n_needed += len(douglas_peucker(places, 0.001))
     assert not unclaimed
     assert len(returned) <= 1.25 * n_needed
+
+
+def test_a_long_track_is_thinned_without_seams_however_it_is_sliced(spark, settings):
+    bend = F.abs(F.col("id") - 1234) / 1000
+    fixes = spark.range(3000).select(
+        F.lit(1).alias("mmsi"),
+        F.timestamp_seconds("id").alias("reported_at"),
+        bend.alias("latitude"),
+        (F.col("id") / 1000).alias("longitude"),
+    )
+    for slice_rows in ("100", "50000"):
+        settings({"spark.trilane.minSliceRows": slice_rows})
+        kept = simplified_tracks(fixes, piece_points=200)
+        assert tuples(kept, "longitude") == [(0.0,), (1.234,), (2.999,)]

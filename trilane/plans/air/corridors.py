@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from trilane.functions.geo import EARTH_RADIUS_KM, GERMAN_BOX, Box
 from trilane.operators.joins import lookup_join
-from trilane.operators.ranking import top_k
+from trilane.operators.ranking import with_global_rank
 from trilane.plans.air.states import read_positions
 from trilane.plans.air.tracks import MAX_SPEED_KMH, flight_legs, leg_km
 from trilane.sources.scratch import checkpoint, checkpoint_measured
@@ -25,8 +25,8 @@ from trilane.sources.scratch import checkpoint, checkpoint_measured
 MIN_SPAN_KM = 150.0
 MAX_DETOUR = 1.5
 
-# A corridor's core holds at least this share of all flights.
-MIN_CORE_SHARE = 0.005
+# A corridor's core holds at least this many flights, however busy the rest of the airspace is.
+MIN_CORE_FLIGHTS = 10
 # The accepted risk that scattered traffic forms a corridor by chance anywhere in the airspace.
 FALSE_ALARM_RISK = 0.01
 
@@ -41,7 +41,7 @@ _WAYPOINT_SPACING_KM = 100.0
 _MIN_WAYPOINT_SUPPORT = 0.05
 
 
-def _flight_outlines(positions: DataFrame, airspace: Box) -> DataFrame:
+def flight_outlines(positions: DataFrame, airspace: Box) -> DataFrame:
     """Per flight its first, middle and last point, also in km from the centre of the airspace."""
     centre_latitude = (airspace.south + airspace.north) / 2
     centre_longitude = (airspace.west + airspace.east) / 2
@@ -73,14 +73,13 @@ def _flight_outlines(positions: DataFrame, airspace: Box) -> DataFrame:
     )
 
 
-def track_shapes(positions: DataFrame, airspace: Box = GERMAN_BOX) -> DataFrame:
+def track_shapes(outlines: DataFrame, min_span_km: float, max_detour: float) -> DataFrame:
     """One row per long, purposeful flight: its shape, three points of it, and its histogram bin."""
     east, north = (F.col("last")[axis] - F.col("first")[axis] for axis in ("east", "north"))
     span = F.hypot(east, north)
     bow_km = F.col("offset_km") - _sideways(F.col("first"))
     return (
-        _flight_outlines(positions, airspace)
-        .where((span >= MIN_SPAN_KM) & (F.col("length_km") <= MAX_DETOUR * span))
+        outlines.where((span >= min_span_km) & (F.col("length_km") <= max_detour * span))
         .withColumn("heading", F.atan2(east, north))
         .withColumn("offset_km", _sideways(F.col("middle")))
         .withColumns(
@@ -167,11 +166,21 @@ def _centre_lines(members: DataFrame) -> DataFrame:
 
 
 def corridors(
-    positions: DataFrame, airspace: Box = GERMAN_BOX, min_share: float = MIN_CORE_SHARE
+    positions: DataFrame,
+    airspace: Box = GERMAN_BOX,
+    min_flights: int = MIN_CORE_FLIGHTS,
+    min_span_km: float = MIN_SPAN_KM,
+    max_detour: float = MAX_DETOUR,
 ) -> DataFrame:
-    """One row per one-way corridor, the busiest first, with its traffic and centre line."""
-    shapes, total = checkpoint_measured(track_shapes(positions, airspace), flights=F.count("*"))
-    bins = corridor_bins(shapes, min_share * total["flights"])
+    """One row per one-way corridor, the busiest first, with its traffic and centre line.
+
+    ``traffic_share`` is a share of all flights, also those too short or winding to have a shape.
+    """
+    outlines, total = checkpoint_measured(
+        flight_outlines(positions, airspace), flights=F.count("*")
+    )
+    shapes = track_shapes(outlines, min_span_km, max_detour)
+    bins = corridor_bins(shapes, min_flights)
     members = lookup_join(shapes, bins, _BIN, spread_by="started_at")
     mean_heading = F.degrees(F.atan2(F.avg(F.sin("heading")), F.avg(F.cos("heading"))))
     traffic = members.groupBy("peak").agg(
@@ -182,13 +191,20 @@ def corridors(
         (4 * F.stddev_pop("offset_km")).alias("width_km"),
         F.avg("altitude").alias("mean_altitude"),
     )
-    # Cores do not overlap, so there cannot be more corridors than this.
-    most_possible = math.ceil(1 / min_share)
-    described = traffic.join(_centre_lines(members), "peak")
-    ranked = top_k(described, most_possible, [F.desc("n_flights"), "peak"], "corridor_no")
+    described, size = checkpoint_measured(
+        traffic.join(_centre_lines(members), "peak"), rows=F.count("*")
+    )
+    ranked = with_global_rank(described, -F.col("n_flights"), ["peak"], "corridor_no", size["rows"])
     return ranked.select("corridor_no", *described.columns).drop("peak")
 
 
-def air_corridor_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def air_corridor_discovery(
+    spark: SparkSession,
+    data_dir: str,
+    min_flights: int = MIN_CORE_FLIGHTS,
+    min_span_km: float = MIN_SPAN_KM,
+    max_detour: float = MAX_DETOUR,
+) -> DataFrame:
     """Whole flight tracks clustered by shape into corridors, each with centre line and traffic."""
-    return corridors(read_positions(spark, data_dir))
+    positions = read_positions(spark, data_dir)
+    return corridors(positions, GERMAN_BOX, min_flights, min_span_km, max_detour)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +21,10 @@ from trilane.plans.road.store import RUNS, SIGHTINGS, WARNINGS, read_road_tables
 from trilane.sources.scratch import checkpoint_measured
 
 HOLD_OUT_EVERY = 5
-# Enough terms for the stock phrases of traffic reports, and few enough to fit in a single pass.
-VOCABULARY_SIZE = 256
-_MIN_TERM_SHARE = 0.01
+# All terms, however rare, are hashed into this many features.
+N_FEATURES = 2**16
+# A term gets a weight once its effect on the logarithm is this many standard errors.
+_EVIDENCE = 1.5
 
 
 def observed_durations(warnings: DataFrame, sightings: DataFrame, runs: DataFrame) -> DataFrame:
@@ -60,18 +61,16 @@ def predicted_durations(events: DataFrame, held_out: Column) -> DataFrame:
         ),
         training_rows=F.count_if(trains),
         longest=F.max(F.when(trains, F.col("n_runs"))),
+        deviation=F.stddev_pop(F.when(trains, F.log("n_runs"))),
     )
     asked = examples.where(~trains)
     if not seen["training_rows"]:
         return asked.select("warning_id", "is_open", "n_runs", F.lit(1.0).alias("predicted_runs"))
 
-    vocabulary = CountVectorizer(
-        inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=_MIN_TERM_SHARE
-    )
-    regression = LinearRegression(
-        regParam=1 / math.sqrt(seen["training_rows"]), elasticNetParam=0.5, solver="normal"
-    )
-    model = Pipeline(stages=[vocabulary, regression]).fit(
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=N_FEATURES)
+    penalty = _EVIDENCE * seen["deviation"] / math.sqrt(seen["training_rows"])
+    regression = LinearRegression(regParam=penalty, elasticNetParam=0.9, solver="l-bfgs", tol=1e-3)
+    model = Pipeline(stages=[hashing, regression]).fit(
         examples.where(trains).withColumn("label", F.log("n_runs"))
     )
     within_experience = F.least(F.greatest(F.exp("prediction"), F.lit(1.0)), F.lit(seen["longest"]))

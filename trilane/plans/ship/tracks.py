@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trilane.functions.geo import great_circle_km, point
 from trilane.functions.times import DAY, HOUR, MINUTE, seconds_between, slot_number, utc_day
-from trilane.operators.ordered import SLICE, KeyedOrder, previous, rows_per_slice
-from trilane.operators.sampling import estimated_rows
+from trilane.operators.joins import lookup_join
+from trilane.operators.ordered import KeyedOrder, previous, rows_per_slice, sum_before
 from trilane.operators.simplify import simplify_tracks
 from trilane.plans.ship.reports import is_still, known_sog, read_fixes
 from trilane.plans.ship.store import REPORT_KEY
+from trilane.sources.scratch import checkpoint, checkpoint_measured
 
 # A longer gap between two reports is a silence, about which nothing is assumed.
 MAX_GAP_SECONDS = HOUR
 MIN_STOP_SECONDS = 30 * MINUTE
 DRAWING_TOLERANCE_DEGREES = 0.001
+PIECE_POINTS = 500_000
+
+_TRACK = ["mmsi", "day"]
+_FIRST_PASS_SHARE = 0.05
 
 
 def leg_seconds() -> Column:
@@ -63,11 +66,16 @@ def daily_distance(fixes: DataFrame) -> DataFrame:
     )
 
 
-def simplified_tracks(fixes: DataFrame, tolerance: float = DRAWING_TOLERANCE_DEGREES) -> DataFrame:
+def simplified_tracks(
+    fixes: DataFrame,
+    tolerance: float = DRAWING_TOLERANCE_DEGREES,
+    piece_points: int = PIECE_POINTS,
+) -> DataFrame:
     """The reports needed to draw each ship's daily track to within ``tolerance`` degrees.
 
-    The track of a ship that reports excessively is thinned slice by slice. That keeps the error
-    bound, at the price of also keeping the two ends of each slice.
+    A track of more than ``piece_points`` reports is first thinned in pieces of that many, with a
+    small part of the tolerance. The rest of it is spent on thinning what is left of the whole
+    track, which removes the seams. The result for a track thus depends on that track alone.
     """
     points = fixes.select(
         "mmsi",
@@ -76,12 +84,32 @@ def simplified_tracks(fixes: DataFrame, tolerance: float = DRAWING_TOLERANCE_DEG
         "latitude",
         "longitude",
     )
-    n_rows = estimated_rows(fixes, REPORT_KEY)
-    sliced = KeyedOrder.fit(points, "mmsi", "micros", n_rows=n_rows).sliced(points)
-    n_batches = math.ceil((n_rows + 1) / rows_per_slice(fixes.sparkSession, n_rows))
-    return simplify_tracks(sliced, ["mmsi", "day", SLICE], "micros", tolerance, n_batches).select(
-        "mmsi", F.timestamp_micros("micros").alias("reported_at"), "latitude", "longitude"
+    sizes, found = checkpoint_measured(
+        points.groupBy(_TRACK).count(),
+        points=F.zeroifnull(F.sum("count")),
+        longest=F.zeroifnull(F.max("count")),
     )
+    n_batches = found["points"] // rows_per_slice(fixes.sparkSession, found["points"]) + 1
+
+    def of_long_tracks(how: str) -> DataFrame:
+        long = sizes.where(F.col("count") > piece_points)
+        return lookup_join(points, long, _TRACK, how, spread_by="micros")
+
+    def in_pieces(rows: DataFrame, allowed: float) -> DataFrame:
+        keyed = checkpoint(rows.withColumn("track", F.concat_ws(" ", *_TRACK)))
+        ranked = KeyedOrder.fit(keyed, "track", "micros").scan(keyed, earlier=sum_before(F.lit(1)))
+        pieces = ranked.select(*rows.columns, F.floor(ranked.earlier / piece_points).alias("piece"))
+        thinned = simplify_tracks(pieces, [*_TRACK, "piece"], "micros", allowed, n_batches)
+        return thinned.drop("piece")
+
+    if found["longest"] <= piece_points:
+        kept = simplify_tracks(points, _TRACK, "micros", tolerance, n_batches)
+    else:
+        kept = simplify_tracks(of_long_tracks("left_anti"), _TRACK, "micros", tolerance, n_batches)
+        thinner = in_pieces(of_long_tracks("left_semi"), tolerance * _FIRST_PASS_SHARE)
+        kept = kept.unionByName(in_pieces(thinner, tolerance * (1 - _FIRST_PASS_SHARE)))
+    reported_at = F.timestamp_micros("micros").alias("reported_at")
+    return kept.select("mmsi", reported_at, "latitude", "longitude")
 
 
 def ship_stops(spark: SparkSession, data_dir: str) -> DataFrame:
