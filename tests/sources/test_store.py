@@ -1,3 +1,5 @@
+import time
+
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -40,6 +42,21 @@ def test_an_upsert_rewrites_only_partitions_with_a_replaced_row(spark, store):
     assert tuples(store.snapshot(before.version).read("facts")) == INITIAL
 
 
+def test_a_repeated_key_rewrites_only_its_own_file(spark, store, settings):
+    settings({"spark.sql.files.maxRecordsPerFile": "10"})
+    rows = [(4, f"name {n}", 1) for n in range(100)]
+    with store.transaction() as changes:
+        changes.append(FACTS, frame(spark, SCHEMA, rows))
+    for repeated in (7, 20):
+        before = set(store.read(FACTS).inputFiles())
+        rows[repeated] = (4, f"name {repeated}", 2)
+        with store.transaction() as changes:
+            changes.upsert(FACTS, frame(spark, SCHEMA, [rows[repeated]]))
+        assert len(before - set(store.read(FACTS).inputFiles())) == 1
+        assert tuples(store.read(FACTS)) == sorted(INITIAL + rows)
+    assert store.unused_folders() == []
+
+
 def test_nobody_sees_a_transaction_that_has_not_committed(spark, store):
     with pytest.raises(AnalysisException), store.transaction() as changes:
         changes.replace(FACTS, frame(spark, SCHEMA, []))
@@ -106,6 +123,16 @@ def test_taking_over_a_lease_shuts_its_holder_out(spark, store, store_dir):
             touch(store)
 
 
+def test_a_living_job_keeps_its_lease_and_its_open_changes(spark, store, store_dir, settings):
+    settings({"spark.trilane.leaseSeconds": "3"})
+    with store.exclusive(), store.transaction() as changes:
+        changes.notes["slow"] = True
+        time.sleep(5)
+        with pytest.raises(StoreBusy):
+            touch(Store(spark, store_dir))
+    assert store.snapshot().notes == {"slow": True}
+
+
 def test_the_lease_of_a_silent_job_runs_out(spark, store, store_dir, settings):
     settings({"spark.trilane.leaseSeconds": "-1"})
     with store.exclusive():

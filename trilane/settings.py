@@ -22,7 +22,7 @@ class Setting(NamedTuple):
 MIN_SLICE_ROWS = Setting("spark.trilane.minSliceRows", 50_000)
 # A computed lookup is broadcast if it measures no more than this.
 MAX_BROADCAST_BYTES = Setting("spark.trilane.maxBroadcastBytes", 64 * 2**20)
-# How long a load may keep others out of its store. Raise it for a first load of much history.
+# How long a load that has died still keeps others out of its store.
 LEASE_SECONDS = Setting("spark.trilane.leaseSeconds", 3600)
 # Above 0, streams keep running with this trigger interval instead of ending when caught up.
 TRIGGER_SECONDS = Setting("spark.trilane.triggerSeconds", 0)

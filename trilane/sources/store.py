@@ -12,6 +12,7 @@ Nothing is overwritten or deleted; ``Store.unused_folders`` tells what may be cl
 from __future__ import annotations
 
 import json
+import threading
 import time
 import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping
@@ -19,6 +20,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +30,7 @@ from trilane.session import run_together
 from trilane.settings import LEASE_SECONDS
 from trilane.sources.files import Folder
 from trilane.sources.scratch import checkpoint_sized, new_folder
-from trilane.sources.tables import empty_frame
+from trilane.sources.tables import empty_frame, has_table, read_table
 
 _UNPARTITIONED = "all"
 
@@ -74,10 +76,10 @@ class Snapshot:
 
     def partitions(self, name: str) -> list[str]:
         """The partitions of a table that hold rows."""
-        return sorted(self._tables[name]["partitions"])
+        return sorted(self._tables.get(name, {}).get("partitions", {}))
 
     def folders(self, name: str, partitions: Collection[str] | None = None) -> list[str]:
-        """The data folders of a table, relative to the store."""
+        """The data folders of a table, or single files left of them, relative to the store."""
         stored = self._tables.get(name, {}).get("partitions", {})
         wanted = stored if partitions is None else [part for part in stored if part in partitions]
         return [folder for part in wanted for folder in stored[part]]
@@ -124,24 +126,38 @@ class Transaction(Snapshot):
     def insert_absent(self, table: Table, rows: DataFrame) -> DataFrame:
         """First write wins: append those of the key-unique ``rows`` whose key is not stored."""
         if self.folders(table.name):
-            rows = rows.join(self._met_again(table, rows), list(table.key), "left_anti")
+            rows = rows.join(self.met_again(table, rows), list(table.key), "left_anti")
         return self.append(table, rows)
 
     def upsert(self, table: Table, rows: DataFrame, merge: Merge | None = None) -> None:
         """Last write wins, or ``merge(stored, rows)`` decides.
 
-        Only those partitions are rewritten in which a stored key comes again.
+        Of a partitioned table, only those files are rewritten in which a key comes again, and
+        ``merge`` sees only the stored rows with such a key. Any other table is merged whole.
         """
-        outdated = None
-        if table.partition is not None and self.folders(table.name):
-            outdated = table.partitions_of(self._met_again(table, rows))
-        stored = self.read(table, outdated)
-        if merge is None:
-            untouched = stored.join(rows, list(table.key), "left_anti")
-            merged = untouched.unionByName(rows.select(stored.columns))
-        else:
-            merged = merge(stored, rows)
-        self.replace(table, merged, outdated)
+        key = list(table.key)
+        if table.partition is None or not self.folders(table.name):
+            stored = self.read(table)
+            if merge is not None:
+                self.replace(table, merge(stored, rows))
+            else:
+                untouched = stored.join(rows, key, "left_anti")
+                self.replace(table, untouched.unionByName(rows.select(stored.columns)))
+            return
+
+        arriving, nearby = self._neighbourhood(table, rows)
+        met = nearby.select(*key, "_metadata.file_path").join(arriving, key, "left_semi")
+        outdated = [_stored_name(path) for (path,) in met.select("file_path").distinct().collect()]
+        stored = self._read_folders(table, outdated)
+        merged = merge(stored.join(arriving, key, "left_semi"), rows) if merge else rows
+        untouched = stored.join(arriving, key, "left_anti")
+        self.append(table, untouched.unionByName(merged.select(stored.columns)))
+        self._drop_files(table, outdated)
+
+    def met_again(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The stored rows whose key occurs in ``rows``."""
+        arriving, nearby = self._neighbourhood(table, rows)
+        return nearby.join(arriving, list(table.key), "left_semi")
 
     def commit(self) -> None:
         """Publish the changes, unless somebody else has committed since they began."""
@@ -157,15 +173,24 @@ class Transaction(Snapshot):
         entry["schema"] = " ".join(table.schema.split())
         return entry["partitions"]
 
-    def _met_again(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in ``rows``.
+    def _neighbourhood(self, table: Table, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The keys of ``rows``, and the stored partitions in which they could be.
 
-        Only the partitions of ``rows`` are read, and for a batch of ordinary size its keys are
-        broadcast, so that the stored rows are not shuffled.
+        For a batch of ordinary size the keys are broadcast, so the stored rows are not shuffled.
         """
         arriving = checkpoint_sized(rows.select(*table.key, table.part()).distinct())
         nearby = self.read(table, _part_names(arriving.frame) if table.partition else None)
-        return nearby.join(arriving.hinted(), list(table.key), "left_semi")
+        return arriving.hinted(), nearby
+
+    def _drop_files(self, table: Table, files: list[str]) -> None:
+        """Take files out of a table. The others of their folders are then listed one by one."""
+        for file in files:
+            folder = file.rpartition("/")[0]
+            listed = self._declare(table)[folder.rpartition("/part=")[2]]
+            if folder in listed:
+                listed.remove(folder)
+                listed += [f"{folder}/{name}" for name in self._folder.names(folder)]
+            listed.remove(file)
 
     def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
         target = f"{table.name}/{uuid.uuid4().hex}"
@@ -220,20 +245,26 @@ class Store:
     def exclusive(self, take_over: bool = False) -> Iterator[None]:
         """Keep other jobs from writing during the block.
 
-        The lease of a job that died ends after ``LEASE_SECONDS``. ``take_over`` ends it now, which
-        is safe: should that job still be alive, its next commit is refused.
+        The lease is renewed for as long as the job lives, and ends ``LEASE_SECONDS`` after it has
+        died. ``take_over`` ends it now, which is safe: should that job still be alive, its next
+        commit is refused.
         """
         claim = Transaction(self.spark, self.folder, self._newest())
         if not take_over:
             self._check_lease(claim)
         holder = uuid.uuid4().hex
-        until = time.time() + LEASE_SECONDS.of(self.spark)
-        claim.notes["lease"] = {"holder": holder, "until": until}
+        seconds = LEASE_SECONDS.of(self.spark)
+        claim.notes["lease"] = {"holder": holder, "until": time.time() + seconds}
         claim.commit()
         self._lease_holder = holder
+        ended = threading.Event()
+        renewal = threading.Thread(target=self._renew, args=(holder, seconds, ended), daemon=True)
+        renewal.start()
         try:
             yield
         finally:
+            ended.set()
+            renewal.join()
             self._lease_holder = None
             release = Transaction(self.spark, self.folder, self._newest())
             if release.notes.pop("lease", {}).get("holder") == holder:
@@ -254,17 +285,27 @@ class Store:
         snapshot = self.snapshot()
         unused = []
         for name in filter(self.folder.exists, snapshot.table_names()):
-            used = set(snapshot.folders(name))
+            used = {"/".join(listed.split("/")[:3]) for listed in snapshot.folders(name)}
             for write in (f"{name}/{entry}" for entry in self.folder.names(name)):
                 parts = [entry for entry in self.folder.names(write) if entry.startswith("part=")]
                 folders = [f"{write}/{part}" for part in parts] or [write]
                 unused += [self.folder.path(folder) for folder in folders if folder not in used]
         return unused
 
+    def _renew(self, holder: str, seconds: int, ended: threading.Event) -> None:
+        """A renewal is a file named by the lease's new end. A commit would void open changes."""
+        while not ended.wait(max(seconds, 1) / 3):
+            self.folder.create_text(f"leases/{holder}/{time.time() + seconds:.3f}.until", "")
+
+    def _lease_end(self, lease: dict[str, Any]) -> float:
+        renewals = f"leases/{lease['holder']}"
+        names = self.folder.names(renewals) if self.folder.exists(renewals) else []
+        return max([lease["until"], *(float(name.partition(".until")[0]) for name in names)])
+
     def _check_lease(self, state: Snapshot) -> None:
         lease = state.notes.get("lease", {"holder": None, "until": 0})
         if lease["holder"] != self._lease_holder:
-            if self._lease_holder is not None or lease["until"] > time.time():
+            if self._lease_holder is not None or self._lease_end(lease) > time.time():
                 raise StoreBusy(f"another load is active in {self.folder.location}")
 
     def _newest(self) -> int:
@@ -283,6 +324,32 @@ def open_store(spark: SparkSession, store_dir: str | None, name: str) -> Store:
     return Store(spark, f"{store_dir or new_folder(spark, 'store')}/{name}")
 
 
+def read_current(
+    state: Snapshot,
+    table: Table,
+    data_dir: str,
+    read: Callable[[Snapshot], DataFrame] | None = None,
+) -> DataFrame:
+    """The store's table if it has one, by way of ``read``; else the export in ``data_dir``."""
+    spark = state.spark
+    if table.name in state.table_names() or (
+        state.version and not has_table(spark, data_dir, table.name)
+    ):
+        return read(state) if read else state.read(table)
+    return read_table(spark, data_dir, table.name)
+
+
+def current_state(spark: SparkSession, name: str, data_dir: str, store_dir: str | None) -> Snapshot:
+    """The store ``name`` below ``store_dir``, or else below ``data_dir``; version 0 if neither."""
+    state = open_store(spark, store_dir or data_dir, name).snapshot()
+    return state if state.version or not store_dir else open_store(spark, data_dir, name).snapshot()
+
+
+def _stored_name(file_path: str) -> str:
+    """Table, write, partition and file."""
+    return "/".join(unquote(file_path).split("/")[-4:])
+
+
 def _part_names(rows: DataFrame) -> set[str]:
     names = rows.select("part").distinct().select(F.col("part").cast("string"))
     return {name for (name,) in names.collect()}
