@@ -13,7 +13,8 @@ from tests.support import (
 from trilane import queries
 from trilane.plans.air import duckdb_sql
 from trilane.plans.air.geofence import read_geofence
-from trilane.plans.air.ingest import AIRCRAFT, KEYLESS_STATES, POSITIONS, load_air
+from trilane.plans.air.ingest import load_air
+from trilane.plans.air.store import AIRCRAFT, KEYLESS_STATES, POSITIONS
 from trilane.sources.store import open_store
 
 

@@ -15,7 +15,8 @@ from tests.support import (
 )
 from trilane import queries
 from trilane.plans.ship import duckdb_sql
-from trilane.plans.ship.ingest import RUN_LOG, backfill_destinations, load_ships, load_strict_runs
+from trilane.plans.ship.ingest import backfill_destinations, load_ships
+from trilane.plans.ship.runs import RUN_LOG, load_strict_runs
 from trilane.plans.ship.store import REPORTS, UNREADABLE_MESSAGES, stored_positions
 from trilane.plans.ship.weather import load_landed_ships
 from trilane.sources.store import open_store
@@ -95,7 +96,7 @@ def test_a_run_that_has_not_ended_can_be_left_for_later(spark, landing, store_di
     assert tuples(store.read(RUN_LOG), "run_start", "n_stored") == [(at(0), 1)]
 
 
-def test_a_backfill_rewrites_only_days_with_a_change(spark, landing, store_dir):
+def test_a_backfill_rewrites_only_partitions_with_a_change(spark, landing, store_dir):
     landing.add(
         ship_positions=[report(1, 0), report(1, -86400, destination="KIEL"), report(2, 0)],
         ship_messages=[
@@ -111,7 +112,7 @@ def test_a_backfill_rewrites_only_days_with_a_change(spark, landing, store_dir):
     stored = tuples(store.read(REPORTS), "mmsi", "destination")
     assert stored == [(1, "KIEL"), (1, "KIEL"), (2, None)]
     replaced = [folder for folder in store.unused_folders() if REPORTS.name in folder]
-    assert [folder.rpartition("=")[2] for folder in replaced] == ["2025-10-24"]
+    assert [folder.rpartition("=")[2] for folder in replaced] == ["2025-10-24T12"]
 
 
 def test_only_the_newest_answers_decide_the_weather(spark, landing, store_dir):

@@ -93,6 +93,12 @@ def test_only_the_watermark_stream_forgets_old_buckets(spark, landing, store_dir
     assert tuples(exact) == [(at(0), 2, False), (at(week), 2, False)]
     assert tuples(bounded) == [(at(0), 1, False), (at(week), 2, False)]
 
+    landing.add(air_states=[state(n, "c", 0) for n in range(6, 9)] + [state(9, "c", week - 86400)])
+    bounded = queries.air_count_watermark_stream(spark, landing.dir, store_dir)
+    assert (at(week - 86400), 1, False) in tuples(bounded)
+    dropped = open_store(spark, store_dir, "air_count_watermark_stream").read("dropped_states")
+    assert [n_states for _, n_states in tuples(dropped) if n_states] == [1, 3]
+
 
 def test_a_stream_with_a_trigger_interval_keeps_taking_new_files(
     spark, landing, store_dir, settings

@@ -12,6 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from trilane import queries
+from trilane.plans.air.flights import load_flight_files
 from trilane.plans.overall.feeds import FEEDS, all_feeds_load, compact_stores, refresh_pages
 from trilane.session import build_session
 from trilane.sources.store import StoreBusy
@@ -26,28 +27,32 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the named queries")
     load = commands.add_parser("load", help="load what is new in the feeds")
+    flights = commands.add_parser("flights", help="load the flight service's documents")
     pages = commands.add_parser("pages", help="rebuild the pages' data sets from the store")
     query = commands.add_parser("query", help="run a named query")
     compact = commands.add_parser("compact", help="merge small files and list unused folders")
 
     for command in (load, pages, query):
         command.add_argument("--input", required=True, help="folder of the landed tables")
-    for command in (load, pages, query, compact):
+    flights.add_argument("--input", required=True, help="text files with one document a line")
+    for command in (load, flights, pages, query, compact):
         command.add_argument("--store", required=command is not query, help="folder of the store")
     for command in (load, pages, compact):
         command.add_argument("--feeds", nargs="+", choices=list(FEEDS), default=list(FEEDS))
     load.add_argument("--take-over", action="store_true", help="end the lease of a load that died")
     query.add_argument("name", choices=queries.__all__, metavar="NAME")
     query.add_argument("--output", help="new folder for the result as Parquet; default: a preview")
-    query.add_argument(
-        "--set",
-        dest="options",
-        action="append",
-        default=[],
-        type=_option,
-        metavar="NAME=VALUE",
-        help="a further parameter of the query, such as seed=7",
-    )
+    for command in (load, query):
+        command.add_argument(
+            "--set",
+            dest="options",
+            action="append",
+            default=[],
+            type=_option,
+            metavar="NAME=VALUE",
+            help="a further parameter as JSON, such as seed=7 or boxes=[[5,53,9,56]]",
+        )
+    load.set_defaults(name=all_feeds_load.__name__)
     return parser
 
 
@@ -66,8 +71,10 @@ def _query_options(arguments: argparse.Namespace) -> dict[str, Any]:
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     match arguments.command:
         case "load":
-            folders = arguments.input, arguments.store
-            _show(all_feeds_load(spark, *folders, arguments.feeds, arguments.take_over))
+            chosen = {"feeds": arguments.feeds, "take_over": arguments.take_over}
+            _show(all_feeds_load(spark, arguments.input, **chosen | _query_options(arguments)))
+        case "flights":
+            _show(load_flight_files(spark, arguments.input, arguments.store))
         case "pages":
             _show(refresh_pages(spark, arguments.input, arguments.store, arguments.feeds))
         case "compact":
@@ -94,7 +101,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name in queries.__all__:
             print(f"{name:32} {inspect.getdoc(getattr(queries, name)).splitlines()[0]}")
         return
-    if arguments.command == "query":
+    if arguments.command in ("load", "query"):
         accepted = inspect.signature(getattr(queries, arguments.name)).parameters
         if unknown := sorted(set(_query_options(arguments)) - set(accepted)):
             parser.error(f"{arguments.name} takes no {', '.join(unknown)}")

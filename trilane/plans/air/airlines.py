@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from trilane.operators.keyed import first_per_key
 from trilane.operators.ranking import top_k_with_remainder
-from trilane.plans.air.states import latest_aircraft
+from trilane.plans.air.states import air_store_in, read_aircraft
 from trilane.sources.lookups import read_airline_csv, read_airlines
 from trilane.sources.scratch import checkpoint
 from trilane.sources.store import open_store
-from trilane.sources.tables import read_table
 
 # Rescue helicopters are common in the feed but are not on the airline list.
 AIR_RESCUE = {"icao": "CHX", "airline_name": "ADAC Luftrettung", "country": "Germany"}
@@ -97,9 +96,12 @@ def country_shares(fleets: DataFrame, lookup: DataFrame) -> DataFrame:
     return by_country.agg(F.sum("n_aircraft").alias("n_aircraft"))
 
 
-def read_airline_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lookup built from the landed airlines table."""
-    return airline_lookup(read_airlines(spark, data_dir))
+def read_airline_lookup(
+    spark: SparkSession, data_dir: str, one_per_code: bool = False
+) -> DataFrame:
+    """The lookup built from the folder's airlines, which a store folder need not have."""
+    in_store = air_store_in(spark, data_dir) is not None
+    return airline_lookup(read_airlines(spark, data_dir, optional=in_store), one_per_code)
 
 
 def load_airline_csv(spark: SparkSession, csv_path: str, store_dir: str | None = None) -> DataFrame:
@@ -110,16 +112,17 @@ def load_airline_csv(spark: SparkSession, csv_path: str, store_dir: str | None =
     return open_store(spark, store_dir, "lookups").publish({"airlines": flagged}).read("airlines")
 
 
-def _read_fleet_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fleet_sizes(latest_aircraft(read_table(spark, data_dir, "air_states")))
-
-
-def airline_top_shares(spark: SparkSession, data_dir: str, k: int = TOP_AIRLINES) -> DataFrame:
+def airline_top_shares(
+    spark: SparkSession, data_dir: str, k: int = TOP_AIRLINES, one_per_code: bool = False
+) -> DataFrame:
     """The ten airlines with the most aircraft, and one row for all others."""
-    fleets = checkpoint(_read_fleet_sizes(spark, data_dir))
-    return top_shares(fleets, read_airline_lookup(spark, data_dir), k)
+    fleets = checkpoint(fleet_sizes(read_aircraft(spark, data_dir)))
+    return top_shares(fleets, read_airline_lookup(spark, data_dir, one_per_code), k)
 
 
-def airline_country_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def airline_country_shares(
+    spark: SparkSession, data_dir: str, one_per_code: bool = False
+) -> DataFrame:
     """Aircraft counted by the country in which their airline is registered."""
-    return country_shares(_read_fleet_sizes(spark, data_dir), read_airline_lookup(spark, data_dir))
+    lookup = read_airline_lookup(spark, data_dir, one_per_code)
+    return country_shares(fleet_sizes(read_aircraft(spark, data_dir)), lookup)

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trilane.operators.joins import lookup_join
 from trilane.operators.versions import versions
 from trilane.plans.loading import take_unread
-from trilane.sources.store import Store, Table, open_store
-from trilane.sources.tables import read_table
+from trilane.sources.scratch import checkpoint
+from trilane.sources.store import Store, Table, Transaction, open_store
+from trilane.sources.tables import SCHEMAS, read_table
 
 _OPEN = "open"
 
@@ -17,7 +19,7 @@ def _open_or_closed() -> Column:
     return F.when(F.col("valid_to").isNull(), _OPEN).otherwise("closed")
 
 
-# Closed versions never change, so a load rewrites the open ones only.
+# Only late states change closed versions, so a load usually rewrites just the open ones.
 CALLSIGN_HISTORY = Table(
     "callsign_history",
     """icao24 STRING, version_no BIGINT, callsign STRING, origin_country STRING,
@@ -25,6 +27,8 @@ CALLSIGN_HISTORY = Table(
     key=("icao24", "version_no"),
     partition=_open_or_closed,
 )
+# Late states of aircraft whose earlier states have been cleared from the feed.
+UNPLACED_STATES = Table("unplaced_states", SCHEMAS["air_states"], key=("state_id",))
 
 
 def continue_history(open_versions: DataFrame, states: DataFrame) -> DataFrame:
@@ -51,12 +55,41 @@ def continue_history(open_versions: DataFrame, states: DataFrame) -> DataFrame:
 
 
 def load_callsign_history(store: Store, states: DataFrame) -> None:
-    """Extend the stored history by the states that it has not seen."""
+    """Extend the stored history by the files of ``states`` that it has not seen, in any order."""
     with store.transaction() as changes:
-        unread = take_unread(changes, states, "state_id", "history_loaded_up_to")
-        if unread is not None:
-            continued = continue_history(changes.read(CALLSIGN_HISTORY, [_OPEN]), unread)
-            changes.replace(CALLSIGN_HISTORY, continued, [_OPEN])
+        unread = take_unread(changes, states, "history")
+        if unread is None:
+            return
+        lowest, highest = unread.agg(F.min("state_id"), F.max("state_id")).first()
+        if lowest is None:
+            return
+        reached = changes.notes.get("history_loaded_up_to", lowest - 1)
+        is_past = F.col("state_id") <= reached
+        if lowest <= reached:
+            _rewrite_past(changes, unread.where(is_past), states.where(is_past))
+        open_versions = changes.read(CALLSIGN_HISTORY, [_OPEN])
+        continued = continue_history(open_versions, unread.where(~is_past))
+        changes.replace(CALLSIGN_HISTORY, continued, [_OPEN])
+        changes.notes["history_loaded_up_to"] = max(reached, highest)
+
+
+def _rewrite_past(changes: Transaction, late: DataFrame, past: DataFrame) -> None:
+    """Derive anew the versions of the aircraft with ``late`` states, from all their ``past`` ones.
+
+    That needs the states which opened the stored versions. Where the feed no longer has them, the
+    history stays, and the late states are set aside and counted.
+    """
+    stored = changes.read(CALLSIGN_HISTORY)
+    affected = late.select("icao24").dropna().distinct()
+    openers = stored.join(affected, "icao24", "left_semi")
+    cleared = checkpoint(openers.join(past, "state_id", "left_anti").select("icao24").distinct())
+    redone = checkpoint(affected.join(cleared, "icao24", "left_anti"))
+    own_past = lookup_join(past, redone, ["icao24"], "left_semi", spread_by="state_id")
+    rewritten = continue_history(stored.limit(0), own_past)
+    others = stored.join(redone, "icao24", "left_anti")
+    changes.replace(CALLSIGN_HISTORY, others.unionByName(rewritten))
+    unplaced = changes.insert_absent(UNPLACED_STATES, late.join(cleared, "icao24", "left_semi"))
+    changes.notes["states_unplaced"] = changes.notes.get("states_unplaced", 0) + unplaced.count()
 
 
 def aircraft_callsign_history(

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from trilane.functions.times import time_text
 from trilane.operators.ranking import over_time_slots
-from trilane.plans.air.states import bucket_start, located_states
-from trilane.sources.tables import read_table
+from trilane.plans.air.states import bucket_start, located_states, read_states
 
 # Buckets with no more aircraft than this hold stragglers or a broken snapshot, and are not shown.
 BUSY_THRESHOLD = 100
@@ -69,18 +68,18 @@ def air_count_series(
     spark: SparkSession, data_dir: str, threshold: int = BUSY_THRESHOLD
 ) -> DataFrame:
     """Distinct aircraft per ten minutes, for the buckets with more than 100, ranked."""
-    return count_series(busy_buckets(read_table(spark, data_dir, "air_states"), threshold))
+    return count_series(busy_buckets(read_states(spark, data_dir), threshold))
 
 
 def air_count_headline(
     spark: SparkSession, data_dir: str, threshold: int = BUSY_THRESHOLD
 ) -> DataFrame:
     """The aircraft count and time of the busiest bucket and of the newest busy one."""
-    return count_headline(busy_buckets(read_table(spark, data_dir, "air_states"), threshold))
+    return count_headline(busy_buckets(read_states(spark, data_dir), threshold))
 
 
 def air_count_change(
     spark: SparkSession, data_dir: str, threshold: int = BUSY_THRESHOLD
 ) -> DataFrame:
     """How each busy bucket's count differs from its predecessor, by rank and by time."""
-    return count_change(busy_buckets(read_table(spark, data_dir, "air_states"), threshold))
+    return count_change(busy_buckets(read_states(spark, data_dir), threshold))

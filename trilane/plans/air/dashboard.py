@@ -5,35 +5,59 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from trilane.functions.times import utc_day
 from trilane.operators.unions import row_counts
-from trilane.plans.air import airlines, counts, ingest, maps
+from trilane.plans.air import airlines, counts, maps
+from trilane.plans.air.ingest import load_landed_air
+from trilane.plans.air.states import bucket_start, stored_positions
+from trilane.plans.air.store import AIRCRAFT, POSITIONS, STORE_NAME
+from trilane.plans.loading import take_unread
 from trilane.session import run_together
 from trilane.sources.scratch import checkpoint
-from trilane.sources.store import Snapshot, Store, open_store
+from trilane.sources.store import Snapshot, Store, Table, open_store
 
 PAGE_NAME = "air_page"
 
+BUCKET_SIZES = Table("buckets", "bucket_start TIMESTAMP, n_aircraft BIGINT, n_positions BIGINT")
+
+
+def bucket_sizes(state: Snapshot, memory: Store) -> DataFrame:
+    """Aircraft and positions per bucket. Only days with new files in the store are recounted."""
+    with memory.transaction() as changes:
+        unread = take_unread(changes, state.read(POSITIONS), "counted")
+        if unread is not None:
+            days = POSITIONS.partitions_of(unread)
+            recounted = (
+                state.read(POSITIONS, days)
+                .groupBy(bucket_start())
+                .agg(F.count_distinct("icao24"), F.count("*"))
+            )
+            changed = utc_day("bucket_start").cast("string").isin(days)
+            others = changes.read(BUCKET_SIZES).where(~changed)
+            changes.replace(BUCKET_SIZES, others.union(recounted))
+    return changes.read(BUCKET_SIZES)
+
 
 def refresh_air_page(state: Snapshot, lookup: DataFrame, page: Store) -> Snapshot:
     """Replace all data sets of the page at once, from one state of the air store."""
-    aircraft = state.read(ingest.AIRCRAFT)
-    positions = state.read(ingest.POSITIONS).withColumnRenamed("position_id", "state_id")
+    aircraft = state.read(AIRCRAFT)
+    last_day = stored_positions(state, state.partitions(POSITIONS.name)[-1:])
 
     # The stored tables are reduced once; every data set is then derived from these three.
-    reductions = (
-        counts.busy_buckets(positions),
-        maps.in_newest_bucket(positions),
-        airlines.fleet_sizes(aircraft),
-    )
-    buckets, newest, fleets = run_together(
-        state.spark, *(partial(checkpoint, frame) for frame in reductions)
+    sizes, newest, fleets = run_together(
+        state.spark,
+        partial(bucket_sizes, state, Store(state.spark, page.folder.path("memory"))),
+        partial(checkpoint, maps.in_newest_bucket(last_day)),
+        partial(checkpoint, airlines.fleet_sizes(aircraft)),
     )
+    buckets = sizes.where(F.col("n_aircraft") > counts.BUSY_THRESHOLD).drop("n_positions")
+    n_positions = sizes.agg(F.lit("positions"), F.zeroifnull(F.sum("n_positions")))
     latest = maps.with_aircraft_and_airline(newest, aircraft, lookup)
     countries = airlines.country_shares(fleets, lookup)
     counted = {
         "aircraft": aircraft,
-        "positions": positions,
         "busy_buckets": buckets,
         "prefixes": fleets,
         "map_points": latest,
@@ -48,17 +72,17 @@ def refresh_air_page(state: Snapshot, lookup: DataFrame, page: Store) -> Snapsho
             "map_points": maps.altitude_map_points(newest),
             "airline_shares": airlines.top_shares(fleets, lookup),
             "country_shares": countries,
-            "metrics": row_counts("metric", counted, "n"),
+            "metrics": row_counts("metric", counted, "n").union(n_positions),
         }
     )
 
 
 def air_dashboard_refresh(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, one_per_code: bool = False
 ) -> DataFrame:
     """Bring the air store up to date, rebuild the air page from it and return its metrics."""
-    store = open_store(spark, store_dir, ingest.STORE_NAME)
-    ingest.load_landed_air(store, data_dir)
-    lookup = airlines.read_airline_lookup(spark, data_dir)
+    store = open_store(spark, store_dir, STORE_NAME)
+    load_landed_air(store, data_dir)
+    lookup = airlines.read_airline_lookup(spark, data_dir, one_per_code)
     page = refresh_air_page(store.snapshot(), lookup, open_store(spark, store_dir, PAGE_NAME))
     return page.read("metrics")

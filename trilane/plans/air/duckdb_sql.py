@@ -18,7 +18,9 @@ positions AS (
     QUALIFY row_number() OVER (PARTITION BY icao24, observed_at ORDER BY state_id) = 1
 )"""
 
-COUNTRIES = """
+
+def _countries(points: str) -> str:
+    return f"""
 polygon_rows AS (
     SELECT country_name, generate_subscripts(polygons, 1) AS polygon, unnest(polygons) AS rings
     FROM country_borders
@@ -37,7 +39,7 @@ ring_tests AS (
                 AND longitude BETWEEN least(x1, x2) AND greatest(x1, x2)) AS on_ring,
         count(*) FILTER ((y1 > latitude) <> (y2 > latitude)
                 AND longitude < x1 + (latitude - y1) * (x2 - x1) / (y2 - y1)) % 2 = 1 AS enclosed
-    FROM air_states JOIN edges ON latitude BETWEEN least(y1, y2) AND greatest(y1, y2)
+    FROM {points} JOIN edges ON latitude BETWEEN least(y1, y2) AND greatest(y1, y2)
     WHERE longitude IS NOT NULL
     GROUP BY ALL
 ),
@@ -48,6 +50,9 @@ countries AS (
 ),
 german AS (SELECT state_id FROM countries WHERE country_name = 'Germany')"""
 
+
+COUNTRIES = _countries("air_states")
+
 ROUTES = """
 routes AS (
     SELECT s.fetched_at, s.icao24, coalesce(f.last_seen, f.first_seen) AS flight_time,
@@ -255,19 +260,65 @@ SELECT icao24, observed_at, previous_at, CASE WHEN inside THEN 'entry' ELSE 'exi
 FROM sides WHERE inside <> was_inside"""
 
 AIR_COUNTRY_TRAFFIC = f"""
-WITH {POSITIONS}, {LEGS}, {COUNTRIES},
-airborne AS (
-    SELECT *, previous_onground IS NOT TRUE AND leg_seconds <= 1800 AS flown
-    FROM legs WHERE onground IS NOT TRUE
-)
+WITH {POSITIONS}, {LEGS},
+airborne AS (FROM legs WHERE onground IS NOT TRUE),
+flown AS (
+    SELECT *, floor(leg_km / 10)::INT + 1 AS n_steps,
+        fmod(previous_longitude - longitude + 180, 360) - 180 AS east
+    FROM airborne
+    WHERE previous_onground IS NOT TRUE AND leg_seconds <= 1800
+      AND leg_km / (leg_seconds / 3600) <= 1500
+),
+steps AS (
+    SELECT [state_id, 0] AS state_id, icao24, observed_at, longitude, latitude,
+        0 AS km, 0 AS seconds
+    FROM airborne
+    UNION ALL SELECT [state_id, step], icao24, observed_at,
+        fmod(longitude + (step - 0.5::DOUBLE) / n_steps * east + 180, 360) - 180,
+        latitude + (step - 0.5::DOUBLE) / n_steps * (previous_latitude - latitude),
+        leg_km / n_steps, leg_seconds / n_steps
+    FROM (SELECT *, unnest(generate_series(1, n_steps)) AS step FROM flown)
+), {_countries("steps")}
 SELECT country_name, timezone('UTC', observed_at)::DATE AS observed_day,
-    count(DISTINCT icao24) AS n_aircraft, count(*) AS n_positions,
-    coalesce(sum(leg_km) FILTER (flown), 0) AS distance_km,
-    coalesce(sum(leg_seconds) FILTER (flown), 0) / 3600 AS flight_hours
-FROM airborne LEFT JOIN countries USING (state_id) GROUP BY ALL"""
+    count(DISTINCT icao24) AS n_aircraft, count(*) FILTER (state_id[2] = 0) AS n_positions,
+    sum(km) AS distance_km, sum(seconds) / 3600 AS flight_hours
+FROM steps LEFT JOIN countries USING (state_id) GROUP BY ALL"""
+
+AIR_LOGBOOK_REFRESH = f"""
+WITH {STORED}, {LEGS}, {ROUTES}, {_aircraft("kept")},
+judged AS (
+    SELECT *, onground IS NOT TRUE AS airborne,
+        previous_at IS NULL OR previous_onground IS TRUE OR leg_seconds > 1800 AS opens
+    FROM legs
+),
+totals AS (
+    SELECT icao24, count(*) AS n_positions, max(observed_at) AS last_observed_at,
+        count(*) FILTER (airborne AND opens) AS n_flights,
+        coalesce(sum(leg_seconds) FILTER (airborne AND NOT opens), 0) AS airborne_seconds,
+        coalesce(sum(leg_km) FILTER (airborne AND NOT opens), 0) AS distance_km
+    FROM judged GROUP BY icao24
+)
+SELECT icao24, callsign, origin_country, departure_airport, arrival_airport, first_seen,
+    totals.* EXCLUDE (icao24)
+FROM aircraft JOIN routes USING (icao24, fetched_at) JOIN totals USING (icao24)"""
+
+AIRPORT_LOCATIONS = f"""
+WITH {POSITIONS},
+visits AS (
+    SELECT icao24, est_departure_airport AS airport, first_seen AS second FROM flight_history
+    UNION ALL SELECT icao24, est_arrival_airport, last_seen FROM flight_history
+),
+standing AS (
+    SELECT DISTINCT airport, icao24, observed_at, longitude, latitude
+    FROM positions JOIN visits USING (icao24)
+    WHERE onground AND airport <> '' AND abs(epoch_us(observed_at) - second * 1e6) <= 600e6
+)
+SELECT airport, count(*) AS n_positions, count(DISTINCT icao24) AS n_aircraft,
+    median(longitude) AS longitude, median(latitude) AS latitude
+FROM standing GROUP BY airport"""
 
 AIR_TRAJECTORIES = f"""
-WITH {POSITIONS}, {_aircraft("air_states")},
+WITH {POSITIONS}, {ROUTES}, {_aircraft("air_states")},
 numbered AS (
     SELECT icao24, observed_at, {POSITION_VALUES},
         (row_number() OVER (PARTITION BY icao24 ORDER BY observed_at) - 1) // 1000 + 1 AS part_no
@@ -277,8 +328,9 @@ parts AS (
     SELECT icao24, part_no, list(COLUMNS(* EXCLUDE (icao24, part_no)) ORDER BY observed_at)
     FROM numbered GROUP BY icao24, part_no
 )
-SELECT a.icao24, callsign, origin_country, first_seen, parts.* EXCLUDE (icao24)
-FROM aircraft a JOIN parts ON parts.icao24 = a.icao24"""
+SELECT a.icao24, callsign, origin_country, departure_airport, arrival_airport, first_seen,
+    parts.* EXCLUDE (icao24)
+FROM aircraft a JOIN routes USING (icao24, fetched_at) JOIN parts ON parts.icao24 = a.icao24"""
 
 AIR_ROUTE_FLOWS = """
 SELECT timezone('UTC', to_timestamp(coalesce(last_seen, first_seen)))::DATE AS flight_day,

@@ -47,7 +47,7 @@ def merge_sketches(stored: DataFrame, new: DataFrame) -> DataFrame:
 def load_sketches(store: Store, states: DataFrame) -> None:
     """Add the states that the stored sketches have not seen."""
     with store.transaction() as changes:
-        unread = take_unread(changes, states, "state_id", "sketches_loaded_up_to")
+        unread = take_unread(changes, states, "sketches")
         if unread is not None:
             changes.upsert(AIRCRAFT_SKETCHES, daily_sketches(unread), merge_sketches)
 

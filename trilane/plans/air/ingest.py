@@ -7,34 +7,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trilane.functions.times import utc_day
+from trilane.functions.geo import point
+from trilane.functions.times import HOUR
 from trilane.operators.keyed import merge_per_key
 from trilane.plans.air.geofence import Geofence, lacks_key, read_geofence
-from trilane.plans.air.routes import ROUTE_LOOKBACK_SECONDS, flights_timed, with_routes
+from trilane.plans.air.routes import ROUTE_LOOKBACK_HOURS, flights_timed, with_routes
 from trilane.plans.air.states import POSITION_KEY, distinct_positions, latest_aircraft
+from trilane.plans.air.store import AIRCRAFT, FLIGHTS, KEYLESS_STATES, POSITIONS, STORE_NAME
 from trilane.plans.loading import take_unread
+from trilane.session import run_together
+from trilane.sources.flight_documents import read_flights
 from trilane.sources.scratch import checkpoint, checkpoint_measured
-from trilane.sources.store import Store, Table, Transaction, open_store
-from trilane.sources.tables import SCHEMAS, MissingInput, read_table
-
-STORE_NAME = "air"
-
-AIRCRAFT = Table(
-    "aircraft",
-    """icao24 STRING, callsign STRING, origin_country STRING, departure_airport STRING,
-    arrival_airport STRING, first_seen TIMESTAMP, state_id BIGINT""",
-    key=("icao24",),
-)
-POSITIONS = Table(
-    "air_positions",
-    """position_id BIGINT, icao24 STRING, observed_at TIMESTAMP, last_position TIMESTAMP,
-    longitude DOUBLE, latitude DOUBLE, altitude DOUBLE, geoaltitude DOUBLE, onground BOOLEAN,
-    groundspeed DOUBLE, track DOUBLE, vertical_rate DOUBLE, squawk STRING, spi BOOLEAN,
-    position_source INT""",
-    key=POSITION_KEY,
-    partition=partial(utc_day, "observed_at"),
-)
-KEYLESS_STATES = Table("keyless_states", SCHEMAS["air_states"])
+from trilane.sources.store import Snapshot, Store, Transaction, open_store
+from trilane.sources.tables import MissingInput, read_table
 
 
 def merge_aircraft(stored: DataFrame, seen: DataFrame, keep_known_route: bool = False) -> DataFrame:
@@ -55,7 +40,11 @@ def merge_aircraft(stored: DataFrame, seen: DataFrame, keep_known_route: bool =
 
 
 def upsert_aircraft(
-    changes: Transaction, kept_states: DataFrame, flights: DataFrame, keep_known_route: bool = False
+    changes: Transaction,
+    kept_states: DataFrame,
+    flights: DataFrame,
+    keep_known_route: bool = False,
+    lookback_hours: float = ROUTE_LOOKBACK_HOURS,
 ) -> None:
     """Write the aircraft of the given states, each with its route at the time it was last seen."""
     fetched = F.unix_seconds("fetched_at")
@@ -65,15 +54,32 @@ def upsert_aircraft(
     if runs["first"] is None:
         changes.create(AIRCRAFT)
         return
-    recent_flights = flights_timed(flights, runs["first"] - ROUTE_LOOKBACK_SECONDS, runs["last"])
-    merge = partial(merge_aircraft, keep_known_route=keep_known_route)
-    changes.upsert(AIRCRAFT, with_routes(seen, recent_flights), merge)
+    earliest = runs["first"] - round(lookback_hours * HOUR)
+    routed = with_routes(seen, flights_timed(flights, earliest, runs["last"]), lookback_hours)
+    changes.upsert(AIRCRAFT, routed, partial(merge_aircraft, keep_known_route=keep_known_route))
+
+
+def positions_of(states: DataFrame) -> DataFrame:
+    """The rows that states give the positions table. A position's id is that of its state."""
+    return distinct_positions(states).withColumnRenamed("state_id", "position_id")
 
 
-def append_positions(changes: Transaction, states: DataFrame) -> None:
-    """Write the positions that are not stored yet. A position's id is that of its state."""
-    positions = distinct_positions(states).withColumnRenamed("state_id", "position_id")
-    changes.insert_absent(POSITIONS, positions)
+def store_positions(changes: Transaction, states: DataFrame) -> None:
+    """Append the absent positions. Only a state that is older but landed later replaces one."""
+    positions = positions_of(states)
+    if not changes.folders(POSITIONS.name):
+        changes.append(POSITIONS, positions)
+        return
+    key, stored_id = list(POSITION_KEY), F.col("stored_id")
+    rivals = changes.met_again(POSITIONS, states).withColumnRenamed("position_id", "stored_id")
+    winners, found = checkpoint_measured(
+        positions.join(rivals.select(*key, stored_id), key, "left").where(
+            stored_id.isNull() | (F.col("position_id") < stored_id)
+        ),
+        overtaken=F.count(stored_id),
+    )
+    write = changes.upsert if found["overtaken"] else changes.append
+    write(POSITIONS, winners)
 
 
 def load_air(
@@ -82,51 +88,74 @@ def load_air(
     flights: DataFrame,
     fence: Geofence,
     keep_known_route: bool = False,
+    lookback_hours: float = ROUTE_LOOKBACK_HOURS,
 ) -> None:
-    """Load the states that the store has not seen, in one commit.
+    """Load the files of ``states`` that the store has not seen, in one commit.
 
     Raises ``MissingInput`` if the feed is empty, which is an outage rather than an empty sky.
     """
+    if states.isEmpty():
+        raise MissingInput("the air feed holds no states")
     with store.transaction() as changes:
-        unread = take_unread(changes, states, "state_id", "states_loaded_up_to")
+        unread = take_unread(changes, states, "states")
         if unread is None:
-            if states.isEmpty():
-                raise MissingInput("the air feed holds no states")
             return
-        # Staged once, with their types, for both writes.
-        kept = checkpoint(fence.keep(unread))
-        upsert_aircraft(changes, kept, flights, keep_known_route)
-        append_positions(changes, kept)
-        changes.append(KEYLESS_STATES, unread.where(lacks_key()))
+        # One pass over the feed stages the rows of all writes, with their types.
+        placed = fence.with_inside(unread.where(lacks_key() | fence.box.contains(point())))
+        staged = checkpoint(placed.where(lacks_key() | F.col("inside")))
+        kept = staged.where(~lacks_key())
+        run_together(
+            store.spark,
+            partial(upsert_aircraft, changes, kept, flights, keep_known_route, lookback_hours),
+            partial(changes.insert_absent, KEYLESS_STATES, staged.where(lacks_key())),
+        )
+        store_positions(changes, kept)
+
+
+def known_flights(state: Snapshot, data_dir: str) -> DataFrame:
+    """The landed flight history, and the flights loaded into the store from service documents."""
+    landed = read_flights(state.spark, data_dir, optional=True)
+    return landed.unionByName(state.read(FLIGHTS).select(landed.columns))
 
 
-def load_landed_air(store: Store, data_dir: str) -> None:
+def load_landed_air(
+    store: Store,
+    data_dir: str,
+    keep_known_route: bool = False,
+    lookback_hours: float = ROUTE_LOOKBACK_HOURS,
+) -> None:
     """Run the air load on a data folder. Without flight history the airports stay null."""
-    spark = store.spark
-    load_air(
-        store,
-        read_table(spark, data_dir, "air_states"),
-        read_table(spark, data_dir, "flight_history", optional=True),
-        read_geofence(spark, data_dir),
-    )
+    states = read_table(store.spark, data_dir, "air_states")
+    flights, fence = known_flights(store.snapshot(), data_dir), read_geofence(store.spark, data_dir)
+    load_air(store, states, flights, fence, keep_known_route, lookback_hours)
 
 
-def air_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def air_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    keep_known_route: bool = False,
+    lookback_hours: float = ROUTE_LOOKBACK_HOURS,
+) -> DataFrame:
     """Load the snapshots taken over Germany and return the stored positions."""
     store = open_store(spark, store_dir, STORE_NAME)
-    load_landed_air(store, data_dir)
+    load_landed_air(store, data_dir, keep_known_route, lookback_hours)
     return store.read(POSITIONS)
 
 
 def air_aircraft_upsert(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    keep_known_route: bool = False,
+    lookback_hours: float = ROUTE_LOOKBACK_HOURS,
 ) -> DataFrame:
     """Bring only the aircraft table up to date: newest callsign, country and route."""
     store = open_store(spark, store_dir, STORE_NAME)
-    states = read_table(spark, data_dir, "air_states")
-    flights = read_table(spark, data_dir, "flight_history", optional=True)
     with store.transaction() as changes:
-        unread = take_unread(changes, states, "state_id", "aircraft_loaded_up_to")
+        unread = take_unread(changes, read_table(spark, data_dir, "air_states"), "aircraft")
         if unread is not None:
-            upsert_aircraft(changes, read_geofence(spark, data_dir).keep(unread), flights)
+            kept = read_geofence(spark, data_dir).keep(unread)
+            flights = known_flights(changes, data_dir)
+            upsert_aircraft(changes, kept, flights, keep_known_route, lookback_hours)
     return store.read(AIRCRAFT).drop("state_id")

@@ -15,13 +15,11 @@ from trilane.plans.air.states import (
     POSITION_KEY,
     POSITION_VALUES,
     bucket_start,
-    distinct_positions,
-    latest_aircraft,
     located_states,
+    read_aircraft,
     read_positions,
 )
-from trilane.sources.scratch import checkpoint_measured
-from trilane.sources.tables import read_table
+from trilane.sources.scratch import checkpoint, checkpoint_measured
 
 # The altitude colours run from blue to red over a constant share of green.
 FULL_CHANNEL = 255.0
@@ -71,20 +69,19 @@ def even_sample(positions: DataFrame, per_cell: int, seed: int) -> DataFrame:
     return drawn.join(sizes, list(cell)).select(*points.columns, "n_in_cell")
 
 
-def air_latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def air_latest_positions(
+    spark: SparkSession, data_dir: str, one_per_code: bool = False
+) -> DataFrame:
     """All positions of the newest ten-minute bucket with their aircraft and airline."""
-    states = read_table(spark, data_dir, "air_states")
-    return with_aircraft_and_airline(
-        distinct_positions(in_newest_bucket(states)),
-        latest_aircraft(states),
-        read_airline_lookup(spark, data_dir),
-    )
+    newest = checkpoint(read_positions(spark, data_dir, in_newest_bucket))
+    aircraft = read_aircraft(spark, data_dir, among=newest)
+    lookup = read_airline_lookup(spark, data_dir, one_per_code)
+    return with_aircraft_and_airline(newest, aircraft, lookup)
 
 
 def air_altitude_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest positions, coloured from blue (lowest) to red (highest)."""
-    states = read_table(spark, data_dir, "air_states")
-    return altitude_map_points(distinct_positions(in_newest_bucket(states)))
+    return altitude_map_points(read_positions(spark, data_dir, in_newest_bucket))
 
 
 def air_map_sample(

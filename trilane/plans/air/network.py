@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from trilane.operators.graphs import hops_from, node_degrees, page_rank
 from trilane.plans.air.routes import flights_between_airports
+from trilane.sources.flight_documents import read_flights
 from trilane.sources.scratch import checkpoint
-from trilane.sources.tables import read_table
 
 
 def route_network(flights: DataFrame) -> DataFrame:
@@ -44,9 +44,9 @@ def connections(network: DataFrame, origin: str | None = None) -> DataFrame:
 
 def airport_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airports scored by PageRank in the network of estimated flights."""
-    return importance(route_network(read_table(spark, data_dir, "flight_history")))
+    return importance(route_network(read_flights(spark, data_dir)))
 
 
 def airport_connections(spark: SparkSession, data_dir: str, origin: str | None = None) -> DataFrame:
     """How many flights it takes to reach each airport from the one with the most departures."""
-    return connections(route_network(read_table(spark, data_dir, "flight_history")), origin)
+    return connections(route_network(read_flights(spark, data_dir)), origin)

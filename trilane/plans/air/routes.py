@@ -9,12 +9,14 @@ from trilane.functions.times import HOUR, MICROS, utc_day
 from trilane.operators.intervals import aggregate_over_intervals
 from trilane.operators.joins import lookback_join
 from trilane.plans.air.states import read_positions
+from trilane.sources.flight_documents import read_flights
 from trilane.sources.tables import read_table
 
-ROUTE_LOOKBACK_SECONDS = 3 * HOUR
+ROUTE_LOOKBACK_HOURS = 3
 
 
-def _flight_time() -> Column:
+def flight_time() -> Column:
+    """When a flight ended, or else when it began, in epoch seconds."""
     return F.coalesce("last_seen", "first_seen")
 
 
@@ -22,6 +24,11 @@ def _is_named(airport: str) -> Column:
     return F.col(airport) != ""
 
 
+def has_route() -> Column:
+    """Whether a flight names at least one airport."""
+    return _is_named("est_departure_airport") | _is_named("est_arrival_airport")
+
+
 def flights_timed(flights: DataFrame, earliest: int, latest: int) -> DataFrame:
     """The flights timed in a range of epoch seconds, in a form that Parquet scans can use."""
     by_start = F.col("last_seen").isNull() & F.col("first_seen").between(earliest, latest)
@@ -35,30 +42,29 @@ def flights_between_airports(flights: DataFrame) -> DataFrame:
 
 
 def with_routes(
-    sightings: DataFrame, flights: DataFrame, lookback_seconds: int = ROUTE_LOOKBACK_SECONDS
+    sightings: DataFrame, flights: DataFrame, lookback_hours: float = ROUTE_LOOKBACK_HOURS
 ) -> DataFrame:
     """Add time and airports of the aircraft's latest flight shortly before ``fetched_at``.
 
     Flights that name no airport are passed over. Without a flight the three columns are null.
     """
-    routes = flights.where(
-        _is_named("est_departure_airport") | _is_named("est_arrival_airport")
-    ).select(
+    routes = flights.where(has_route()).select(
         "icao24",
-        _flight_time().alias("flight_time"),
+        flight_time().alias("flight_time"),
         F.col("est_departure_airport").alias("departure_airport"),
         F.col("est_arrival_airport").alias("arrival_airport"),
     )
     timed = routes.dropna(subset=["icao24", "flight_time"])
-    return lookback_join(sightings, timed, "icao24", "fetched_at", "flight_time", lookback_seconds)
+    seconds = round(lookback_hours * HOUR)
+    return lookback_join(sightings, timed, "icao24", "fetched_at", "flight_time", seconds)
 
 
 def route_flows(flights: DataFrame) -> DataFrame:
     """Flights, aircraft and the exact median flight time per UTC day and pair of airports."""
     route = ["flight_day", "departure_airport", "arrival_airport"]
     duration = F.col("last_seen") - F.col("first_seen")
-    timed = flights_between_airports(flights.where(_flight_time().isNotNull())).select(
-        utc_day(F.timestamp_seconds(_flight_time())).alias("flight_day"),
+    timed = flights_between_airports(flights.where(flight_time().isNotNull())).select(
+        utc_day(F.timestamp_seconds(flight_time())).alias("flight_day"),
         F.col("est_departure_airport").alias("departure_airport"),
         F.col("est_arrival_airport").alias("arrival_airport"),
         "icao24",
@@ -101,19 +107,21 @@ def flight_coverage(flights: DataFrame, positions: DataFrame) -> DataFrame:
     )
 
 
-def air_route_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def air_route_lookup(
+    spark: SparkSession, data_dir: str, lookback_hours: float = ROUTE_LOOKBACK_HOURS
+) -> DataFrame:
     """Each aircraft's latest estimated route in the three hours before every run that saw it."""
     states = read_table(spark, data_dir, "air_states").where(F.col("icao24").isNotNull())
     sightings = states.select("fetched_at", "icao24").distinct()
-    return with_routes(sightings, read_table(spark, data_dir, "flight_history"))
+    return with_routes(sightings, read_flights(spark, data_dir), lookback_hours)
 
 
 def air_route_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights and aircraft per day between each pair of airports, with the median flight time."""
-    return route_flows(read_table(spark, data_dir, "flight_history"))
+    return route_flows(read_flights(spark, data_dir))
 
 
 def air_positions_to_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each flight was tracked: number, time span and top altitude of its positions."""
-    flights = read_table(spark, data_dir, "flight_history")
+    flights = read_flights(spark, data_dir)
     return flight_coverage(flights, read_positions(spark, data_dir))

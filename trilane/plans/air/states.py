@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trilane.functions.times import MINUTE, slot_start
+from trilane.operators.joins import lookup_join
 from trilane.operators.keyed import first_per_key, merge_per_key
-from trilane.sources.tables import read_table
+from trilane.plans.air.store import AIRCRAFT, POSITIONS, STORE_NAME
+from trilane.sources.store import Snapshot, open_store
+from trilane.sources.tables import has_table, read_table
 
 BUCKET_SECONDS = 10 * MINUTE
 
-POSITION_KEY = ("icao24", "observed_at")
+POSITION_KEY = POSITIONS.key
 POSITION_VALUES = (
     "last_position",
     "longitude",
@@ -66,6 +71,43 @@ def latest_aircraft(states: DataFrame) -> DataFrame:
     return merge_per_key(identities, ["icao24"], "state_id", first_seen=F.min("first_seen"))
 
 
-def read_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct positions of the landed snapshots."""
-    return distinct_positions(read_table(spark, data_dir, "air_states"))
+def stored_positions(state: Snapshot, days: Collection[str] | None = None) -> DataFrame:
+    """The positions table, named like states. It keeps no callsign per position."""
+    positions = state.read(POSITIONS, days).withColumnRenamed("position_id", "state_id")
+    return positions.withColumn("callsign", F.lit(None).cast("string"))
+
+
+def air_store_in(spark: SparkSession, folder: str) -> Snapshot | None:
+    """The air store below a folder, if the folder holds that rather than the landed snapshots."""
+    if has_table(spark, folder, "air_states"):
+        return None
+    state = open_store(spark, folder, STORE_NAME).snapshot()
+    return state if state.version else None
+
+
+def read_states(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed states of a data folder, repeats included, or the positions of a store folder."""
+    state = air_store_in(spark, folder)
+    return stored_positions(state) if state else read_table(spark, folder, "air_states")
+
+
+def read_positions(
+    spark: SparkSession, folder: str, select: Callable[[DataFrame], DataFrame] = located_states
+) -> DataFrame:
+    """The positions of a store folder as they are, or the distinct ones of a data folder.
+
+    ``select`` narrows them by aircraft or time, before any repeats are removed.
+    """
+    if state := air_store_in(spark, folder):
+        return select(stored_positions(state))
+    return distinct_positions(select(read_table(spark, folder, "air_states")))
+
+
+def read_aircraft(spark: SparkSession, folder: str, among: DataFrame | None = None) -> DataFrame:
+    """The aircraft of a store folder or a data folder, or only those ``among`` some rows."""
+    state = air_store_in(spark, folder)
+    rows = state.read(AIRCRAFT) if state else read_table(spark, folder, "air_states")
+    if among is not None:
+        wanted = among.select("icao24").distinct()
+        rows = lookup_join(rows, wanted, ["icao24"], "left_semi", spread_by="state_id")
+    return rows if state else latest_aircraft(rows)

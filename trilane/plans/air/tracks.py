@@ -11,20 +11,30 @@ from trilane.operators.joins import lookup_join
 from trilane.operators.ordered import KeyedOrder, previous, sum_before
 from trilane.operators.polygons import with_containing_areas
 from trilane.plans.air.geofence import Geofence, read_geofence
+from trilane.plans.air.routes import with_routes
 from trilane.plans.air.states import (
     POSITION_KEY,
     POSITION_VALUES,
     is_airborne,
-    latest_aircraft,
+    read_aircraft,
     read_positions,
 )
+from trilane.sources.flight_documents import read_flights
 from trilane.sources.lookups import read_borders
-from trilane.sources.tables import read_table
 
 # After a longer silence nothing is assumed about what the aircraft did in between.
 MAX_GAP_SECONDS = 30 * MINUTE
 MAX_SPEED_KMH = 1500.0
 POSITIONS_PER_PART = 1000
+STEP_KM = 10.0
+
+AIRCRAFT_DETAILS = (
+    "callsign",
+    "origin_country",
+    "departure_airport",
+    "arrival_airport",
+    "first_seen",
+)
 
 
 def leg_seconds() -> Column:
@@ -101,16 +111,39 @@ def flight_segments(positions: DataFrame) -> DataFrame:
 
 
 def country_traffic(positions: DataFrame, borders: DataFrame) -> DataFrame:
-    """Airborne traffic per country and UTC day; a leg counts where and when it ends."""
+    """Airborne traffic per country and UTC day; an impossible jump adds no distance or time.
+
+    A leg counts on the day it ends. It is cut into equal steps of at most ``STEP_KM``, each booked
+    to the country below its middle. Step 0 is the position itself.
+    """
+    step, n_steps = F.col("step"), F.col("n_steps")
+    way_back = (step - 0.5) / n_steps
+    east = F.pmod(F.col("previous.longitude") - F.col("longitude") + 180, 360) - 180
+    north = F.col("previous.latitude") - F.col("latitude")
+    middle = {
+        "longitude": F.pmod(F.col("longitude") + way_back * east + 180, 360) - 180,
+        "latitude": F.col("latitude") + way_back * north,
+    }
+    steps = (
+        flight_legs(positions, MAX_SPEED_KMH)
+        .withColumns({"km": leg_km(), "seconds": leg_seconds()})
+        .withColumn("n_steps", F.floor(F.col("km") / STEP_KM) + 1)
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.zeroifnull(n_steps))))
+        .withColumns({axis: F.coalesce(F.when(step > 0, at), axis) for axis, at in middle.items()})
+    )
+
+    def flown(measure: str) -> Column:
+        return F.zeroifnull(F.sum(F.when(step > 0, F.col(measure) / n_steps)))
+
     return (
-        with_containing_areas(flight_legs(positions), borders, "country_name", "state_id")
+        with_containing_areas(steps, borders, "country_name", "state_id")
         .withColumn("country_name", F.explode_outer("areas"))
         .groupBy("country_name", utc_day("observed_at").alias("observed_day"))
         .agg(
             F.count_distinct("icao24").alias("n_aircraft"),
-            F.count("*").alias("n_positions"),
-            F.zeroifnull(F.sum(leg_km())).alias("distance_km"),
-            (F.zeroifnull(F.sum(leg_seconds())) / HOUR).alias("flight_hours"),
+            F.count_if(step == 0).alias("n_positions"),
+            flown("km").alias("distance_km"),
+            (flown("seconds") / HOUR).alias("flight_hours"),
         )
     )
 
@@ -129,7 +162,7 @@ def trajectories(
     parts = numbered.groupBy(
         "icao24", (F.floor(F.col("earlier") / part_size) + 1).alias("part_no")
     ).agg(F.sort_array(F.collect_list(F.struct(*listed))).alias("points"))
-    described = aircraft.select("icao24", "callsign", "origin_country", "first_seen")
+    described = aircraft.select("icao24", *AIRCRAFT_DETAILS)
     return lookup_join(parts, described, ["icao24"], spread_by="part_no").select(
         *described.columns, "part_no", *(F.col("points")[name].alias(name) for name in listed)
     )
@@ -151,8 +184,11 @@ def air_flight_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def air_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every aircraft with its whole trajectory as aligned lists, 1000 positions to a row."""
-    aircraft = latest_aircraft(read_table(spark, data_dir, "air_states"))
+    """Every aircraft with its airports and its whole trajectory, 1000 positions to a row."""
+    aircraft = read_aircraft(spark, data_dir)
+    if "departure_airport" not in aircraft.columns:
+        flights = read_flights(spark, data_dir, optional=True)
+        aircraft = with_routes(aircraft, flights)
     return trajectories(aircraft, read_positions(spark, data_dir))
 
 

@@ -1,8 +1,10 @@
-"""What all incremental loads share: starting a table, and knowing how far a feed has been read."""
+"""What all incremental loads share: starting a table, and knowing which files have been read."""
 
 from __future__ import annotations
 
+import re
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,10 @@ from trilane.session import run_together
 from trilane.sources.store import Store, Table, Transaction
 from trilane.sources.tables import has_table, read_table
 
+# A file that was replaced under its name differs in one of the other two.
+_FILE_SCHEMA = "file_path STRING, file_size BIGINT, file_modification_time TIMESTAMP"
+_FILE_KEY = ("file_path", "file_size", "file_modification_time")
+
 
 def create_missing_tables(store: Store, data_dir: str, *tables: Table) -> None:
     """Create those tables that the store lacks, from their export in ``data_dir`` if it has one."""
@@ -28,16 +34,23 @@ def create_missing_tables(store: Store, data_dir: str, *tables: Table) -> None:
         run_together(spark, *(partial(create, changes, table) for table in missing))
 
 
-def take_unread(changes: Transaction, feed: DataFrame, arrival: str, note: str) -> DataFrame | None:
-    """The rows of a feed that came after those loaded so far, or ``None`` if there are none.
+def take_unread(changes: Transaction, feed: DataFrame, reader: str) -> DataFrame | None:
+    """The rows in those files of a feed that ``reader`` has not had, or ``None`` if there are none.
 
-    ``arrival`` is the feed's growing id. Its highest value is kept as ``note`` and so commits
-    together with the rows. The filter reaches the scan, which skips what was loaded before.
+    The files are listed in the table ``<reader>_files``, which commits together with their rows. So
+    they may land in any order, and the scan opens no other file. A file that has changed is read
+    again, which the load must allow for.
     """
-    loaded_up_to = changes.notes.get(note)
-    unread = feed if loaded_up_to is None else feed.where(F.col(arrival) > loaded_up_to)
-    newest = unread.agg(F.max(arrival)).first()[0]
-    if newest is None:
+    paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for uri in feed.inputFiles()]
+    if not paths:
+        return None
+    landed = changes.spark.read.format("binaryFile").load(paths).select("_metadata.*")
+    consumed = Table(f"{reader}_files", _FILE_SCHEMA, _FILE_KEY)
+    new = landed.select(*_FILE_KEY).join(changes.read(consumed), list(_FILE_KEY), "left_anti")
+    unread = new.toArrow()
+    if not len(unread):
         return None
-    changes.notes[note] = newest
-    return unread
+    changes.append(consumed, changes.spark.createDataFrame(unread).coalesce(1))
+    if len(unread) == len(paths):
+        return feed
+    return feed.where(F.col("_metadata.file_path").isin(unread["file_path"].to_pylist()))

@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trilane.operators.unions import row_counts
+from trilane.functions.geo import GERMAN_BOX, Box
+from trilane.operators.unions import row_counts, tagged_union
 from trilane.plans.air import dashboard as air_page
-from trilane.plans.air import ingest as air
+from trilane.plans.air import store as air
 from trilane.plans.air.airlines import read_airline_lookup
+from trilane.plans.air.ingest import load_landed_air
+from trilane.plans.air.routes import ROUTE_LOOKBACK_HOURS
 from trilane.plans.loading import create_missing_tables
 from trilane.plans.road import dashboard as road_page
 from trilane.plans.road import store as road
@@ -24,15 +29,38 @@ from trilane.sources.scratch import new_folder
 from trilane.sources.store import Snapshot, Store, Table, open_store
 
 
+@dataclass(frozen=True)
+class LoadOptions:
+    """How the loads treat their input. Without ``boxes``, all ship messages are loaded."""
+
+    lookback_hours: float = ROUTE_LOOKBACK_HOURS
+    keep_known_route: bool = False
+    refuse_repeats: bool = False
+    drop_untimed: bool = False
+    boxes: Sequence[Box] | None = None
+
+
 class Feed(NamedTuple):
     """A feed's main tables, its load, and the page that is built from its store."""
 
     tables: tuple[Table, ...]
-    load: Callable[[Store, str], object]
+    load: Callable[[Store, str, LoadOptions], None]
     page_name: str
     build_page: Callable[[Snapshot, str, Store], Snapshot]
 
 
+def _load_air(store: Store, data_dir: str, options: LoadOptions) -> None:
+    load_landed_air(store, data_dir, options.keep_known_route, options.lookback_hours)
+
+
+def _load_roads(store: Store, data_dir: str, options: LoadOptions) -> None:
+    load_landed_roads(store, data_dir, options.refuse_repeats)
+
+
+def _load_ships(store: Store, data_dir: str, options: LoadOptions) -> None:
+    load_landed_ships(store, data_dir, options.drop_untimed, options.boxes)
+
+
 def _build_air_page(state: Snapshot, data_dir: str, page: Store) -> Snapshot:
     return air_page.refresh_air_page(state, read_airline_lookup(state.spark, data_dir), page)
 
@@ -47,13 +75,11 @@ def _build_ship_page(state: Snapshot, data_dir: str, page: Store) -> Snapshot:
 
 FEEDS = {
     air.STORE_NAME: Feed(
-        (air.AIRCRAFT, air.POSITIONS), air.load_landed_air, air_page.PAGE_NAME, _build_air_page
-    ),
-    road.STORE_NAME: Feed(
-        road.ROAD_TABLES, load_landed_roads, road_page.PAGE_NAME, _build_road_page
+        (air.AIRCRAFT, air.POSITIONS), _load_air, air_page.PAGE_NAME, _build_air_page
     ),
+    road.STORE_NAME: Feed(road.ROAD_TABLES, _load_roads, road_page.PAGE_NAME, _build_road_page),
     ship.STORE_NAME: Feed(
-        (ship.REPORTS, ship.WEATHER), load_landed_ships, ship_page.PAGE_NAME, _build_ship_page
+        (ship.REPORTS, ship.WEATHER), _load_ships, ship_page.PAGE_NAME, _build_ship_page
     ),
 }
 
@@ -64,6 +90,11 @@ def all_feeds_load(
     store_dir: str | None = None,
     feeds: Sequence[str] = tuple(FEEDS),
     take_over: bool = False,
+    lookback_hours: float = ROUTE_LOOKBACK_HOURS,
+    keep_known_route: bool = False,
+    refuse_repeats: bool = False,
+    drop_untimed: bool = False,
+    boxes: Sequence[Box] | None = None,
 ) -> DataFrame:
     """Load what is new in each feed, and return every table's size before and after.
 
@@ -71,6 +102,7 @@ def all_feeds_load(
     the others finish before its error is raised, and the next call does only what is left.
     """
     store_dir = store_dir or new_folder(spark, "store")
+    options = LoadOptions(lookback_hours, keep_known_route, refuse_repeats, drop_untimed, boxes)
     before: dict[str, DataFrame] = {}
     after: dict[str, DataFrame] = {}
 
@@ -79,7 +111,7 @@ def all_feeds_load(
         with store.exclusive(take_over):
             create_missing_tables(store, data_dir, *feed.tables)
             before.update({table.name: store.read(table) for table in feed.tables})
-            feed.load(store, data_dir)
+            feed.load(store, data_dir, options)
             after.update({table.name: store.read(table) for table in feed.tables})
 
     run_together(spark, *(partial(load, name) for name in dict.fromkeys(feeds)))
@@ -102,6 +134,49 @@ def refresh_pages(
     return row_counts("data_set", data_sets, "n_rows")
 
 
+def shown_map_points(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Every point on the maps of the three stored pages."""
+    pages = {name: open_store(spark, store_dir, FEEDS[name].page_name).snapshot() for name in FEEDS}
+    ship_times = pages["ship"].read("candidates").select("mmsi", "reported_at").distinct()
+
+    def points(rows: DataFrame, object_id: str, label: str, shown_at: str) -> DataFrame:
+        as_text = F.col(object_id).cast("string")
+        chosen = rows.select(as_text, label, shown_at, "latitude", "longitude")
+        return chosen.toDF("object_id", "label", "shown_at", "latitude", "longitude")
+
+    aircraft, events = pages["air"].read("latest_positions"), pages["road"].read("map_rows")
+    markers = pages["ship"].read("map_points").join(ship_times, "mmsi")
+    maps = {
+        "air": points(aircraft, "icao24", "airline_name", "bucket_start"),
+        "road": points(events, "warning_id", "highway_name", "run_at"),
+        "ship": points(markers, "mmsi", "point_label", "reported_at"),
+    }
+    return tagged_union("page", maps)
+
+
+def feeds_to_pages_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    boxes: Sequence[Box] = (GERMAN_BOX,),
+    lookback_hours: float = ROUTE_LOOKBACK_HOURS,
+) -> DataFrame:
+    """Load all feeds, rebuild all pages from the store, and return what their maps show.
+
+    Each feed goes from its files to its page on its own, so one failure leaves the others current.
+    """
+    store_dir = store_dir or new_folder(spark, "store")
+
+    def refresh(name: str) -> None:
+        all_feeds_load(
+            spark, data_dir, store_dir, [name], lookback_hours=lookback_hours, boxes=boxes
+        )
+        refresh_pages(spark, data_dir, store_dir, [name])
+
+    run_together(spark, *(partial(refresh, name) for name in FEEDS))
+    return shown_map_points(spark, store_dir)
+
+
 def compact_stores(
     spark: SparkSession, store_dir: str, feeds: Sequence[str] = tuple(FEEDS)
 ) -> list[str]:

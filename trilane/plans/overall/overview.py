@@ -11,8 +11,8 @@ from trilane.functions.geo import GLOBE, grid_cell, point
 from trilane.functions.times import HOUR, slot_number, time_text
 from trilane.operators.unions import tagged_union
 from trilane.plans.air.states import located_states, read_positions
+from trilane.plans.overall.tables import read_tables
 from trilane.sources.scratch import checkpoint_measured
-from trilane.sources.tables import read_table
 
 ZOOM_LEVELS = (1, 4, 16)
 
@@ -64,20 +64,20 @@ def hourly_timeline(series: Mapping[str, DataFrame]) -> DataFrame:
 
 def traffic_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heat-map cells of air, road and ship traffic at three zoom levels."""
+    tables = read_tables(spark, data_dir, ["road_warnings", "ship_positions"])
     grids = {
         "air": density_grid(read_positions(spark, data_dir), "icao24"),
-        "road": density_grid(read_table(spark, data_dir, "road_warnings"), "warning_id"),
-        "ship": density_grid(read_table(spark, data_dir, "ship_positions"), "mmsi"),
+        "road": density_grid(tables["road_warnings"], "warning_id"),
+        "ship": density_grid(tables["ship_positions"], "mmsi"),
     }
     return tagged_union("traffic_mode", grids)
 
 
 def traffic_hourly_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aircraft, ships and road events on one gap-free hourly timeline with local time labels."""
-    states = located_states(read_table(spark, data_dir, "air_states"))
-    reports = read_table(spark, data_dir, "ship_positions")
-    runs = read_table(spark, data_dir, "road_runs")
-    sightings = read_table(spark, data_dir, "road_sightings").join(runs, "run_id")
+    names = ["air_states", "ship_positions", "road_runs", "road_sightings"]
+    states, reports, runs, sightings = read_tables(spark, data_dir, names).values()
+    states, sightings = located_states(states), sightings.join(runs, "run_id")
     return hourly_timeline(
         {
             "n_aircraft": distinct_per_hour(states, "observed_at", "icao24"),

@@ -11,8 +11,8 @@ from trilane.functions.times import DAY, HOUR, MINUTE, seconds_between, slot_num
 from trilane.operators.constraints import field_profile, orphans, repeated_keys
 from trilane.operators.ranking import over_time_slots
 from trilane.operators.unions import tagged_union
+from trilane.plans.overall.tables import read_tables
 from trilane.plans.road.store import RoadTables
-from trilane.sources.lookups import read_airlines
 from trilane.sources.ship_messages import POSITION, is_kind, parse_messages
 from trilane.sources.tables import read_for_parsing, read_table
 
@@ -107,13 +107,12 @@ def latency(deliveries: DataFrame, happened: str, arrived: str) -> DataFrame:
 
 def key_uniqueness_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated values of the keys that the loads and joins assume to be unique."""
-    tables = {"airlines": read_airlines(spark, data_dir)}
-    tables |= {name: read_table(spark, data_dir, name) for name in ASSUMED_KEYS.keys() - tables}
+    tables = read_tables(spark, data_dir, ASSUMED_KEYS)
     # The ship page matches weather by name, so two spellings of one name are a repeat.
     tables["destination_weather"] = tables["destination_weather"].withColumn(
         "destination", place_name("destination")
     )
-    found = {name: key_violations(tables[name], key) for name, key in ASSUMED_KEYS.items()}
+    found = {name: key_violations(rows, ASSUMED_KEYS[name]) for name, rows in tables.items()}
     return tagged_union("table_name", found).select(
         "table_name", *_KEY_COLUMN_BY_TYPE.values(), "n_rows"
     )
@@ -126,10 +125,8 @@ def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def required_field_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null, blank and out-of-range values in the columns that the loads and pages depend on."""
-    found = {
-        name: field_findings(read_table(spark, data_dir, name), columns)
-        for name, columns in REQUIRED_FIELDS.items()
-    }
+    tables = read_tables(spark, data_dir, REQUIRED_FIELDS)
+    found = {name: field_findings(rows, REQUIRED_FIELDS[name]) for name, rows in tables.items()}
     return tagged_union("table_name", found)
 
 

@@ -98,7 +98,7 @@ def road_dashboard_refresh(
 ) -> DataFrame:
     """Rebuild the road page and return its map rows: the events of the newest run."""
     page = open_store(spark, store_dir, PAGE_NAME)
-    return refresh_road_page(RoadTables.read(spark, data_dir), page).read("map_rows")
+    return refresh_road_page(RoadTables.read(spark, data_dir, store_dir), page).read("map_rows")
 
 
 def road_event_table(spark: SparkSession, data_dir: str) -> DataFrame:

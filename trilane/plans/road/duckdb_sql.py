@@ -218,3 +218,21 @@ UNION ALL SELECT 'road_warnings', highway_id, NULL, warning_id
 UNION ALL SELECT 'road_sightings', NULL, run_id, warning_id
     FROM road_sightings ANTI JOIN gone_runs USING (run_id)
     ANTI JOIN gone_warnings USING (warning_id)"""
+
+ROAD_WARNINGS_AT_ROADWORKS = f"""
+WITH listed AS (
+    SELECT DISTINCT warning_id, highway_id, event_type, latitude, longitude, run_at
+    FROM road_sightings JOIN road_runs USING (run_id) JOIN road_warnings USING (warning_id)
+),
+appeared AS (
+    FROM listed WHERE event_type = 'Warnung'
+    QUALIFY run_at = min(run_at) OVER (PARTITION BY warning_id)
+),
+near AS (
+    SELECT w.*, r.warning_id AS site, {km("w.", "r.")} AS km
+    FROM appeared w LEFT JOIN listed r ON r.event_type = 'Baustelle'
+        AND r.highway_id = w.highway_id AND r.run_at = w.run_at AND {km("w.", "r.")} <= 2
+)
+SELECT warning_id, highway_id, run_at AS appeared_at, count(site) AS n_roadworks,
+    first(site ORDER BY km, site) AS roadworks_id, min(km) AS distance_km
+FROM near GROUP BY ALL"""

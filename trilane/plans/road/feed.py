@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trilane.functions.text import restore_line_breaks
 from trilane.operators.keyed import first_per_key
 from trilane.operators.ordered import KeyedOrder, following
+from trilane.plans.road.store import WARNINGS, read_road_tables
 from trilane.sources.road_documents import (
     CONTENT_COLUMNS,
     DELIVERY_ORDER,
@@ -147,9 +148,11 @@ def road_run_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_runs(read_for_parsing(spark, data_dir, "api_responses"))
 
 
-def road_event_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def road_event_revisions(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """How road events changed in the feed, and which stored warnings are out of date."""
-    warnings = read_table(spark, data_dir, "road_warnings")
+    (warnings,) = read_road_tables(spark, data_dir, WARNINGS, store_dir=store_dir)
     return event_revisions(_read_events(spark, data_dir), warnings)
 
 

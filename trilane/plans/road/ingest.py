@@ -16,6 +16,7 @@ from trilane.plans.road.store import (
     RUNS,
     SIGHTINGS,
     STORE_NAME,
+    WARNING_ORIGINS,
     WARNINGS,
     RoadTables,
 )
@@ -28,7 +29,7 @@ from trilane.sources.road_documents import (
     has_failed,
     parse_documents,
 )
-from trilane.sources.scratch import checkpoint
+from trilane.sources.scratch import checkpoint, checkpoint_measured
 from trilane.sources.store import Store, Table, Transaction, open_store
 from trilane.sources.tables import read_for_parsing, read_table
 
@@ -71,14 +72,37 @@ def named_roads(documents: DataFrame) -> DataFrame:
     return documents.where("readable").select(names.alias("highway_name"))
 
 
+def store_warnings(changes: Transaction, accepted: DataFrame, highways: DataFrame) -> None:
+    """Add each new warning as its first event has it.
+
+    A stored warning changes in one case only: an earlier response with it has landed late.
+    """
+    first = first_per_key(accepted, ["warning_id"], *DELIVERY_ORDER).join(highways, "highway_name")
+    earliest = accepted.groupBy("warning_id").agg(F.min("response_id").alias("response_id"))
+    if changes.folders(WARNING_ORIGINS.name):
+        origins = changes.met_again(WARNING_ORIGINS, accepted).toDF("warning_id", "origin")
+        overtaken, found = checkpoint_measured(
+            earliest.join(origins, "warning_id").where("response_id < origin"), rows=F.count("*")
+        )
+        if found["rows"]:
+            changes.upsert(WARNINGS, first.join(overtaken, "warning_id", "left_semi"))
+            changes.upsert(WARNING_ORIGINS, overtaken)
+    known = changes.met_again(WARNINGS, accepted)
+    run_together(
+        changes.spark,
+        lambda: changes.append(WARNINGS, first.join(known, "warning_id", "left_anti")),
+        lambda: changes.append(WARNING_ORIGINS, earliest.join(known, "warning_id", "left_anti")),
+    )
+
+
 def load_roads(store: Store, responses: DataFrame, refuse_repeats: bool = False) -> None:
-    """Load the road responses that the store has not seen, parents first, in one commit.
+    """Load the files of ``responses`` that the store has not seen, parents first, in one commit.
 
-    Stored warnings never change. Failed responses and incomplete events go to quarantine tables.
-    An event that a run lists twice is sighted once, or fails the load with ``refuse_repeats``.
+    Failed responses and incomplete events go to quarantine tables. An event that a run lists twice
+    is sighted once, or fails the load with ``refuse_repeats``.
     """
     with store.transaction() as changes:
-        unread = take_unread(changes, responses, "response_id", "responses_loaded_up_to")
+        unread = take_unread(changes, responses, "responses")
         if unread is None:
             return
         documents = parse_documents(unread).withColumns(
@@ -93,19 +117,18 @@ def load_roads(store: Store, responses: DataFrame, refuse_repeats: bool = False)
             store.spark,
             lambda: register_highways(changes, named_roads(parsed)),
             lambda: register_runs(changes, parsed.select("run_at")),
-            lambda: changes.append(FAILED_RESPONSES, parsed.where("failed")),
-            lambda: changes.append(REJECTED_EVENTS, rejected),
+            lambda: changes.insert_absent(FAILED_RESPONSES, parsed.where("failed")),
+            lambda: changes.insert_absent(REJECTED_EVENTS, rejected),
         )
-        as_first_delivered = first_per_key(accepted, ["warning_id"], *DELIVERY_ORDER)
-        changes.insert_absent(WARNINGS, as_first_delivered.join(highways, "highway_name"))
+        store_warnings(changes, accepted, highways)
         sighted = accepted.select("warning_id", "run_at").distinct()
         changes.insert_absent(SIGHTINGS, sighted.join(runs, "run_at"))
 
 
-def load_landed_roads(store: Store, data_dir: str) -> None:
+def load_landed_roads(store: Store, data_dir: str, refuse_repeats: bool = False) -> None:
     """Run the road load on a data folder."""
     create_missing_tables(store, data_dir, *ROAD_TABLES)
-    load_roads(store, read_for_parsing(store.spark, data_dir, "api_responses"))
+    load_roads(store, read_for_parsing(store.spark, data_dir, "api_responses"), refuse_repeats)
 
 
 def warning_register(roads: RoadTables) -> DataFrame:
@@ -127,10 +150,12 @@ def warning_register(roads: RoadTables) -> DataFrame:
     )
 
 
-def road_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def road_ingest(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, refuse_repeats: bool = False
+) -> DataFrame:
     """Load road lists, warnings and roadworks, and return every stored warning."""
     store = open_store(spark, store_dir, STORE_NAME)
-    load_landed_roads(store, data_dir)
+    load_landed_roads(store, data_dir, refuse_repeats)
     return warning_register(RoadTables.stored(store.snapshot()))
 
 

@@ -7,8 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trilane.sources.store import Snapshot, Table, open_store
-from trilane.sources.tables import SCHEMAS, read_table
+from trilane.sources.store import Snapshot, Table, current_state, read_current
+from trilane.sources.tables import SCHEMAS
 
 STORE_NAME = "road"
 RUN_IDS_PER_PARTITION = 144
@@ -26,12 +26,17 @@ SIGHTINGS = Table(
 )
 ROAD_TABLES = (HIGHWAYS, RUNS, WARNINGS, SIGHTINGS)
 
-FAILED_RESPONSES = Table("failed_responses", SCHEMAS["api_responses"])
+FAILED_RESPONSES = Table("failed_responses", SCHEMAS["api_responses"], key=("response_id",))
 REJECTED_EVENTS = Table(
     "rejected_events",
     """response_id BIGINT, event_index INT, run_at TIMESTAMP, highway_name STRING,
     event_type STRING, warning_id STRING, title STRING, description STRING, latitude DOUBLE,
     longitude DOUBLE""",
+    key=("response_id", "event_index"),
+)
+# The response that each loaded warning was taken from.
+WARNING_ORIGINS = Table(
+    "warning_origins", "warning_id STRING, response_id BIGINT", key=("warning_id",)
 )
 
 
@@ -49,14 +54,14 @@ class RoadTables(NamedTuple):
         return cls(*(state.read(table) for table in ROAD_TABLES))
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> RoadTables:
-        """The tables of a store folder, or their exports in a data folder."""
-        return cls(*read_road_tables(spark, folder, *ROAD_TABLES))
+    def read(cls, spark: SparkSession, data_dir: str, store_dir: str | None = None) -> RoadTables:
+        """The tables as ``read_road_tables`` finds them."""
+        return cls(*read_road_tables(spark, data_dir, *ROAD_TABLES, store_dir=store_dir))
 
 
-def read_road_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
-    """Some road tables, from one commit of a store folder or from the exports in a data folder."""
-    state = open_store(spark, folder, STORE_NAME).snapshot()
-    if state.version:
-        return [state.read(table) for table in tables]
-    return [read_table(spark, folder, table.name) for table in tables]
+def read_road_tables(
+    spark: SparkSession, data_dir: str, *tables: Table, store_dir: str | None = None
+) -> list[DataFrame]:
+    """Some road tables, from one commit of the store in either folder, or else their exports."""
+    state = current_state(spark, STORE_NAME, data_dir, store_dir)
+    return [read_current(state, table, data_dir) for table in tables]

@@ -96,7 +96,10 @@ def map_points(candidates: DataFrame) -> DataFrame:
 
 def weather_cards(weather: DataFrame) -> DataFrame:
     """The display texts of each stored weather row; an unreadable document shows as no weather."""
-    parsed = with_document(weather, numbers_as_text("weather"), "current: MAP<STRING, STRING>")
+    schema = "current: MAP<STRING, STRING>"
+    quoted = F.when(F.col("document").isNotNull(), numbers_as_text("weather"))
+    checked = with_document(weather, "weather", schema).withColumn("weather", quoted)
+    parsed = with_document(checked.drop("document"), "weather", schema)
     current = F.col("document.current")
     has_weather = F.coalesce(F.size(current) > 0, F.lit(False))
     texts = {
@@ -134,8 +137,8 @@ def ship_dashboard_refresh(
 ) -> DataFrame:
     """Rebuild the ship page and return its candidates: last known position with weather."""
     return refresh_ship_page(
-        read_ship_positions(spark, data_dir),
-        read_weather(spark, data_dir),
+        read_ship_positions(spark, data_dir, store_dir),
+        read_weather(spark, data_dir, store_dir),
         open_store(spark, store_dir, PAGE_NAME),
     ).read("candidates")
 

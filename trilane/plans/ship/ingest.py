@@ -1,20 +1,17 @@
-"""The ship loads: lenient, in strict half-hour runs, and the destination backfill."""
+"""The ship load, and the destination backfill."""
 
 from __future__ import annotations
 
 import logging
-from datetime import UTC, datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trilane.functions.times import MINUTE, slot_start
-from trilane.operators.joins import lookup_join
-from trilane.operators.ranking import over_time_slots
+from trilane.functions.geo import Box
 from trilane.plans.loading import create_missing_tables, take_unread
 from trilane.plans.ship.store import (
     CORRECTIONS,
-    REPORT_KEY,
     REPORTS,
     STORE_NAME,
     WEATHER_NOTE,
@@ -23,13 +20,11 @@ from trilane.plans.ship.store import (
     stored_positions,
     with_corrections,
 )
-from trilane.session import run_together
 from trilane.sources.scratch import checkpoint
 from trilane.sources.ship_messages import (
-    BROKEN,
-    CORRECTION,
     POSITION,
     is_kind,
+    is_subscribed,
     parse_corrections,
     parse_messages,
 )
@@ -38,14 +33,6 @@ from trilane.sources.tables import read_for_parsing
 
 log = logging.getLogger(__name__)
 
-RUN_SECONDS = 30 * MINUTE
-
-RUN_LOG = Table(
-    "ship_runs",
-    """run_start TIMESTAMP, n_messages BIGINT, succeeded BOOLEAN, n_upserts BIGINT,
-    n_corrections BIGINT, n_stored BIGINT""",
-    key=("run_start",),
-)
 BACKFILL_LOG = Table(
     "destination_changes",
     """mmsi BIGINT, reported_at TIMESTAMP, old_destination STRING, new_destination STRING,
@@ -53,17 +40,25 @@ BACKFILL_LOG = Table(
 )
 
 
-def load_ships(store: Store, messages: DataFrame, drop_untimed: bool = False) -> int:
-    """Load the messages that the store has not seen, in one commit.
+def load_ships(
+    store: Store,
+    messages: DataFrame,
+    drop_untimed: bool = False,
+    boxes: Sequence[Box] | None = None,
+) -> int:
+    """Load the files of ``messages`` that the store has not seen, in one commit.
 
     Returns the number of position messages written. A position without a readable time is stored
-    at its time of arrival, or left out with ``drop_untimed``.
+    at its time of arrival, or left out with ``drop_untimed``. With ``boxes``, only the messages
+    that a subscription to them delivers are loaded.
     """
     with store.transaction() as changes:
-        unread = take_unread(changes, messages, "message_id", "messages_loaded_up_to")
+        unread = take_unread(changes, messages, "messages")
         if unread is None:
             return 0
         parsed = parse_messages(unread)
+        if boxes is not None:
+            parsed = parsed.where(is_subscribed(boxes))
         if drop_untimed:
             parsed = parsed.where(~(is_kind(POSITION) & F.col("time_fallback")))
         n_positions = apply_messages(changes, checkpoint(parsed))
@@ -71,70 +66,10 @@ def load_ships(store: Store, messages: DataFrame, drop_untimed: bool = False) ->
     return n_positions
 
 
-def run_log(parsed: DataFrame, sound: DataFrame, stored: DataFrame) -> DataFrame:
-    """What each run of messages does to the table ``stored``, for all runs at once.
-
-    ``sound`` holds the messages of the successful runs. A report enlarges the table in the first
-    of them that carries its key.
-    """
-    succeeded = F.count_if(is_kind(BROKEN)) == 0
-    runs = (
-        parsed.select("message_id", "run_start", "kind")
-        .distinct()
-        .groupBy("run_start")
-        .agg(
-            F.count("*").alias("n_messages"),
-            succeeded.alias("succeeded"),
-            F.when(succeeded, F.count_if(is_kind(POSITION))).otherwise(0).alias("n_upserts"),
-            F.when(succeeded, F.count_if(is_kind(CORRECTION))).otherwise(0).alias("n_corrections"),
-        )
-    )
-    growth = (
-        sound.where(is_kind(POSITION))
-        .groupBy(*REPORT_KEY)
-        .agg(F.min("run_start").alias("run_start"))
-        .join(stored, list(REPORT_KEY), "left_anti")
-        .groupBy("run_start")
-        .agg(F.count("*").alias("n_added"))
-    )
-    added_so_far = F.sum(F.zeroifnull("n_added")).over(over_time_slots("run_start"))
-    return (
-        runs.join(growth, "run_start", "left")
-        .withColumn("n_added", added_so_far)
-        .withColumn("n_stored", F.col("n_added") + stored.agg(F.count("*")).scalar())
-        .drop("n_added")
-    )
-
-
-def load_strict_runs(store: Store, messages: DataFrame, until: datetime | None = None) -> None:
-    """Load the runs after the last logged one; a run with an unreadable message changes nothing.
-
-    Positions and log commit together. A run is judged once, so while messages are still coming
-    in, pass the present as ``until`` to leave out the run that has not ended.
-    """
-    with store.transaction() as changes:
-        logged = changes.read(RUN_LOG).agg(F.max(F.unix_seconds("run_start"))).first()[0]
-        received = F.col("received_at")
-        if logged is not None:
-            messages = messages.where(received >= F.timestamp_seconds(F.lit(logged + RUN_SECONDS)))
-        if until is not None:
-            messages = messages.where(received < slot_start(F.lit(until), RUN_SECONDS))
-        run_start = slot_start(received, RUN_SECONDS)
-        parsed = checkpoint(parse_messages(messages).withColumn("run_start", run_start))
-        failed = parsed.where(is_kind(BROKEN)).select("run_start").distinct()
-        sound = lookup_join(parsed, failed, ["run_start"], "left_anti", spread_by="message_id")
-        entries = run_log(parsed, sound, changes.read(REPORTS))
-        run_together(
-            store.spark,
-            lambda: changes.append(RUN_LOG, entries),
-            lambda: apply_messages(changes, sound),
-        )
-
-
 def backfill_destinations(store: Store, messages: DataFrame | None = None) -> DataFrame:
     """Write the stored corrections, and those among ``messages``, through to the reports.
 
-    Only days with a changed row are rewritten. Returns the changes, which are logged as well.
+    Only partitions with a changed row are rewritten. Returns the changes, which are logged too.
     """
     with store.transaction() as changes:
         if messages is not None:
@@ -147,39 +82,35 @@ def backfill_destinations(store: Store, messages: DataFrame | None = None) -> Da
         changed = changes.append(
             BACKFILL_LOG, differing.withColumnRenamed("destination", "new_destination")
         )
-        if days := REPORTS.partitions_of(changed):
-            corrected = with_corrections(changes.read(REPORTS, days), corrections)
-            changes.replace(REPORTS, corrected, days)
+        if periods := REPORTS.partitions_of(changed):
+            corrected = with_corrections(changes.read(REPORTS, periods), corrections)
+            changes.replace(REPORTS, corrected, periods)
     return changed
 
 
-def _open_with_positions(spark: SparkSession, data_dir: str, store_dir: str | None) -> Store:
+def open_with_positions(spark: SparkSession, data_dir: str, store_dir: str | None) -> Store:
+    """The ship store, which starts from the exported positions if it has none."""
     store = open_store(spark, store_dir, STORE_NAME)
     create_missing_tables(store, data_dir, REPORTS)
     return store
 
 
-def ship_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def ship_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    drop_untimed: bool = False,
+    boxes: Sequence[Box] | None = None,
+) -> DataFrame:
     """Merge the vessel messages into the positions table and return that table."""
-    store = _open_with_positions(spark, data_dir, store_dir)
-    load_ships(store, read_for_parsing(spark, data_dir, "ship_messages"))
+    store = open_with_positions(spark, data_dir, store_dir)
+    load_ships(store, read_for_parsing(spark, data_dir, "ship_messages"), drop_untimed, boxes)
     return stored_positions(store.snapshot())
 
 
-def ship_run_commits(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Load the vessel messages in all-or-nothing half-hour runs and return the run log.
-
-    With a store that is kept, the run that has not ended yet is left for the next call.
-    """
-    store = _open_with_positions(spark, data_dir, store_dir)
-    until = datetime.now(UTC) if store_dir else None
-    load_strict_runs(store, read_for_parsing(spark, data_dir, "ship_messages"), until)
-    return store.read(RUN_LOG)
-
-
 def ship_destination_backfill(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Write each ship's last announced destination into its history and list the changed rows."""
-    store = _open_with_positions(spark, data_dir, store_dir)
+    store = open_with_positions(spark, data_dir, store_dir)
     return backfill_destinations(store, read_for_parsing(spark, data_dir, "ship_messages"))

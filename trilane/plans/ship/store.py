@@ -17,23 +17,31 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trilane.functions.times import utc_day
+from trilane.functions.times import HOUR, slot_start, time_text
 from trilane.operators.joins import lookup_join
 from trilane.operators.keyed import merge_per_key
 from trilane.session import run_together
 from trilane.sources.ship_messages import BROKEN, CORRECTION, POSITION, is_kind
-from trilane.sources.store import Snapshot, Table, Transaction, open_store
-from trilane.sources.tables import SCHEMAS, read_table
+from trilane.sources.store import Snapshot, Table, Transaction, current_state, read_current
+from trilane.sources.tables import SCHEMAS
 
 STORE_NAME = "ship"
 REPORT_KEY = ("mmsi", "reported_at")
 
+# A report that comes again rewrites the file it is in, which spans no more than this.
+REPORT_PARTITION_SECONDS = 6 * HOUR
+
+
+def _report_period() -> Column:
+    return time_text(slot_start("reported_at", REPORT_PARTITION_SECONDS), "yyyy-MM-dd'T'HH", "UTC")
+
+
 # The two ids name the first and last message for the row; imported rows have neither.
 REPORTS = Table(
     "ship_positions",
     f"{SCHEMAS['ship_positions']}, created_by BIGINT, written_by BIGINT",
     key=REPORT_KEY,
-    partition=partial(utc_day, "reported_at"),
+    partition=_report_period,
 )
 CORRECTIONS = Table(
     "ship_corrections", "mmsi BIGINT, message_id BIGINT, destination STRING", key=("mmsi",)
@@ -41,8 +49,8 @@ CORRECTIONS = Table(
 UNREADABLE_MESSAGES = Table("unreadable_messages", SCHEMAS["ship_messages"], key=("message_id",))
 WEATHER = Table("destination_weather", SCHEMAS["destination_weather"], key=("destination",))
 
-# The last response that the weather reflects. Whatever may change a destination withdraws it.
-WEATHER_NOTE = "weather_current_up_to"
+# Says that the weather covers all destinations. Whatever may change one of them withdraws it.
+WEATHER_NOTE = "weather_is_current"
 
 _BEFORE_ALL_MESSAGES = -(2**63)
 
@@ -110,13 +118,14 @@ def stored_positions(state: Snapshot) -> DataFrame:
     return corrected.drop("created_by", "written_by", "message_id", "old_destination")
 
 
-def read_ship_positions(spark: SparkSession, folder: str) -> DataFrame:
-    """The positions table of a store folder, or its export in a data folder."""
-    state = open_store(spark, folder, STORE_NAME).snapshot()
-    return stored_positions(state) if state.version else read_table(spark, folder, REPORTS.name)
+def read_ship_positions(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """The positions table of the store in either folder, or else its export."""
+    state = current_state(spark, STORE_NAME, data_dir, store_dir)
+    return read_current(state, REPORTS, data_dir, stored_positions)
 
 
-def read_weather(spark: SparkSession, folder: str) -> DataFrame:
-    """The weather table of a store folder, or its export in a data folder."""
-    state = open_store(spark, folder, STORE_NAME).snapshot()
-    return state.read(WEATHER) if state.version else read_table(spark, folder, WEATHER.name)
+def read_weather(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The weather table of the store in either folder, or else its export."""
+    return read_current(current_state(spark, STORE_NAME, data_dir, store_dir), WEATHER, data_dir)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trilane.functions.destinations import announced_name, is_known, place_name
 from trilane.functions.documents import json_object
+from trilane.functions.geo import Box
 from trilane.functions.text import strip_white_space
 from trilane.functions.times import iso_text
 from trilane.operators.joins import lookup_join
@@ -18,6 +20,7 @@ from trilane.operators.unions import tagged_union
 from trilane.plans.loading import create_missing_tables, take_unread
 from trilane.plans.ship.ingest import load_ships
 from trilane.plans.ship.store import (
+    CORRECTIONS,
     REPORTS,
     STORE_NAME,
     WEATHER,
@@ -25,10 +28,11 @@ from trilane.plans.ship.store import (
     read_ship_positions,
     read_weather,
     stored_positions,
+    with_corrections,
 )
 from trilane.sources.scratch import checkpoint, checkpoint_measured
-from trilane.sources.store import Store, Transaction, open_store
-from trilane.sources.tables import read_for_parsing, read_table
+from trilane.sources.store import Store, Table, Transaction, open_store
+from trilane.sources.tables import SCHEMAS, read_for_parsing, read_table
 from trilane.sources.weather_documents import (
     current_conditions,
     resolved_places,
@@ -39,6 +43,13 @@ log = logging.getLogger(__name__)
 
 PROVIDER = "open-meteo"
 QUEUE_LENGTH = 50
+LOOKUP_SERVICES = ("geocode", "weather")
+
+NEWEST_ANSWERS = Table("newest_answers", SCHEMAS["api_responses"], key=("service", "request_key"))
+NAMED_DESTINATIONS = Table(
+    "named_destinations",
+    "mmsi BIGINT, destination STRING, written_by BIGINT, reported_at TIMESTAMP",
+)
 
 
 def newest_weather(weather: DataFrame) -> DataFrame:
@@ -115,19 +126,58 @@ def weather_coverage(destinations: DataFrame, written: DataFrame, weather: DataF
     )
 
 
-def _load_landed_messages(store: Store, data_dir: str) -> None:
+def _load_landed_messages(
+    store: Store, data_dir: str, drop_untimed: bool, boxes: Sequence[Box] | None
+) -> None:
     create_missing_tables(store, data_dir, REPORTS, WEATHER)
-    load_ships(store, read_for_parsing(store.spark, data_dir, "ship_messages"))
+    load_ships(store, read_for_parsing(store.spark, data_dir, "ship_messages"), drop_untimed, boxes)
 
 
-def load_landed_ships(store: Store, data_dir: str) -> None:
-    """Run what is left of the ship job: load new messages, then refresh outdated weather."""
-    _load_landed_messages(store, data_dir)
+def load_landed_ships(
+    store: Store, data_dir: str, drop_untimed: bool = False, boxes: Sequence[Box] | None = None
+) -> None:
+    """Run what is left of the ship job: load new messages, then refresh outdated weather.
+
+    The refresh reads only the answers and reports that are new. What it needs of the earlier ones
+    it keeps in two small tables.
+    """
+    _load_landed_messages(store, data_dir, drop_untimed, boxes)
     responses = read_table(store.spark, data_dir, "api_responses")
     with store.transaction() as changes:
-        if take_unread(changes, responses, "response_id", WEATHER_NOTE) is not None:
-            destinations = stored_positions(changes).select("destination").distinct()
-            refresh_weather(changes, destinations, responses)
+        unread = take_unread(changes, responses, "answers")
+        if unread is not None:
+            answers = unread.where(F.col("service").isin(*LOOKUP_SERVICES))
+            changes.upsert(NEWEST_ANSWERS, answers, _merge_answers)
+        if unread is not None or WEATHER_NOTE not in changes.notes:
+            refresh_weather(changes, _current_destinations(changes), changes.read(NEWEST_ANSWERS))
+            changes.notes[WEATHER_NOTE] = True
+
+
+def _merge_answers(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    return first_per_key(stored.unionByName(arrived), NEWEST_ANSWERS.key, F.desc("response_id"))
+
+
+def _current_destinations(changes: Transaction) -> DataFrame:
+    """The destinations of the corrected positions, and any of reports that were since replaced.
+
+    Of a ship's reports with one destination, the first and the last written stand for all: a
+    correction overrides some of them if it overrides the first, and all if also the last.
+    """
+
+    def first_and_last(stored: DataFrame, reports: DataFrame) -> DataFrame:
+        writing = F.struct("written_by", "reported_at")
+        return (
+            stored.unionByName(reports.select(stored.columns))
+            .groupBy("mmsi", "destination")
+            .agg(F.array_distinct(F.array(F.min(writing), F.max(writing))).alias("ends"))
+            .select("mmsi", "destination", F.inline("ends"))
+        )
+
+    unread = take_unread(changes, changes.read(REPORTS), "destinations")
+    if unread is not None:
+        changes.upsert(NAMED_DESTINATIONS, unread, first_and_last)
+    corrected = with_corrections(changes.read(NAMED_DESTINATIONS), changes.read(CORRECTIONS))
+    return corrected.select("destination").distinct()
 
 
 def refresh_queues(positions: DataFrame, weather: DataFrame, length: int) -> DataFrame:
@@ -157,21 +207,25 @@ def destination_weather_refresh(
     """Resolve every known destination to a place and its weather, and return the weather table."""
     store = open_store(spark, store_dir, STORE_NAME)
     create_missing_tables(store, data_dir, WEATHER)
-    destinations = read_ship_positions(spark, data_dir).select("destination").distinct()
+    destinations = read_ship_positions(spark, data_dir, store_dir).select("destination").distinct()
     with store.transaction() as changes:
         refresh_weather(changes, destinations, read_table(spark, data_dir, "api_responses"))
     return with_weather_readings(store.read(WEATHER)).drop("wind_speed_10m")
 
 
 def ship_ingest_with_weather(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    drop_untimed: bool = False,
+    boxes: Sequence[Box] | None = None,
 ) -> DataFrame:
     """Load the vessel messages, then refresh the weather for the destinations they leave.
 
     The positions commit first, so they stay if the refresh fails.
     """
     store = open_store(spark, store_dir, STORE_NAME)
-    _load_landed_messages(store, data_dir)
+    _load_landed_messages(store, data_dir, drop_untimed, boxes)
     responses = read_table(spark, data_dir, "api_responses")
     with store.transaction() as changes:
         destinations = checkpoint(destination_traffic(stored_positions(changes)))

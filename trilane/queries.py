@@ -1,6 +1,7 @@
 """Every named query of the library. Each takes ``(spark, data_dir)`` and returns a DataFrame."""
 
 from trilane.plans.air.airlines import airline_country_shares, airline_top_shares
+from trilane.plans.air.airports import airport_locations
 from trilane.plans.air.callsigns import aircraft_callsign_history
 from trilane.plans.air.corridors import air_corridor_discovery
 from trilane.plans.air.counts import air_count_change, air_count_headline, air_count_series
@@ -9,6 +10,7 @@ from trilane.plans.air.estimates import air_altitude_quantiles, air_distinct_est
 from trilane.plans.air.forecast import air_count_forecast
 from trilane.plans.air.geofence import air_country_assignment, air_run_validation
 from trilane.plans.air.ingest import air_aircraft_upsert, air_ingest
+from trilane.plans.air.logbook import air_logbook_refresh
 from trilane.plans.air.maps import air_altitude_map_points, air_latest_positions, air_map_sample
 from trilane.plans.air.network import airport_connections, airport_importance
 from trilane.plans.air.phases import air_flight_phase_clusters
@@ -21,7 +23,8 @@ from trilane.plans.air.tracks import (
     air_position_jumps,
     air_trajectories,
 )
-from trilane.plans.overall.feeds import all_feeds_load
+from trilane.plans.overall.audit import store_integrity_audit
+from trilane.plans.overall.feeds import all_feeds_load, feeds_to_pages_refresh
 from trilane.plans.overall.overview import traffic_density_grid, traffic_hourly_overview
 from trilane.plans.overall.quality import (
     feed_latency,
@@ -52,6 +55,7 @@ from trilane.plans.road.history import (
 from trilane.plans.road.hotspots import road_hotspot_clusters
 from trilane.plans.road.ingest import highway_key_assignment, road_ingest
 from trilane.plans.road.retention import road_cascade_delete
+from trilane.plans.road.roadworks import road_warnings_at_roadworks
 from trilane.plans.ship.anomalies import ship_track_anomalies
 from trilane.plans.ship.dashboard import (
     destination_weather_cards,
@@ -65,7 +69,7 @@ from trilane.plans.ship.destinations import (
     destination_inbound_summary,
     ship_arrival_estimates,
 )
-from trilane.plans.ship.ingest import ship_destination_backfill, ship_ingest, ship_run_commits
+from trilane.plans.ship.ingest import ship_destination_backfill, ship_ingest
 from trilane.plans.ship.messages import (
     destination_heavy_hitters,
     ship_destination_as_of,
@@ -73,6 +77,7 @@ from trilane.plans.ship.messages import (
     ship_message_dispatch,
 )
 from trilane.plans.ship.models import ship_destination_model, ship_status_model
+from trilane.plans.ship.runs import ship_run_commits
 from trilane.plans.ship.tracks import ship_daily_distance, ship_stops, ship_track_simplify
 from trilane.plans.ship.waters import ship_close_encounters, ship_mooring_areas, ship_port_calls
 from trilane.plans.ship.weather import (
@@ -94,96 +99,4 @@ from trilane.streaming.ship import (
     ship_subscription_stream,
 )
 
-__all__ = [
-    "air_aircraft_upsert",
-    "air_altitude_map_points",
-    "air_altitude_quantiles",
-    "air_border_crossings",
-    "air_corridor_discovery",
-    "air_count_change",
-    "air_count_forecast",
-    "air_count_headline",
-    "air_count_series",
-    "air_count_stream",
-    "air_count_watermark_stream",
-    "air_country_assignment",
-    "air_country_traffic",
-    "air_dashboard_refresh",
-    "air_distinct_estimates",
-    "air_emergency_stream",
-    "air_flight_phase_clusters",
-    "air_flight_segments",
-    "air_ingest",
-    "air_latest_positions",
-    "air_live_map_stream",
-    "air_map_sample",
-    "air_nearest_traffic",
-    "air_position_jumps",
-    "air_positions_stream",
-    "air_positions_to_flights",
-    "air_route_flows",
-    "air_route_lookup",
-    "air_run_validation",
-    "air_trajectories",
-    "aircraft_callsign_history",
-    "airline_country_shares",
-    "airline_top_shares",
-    "airport_connections",
-    "airport_importance",
-    "all_feeds_load",
-    "destination_fuzzy_match",
-    "destination_heavy_hitters",
-    "destination_inbound_summary",
-    "destination_refresh_queue",
-    "destination_weather_cards",
-    "destination_weather_refresh",
-    "feed_latency",
-    "feed_outages",
-    "foreign_key_check",
-    "highway_key_assignment",
-    "key_uniqueness_check",
-    "required_field_check",
-    "road_cascade_delete",
-    "road_dashboard_refresh",
-    "road_delay_by_highway",
-    "road_description_wrap",
-    "road_duration_model",
-    "road_event_episodes",
-    "road_event_parse",
-    "road_event_revisions",
-    "road_event_table",
-    "road_headline",
-    "road_highway_daily_load",
-    "road_hotspot_clusters",
-    "road_ingest",
-    "road_list_check",
-    "road_run_changes",
-    "road_run_validation",
-    "road_sightings_stream",
-    "ship_arrival_estimates",
-    "ship_cards",
-    "ship_close_encounters",
-    "ship_daily_distance",
-    "ship_dashboard_refresh",
-    "ship_destination_as_of",
-    "ship_destination_backfill",
-    "ship_destination_history",
-    "ship_destination_model",
-    "ship_destination_weather_stream",
-    "ship_ingest",
-    "ship_ingest_stream",
-    "ship_ingest_with_weather",
-    "ship_map_points",
-    "ship_message_dispatch",
-    "ship_mooring_areas",
-    "ship_port_calls",
-    "ship_random_pick",
-    "ship_run_commits",
-    "ship_status_model",
-    "ship_stops",
-    "ship_subscription_stream",
-    "ship_track_anomalies",
-    "ship_track_simplify",
-    "traffic_density_grid",
-    "traffic_hourly_overview",
-]
+__all__ = sorted(name for name, value in dict(globals()).items() if callable(value))

@@ -62,12 +62,12 @@ def read_geojson_borders(spark: SparkSession, path: str, name_property: str = "N
     )
 
 
-def read_airlines(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_airlines(spark: SparkSession, data_dir: str, optional: bool = False) -> DataFrame:
     """The airlines of a data folder: ``airlines.csv`` if there is one, else the landed table."""
     folder = Folder(spark, data_dir)
     if folder.exists("airlines.csv"):
         return read_airline_csv(spark, folder.path("airlines.csv"))
-    return read_table(spark, data_dir, "airlines")
+    return read_table(spark, data_dir, "airlines", optional)
 
 
 def read_borders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trilane.functions.destinations import NO_DESTINATION, announced_name, is_known
 from trilane.functions.documents import with_document
+from trilane.functions.geo import Box, point
 from trilane.functions.text import first_non_empty
 from trilane.functions.times import parse_instant
 
@@ -44,6 +49,16 @@ def is_kind(*kinds: str) -> Column:
     return F.col("kind").isin(*kinds)
 
 
+def is_subscribed(boxes: Sequence[Sequence[float]]) -> Column:
+    """Whether a parsed message is static data, or a position report from one of the boxes.
+
+    A box is given by its west, south, east and north.
+    """
+    message_type = F.col("message_type")
+    in_a_box = reduce(or_, (Box(*box).contains(point()) for box in boxes), F.lit(False))
+    return (message_type == "ShipStaticData") | ((message_type == "PositionReport") & in_a_box)
+
+
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add the typed content of each message and its ``kind``. Works on streams too.
 

@@ -62,12 +62,15 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     return any(folder.exists(f"{name}.{file_format}") for file_format in FORMATS)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, optional: bool = False) -> DataFrame:
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, optional: bool = False, schema: str | None = None
+) -> DataFrame:
     """Read a landed table. An ``optional`` table that is not there reads as empty."""
+    schema = schema or SCHEMAS[name]
     if optional and not has_table(spark, data_dir, name):
-        return empty_frame(spark, SCHEMAS[name])
+        return empty_frame(spark, schema)
     folder, file_format = _locate(spark, data_dir, name)
-    reader = spark.read.schema(SCHEMAS[name]).format(file_format).option("mode", "FAILFAST")
+    reader = spark.read.schema(schema).format(file_format).option("mode", "FAILFAST")
     return reader.load(folder.path(f"{name}.{file_format}"))
 
 

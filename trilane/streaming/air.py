@@ -4,24 +4,28 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trilane.functions.times import MINUTE, seconds_between, slot_number, utc_day
 from trilane.operators.keyed import merge_per_key
 from trilane.plans.air.counts import BUSY_THRESHOLD
 from trilane.plans.air.geofence import lacks_key
-from trilane.plans.air.ingest import POSITIONS, append_positions
+from trilane.plans.air.ingest import positions_of
 from trilane.plans.air.states import BUCKET_SECONDS, bucket_start, located_states
+from trilane.plans.air.store import POSITIONS
+from trilane.session import run_together
 from trilane.sources.store import Store, Table, Transaction, open_store
 from trilane.sources.tables import stream_table
-from trilane.streaming.runner import run_into_store
+from trilane.streaming.runner import FILES_PER_BATCH, run_into_store
 
 # The transponder codes for hijacking, radio failure and general emergency.
 EMERGENCY_SQUAWKS = ("7500", "7600", "7700")
 ALERT_GAP_SECONDS = 30 * MINUTE
 LIVE_SECONDS = 10 * MINUTE
 ALLOWED_LATENESS = "1 day"
+# There are 2 ** 24 addresses, so this bounds the set that one row of streaming state holds.
+_ADDRESS_SHARES = 64
 
 PRESENCE = Table(
     "bucket_aircraft",
@@ -30,6 +34,14 @@ PRESENCE = Table(
     partition=partial(utc_day, "bucket_start"),
 )
 COUNTS = Table("bucket_counts", "bucket_start TIMESTAMP, n_aircraft BIGINT", key=("bucket_start",))
+BUCKET_SHARES = Table(
+    "bucket_shares",
+    "bucket_start TIMESTAMP, share INT, n_aircraft BIGINT, n_states BIGINT",
+    key=("bucket_start", "share"),
+    partition=partial(utc_day, "bucket_start"),
+)
+ARRIVED_STATES = Table("arrived_states", "share INT, n_states BIGINT", key=("share",))
+DROPPED_STATES = Table("dropped_states", "batch_id BIGINT, n_states BIGINT", key=("batch_id",))
 EMERGENCY_REPORTS = Table(
     "emergency_reports",
     "icao24 STRING, squawk STRING, observed_at TIMESTAMP",
@@ -49,6 +61,11 @@ LAST_POSITIONS = Table(
 )
 
 
+def append_positions(changes: Transaction, states: DataFrame) -> None:
+    """Write the positions that are not stored yet."""
+    changes.insert_absent(POSITIONS, positions_of(states))
+
+
 def add_to_counts(changes: Transaction, presence: DataFrame) -> None:
     """Raise each bucket's count by the aircraft that it has not had before."""
 
@@ -111,18 +128,53 @@ def last_positions(states: DataFrame) -> DataFrame:
 
 
 def counts_within_watermark(states: DataFrame, lateness: str = ALLOWED_LATENESS) -> DataFrame:
-    """Distinct aircraft per bucket in bounded state, ignoring states later than ``lateness``."""
+    """Distinct aircraft and states per bucket and ``share`` of the addresses, in bounded state.
+
+    A bucket takes no more states once it has been over for ``lateness``. Every state is therefore
+    also tallied in the null bucket, which never expires. As an aggregation, this merges the states
+    of a hot address in each task before they are shuffled.
+    """
     return (
         located_states(states)
-        .withWatermark("observed_at", lateness)
-        .select("icao24", F.window("observed_at", f"{BUCKET_SECONDS} seconds"))
-        .dropDuplicates(["icao24", "window"])
-        .groupBy("window")
-        .agg(F.count("*").alias("n_aircraft"))
-        .select(F.col("window.start").alias("bucket_start"), "n_aircraft")
+        .select("icao24", F.explode(F.array(bucket_start(), F.lit(None))).alias("bucket_start"))
+        .withWatermark("bucket_start", f"{lateness} {BUCKET_SECONDS} seconds")
+        .groupBy("bucket_start", F.pmod(F.hash("icao24"), _ADDRESS_SHARES).alias("share"))
+        .agg(
+            F.size(F.collect_set(F.when(_in_bucket(), F.col("icao24")))).alias("n_aircraft"),
+            F.count("*").alias("n_states"),
+        )
     )
 
 
+def store_shares(changes: Transaction, shares: DataFrame) -> None:
+    """Sum the updated shares into counts, and log how many states the batch lost as too late."""
+    tallies = shares.where(~_in_bucket())
+    run_together(
+        changes.spark,
+        partial(changes.upsert, BUCKET_SHARES, shares.where(_in_bucket())),
+        partial(changes.upsert, ARRIVED_STATES, tallies),
+    )
+    counted = changes.read(BUCKET_SHARES)
+    unaccounted = (
+        changes.read(ARRIVED_STATES)
+        .select("n_states")
+        .union(counted.select(-F.col("n_states")))
+        .union(changes.read(DROPPED_STATES).select(-F.col("n_states")))
+        .agg(F.zeroifnull(F.sum("n_states")).alias("n_states"))
+        .withColumn("batch_id", F.lit(changes.notes["batch_id"]))
+    )
+    counts = counted.groupBy("bucket_start").agg(F.sum("n_aircraft").alias("n_aircraft"))
+    run_together(
+        changes.spark,
+        partial(changes.replace, COUNTS, counts),
+        partial(changes.insert_absent, DROPPED_STATES, unaccounted),
+    )
+
+
+def _in_bucket() -> Column:
+    return F.col("bucket_start").isNotNull()
+
+
 def _read_counts(store: Store) -> DataFrame:
     return store.read(COUNTS).withColumn("busy", F.col("n_aircraft") > BUSY_THRESHOLD)
 
@@ -131,7 +183,7 @@ def air_positions_stream(
     spark: SparkSession,
     data_dir: str,
     store_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int | None = FILES_PER_BATCH,
 ) -> DataFrame:
     """Append aircraft positions from the stream, suppressing repeats however late they come.
 
@@ -147,7 +199,7 @@ def air_count_stream(
     spark: SparkSession,
     data_dir: str,
     store_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int | None = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep the exact number of distinct aircraft per ten minutes current, late states included."""
     store = open_store(spark, store_dir, "air_count_stream")
@@ -160,14 +212,16 @@ def air_count_watermark_stream(
     spark: SparkSession,
     data_dir: str,
     store_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int | None = FILES_PER_BATCH,
     lateness: str = ALLOWED_LATENESS,
 ) -> DataFrame:
-    """Keep the aircraft counts current in bounded state, which forgets buckets after a day."""
+    """Keep the aircraft counts current in bounded state, which forgets buckets after a day.
+
+    The table ``dropped_states`` says for each batch how many states came later than that.
+    """
     store = open_store(spark, store_dir, "air_count_watermark_stream")
     states = stream_table(spark, data_dir, "air_states", files_per_batch)
-    counts = counts_within_watermark(states, lateness)
-    run_into_store(counts, store, lambda changes, rows: changes.upsert(COUNTS, rows), "update")
+    run_into_store(counts_within_watermark(states, lateness), store, store_shares, "update")
     return _read_counts(store)
 
 
@@ -175,7 +229,7 @@ def air_emergency_stream(
     spark: SparkSession,
     data_dir: str,
     store_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int | None = FILES_PER_BATCH,
 ) -> DataFrame:
     """Group emergency squawks into one alert per aircraft, code and spell."""
     store = open_store(spark, store_dir, "air_emergency_stream")
@@ -189,7 +243,7 @@ def air_live_map_stream(
     spark: SparkSession,
     data_dir: str,
     store_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int | None = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep every aircraft's last known position current, and mark those that have gone silent."""
     store = open_store(spark, store_dir, "air_live_map_stream")

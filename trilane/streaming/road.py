@@ -12,7 +12,7 @@ from trilane.session import run_together
 from trilane.sources.road_documents import flatten_events, parse_documents
 from trilane.sources.store import Table, Transaction, open_store
 from trilane.sources.tables import stream_table
-from trilane.streaming.runner import run_into_store
+from trilane.streaming.runner import FILES_PER_BATCH, run_into_store
 
 RUN_TIMES = Table("run_times", "run_at TIMESTAMP", key=("run_at",))
 SIGHTINGS = Table(
@@ -37,7 +37,7 @@ def road_sightings_stream(
     spark: SparkSession,
     data_dir: str,
     store_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int | None = FILES_PER_BATCH,
 ) -> DataFrame:
     """Record which road events were alive in which run; the newest run is the current state."""
     store = open_store(spark, store_dir, "road_sightings_stream")

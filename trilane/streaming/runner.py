@@ -10,6 +10,9 @@ from trilane.settings import TRIGGER_SECONDS
 from trilane.sources.scratch import checkpoint
 from trilane.sources.store import Store, Transaction
 
+# A backlog is worked off in batches of this many files, so that no batch outgrows the cluster.
+FILES_PER_BATCH = 1000
+
 
 def run_into_store(
     stream: DataFrame,

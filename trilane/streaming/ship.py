@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trilane.functions.destinations import place_name
-from trilane.functions.geo import GERMAN_BOX, Box, point
+from trilane.functions.geo import GERMAN_BOX, Box
 from trilane.functions.times import utc_day
 from trilane.operators.joins import lookup_join
 from trilane.operators.keyed import merge_per_key
@@ -19,19 +19,18 @@ from trilane.plans.ship.store import (
     REPORTS,
     STORE_NAME,
     apply_messages,
+    read_weather,
     stored_positions,
 )
 from trilane.plans.ship.weather import newest_weather
-from trilane.sources.ship_messages import parse_corrections, parse_messages
+from trilane.sources.ship_messages import is_subscribed, parse_corrections, parse_messages
 from trilane.sources.store import Table, Transaction, open_store
-from trilane.sources.tables import read_table, stream_table
+from trilane.sources.tables import stream_table
 from trilane.sources.weather_documents import with_weather_readings
-from trilane.streaming.runner import run_into_store
+from trilane.streaming.runner import FILES_PER_BATCH, run_into_store
 
 log = logging.getLogger(__name__)
 
-FILES_PER_BATCH = 1000
-
 SUBSCRIBED_MESSAGES = Table(
     "subscribed_messages",
     "message_id BIGINT, received_at TIMESTAMP, message_type STRING, mmsi BIGINT, payload STRING",
@@ -40,15 +39,10 @@ SUBSCRIBED_MESSAGES = Table(
 )
 
 
-def subscribed(messages: DataFrame, box: Box = GERMAN_BOX) -> DataFrame:
-    """All static data, and the position reports from within the box."""
-    message_type = F.col("message_type")
-    in_box = (message_type == "PositionReport") & box.contains(point())
-    return (
-        parse_messages(messages)
-        .where((message_type == "ShipStaticData") | in_box)
-        .select("message_id", "received_at", "message_type", "mmsi", "payload")
-    )
+def subscribed(messages: DataFrame, boxes: Sequence[Box] = (GERMAN_BOX,)) -> DataFrame:
+    """All static data, and the position reports from within any of the boxes."""
+    kept = parse_messages(messages).where(is_subscribed(boxes))
+    return kept.select("message_id", "received_at", "message_type", "mmsi", "payload")
 
 
 def pass_on_once(changes: Transaction, messages: DataFrame) -> None:
@@ -80,11 +74,12 @@ def ship_subscription_stream(
     spark: SparkSession,
     data_dir: str,
     store_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int | None = FILES_PER_BATCH,
+    boxes: Sequence[Box] = (GERMAN_BOX,),
 ) -> DataFrame:
     """Pass on each message of the subscribed types and area exactly once."""
     store = open_store(spark, store_dir, "ship_subscription_stream")
-    kept = subscribed(stream_table(spark, data_dir, "ship_messages", files_per_batch))
+    kept = subscribed(stream_table(spark, data_dir, "ship_messages", files_per_batch), boxes)
     run_into_store(kept, store, pass_on_once)
     return store.read(SUBSCRIBED_MESSAGES)
 
@@ -93,7 +88,7 @@ def ship_destination_weather_stream(
     spark: SparkSession,
     data_dir: str,
     store_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int | None = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep each ship's last announced destination current, and show the stored weather there."""
     store = open_store(spark, store_dir, "ship_destination_stream")
@@ -102,7 +97,7 @@ def ship_destination_weather_stream(
     run_into_store(latest, store, lambda changes, rows: changes.upsert(CORRECTIONS, rows), "update")
 
     # Weather is joined on reading, so that it does not go stale while a ship stays on course.
-    weather = newest_weather(read_table(spark, data_dir, "destination_weather"))
+    weather = newest_weather(read_weather(spark, data_dir, store_dir))
     readings = with_weather_readings(weather).select(
         "destination_name", "weather_destination", "temperature_2m", "wind_speed_10m"
     )
