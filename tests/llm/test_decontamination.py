@@ -30,8 +30,12 @@ def by_comparing_all_windows(rows, items):
             places[word].append((window, offset))
     for doc_id, text in rows:
         doc = words(text)
-        equal = Counter((w, at - offset) for at, word in enumerate(doc) for w, offset in places[word])
-        hits = [(window, start) for (window, start), n in equal.items() if n >= min(len(window), 11)]
+        equal = Counter(
+            (w, at - offset) for at, word in enumerate(doc) for w, offset in places[word]
+        )
+        hits = [
+            (window, start) for (window, start), n in equal.items() if n >= min(len(window), 11)
+        ]
         covered = {start + i for window, start in hits for i in range(len(window))}
         ids = sorted({min(owners[window]) for window, _ in hits if owners[window]})
         yield doc_id, bool(hits), ids, len(covered & set(range(len(doc))))

@@ -71,7 +71,9 @@ def test_the_mixer_learns_to_distrust_wrong_predictions(predictors, monkeypatch)
 def test_odd_rows(spark, frequent_words):
     rows = odd_rows()
     training = rows[::2]
-    scored = score_documents(docs_frame(spark, rows), docs_frame(spark, training), 14, frequent_words)
+    scored = score_documents(
+        docs_frame(spark, rows), docs_frame(spark, training), 14, frequent_words
+    )
     assert_same_rows(tuples(scored, *BASE_COLUMNS), list(by_formula(rows, training)))
     assert all(-math.inf < score < 0 for (score,) in tuples(scored, "score"))
 

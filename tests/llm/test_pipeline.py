@@ -77,4 +77,6 @@ def test_empty_tables_give_an_empty_result(spark, tmp_path, query):
 @pytest.mark.parametrize("query", NATIVE)
 def test_no_python_and_no_cross_join_where_built_ins_do(spark, planted, plans_of, query):
     plans = plans_of(lambda: query(spark, planted))
-    assert not any(slow in plans for slow in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))
+    assert not any(
+        slow in plans for slow in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop")
+    )

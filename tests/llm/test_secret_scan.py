@@ -21,9 +21,13 @@ def scanned(spark, texts, **options):
 
 def spans_by_definition(text):
     names = "(password|passwd|secret|token|api_?key)"
-    assign = re.finditer(names + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", text, re.I | re.A)
+    assign = re.finditer(
+        names + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", text, re.I | re.A
+    )
     spans = [(m.start(2), 0, m.end(2)) for m in assign if len(m[2]) >= 6]
-    spans += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
+    spans += [
+        (m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20
+    ]
     spans += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return [(("assign", "access", "hex")[kind], start, end) for start, kind, end in sorted(spans)]
 

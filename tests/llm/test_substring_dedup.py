@@ -4,7 +4,16 @@ from collections import Counter
 
 import pytest
 
-from tests.llm.corpus import DOCS, docs_frame, odd_rows, prose, sql_rows, table_rows, text_of, words_of
+from tests.llm.corpus import (
+    DOCS,
+    docs_frame,
+    odd_rows,
+    prose,
+    sql_rows,
+    table_rows,
+    text_of,
+    words_of,
+)
 from tests.support import arrow_table, assert_same_rows, tuples
 from trilane.llm.duckdb_sql import REPEATED_PASSAGES
 from trilane.llm.queries import repeated_passages

@@ -78,7 +78,8 @@ def fit_predictors(docs: DataFrame, table_bits: int = TABLE_BITS) -> np.ndarray:
     )
     table = np.zeros((2**table_bits, _NIBBLES), np.int32)
     for slots, logits in summed.mapInArrow(pack, "slots BINARY, logits BINARY").collect():
-        table[np.frombuffer(slots, np.int32)] = np.frombuffer(logits, np.int32).reshape(-1, _NIBBLES)
+        rows = np.frombuffer(logits, np.int32).reshape(-1, _NIBBLES)
+        table[np.frombuffer(slots, np.int32)] = rows
     return table
 
 
