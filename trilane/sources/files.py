@@ -33,6 +33,10 @@ class Folder:
         listing = self._file_system.listStatus(self._entry(name))
         return sorted(status.getPath().getName() for status in listing)
 
+    def n_bytes(self) -> int:
+        """The size of all files at or below the location."""
+        return self._file_system.getContentSummary(self._path_class(self.location)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._file_system.open(self._entry(name))
