@@ -4,13 +4,18 @@ Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the data folder with
 ``documents``, ``labels`` and ``benchmark``. The four filters return the rows of ``docs`` that stay,
 with all their columns. A null text counts as empty, a null id as the largest, and of repeated rows
 one stays. An empty input gives an empty output.
+
+To run it as a job: ``spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER``.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trilane import build_session
 from trilane.llm import bpe
 from trilane.llm.decontamination import drop_contaminated
 from trilane.llm.exact_dedup import drop_exact_duplicates
@@ -64,3 +69,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(folder)
         docs = read_corpus(spark, folder)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on one folder and write its result to another."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the encoded documents as Parquet")
+    folders = parser.parse_args()
+    run(build_session("corpus pipeline"), folders.input).write.parquet(folders.output)
+
+
+if __name__ == "__main__":
+    main()
