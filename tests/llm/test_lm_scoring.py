@@ -59,11 +59,12 @@ def test_new_text_costs_about_its_entropy_and_noise_much_more(predictors):
 
 
 def test_the_mixer_learns_to_distrust_wrong_predictions(predictors, monkeypatch):
-    backwards = pa.array([text_of("new", 4000)[::-1]])
-    learning, _ = code_lengths(backwards, predictors)
+    # Deliberately corrupted: each syllable has another vowel than the corpus taught.
+    misspelt = pa.array([text_of("new", 4000, 10).translate(str.maketrans("aeiou", "eioua"))])
+    learning, _ = code_lengths(misspelt, predictors)
     for rate in ("_MIXER_RATE", "_MAP_RATE"):
         monkeypatch.setattr(f"trilane.llm.context_mixing.{rate}", 0)
-    frozen, _ = code_lengths(backwards, predictors)
+    frozen, _ = code_lengths(misspelt, predictors)
     assert learning < 0.9 * frozen
 
 

@@ -6,6 +6,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trilane.sources.files import Folder
+
+_SMALL_CORPUS_BYTES = 128 * 2**20
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``documents``: ``doc_id``, ``text`` and any further columns."""
@@ -13,10 +17,12 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_corpus(spark: SparkSession, path: str) -> DataFrame:
-    """Parquet files of documents; dealt out first if they are too few to keep the cores busy."""
+    """Parquet files of documents; a few small ones are dealt out, to keep all cores busy."""
     docs = spark.read.parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    return docs.repartition(cores, "doc_id") if 2 * docs.rdd.getNumPartitions() <= cores else docs
+    if 2 * len(docs.inputFiles()) <= cores and Folder(spark, path).n_bytes() <= _SMALL_CORPUS_BYTES:
+        return docs.repartition(cores, "doc_id")
+    return docs
 
 
 def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
