@@ -21,6 +21,7 @@ from trilane.llm.batches import map_texts, utf8_bytes
 from trilane.llm.components import component_labels
 from trilane.llm.documents import document_key, numbered, survivors, with_groups
 from trilane.operators.joins import lookup_join
+from trilane.settings import shuffle_partitions
 from trilane.sources.scratch import checkpoint
 
 BITS = 64
@@ -73,13 +74,13 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 def close_links(
     prints: DataFrame, max_distance: int, max_bucket: int = MAX_PAIRED_BUCKET
 ) -> DataFrame:
-    """Links (``a``, ``b``) that connect the distinct ``fingerprint`` values as all close pairs do.
+    """Links (``a``, ``b``) that connect the ``fingerprint`` values as all close pairs do.
 
     Small buckets of a signature are joined with themselves and verified. The members of crowded
     ones are linked through midpoints instead, which is as exact and forms no pairs.
     """
     wildcards = F.explode(F.lit(list(_variant_masks(max_distance))).cast("array<bigint>"))
-    variants = prints.withColumn("mask", wildcards).select(
+    variants = _on_all_tasks(prints).withColumn("mask", wildcards).select(
         "fingerprint",
         F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("signature"),
     )
@@ -89,8 +90,13 @@ def close_links(
     small = shared.where(F.col("count") <= max_bucket).select("signature", "fingerprint")
     candidates = small.toDF("signature", "a").join(small.toDF("signature", "b"), "signature")
     verified = candidates.where((F.col("a") < F.col("b")) & (_distance("a", "b") <= max_distance))
-    crowded = shared.where(F.col("count") > max_bucket).select("fingerprint").distinct()
-    return verified.select("a", "b").union(_midpoint_links(crowded, max_distance))
+    crowded = shared.where(F.col("count") > max_bucket).select("fingerprint")
+    return verified.select("a", "b").union(_midpoint_links(_on_all_tasks(crowded), max_distance))
+
+
+def _on_all_tasks(prints: DataFrame) -> DataFrame:
+    """The distinct fingerprints, spread out by hand: Spark cannot know that they will multiply."""
+    return prints.repartition(shuffle_partitions(prints.sparkSession), "fingerprint").distinct()
 
 
 def _variant_masks(max_distance: int) -> Iterator[int]:
@@ -126,7 +132,7 @@ def _verdicts(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFra
         carry=[document_key()],
     )
     rows = numbered(printed)
-    labels = component_labels(close_links(rows.select("fingerprint").distinct(), max_distance))
+    labels = component_labels(close_links(rows.select("fingerprint"), max_distance))
     labelled = lookup_join(
         rows, labels.toDF("fingerprint", "label"), ["fingerprint"], "left", spread_by="row"
     ).withColumn("label", F.coalesce("label", "fingerprint"))
