@@ -76,7 +76,8 @@ def odd_rows():
 def docs_frame(spark, rows):
     """Documents in several partitions, with further columns whose names could clash."""
     docs = frame(spark, DOCS, rows).repartition(3)
-    return docs.withColumns({name: F.lit(name) for name in CLASHING_NAMES})
+    clashing = {name: F.lit(name) for name in CLASHING_NAMES}
+    return docs.withColumns(clashing | {"meta": F.create_map(F.lit("lang"), F.lit("en"))})
 
 
 def table_rows(folder, name="documents", columns=("doc_id", "text")):

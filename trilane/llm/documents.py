@@ -82,4 +82,4 @@ def survivors(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 def _matched(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     packed = docs.select(F.struct("*").alias("row"), document_key())
-    return lookup_join(packed, keys.select("key"), ["key"], how, spread_by="row")
+    return lookup_join(packed, keys.select("key"), ["key"], how, spread_by="key")
