@@ -1,6 +1,7 @@
 """Calls on a kept store: files that land out of order, and jobs that read what others wrote."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -64,26 +65,40 @@ def delivery(number):
     }
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.air_ingest,
-        queries.air_aircraft_upsert,
-        queries.air_dashboard_refresh,
-        queries.aircraft_callsign_history,
-        queries.air_distinct_estimates,
-        queries.road_ingest,
-        queries.ship_ingest,
-        queries.ship_ingest_with_weather,
-        queries.ship_run_commits,
-        queries.all_feeds_load,
-    ],
-)
-def test_files_that_land_out_of_order_give_the_result_of_one_load(spark, landing, store_dir, query):
-    landing.add(country_borders=[GERMANY]).fill_up()
-    for number in (1, 3, 2):
-        kept = query(spark, landing.add(**delivery(number)).dir, store_dir)
-    assert tuples(kept.drop("n_before")) == tuples(query(spark, landing.dir).drop("n_before"))
+INCREMENTAL = [
+    "air_ingest",
+    "air_aircraft_upsert",
+    "air_dashboard_refresh",
+    "aircraft_callsign_history",
+    "air_distinct_estimates",
+    "road_ingest",
+    "ship_ingest",
+    "ship_ingest_with_weather",
+    "ship_run_commits",
+    "all_feeds_load",
+]
+
+
+@pytest.fixture(scope="module")
+def kept_and_fresh(spark, tmp_path_factory):
+    """Each job's result after a load per delivery and after a single one, run side by side."""
+
+    def results(name, folder):
+        query, landing = getattr(queries, name), Landing(spark, folder / "data")
+        landing.add(country_borders=[GERMANY]).fill_up()
+        for number in (1, 3, 2):
+            kept = query(spark, landing.add(**delivery(number)).dir, str(folder / "store"))
+        return [tuples(result.drop("n_before")) for result in (kept, query(spark, landing.dir))]
+
+    with ThreadPoolExecutor(5) as pool:
+        folders = {name: tmp_path_factory.mktemp(name) for name in reversed(INCREMENTAL)}
+        return {name: pool.submit(results, name, folder) for name, folder in folders.items()}
+
+
+@pytest.mark.parametrize("name", INCREMENTAL)
+def test_files_that_land_out_of_order_give_the_result_of_one_load(kept_and_fresh, name):
+    kept, fresh = kept_and_fresh[name].result()
+    assert kept == fresh
 
 
 def test_only_new_and_changed_files_are_read(spark, tmp_path, store_dir):

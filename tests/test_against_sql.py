@@ -10,7 +10,14 @@ from trilane import queries
 from trilane.sources.tables import MissingInput
 
 RESTATED = [name for name in queries.__all__ if sql_of(getattr(queries, name))]
-NEED_AIR_STATES = {"air_ingest", "air_dashboard_refresh", "all_feeds_load"}
+NEED_AIR_STATES = {
+    "air_ingest",
+    "air_dashboard_refresh",
+    "air_logbook_refresh",
+    "all_feeds_load",
+    "feeds_to_pages_refresh",
+    "store_integrity_audit",
+}
 
 # With these, small tables get the plans of large ones: sliced and salted keys, shuffled joins.
 CLUSTER_PLANS = {
