@@ -21,7 +21,7 @@ def test_a_failed_feed_spares_the_others_and_is_caught_up_later(
     ships = open_store(spark, store_dir, "ship")
     loaded = roads.snapshot().folders("road_sightings")
     refreshed = ships.snapshot().folders("destination_weather")
-    assert "responses_loaded_up_to" in roads.snapshot().notes
+    assert roads.read("responses_files").count() == 1
 
     sizes = queries.all_feeds_load(spark, landing.copy(source, "air_states").dir, store_dir)
     expected = f"SELECT table_name, n_after FROM ({ALL_FEEDS_LOAD})"
