@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
@@ -16,6 +18,7 @@ from pyspark.sql.types import StructType
 from trilane.llm.documents import whole_text
 
 SLICE_BYTES = 2**20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20
 _LONGEST_CACHED_KEY = 64
 
 
@@ -24,8 +27,21 @@ def readable_text() -> Column:
     return F.make_valid_utf8(whole_text()).alias("text")
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Have the session send Python a few MiB at a time, unless it has a limit of its own.
+
+    Spark's default is 64 MiB, of which every core holds several copies outside the JVM's heap.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return rows
+
+
 def slices(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, into parts with at most ``n_bytes`` of ``text`` plus one row."""
+    # Workers are reused, and would otherwise keep what an earlier job built in them.
+    gc.collect()
+    pa.default_memory_pool().release_unused()
     for batch in batches:
         part = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // n_bytes
         _, firsts, lengths = np.unique(part, return_index=True, return_counts=True)
@@ -42,7 +58,7 @@ def map_texts(
 
     Nothing is shuffled, and no other column is read.
     """
-    rows = docs.select(*carry, readable_text())
+    rows = in_small_batches(docs).select(*carry, readable_text())
     added = StructType.fromDDL(schema)
     added_fields = to_arrow_schema(added)
 

@@ -30,6 +30,7 @@ from trilane.llm.batches import WordCache, list_array, map_texts, per_worker
 _NO_MERGE = sys.maxsize
 _LONGEST_SHORT_WORD = 256
 _DECODED_ROWS = 256
+_CACHED_WORDS = 2**18
 
 # Model options that change how words are merged and that byte-level vocabularies do not use.
 _UNSUPPORTED_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "ignore_merges")
@@ -143,7 +144,8 @@ class _Codec:
 
     def __init__(self, definition: str):
         settings = json.loads(definition)
-        model, library = settings["model"], Tokenizer.from_str(definition)
+        model, no_model = settings["model"], {"type": "BPE", "vocab": {}, "merges": []}
+        library = Tokenizer.from_str(json.dumps(settings | {"model": no_model, "added_tokens": []}))
         self._normalise = library.normalizer.normalize_str if library.normalizer else str
         self._split_words = library.pre_tokenizer.pre_tokenize_str
         self._decoder = library.decoder
@@ -160,8 +162,8 @@ class _Codec:
         self._tokens = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.string())
 
         self._drops_white_space = not self._split_words(self._normalise(" \t\n\v\f\r"))
-        self._word_ids = WordCache(self._encode_word, 2**18)
-        self._chunk_ids = WordCache(self._encode_chunk)
+        self._word_ids = WordCache(self._encode_word, _CACHED_WORDS)
+        self._chunk_ids = WordCache(self._encode_chunk, _CACHED_WORDS)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         packed = list(map(self._encode_text, texts.to_pylist()))

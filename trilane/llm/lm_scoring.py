@@ -16,7 +16,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trilane.llm.batches import map_texts, per_worker, readable_text, slices, utf8_bytes
+from trilane.llm.batches import (
+    in_small_batches,
+    map_texts,
+    per_worker,
+    readable_text,
+    slices,
+    utf8_bytes,
+)
 from trilane.llm.context_mixing import TABLE_BITS, code_lengths, fit_predictors
 from trilane.llm.documents import numbered
 from trilane.sources.scratch import checkpoint_measured
@@ -49,7 +56,9 @@ def score_documents(
     changes no result, and the words that would be hot keys are never shuffled.
     """
     counts, corpus = checkpoint_measured(
-        _token_counts(training), tokens=F.zeroifnull(F.sum("count")), distinct=F.count("*")
+        _token_counts(in_small_batches(training)),
+        tokens=F.zeroifnull(F.sum("count")),
+        distinct=F.count("*"),
     )
     frequent = (
         counts.where(F.octet_length("token") <= _LONGEST_FREQUENT_WORD)

@@ -22,7 +22,8 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trilane.llm.batches import readable_text, slices, utf8_bytes
+from trilane.llm.batches import in_small_batches, readable_text, slices, utf8_bytes
+from trilane.llm.hashing import MULTIPLIERS, RunHashes
 from trilane.operators.joins import lookup_join
 
 WINDOW_WORDS = 35
@@ -50,7 +51,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """
     period = max(p for p in _PERFECT_PERIODS if p == 1 or window - p + 1 >= _MIN_ANCHOR_WORDS)
     anchors = partial(_anchors, length=window - period + 1, cover=difference_cover(period))
-    texts = _keyed_texts(docs)
+    texts = _keyed_texts(in_small_batches(docs))
     anchored = _marked(texts, _repeated(texts, anchors))
     matched = _marked(texts, _repeated(anchored, partial(_extended, window=window, period=period)))
 

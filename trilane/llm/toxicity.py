@@ -14,17 +14,15 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trilane.llm.batches import SLICE_BYTES, WordCache, map_texts, per_worker, readable_text, slices
+from trilane.llm.batches import SLICE_BYTES, in_small_batches, map_texts, readable_text, slices
+from trilane.llm.hashing import RunHashes
 from trilane.sources.scratch import checkpoint, checkpoint_measured
 
 THRESHOLD = 0.5
@@ -34,7 +32,7 @@ STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 _LEAST_SALIENCE = 0.1
 _DOUBT = 1.0
 _BATCH_EXAMPLES = 32
-_CACHED_WORDS = 2**18
+_TERM_BITS = 32
 
 
 @dataclass(frozen=True)
@@ -74,14 +72,13 @@ class ToxicityModel:
     parameters: np.ndarray
     bias: float
 
-    def score(self, spark: SparkSession) -> Column:
+    def score(self) -> Column:
         """The probability that the column ``text`` is toxic."""
-        slots_of = per_worker(spark, _slot_cache, self.terms)
 
         def probabilities(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             batches = (pa.record_batch({"text": texts}) for texts in columns)
             for batch in slices(batches, SLICE_BYTES):
-                inputs = _Inputs(_term_sets(batch["text"], slots_of()), self.salience)
+                inputs = _Inputs(_term_sets(batch["text"], self.terms), self.salience)
                 yield pa.array(inputs.predict(self.parameters, self.bias)[0])
 
         return F.arrow_udf(probabilities, "DOUBLE")(readable_text())
@@ -128,31 +125,41 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Null and empty texts score as a text without any known term.
     """
-    return docs.select("doc_id", model.score(docs.sparkSession).alias("score"))
+    return in_small_batches(docs).select("doc_id", model.score().alias("score"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score below ``threshold``, with all their columns."""
-    return docs.where(model.score(docs.sparkSession) < threshold)
+    return in_small_batches(docs).where(model.score() < threshold)
 
 
-def _word_terms(word: bytes) -> tuple[int, ...]:
-    letters = word.decode()
-    stems = [letters[:n] for n in STEM_LENGTHS if n < len(letters)]
-    return tuple(map(xxhash.xxh32_intdigest, map(str.encode, [f"{letters} ", *stems])))
-
-
-def _slot_cache(terms: np.ndarray) -> WordCache:
-    slots = {term: slot for slot, term in enumerate(terms.tolist())}
-    return WordCache(
-        lambda word: tuple(filter(None, map(slots.get, _word_terms(word)))), _CACHED_WORDS
-    )
-
-
-def _term_sets(texts: pa.Array, terms_of: WordCache) -> list[list[int]]:
+def _term_sets(texts: pa.Array, known: np.ndarray | None = None) -> list[np.ndarray]:
+    """The distinct hashed terms of each text, or their places among the ``known`` ones."""
     spaced = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN ]+", " ")
-    words = (set(text.split()) for text in spaced.cast(pa.large_binary()).to_pylist())
-    return [sorted(set(chain.from_iterable(terms_of.of(distinct)))) for distinct in words]
+    letters = np.frombuffer(" ".join(["", *spaced.to_pylist(), ""]).encode("utf-32-le"), "<u4")
+    starts, ends = np.flatnonzero(np.diff(letters == ord(" "))).reshape(-1, 2).T + 1
+    text_ends = np.cumsum(pc.utf8_length(spaced).to_numpy() + 1)
+    lengths, text, hashes = ends - starts, text_ends.searchsorted(starts), RunHashes(letters)
+
+    # A whole word is hashed with the space after it, which sets it apart from a stem.
+    parts = [(text, hashes.of(starts, lengths + 1))]
+    for n in STEM_LENGTHS:
+        longer = np.flatnonzero(lengths > n)
+        parts.append((text[longer], hashes.of(starts[longer], n)))
+    text, terms = map(np.concatenate, zip(*parts))
+    terms = terms >> _TERM_BITS & 2**_TERM_BITS - 1
+    if known is not None:
+        slots = _slots(pa.array(terms), known)
+        text, terms = text[slots > 0], slots[slots > 0]
+    pairs = np.sort(text << _TERM_BITS | terms)
+    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+    firsts = pairs.searchsorted(np.arange(1, len(texts)) << _TERM_BITS)
+    return np.split(pairs & 2**_TERM_BITS - 1, firsts)
+
+
+def _slots(terms: pa.Array, known: np.ndarray) -> np.ndarray:
+    """The place of each term among the ``known`` ones, or 0."""
+    return pc.index_in(terms, pa.array(known)).fill_null(0).to_numpy()
 
 
 def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
@@ -165,11 +172,10 @@ def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFra
         .orderBy(F.xxhash64(F.lit(training.seed), "doc_id"))
         .limit(training.max_examples)
     )
-    terms_of = per_worker(docs.sparkSession, partial(WordCache, _word_terms, _CACHED_WORDS // 2))
     return (
         map_texts(
             docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"),
-            lambda texts: [_term_sets(texts, terms_of())],
+            lambda texts: [_term_sets(texts)],
             "terms ARRAY<BIGINT>",
             carry=[F.xxhash64("text").alias("example"), "toxic"],
         )
@@ -237,7 +243,7 @@ def _trainer(model: ToxicityModel, training: Training) -> Callable[[pa.Table], p
         shard = shard.sort_by("example")
         toxic = shard["toxic"].to_numpy()
         terms = shard["terms"].combine_chunks()
-        slots = pc.index_in(terms.flatten(), pa.array(model.terms)).fill_null(0).to_numpy()
+        slots = _slots(terms.flatten(), model.terms)
         texts = [row[row > 0] for row in np.split(slots, np.cumsum(terms.value_lengths())[:-1])]
 
         values = np.r_[model.bias, model.parameters.ravel()]
