@@ -106,7 +106,8 @@ def fit_toxicity(
         return model
 
     n_shards = math.ceil(total["n"] / training.shard_examples)
-    shards = examples.withColumn("shard", F.pmod("example", F.lit(n_shards)))
+    shards = checkpoint(_with_terms(examples, terms))
+    shards = shards.withColumn("shard", F.pmod("example", F.lit(n_shards)))
     grouped = shards.repartition(max(n_shards, spark.sparkContext.defaultParallelism), "shard")
     for _ in range(training.passes):
         fitted = (
@@ -163,7 +164,7 @@ def _slots(terms: pa.Array, known: np.ndarray) -> np.ndarray:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
-    """``example`` (a hash of the text), ``toxic`` and ``terms`` of the sampled rows."""
+    """``example`` (a hash of the text), ``toxic`` and ``text`` of the sampled rows."""
     drawn = checkpoint(
         labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic"))
         .dropna()
@@ -173,23 +174,27 @@ def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFra
         .limit(training.max_examples)
     )
     return (
-        map_texts(
-            docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"),
-            lambda texts: [_term_sets(texts)],
-            "terms ARRAY<BIGINT>",
-            carry=[F.xxhash64("text").alias("example"), "toxic"],
-        )
-        .groupBy("example")
-        .agg(F.bool_or("toxic").alias("toxic"), F.any_value("terms").alias("terms"))
+        docs.select("doc_id", "text")
+        .join(F.broadcast(drawn), "doc_id")
+        .groupBy("text")
+        .agg(F.bool_or("toxic").alias("toxic"))
+        .withColumn("example", F.xxhash64("text"))
     )
 
 
+def _with_terms(examples: DataFrame, known: np.ndarray | None = None) -> DataFrame:
+    """The examples with ``terms`` in place of their text, as ``_term_sets`` gives them."""
+    carry = ["example", "toxic"]
+    return map_texts(examples, lambda texts: [_term_sets(texts, known)], "terms ARRAY<LONG>", carry)
+
+
 def _chosen_terms(
     examples: DataFrame, n_examples: int, n_toxic: int, max_terms: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The terms of the model and their salience. A term must be in two examples."""
     counts = (
-        examples.select("toxic", F.explode("terms").alias("term"))
+        _with_terms(examples)
+        .select("toxic", F.explode("terms").alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("n"), F.count_if("toxic").alias("toxic"))
         .where(F.col("n") > 1)
@@ -242,9 +247,7 @@ def _trainer(model: ToxicityModel, training: Training) -> Callable[[pa.Table], p
     def train(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("example")
         toxic = shard["toxic"].to_numpy()
-        terms = shard["terms"].combine_chunks()
-        slots = _slots(terms.flatten(), model.terms)
-        texts = [row[row > 0] for row in np.split(slots, np.cumsum(terms.value_lengths())[:-1])]
+        texts = shard["terms"].to_numpy()
 
         values = np.r_[model.bias, model.parameters.ravel()]
         parameters = values[1:].reshape(model.parameters.shape)
