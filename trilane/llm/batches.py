@@ -5,11 +5,13 @@ from __future__ import annotations
 import gc
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from io import BytesIO
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -83,13 +85,17 @@ def list_array(values: np.ndarray, lengths: Sequence[int]) -> pa.ListArray:
 
 
 def per_worker[T](spark: SparkSession, build: Callable[..., T], *data: Any) -> Callable[[], T]:
-    """Broadcast ``data`` of bounded size; the result gives a task its worker's ``build(*data)``."""
-    shared = spark.sparkContext.broadcast({"data": data})
+    """Broadcast ``data`` of bounded size; the result gives a task its worker's ``build(*data)``.
+
+    Spark keeps a Python broadcast as a plain file on every machine, so it is compressed first.
+    """
+    packed = zstandard.compress(pickle.dumps(data, pickle.HIGHEST_PROTOCOL))
+    shared = spark.sparkContext.broadcast({"data": packed})
 
     def built() -> T:
         state = shared.value
         if "built" not in state:
-            state["built"] = build(*state["data"])
+            state["built"] = build(*pickle.load(zstandard.open(BytesIO(state.pop("data")))))
         return state["built"]
 
     return built

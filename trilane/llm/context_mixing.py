@@ -12,17 +12,21 @@ A text is coded as its words in lower case, each followed by a space, and then a
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from trilane.llm.batches import readable_text, slices, utf8_bytes
+from trilane.llm.hashing import MULTIPLIERS
+from trilane.settings import shuffle_partitions
 
 # The contexts: so many bytes before, and (None) the word so far with the space before it.
 ORDERS = (2, 3, 5, None)
-# The model takes 2 ** TABLE_BITS * 64 bytes, whatever the size of the corpus.
+# The model takes 2 ** TABLE_BITS * 64 bytes, whatever the size of the corpus. At least 10.
 TABLE_BITS = 20
 
 _END = b"\xff"
@@ -39,9 +43,10 @@ _MIXER_RATE, _MAP_RATE = 0.07, 0.02
 _FIRST_STEP_BYTES = 16
 _LOGIT_UNIT = np.float32(1 / 10)
 
-_CONTEXT_MULTIPLIER, _NIBBLE_MULTIPLIER = np.uint64([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F])
+_CONTEXT_MULTIPLIER, _NIBBLE_MULTIPLIER = np.uint64(MULTIPLIERS)
 _COUNTED_AT_ONCE = 2**13
 _NIBBLES = 16
+_N_BLOCKS = 2**10
 
 
 def fit_predictors(docs: DataFrame, table_bits: int = TABLE_BITS) -> np.ndarray:
@@ -49,11 +54,14 @@ def fit_predictors(docs: DataFrame, table_bits: int = TABLE_BITS) -> np.ndarray:
 
     A context leads to one row per half byte. For each of the 16 values that may follow, the row
     holds the logits of its four bits as one number, so four predictions cost one memory access.
+
+    Each task counts into a table of its own and hands that on in compressed blocks of rows. The
+    blocks are dealt over the cluster and added up one after the other.
     """
-    names = [f"n{nibble}" for nibble in range(_NIBBLES)]
+    block_shape = (2**table_bits // _N_BLOCKS, _NIBBLES)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2**table_bits, _NIBBLES), np.uint32)
+        counts = np.zeros((_N_BLOCKS, *block_shape), np.uint32)
         for batch in slices(batches, _PART_BYTES):
             for _, parts in _coded_parts(batch["text"]):
                 stream = _Stream(parts)
@@ -61,26 +69,29 @@ def fit_predictors(docs: DataFrame, table_bits: int = TABLE_BITS) -> np.ndarray:
                 for first in range(0, len(places), _COUNTED_AT_ONCE):
                     cells = stream.cells(places[first : first + _COUNTED_AT_ONCE], table_bits)
                     np.add.at(counts.reshape(-1), cells.ravel(), np.uint32(1))
-        for slots in np.array_split(np.flatnonzero(counts.any(axis=1)), _NIBBLES):
-            yield pa.record_batch([slots, *counts[slots].T.astype(np.int64)], ["slot", *names])
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            logits = _bit_logits(np.column_stack([batch[name] for name in names]))
-            slots = batch["slot"].to_numpy().astype(np.int32)
-            yield pa.record_batch({"slots": [slots.tobytes()], "logits": [logits.tobytes()]})
-
-    summed = (
+        packed = [zstandard.compress(block.tobytes()) for block in counts]
+        yield pa.record_batch({"block": range(_N_BLOCKS), "counts": packed})
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = chain.from_iterable(batch.to_pylist() for batch in batches)
+        for block, of_tasks in groupby(rows, itemgetter("block")):
+            counts = np.zeros(block_shape, np.int64)
+            for row in of_tasks:
+                unpacked = zstandard.decompress(row["counts"])
+                counts += np.frombuffer(unpacked, np.uint32).reshape(block_shape)
+            yield pa.record_batch({"block": [block], "logits": [_bit_logits(counts).tobytes()]})
+
+    blocks = (
         docs.select(readable_text())
-        .mapInArrow(count, ", ".join(f"{name} BIGINT" for name in ["slot", *names]))
-        .groupBy("slot")
-        .agg(*(F.sum(name).alias(name) for name in names))
+        .mapInArrow(count, "block BIGINT, counts BINARY")
+        .repartition(min(shuffle_partitions(docs.sparkSession), _N_BLOCKS), "block")
+        .sortWithinPartitions("block")
+        .mapInArrow(add_up, "block BIGINT, logits BINARY")
     )
-    table = np.zeros((2**table_bits, _NIBBLES), np.int32)
-    for slots, logits in summed.mapInArrow(pack, "slots BINARY, logits BINARY").collect():
-        rows = np.frombuffer(logits, np.int32).reshape(-1, _NIBBLES)
-        table[np.frombuffer(slots, np.int32)] = rows
-    return table
+    table = np.zeros((_N_BLOCKS, *block_shape), np.int32)
+    for block, logits in blocks.collect():
+        table[block] = np.frombuffer(logits, np.int32).reshape(block_shape)
+    return table.reshape(-1, _NIBBLES)
 
 
 def code_lengths(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
