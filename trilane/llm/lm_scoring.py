@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import chain, compress, repeat
+from itertools import accumulate, chain, compress, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -51,7 +51,7 @@ def score_documents(
     - ``base_score``, the log10 probability under the unigram model;
     - ``score``, the log10 probability under the mixing model, and its ``bits_per_byte``.
 
-    Without training texts the base score is 0 and every byte takes 8 bits. The counts of the
+    Without training texts the base score is 0 and every byte takes 8 bits. The counts of up to
     ``frequent_words`` are broadcast. All other words are joined with theirs, so that parameter
     changes no result, and the words that would be hot keys are never shuffled.
     """
@@ -60,12 +60,7 @@ def score_documents(
         tokens=F.zeroifnull(F.sum("count")),
         distinct=F.count("*"),
     )
-    frequent = (
-        counts.where(F.octet_length("token") <= _LONGEST_FREQUENT_WORD)
-        .orderBy(F.desc("count"))
-        .limit(frequent_words)
-        .toArrow()
-    )
+    frequent = _most_frequent(counts, frequent_words).toArrow()
     scorer = per_worker(docs.sparkSession, _Scorer, frequent, fit_predictors(training, table_bits))
     rows = numbered(map_texts(docs, lambda texts: scorer().columns(texts), _Scorer.SCHEMA))
 
@@ -101,6 +96,18 @@ def _token_counts(docs: DataFrame) -> DataFrame:
     return counted.groupBy("token").agg(F.sum("count").alias("count"))
 
 
+def _most_frequent(counts: DataFrame, at_most: int) -> DataFrame:
+    """The short tokens of as many of the highest count levels as fit in ``at_most`` rows.
+
+    A sort with a limit would send that many rows from every task to a single one.
+    """
+    level = F.floor(4 * F.log2("count"))
+    short = counts.where(F.octet_length("token") <= _LONGEST_FREQUENT_WORD)
+    sizes = sorted(short.groupBy(level).count().collect(), reverse=True)
+    totals = accumulate(size for _, size in sizes)
+    return short.where(level.isin([row[0] for row, n in zip(sizes, totals) if n <= at_most]))
+
+
 class _Scorer:
     """All that a task can say about a text without a shuffle."""
 
