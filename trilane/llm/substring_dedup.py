@@ -34,7 +34,8 @@ _PERFECT_PERIODS = (1, 3, 7, 13, 21, 31)
 _MIN_ANCHOR_WORDS = 10
 _SLICE_BYTES = 4 * 2**20
 _BLOCK = 64
-_MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4D)
+# A run's hash is a 64-bit number and this many more bits.
+_LOW_BITS = 32
 
 # Where some runs of words start among the words of a slice, and their hash in two parts.
 Runs = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -45,7 +46,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
 
     Words lie between ASCII white space. One is removed if it is in a ``window`` of consecutive
     words that also starts anywhere else in the input, the same document included; no occurrence
-    stays. Windows are compared by a 128-bit hash. The kept words are joined by single spaces.
+    stays. Windows are compared by a 96-bit hash. The kept words are joined by single spaces.
 
     Null and empty texts have no words. A repeated row is a copy like any other.
     """
@@ -77,8 +78,7 @@ class _Words:
 
     def __init__(self, batch: pa.RecordBatch):
         self._batch = batch
-        self._texts = utf8_bytes(batch["text"])
-        self._words = [text.split() for text in self._texts]
+        self._words = [text.split() for text in utf8_bytes(batch["text"])]
         self._bounds = np.cumsum([0, *map(len, self._words)])
         self.document = np.repeat(np.arange(len(batch)), np.diff(self._bounds))
         self.position = np.arange(self._bounds[-1]) - self._bounds[self.document]
@@ -91,13 +91,8 @@ class _Words:
         """Independent polynomial hashes of the runs of ``length`` words at ``starts``."""
         words = chain.from_iterable(self._words)
         codes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(self.position))
-        for multiplier in _MULTIPLIERS:
-            powers, inverse_powers = (
-                np.cumprod(np.full(len(codes), factor, np.uint64))
-                for factor in (multiplier, pow(multiplier, -1, 2**64))
-            )
-            sums = np.cumulative_sum(codes * powers, include_initial=True)
-            yield ((sums[starts + length] - sums[starts]) * inverse_powers[starts]).view(np.int64)
+        for multiplier in MULTIPLIERS:
+            yield RunHashes(codes, multiplier).of(starts, length)
             codes = codes.byteswap()
 
     def near_mark(self, before: int, after: int) -> np.ndarray:
@@ -136,7 +131,8 @@ def _anchors(words: _Words, length: int, cover: np.ndarray) -> Runs:
 def _extended(words: _Words, window: int, period: int) -> Runs:
     """The windows that hold a marked anchor."""
     starts = np.flatnonzero(words.near_mark(period - 1, 0) & words.room_for(window))
-    return starts, *words.hashes(starts, window)
+    high, low = words.hashes(starts, window)
+    return starts, high, (low >> 64 - _LOW_BITS) % 2**_LOW_BITS
 
 
 def _repeated(texts: DataFrame, runs_of: Callable[[_Words], Runs]) -> DataFrame:
@@ -156,17 +152,23 @@ def _repeated(texts: DataFrame, runs_of: Callable[[_Words], Runs]) -> DataFrame:
             known = np.zeros(len(starts), bool)
             known[earlier] = known[later] = True
             high[later] += later
+            # One number for all small values saves a quarter of the compressed shuffle.
+            rest = (2 * words.position[starts] + known) << _LOW_BITS | low
             keys = batch["key"].take(words.document[starts]).flatten()
-            columns = [*keys, words.position[starts], high, low, known]
-            yield pa.record_batch(columns, ["doc_id", "version", "position", "high", "low", "known"])
+            yield pa.record_batch([high, rest, *keys], ["high", "rest", "doc_id", "version"])
 
     id_type = texts.select("key.doc_id").dtypes[0][1]
-    runs = texts.mapInArrow(
-        hashed,
-        f"doc_id {id_type}, version BIGINT, position BIGINT, high BIGINT, low BIGINT, known BOOLEAN",
+    # A task that is run again must cut the same slices, or its runs would go to other tasks.
+    runs = texts.sortWithinPartitions("key").mapInArrow(
+        hashed, f"high BIGINT, rest BIGINT, doc_id {id_type}, version BIGINT"
+    )
+    same_hash = Window.partitionBy("high", F.col("rest").bitwiseAND(2**_LOW_BITS - 1))
+    return (
+        runs.repartition("high")
+        .withColumn("n", F.count("*").over(same_hash) + F.getbit("rest", F.lit(_LOW_BITS)))
+        .where(F.col("n") > 1)
+        .select("doc_id", "version", F.shiftright("rest", _LOW_BITS + 1).alias("position"))
     )
-    counted = runs.withColumn("n", F.count("*").over(Window.partitionBy("high", "low")))
-    return counted.where(F.col("known") | (F.col("n") > 1)).select("doc_id", "version", "position")
 
 
 def _marked(texts: DataFrame, places: DataFrame) -> DataFrame:
@@ -183,7 +185,7 @@ def _marked(texts: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def _keyed_texts(docs: DataFrame) -> DataFrame:
-    """``key`` and ``text``. Every anchor carries the key, so it holds a text hash only if needed."""
+    """``key`` and ``text``. Every anchor carries the key, so it hashes the text only if needed."""
     ids_repeat = not docs.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty()
     version = F.xxhash64("text") if ids_repeat else F.lit(0).cast("bigint")
     return docs.select(F.struct("doc_id", version.alias("version")).alias("key"), readable_text())
