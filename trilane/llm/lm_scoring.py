@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import accumulate, chain, compress, repeat
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from trilane.llm.batches import (
     in_small_batches,
+    list_array,
     map_texts,
     per_worker,
     readable_text,
     slices,
-    utf8_bytes,
 )
 from trilane.llm.context_mixing import TABLE_BITS, code_lengths, fit_predictors
 from trilane.llm.documents import numbered
@@ -116,16 +116,22 @@ class _Scorer:
         n_bytes BIGINT"""
 
     def __init__(self, frequent: pa.Table, predictors: np.ndarray):
-        logs = np.log10(frequent["count"].to_numpy() + 1).tolist()
-        self._log_counts = dict(zip(utf8_bytes(frequent["token"]), logs))
-        self._predictors = predictors
+        self._tokens = frequent["token"].combine_chunks()
+        self._log_counts = pa.array(np.log10(frequent["count"].to_numpy() + 1))
+        # Memory that numpy allocates itself gets huge pages, which makes random reads cheaper.
+        self._predictors = predictors.copy()
 
     def columns(self, texts: pa.Array) -> Iterator:
-        unigrams = zip(*map(self._unigrams, utf8_bytes(texts)))
-        return chain(unigrams, code_lengths(texts, self._predictors))
-
-    def _unigrams(self, text: bytes) -> tuple[int, int, float, bytes]:
-        tokens = [*text.lower().split(), _END.encode()]
-        logs = np.fromiter(map(self._log_counts.get, tokens, repeat(0.0)), float, len(tokens))
-        rare = b"\n".join(compress(tokens, (logs == 0).tobytes()))
-        return len(tokens), np.count_nonzero(logs), logs.sum(), rare
+        return chain(self._unigrams(texts), code_lengths(texts, self._predictors))
+
+    def _unigrams(self, texts: pa.Array) -> Iterator:
+        split = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.string())))
+        tokens = pa.concat_arrays([split.flatten(), pa.repeat(_END, len(texts))])
+        owners = np.r_[pc.list_parent_indices(split).to_numpy(), : len(texts)]
+        logs = self._log_counts.take(pc.index_in(tokens, self._tokens)).fill_null(0).to_numpy()
+        rare = np.flatnonzero((logs == 0) & (pc.binary_length(tokens).to_numpy() > 0))
+        rare = rare[np.argsort(owners[rare], kind="stable")]
+        n_frequent = np.bincount(owners[logs > 0], minlength=len(texts))
+        n_rare = np.bincount(owners[rare], minlength=len(texts))
+        yield from (n_frequent + n_rare, n_frequent, np.bincount(owners, logs))
+        yield pc.binary_join(list_array(tokens.take(rare), n_rare), "\n")

@@ -152,7 +152,7 @@ def _repeated(texts: DataFrame, runs_of: Callable[[_Words], Runs]) -> DataFrame:
             known = np.zeros(len(starts), bool)
             known[earlier] = known[later] = True
             high[later] += later
-            # One number for all small values saves a quarter of the compressed shuffle.
+            # One number for all small values makes the shuffled rows narrower.
             rest = (2 * words.position[starts] + known) << _LOW_BITS | low
             keys = batch["key"].take(words.document[starts]).flatten()
             yield pa.record_batch([high, rest, *keys], ["high", "rest", "doc_id", "version"])
