@@ -157,6 +157,17 @@ def test_a_newly_announced_destination_gets_its_weather(spark, landing, store_di
     assert tuples(ships, "weather_destination") == [("KIEL",)]
 
 
+def test_the_ship_job_needs_no_answer_of_an_earlier_delivery_again(spark, tmp_path, store_dir):
+    place, weather = KIEL_ANSWERS
+    first = Landing(spark, tmp_path / "first").add(
+        ship_positions=[report(1, 0, destination="KIEL")], ship_messages=[], api_responses=[place]
+    )
+    second = Landing(spark, tmp_path / "second").add(ship_messages=[], api_responses=[weather])
+    for landed, expected in [(first, "none"), (second, "inserted"), (second, "replaced")]:
+        coverage = queries.ship_ingest_with_weather(spark, landed.dir, store_dir)
+        assert tuples(coverage, "destination", "weather_state") == [("KIEL", expected)]
+
+
 class TestLoadedStore:
     @pytest.fixture(scope="class")
     @classmethod

@@ -142,17 +142,21 @@ def load_landed_ships(
     it keeps in two small tables.
     """
     _load_landed_messages(store, data_dir, drop_untimed, boxes)
-    responses = read_table(store.spark, data_dir, "api_responses")
     with store.transaction() as changes:
-        unread = take_unread(changes, responses, "answers")
-        if unread is not None:
-            answers = unread.where(F.col("service").isin(*LOOKUP_SERVICES))
-            changes.upsert(NEWEST_ANSWERS, answers, _merge_answers)
-        if unread is not None or WEATHER_NOTE not in changes.notes:
+        if _take_answers(changes, data_dir) or WEATHER_NOTE not in changes.notes:
             refresh_weather(changes, _current_destinations(changes), changes.read(NEWEST_ANSWERS))
             changes.notes[WEATHER_NOTE] = True
 
 
+def _take_answers(changes: Transaction, data_dir: str) -> bool:
+    """Merge the response files not yet read into ``NEWEST_ANSWERS``; tell if there were any."""
+    unread = take_unread(changes, read_table(changes.spark, data_dir, "api_responses"), "answers")
+    if unread is not None:
+        answers = unread.where(F.col("service").isin(*LOOKUP_SERVICES))
+        changes.upsert(NEWEST_ANSWERS, answers, _merge_answers)
+    return unread is not None
+
+
 def _merge_answers(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     return first_per_key(stored.unionByName(arrived), NEWEST_ANSWERS.key, F.desc("response_id"))
 
@@ -222,14 +226,15 @@ def ship_ingest_with_weather(
 ) -> DataFrame:
     """Load the vessel messages, then refresh the weather for the destinations they leave.
 
-    The positions commit first, so they stay if the refresh fails.
+    The positions commit first, so they stay if the refresh fails. The store keeps the newest
+    answer to each lookup, so a later call reads only the responses that have landed since.
     """
     store = open_store(spark, store_dir, STORE_NAME)
     _load_landed_messages(store, data_dir, drop_untimed, boxes)
-    responses = read_table(spark, data_dir, "api_responses")
     with store.transaction() as changes:
+        _take_answers(changes, data_dir)
         destinations = checkpoint(destination_traffic(stored_positions(changes)))
-        written = refresh_weather(changes, destinations, responses)
+        written = refresh_weather(changes, destinations, changes.read(NEWEST_ANSWERS))
     return weather_coverage(destinations, written, changes.read(WEATHER))
 
 
