@@ -32,7 +32,10 @@ def by_formula(rows, training):
 
 @pytest.fixture(scope="module")
 def predictors(spark):
-    return fit_predictors(docs_frame(spark, [(i, text_of(i, 300)) for i in range(200)]), 16)
+    docs = docs_frame(spark, [(i, text_of(i, 300)) for i in range(200)])
+    frequent, rare = fit_predictors(docs, 16)
+    assert rare is None
+    return frequent
 
 
 @pytest.mark.parametrize("length", [0, 5, 700])
@@ -79,6 +82,21 @@ def test_odd_rows(spark, frequent_words):
     assert all(-math.inf < score < 0 for (score,) in tuples(scored, "score"))
 
 
+def test_scores_do_not_depend_on_how_much_of_the_model_is_broadcast(spark):
+    rows = [*((i, text_of(i, 300)) for i in range(1000, 1060)), *odd_rows()]
+    docs, training = docs_frame(spark, rows), docs_frame(spark, rows[::2])
+    joined, broadcast = (tuples(score_documents(docs, training, bits)) for bits in (10, 20))
+    assert_same_rows(joined, broadcast)
+
+
+def test_unseen_contexts_borrow_no_counts(spark):
+    training = docs_frame(spark, [(i, text_of(i, 300)) for i in range(200)])
+    digits = "".join(random.Random(5).choices("0123456789", k=2000))
+    docs = docs_frame(spark, [(1, digits[:1000]), (2, digits)])
+    (_, shorter), (_, longer) = tuples(score_documents(docs, training, 10), "doc_id", "score")
+    assert shorter - longer == pytest.approx(1000 * math.log10(256), rel=1e-4)
+
+
 def test_without_training_every_byte_takes_eight_bits(spark):
     scored = score_documents(docs_frame(spark, [(1, "Ab  c")]), docs_frame(spark, []), 10)
     assert tuples(scored) == [pytest.approx((1, 3, 0, 0, 0, -48 * math.log10(2), 8), rel=1e-5)]

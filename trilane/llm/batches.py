@@ -52,26 +52,30 @@ def slices(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.Recor
 
 def map_texts(
     docs: DataFrame,
-    function: Callable[[pa.Array], Iterable[Any]],
+    function: Callable[..., Iterable[Any]],
     schema: str,
     carry: Sequence[Column | str] = ("doc_id",),
+    beside: Sequence[str] = (),
 ) -> DataFrame:
     """The ``carry`` columns and those of ``schema``, which ``function`` makes of a slice of texts.
 
-    Nothing is shuffled, and no other column is read.
+    It gets the ``beside`` columns as further arguments. Nothing is shuffled, and no other column
+    is read.
     """
-    rows = in_small_batches(docs).select(*carry, readable_text())
+    rows = in_small_batches(docs).select(*carry, *beside, readable_text())
+    arguments = ["text", *beside]
     added = StructType.fromDDL(schema)
     added_fields = to_arrow_schema(added)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, SLICE_BYTES):
-            result = batch.drop_columns("text")
-            for field, values in zip(added_fields, function(batch["text"]), strict=True):
+            result = batch.drop_columns(arguments)
+            made = function(*batch.select(arguments).columns)
+            for field, values in zip(added_fields, made, strict=True):
                 result = result.append_column(field, pa.array(values, field.type))
             yield result
 
-    return rows.mapInArrow(apply, StructType([*rows.schema[:-1], *added]))
+    return rows.mapInArrow(apply, StructType([*rows.schema[: -len(arguments)], *added]))
 
 
 def utf8_bytes(texts: pa.Array) -> list[bytes]:

@@ -7,26 +7,29 @@ map. Weights and map start afresh with every text and learn while it is read, fr
 So a score is a true code length, and does not depend on the other texts of a task.
 
 A text is coded as its words in lower case, each followed by a space, and then an end mark.
+
+A cell is the 56-bit hash of a context and then a byte that follows it. Each cell has a count of its
+own, so the model grows with the corpus. Frequent contexts are broadcast and the others are joined.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain, groupby
-from operator import itemgetter
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import zstandard
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from trilane.llm.batches import readable_text, slices, utf8_bytes
+from trilane.llm.batches import list_array, readable_text, slices, utf8_bytes
 from trilane.llm.hashing import MULTIPLIERS
-from trilane.settings import shuffle_partitions
+from trilane.sources.scratch import checkpoint
 
 # The contexts: so many bytes before, and (None) the word so far with the space before it.
 ORDERS = (2, 3, 5, None)
-# The model takes 2 ** TABLE_BITS * 64 bytes, whatever the size of the corpus. At least 10.
+# The broadcast part of the model takes about 2 ** TABLE_BITS * 64 bytes. It changes no result.
 TABLE_BITS = 20
 
 _END = b"\xff"
@@ -43,64 +46,186 @@ _MIXER_RATE, _MAP_RATE = 0.07, 0.02
 _FIRST_STEP_BYTES = 16
 _LOGIT_UNIT = np.float32(1 / 10)
 
-_CONTEXT_MULTIPLIER, _NIBBLE_MULTIPLIER = np.uint64(MULTIPLIERS)
-_COUNTED_AT_ONCE = 2**13
-_NIBBLES = 16
-_N_BLOCKS = 2**10
+_CONTEXT_MULTIPLIER, _SLOT_MULTIPLIER = np.uint64(MULTIPLIERS)
+_ORDER_SALTS = np.arange(1, len(ORDERS) + 1, dtype=np.uint64) * _SLOT_MULTIPLIER
+_LAST_BYTES = np.uint64([2**64 - 2 ** (64 - 8 * n) for n in range(_HISTORY + 1)])
+_CELL_BYTES = 16
+_COUNTED_AT_ONCE = 2**22
+_HANDLED_AT_ONCE = 2**16
+
+# From the logits of one byte to those of another, by the XOR of the two: equal up to the first bit
+# that differs, opposite there, and unknown after it. The last row is for different contexts.
+_OTHER_CONTEXT = 256
+_SIGNS = np.int8(
+    [([1] * (9 - xor.bit_length()) + [-1] + [0] * 8)[1:9] for xor in range(_OTHER_CONTEXT + 1)]
+)
+
+
+class Predictors:
+    """The sorted cells of some contexts, each with the logits of its eight bits as one number."""
+
+    def __init__(self, cells: np.ndarray, logits: np.ndarray, levels: np.ndarray):
+        order = np.argsort(cells)
+        # A first cell that predicts nothing gives every search a neighbour.
+        self._cells, self._logits, self._levels = (
+            np.insert(column[order], 0, 0) for column in (cells, logits, levels)
+        )
+        self._slot_bits = max(len(cells), 1).bit_length()
+        self._shortcuts: np.ndarray | None = None
+
+    @classmethod
+    def of(cls, contexts: pa.StructArray) -> Predictors:
+        """The predictors of counted contexts (``context``, ``followers``), which may repeat."""
+        return cls(*_rated_cells(*contexts.flatten()))
+
+    def look_up(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The logits of ``cells``, and the places of those whose context is not held here.
+
+        A hash table answers for most cells in one memory access. The others are searched for.
+        """
+        if self._shortcuts is None:
+            self._shortcuts = np.zeros((2**self._slot_bits, 2), np.uint64)
+            for level in np.unique(self._levels):
+                rows = np.c_[self._cells[at := self._levels == level], self._logits[at]]
+                self._shortcuts[self._slots(rows[:, 0])] = rows
+        held, logits = self._shortcuts.take(self._slots(cells), axis=0).T
+        missed = np.flatnonzero(held != cells)
+        missed = missed[np.argsort(cells[missed])]
+        wanted = cells[missed]
+        before = self._cells.searchsorted(wanted, "right") - 1
+        xor, xor_after = (self._cells.take(before + i, mode="clip") ^ wanted for i in (0, 1))
+        nearest = self._logits[before + (xor_after < xor)].view(np.int8)
+        xor = np.minimum(np.minimum(xor, xor_after), _OTHER_CONTEXT).view(np.intp)
+        logits[missed] = (nearest * _SIGNS.take(xor, axis=0).ravel()).view(np.uint64)
+        return logits, missed[xor == _OTHER_CONTEXT]
+
+    def _slots(self, cells: np.ndarray) -> np.ndarray:
+        return (cells * _SLOT_MULTIPLIER >> 64 - self._slot_bits).view(np.intp)
+
+
+def fit_predictors(
+    docs: DataFrame, table_bits: int = TABLE_BITS
+) -> tuple[Predictors, DataFrame | None]:
+    """Count all texts; return the predictors of the frequent contexts, and the others if any.
+
+    Those are rows of a ``context`` and its ``followers``, each a count times 256 plus a byte.
+    """
 
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells, logits, levels = _rated_cells(*batch.columns)
+            columns = [cells.view(np.int64), logits.view(np.int64), levels]
+            yield pa.record_batch(columns, ["cell", "logits", "level"])
+
+    contexts = checkpoint(_context_counts(docs))
+    sizes = sorted(contexts.groupBy("level").agg(F.sum(F.size("followers"))).collect())[::-1]
+    totals = accumulate(n_cells * _CELL_BYTES for _, n_cells in sizes)
+    fitting = [level for (level, _), total in zip(sizes, totals) if total <= 2**table_bits * 64]
+    is_frequent = F.col("level").isin(fitting)
+    frequent, rare = (contexts.where(side).drop("level") for side in (is_frequent, ~is_frequent))
+    rated = frequent.mapInArrow(rate, "cell BIGINT, logits BIGINT, level TINYINT")
+    cells, logits, levels = (column.to_numpy() for column in rated.toArrow().columns)
+    predictors = Predictors(cells.view(np.uint64), logits.view(np.uint64), levels)
+    return predictors, rare if len(fitting) < len(sizes) else None
+
+
+def missing_contexts(texts: pa.Array, frequent: Predictors) -> pa.ListArray:
+    """For each text the distinct contexts in it that are not among the ``frequent`` ones."""
+    missing = [[] for _ in range(len(texts))]
+    for owners, parts in _coded_parts(texts):
+        stream = _Stream(parts)
+        coded = np.flatnonzero(stream.is_coded)
+        found = []
+        for _, span, cells in stream.cells(coded):
+            _, unknown = frequent.look_up(cells)
+            found.append((coded[span][unknown], cells[unknown] >> 8))
+        places, contexts = map(np.concatenate, zip(*found))
+        order = np.argsort(places)
+        by_part = np.split(contexts[order], places[order].searchsorted(stream.bounds[1:-1]))
+        for owner, some in zip(owners, by_part):
+            missing[owner].append(some)
+    ordered = (np.sort(np.concatenate(of_parts)) for of_parts in missing)
+    distinct = [contexts[_run_starts(contexts)] for contexts in ordered]
+    return list_array(np.concatenate(distinct).view(np.int64), list(map(len, distinct)))
+
+
+def code_lengths(
+    texts: pa.Array, frequent: Predictors, rare: Predictors | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each text the bits that the model needs for it, and the bytes that these code."""
+    bits, n_bytes = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
+    for owners, parts in _coded_parts(texts):
+        np.add.at(bits, owners, part_bits(parts, frequent, rare))
+        np.add.at(n_bytes, owners, list(map(len, parts)))
+    return bits, n_bytes
 
-def fit_predictors(docs: DataFrame, table_bits: int = TABLE_BITS) -> np.ndarray:
-    """Count all texts, and return the table of predictors.
 
-    A context leads to one row per half byte. For each of the 16 values that may follow, the row
-    holds the logits of its four bits as one number, so four predictions cost one memory access.
+def _context_counts(docs: DataFrame) -> DataFrame:
+    """Each ``context`` with its ``followers`` and the ``level`` of its count.
 
-    Each task counts into a table of its own and hands that on in compressed blocks of rows. The
-    blocks are dealt over the cluster and added up one after the other.
+    A context that was seen only once has the logits of an unseen one, so it needs no row.
     """
-    block_shape = (2**table_bits // _N_BLOCKS, _NIBBLES)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((_N_BLOCKS, *block_shape), np.uint32)
-        for batch in slices(batches, _PART_BYTES):
-            for _, parts in _coded_parts(batch["text"]):
-                stream = _Stream(parts)
-                places = np.flatnonzero(stream.is_coded)
-                for first in range(0, len(places), _COUNTED_AT_ONCE):
-                    cells = stream.cells(places[first : first + _COUNTED_AT_ONCE], table_bits)
-                    np.add.at(counts.reshape(-1), cells.ravel(), np.uint32(1))
-        packed = [zstandard.compress(block.tobytes()) for block in counts]
-        yield pa.record_batch({"block": range(_N_BLOCKS), "counts": packed})
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = chain.from_iterable(batch.to_pylist() for batch in batches)
-        for block, of_tasks in groupby(rows, itemgetter("block")):
-            counts = np.zeros(block_shape, np.int64)
-            for row in of_tasks:
-                unpacked = zstandard.decompress(row["counts"])
-                counts += np.frombuffer(unpacked, np.uint32).reshape(block_shape)
-            yield pa.record_batch({"block": [block], "logits": [_bit_logits(counts).tobytes()]})
-
-    blocks = (
+        for cells, counts in _cell_counts(batches):
+            for span in _spans(len(cells)):
+                columns = [cells[span] >> 8, counts[span].view(np.uint64) << 8 | cells[span] & 255]
+                yield pa.record_batch([c.view(np.int64) for c in columns], ["context", "follower"])
+
+    follower = F.col("n") * 256 + F.col("byte")
+    return (
         docs.select(readable_text())
-        .mapInArrow(count, "block BIGINT, counts BINARY")
-        .repartition(min(shuffle_partitions(docs.sparkSession), _N_BLOCKS), "block")
-        .sortWithinPartitions("block")
-        .mapInArrow(add_up, "block BIGINT, logits BINARY")
+        .mapInArrow(count, "context BIGINT, follower BIGINT")
+        .repartition("context")
+        .groupBy("context", F.col("follower").bitwiseAND(255).alias("byte"))
+        .agg(F.sum(F.shiftright("follower", 8)).alias("n"))
+        .groupBy("context")
+        .agg(F.collect_list(follower).alias("followers"), F.sum("n").alias("total"))
+        .where(F.col("total") > 1)
+        .select("context", "followers", F.floor(4 * F.log2("total")).alias("level"))
     )
-    table = np.zeros((_N_BLOCKS, *block_shape), np.int32)
-    for block, logits in blocks.collect():
-        table[block] = np.frombuffer(logits, np.int32).reshape(block_shape)
-    return table.reshape(-1, _NIBBLES)
 
 
-def code_lengths(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each text the bits that the model needs for it, and the bytes that these code."""
-    bits, n_bytes = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
-    for owners, parts in _coded_parts(texts):
-        np.add.at(bits, owners, part_bits(parts, table))
-        np.add.at(n_bytes, owners, list(map(len, parts)))
-    return bits, n_bytes
+def _cell_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct cells and their counts, handed on whenever a task holds too many."""
+    cells, counts = nothing = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    for sighted in _sightings(batches):
+        sighted.sort()
+        firsts = _run_starts(sighted)
+        cells = np.concatenate([cells, sighted[firsts]])
+        counts = np.concatenate([counts, np.diff(firsts, append=len(sighted))])
+        counts = counts[np.argsort(cells, kind="stable")]
+        cells.sort(kind="stable")
+        firsts = _run_starts(cells)
+        cells, counts = cells[firsts], np.add.reduceat(counts, firsts)
+        if len(cells) >= _COUNTED_AT_ONCE:
+            yield cells, counts
+            cells, counts = nothing
+    yield cells, counts
+
+
+def _sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The cells of all bytes of the texts, in portions that reuse one buffer."""
+    buffer, size = np.empty(_COUNTED_AT_ONCE + _HANDLED_AT_ONCE, np.uint64), 0
+    for batch in slices(batches, _PART_BYTES):
+        for _, parts in _coded_parts(batch["text"]):
+            stream = _Stream(parts)
+            for *_, cells in stream.cells(np.flatnonzero(stream.is_coded)):
+                buffer[size : size + len(cells)] = cells
+                if (size := size + len(cells)) >= _COUNTED_AT_ONCE:
+                    yield buffer[:size]
+                    size = 0
+    yield buffer[:size]
+
+
+def _spans(length: int) -> Iterator[slice]:
+    return (np.s_[i : i + _HANDLED_AT_ONCE] for i in range(0, length, _HANDLED_AT_ONCE))
+
+
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    opens_run = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=opens_run[1:])
+    return np.flatnonzero(opens_run)
 
 
 class _Stream:
@@ -118,19 +243,30 @@ class _Stream:
         in_word = index - np.maximum.accumulate(index * opens_word)
         self.depth = np.minimum(in_word, _HISTORY - 1).astype(np.uint8)
 
-    def cells(self, places: np.ndarray, table_bits: int) -> np.ndarray:
-        """The table cells of the bytes at ``places``, by context, place and half byte."""
-        history = self._history.take(places)
-        byte = self._bytes.take(places).astype(np.uint64)
-        high, low = byte >> 4, byte & 15
-        second_half = (high + 1) * _NIBBLE_MULTIPLIER
-        cells = np.empty((len(ORDERS), *places.shape, 2), np.uint64)
-        for i, order in enumerate(ORDERS):
-            context = history >> 8 * (_HISTORY - (order or self.depth.take(places) + 1))
-            hashed = (context + (i << 58)) * _CONTEXT_MULTIPLIER
-            cells[i, ..., 0] = hashed >> 64 - table_bits << 4 | high
-            cells[i, ..., 1] = hashed + second_half >> 64 - table_bits << 4 | low
-        return cells.view(np.intp)
+    def cells(self, places: np.ndarray) -> Iterator[tuple[int, slice, np.ndarray]]:
+        """The cells of the bytes at ``places``, after the number of their order and their span."""
+        for span in _spans(len(places)):
+            at = places[span]
+            history, byte = self._history.take(at), self._bytes.take(at).astype(np.uint64)
+            for i, order in enumerate(ORDERS):
+                cells = history & _LAST_BYTES.take(order or self.depth.take(at) + 1)
+                cells ^= cells >> 32
+                cells *= _CONTEXT_MULTIPLIER
+                cells += _ORDER_SALTS[i]
+                cells &= ~np.uint64(255)
+                cells |= byte
+                yield i, span, cells
+
+    def logits(
+        self, places: np.ndarray, frequent: Predictors, rare: Predictors | None
+    ) -> np.ndarray:
+        """The logits of the bytes at ``places``, by order and place; zero in unseen contexts."""
+        logits = np.empty((len(ORDERS), len(places)), np.uint64)
+        for i, span, cells in self.cells(places):
+            logits[i, span], unknown = frequent.look_up(cells)
+            if rare is not None:
+                logits[i, span][unknown], _ = rare.look_up(cells[unknown])
+        return logits
 
 
 def _coded_parts(texts: pa.Array) -> Iterator[tuple[list[int], list[bytes]]]:
@@ -148,18 +284,32 @@ def _coded_parts(texts: pa.Array) -> Iterator[tuple[list[int], list[bytes]]]:
         yield owners, parts
 
 
-def _bit_logits(counts: np.ndarray) -> np.ndarray:
-    """From counts of half bytes, the logit of each bit of each, given its earlier bits.
+def _rated_cells(contexts: pa.Array, followers: pa.ListArray) -> tuple[np.ndarray, ...]:
+    """The distinct cells of counted contexts, their logits, and the levels of their counts."""
+    entries = followers.flatten().to_numpy().view(np.uint64)
+    owners = contexts.to_numpy().view(np.uint64).repeat(pc.list_value_length(followers).to_numpy())
+    cells, firsts = np.unique(owners << 8 | entries & 255, return_index=True)
+    counts = (entries[firsts] >> 8).view(np.int64)
+    return cells, _bit_logits(cells, counts), np.log2(counts).astype(np.int8)
+
+
+def _bit_logits(cells: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """From the counts of sorted cells, the logit of each bit of each, given its earlier bits.
 
     One sighting is discounted, which is that of the text itself when a training text is scored.
     """
-    logits = np.empty((*counts.shape, 4), np.int8)
-    for bit in range(4):
-        branches = counts.reshape(len(counts), 2**bit, 2, 2 ** (3 - bit)).sum(axis=3)
-        support = np.log(np.maximum(branches - 1, 0) + 0.4)
-        logit = (support - support[..., ::-1]).reshape(len(counts), -1) / _LOGIT_UNIT
-        logits[..., bit] = np.repeat(logit.round().clip(-127, 127), 2 ** (3 - bit), axis=1)
-    return logits
+
+    def sightings(n_bits: int) -> np.ndarray:
+        firsts = _run_starts(cells >> 8 - n_bits)
+        return np.add.reduceat(counts, firsts).repeat(np.diff(firsts, append=len(cells)))
+
+    logits, either = np.empty((len(cells), 8), np.int8), sightings(0)
+    for bit in range(8):
+        same = sightings(bit + 1)
+        support, against = (np.log(np.maximum(n - 1, 0) + 0.4) for n in (same, either - same))
+        logits[:, bit] = ((support - against) / _LOGIT_UNIT).round().clip(-127, 127)
+        either = same
+    return logits.reshape(-1).view(np.uint64)
 
 
 class _Layer:
@@ -180,7 +330,9 @@ class _Layer:
         self._weights[lanes] += self._rate * gradient / np.sqrt(self._squares[lanes])
 
 
-def part_bits(parts: list[bytes], table: np.ndarray) -> np.ndarray:
+def part_bits(
+    parts: list[bytes], frequent: Predictors, rare: Predictors | None = None
+) -> np.ndarray:
     """The bits that the model needs for each of some byte strings.
 
     A lane is the bytes of one part that have the same gate. All lanes, longest first, advance
@@ -189,7 +341,7 @@ def part_bits(parts: list[bytes], table: np.ndarray) -> np.ndarray:
     stream = _Stream(parts)
     gates = _GATES.take(stream.depth)
     by_gate = [np.flatnonzero((gates == gate) & stream.is_coded) for gate in range(_N_GATES)]
-    places = np.concatenate(by_gate)
+    logits = stream.logits(np.concatenate(by_gate), frequent, rare)
     sizes = np.concatenate([np.diff(some.searchsorted(stream.bounds)) for some in by_gate])
     by_size = np.argsort(-sizes, kind="stable")
     firsts, sizes = (np.cumsum(sizes) - sizes)[by_size], sizes[by_size]
@@ -201,9 +353,8 @@ def part_bits(parts: list[bytes], table: np.ndarray) -> np.ndarray:
     while n_lanes := np.count_nonzero(sizes > done):
         steps = np.arange(done, done + max(_FIRST_STEP_BYTES, done // 6))
         real = steps < sizes[:n_lanes, None]
-        at = places.take(firsts[:n_lanes, None] + steps, mode="clip")
-        packed = table.take(stream.cells(at, len(table).bit_length() - 1))
-        packed.view(np.int64)[..., 0] *= real
+        packed = logits.take(firsts[:n_lanes, None] + steps, axis=1, mode="clip")
+        packed *= real
         inputs = packed.view(np.int8).reshape(len(ORDERS), n_lanes, -1).astype(np.float32)
         mixed = np.empty((2, *inputs.shape[1:]), np.float32)
         mixer.combine(inputs, out=mixed[0]).clip(-_SURE_LOGIT, _SURE_LOGIT, out=mixed[1])

@@ -7,7 +7,7 @@ baseline that is easy to reason about.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import accumulate, chain
 
 import numpy as np
@@ -24,7 +24,13 @@ from trilane.llm.batches import (
     readable_text,
     slices,
 )
-from trilane.llm.context_mixing import TABLE_BITS, code_lengths, fit_predictors
+from trilane.llm.context_mixing import (
+    TABLE_BITS,
+    Predictors,
+    code_lengths,
+    fit_predictors,
+    missing_contexts,
+)
 from trilane.llm.documents import numbered
 from trilane.sources.scratch import checkpoint_measured
 
@@ -52,8 +58,9 @@ def score_documents(
     - ``score``, the log10 probability under the mixing model, and its ``bits_per_byte``.
 
     Without training texts the base score is 0 and every byte takes 8 bits. The counts of up to
-    ``frequent_words`` are broadcast. All other words are joined with theirs, so that parameter
-    changes no result, and the words that would be hot keys are never shuffled.
+    ``frequent_words`` are broadcast, and as many frequent contexts as ``table_bits`` allows. All
+    other words and contexts are joined with theirs, so these parameters change no result, and what
+    would be hot keys is never shuffled. The texts are shuffled once if contexts have to be joined.
     """
     counts, corpus = checkpoint_measured(
         _token_counts(in_small_batches(training)),
@@ -61,8 +68,14 @@ def score_documents(
         distinct=F.count("*"),
     )
     frequent = _most_frequent(counts, frequent_words).toArrow()
-    scorer = per_worker(docs.sparkSession, _Scorer, frequent, fit_predictors(training, table_bits))
-    rows = numbered(map_texts(docs, lambda texts: scorer().columns(texts), _Scorer.SCHEMA))
+    predictors, rare_contexts = fit_predictors(training, table_bits)
+    scorer = per_worker(docs.sparkSession, _Scorer, frequent, predictors)
+    beside = []
+    if rare_contexts is not None:
+        docs, beside = _with_contexts(docs, rare_contexts, scorer), ["contexts"]
+    rows = numbered(
+        map_texts(docs, lambda *batch: scorer().columns(*batch), _Scorer.SCHEMA, beside=beside)
+    )
 
     rare = (
         rows.select("row", F.explode(F.split("rare_tokens", "\n")).alias("token"))
@@ -84,6 +97,23 @@ def score_documents(
     )
 
 
+def _with_contexts(docs: DataFrame, rare: DataFrame, scorer: Callable[[], _Scorer]) -> DataFrame:
+    """``doc_id``, ``text`` and as ``contexts`` the rows of ``rare`` that the text needs.
+
+    Documents whose keys collide get each other's contexts as well, which changes no score.
+    """
+    keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
+    wanted = map_texts(keyed, lambda texts: [scorer().missing(texts)], "all ARRAY<LONG>", ["key"])
+    found = (
+        wanted.select("key", F.explode("all").alias("context"))
+        .join(rare.hint("merge"), "context")
+        .repartition("key")
+        .groupBy("key")
+        .agg(F.collect_set(F.struct("context", "followers")).alias("contexts"))
+    )
+    return keyed.join(found.hint("merge"), "key", "left")
+
+
 def _token_counts(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, _COUNTED_AT_ONCE):
@@ -115,14 +145,17 @@ class _Scorer:
         n_tokens BIGINT, n_frequent BIGINT, frequent_logs DOUBLE, rare_tokens STRING, bits DOUBLE,
         n_bytes BIGINT"""
 
-    def __init__(self, frequent: pa.Table, predictors: np.ndarray):
+    def __init__(self, frequent: pa.Table, predictors: Predictors):
         self._tokens = frequent["token"].combine_chunks()
         self._log_counts = pa.array(np.log10(frequent["count"].to_numpy() + 1))
-        # Memory that numpy allocates itself gets huge pages, which makes random reads cheaper.
-        self._predictors = predictors.copy()
+        self._predictors = predictors
+
+    def missing(self, texts: pa.Array) -> pa.ListArray:
+        return missing_contexts(texts, self._predictors)
 
-    def columns(self, texts: pa.Array) -> Iterator:
-        return chain(self._unigrams(texts), code_lengths(texts, self._predictors))
+    def columns(self, texts: pa.Array, contexts: pa.ListArray | None = None) -> Iterator:
+        rare = None if contexts is None else Predictors.of(contexts.flatten())
+        return chain(self._unigrams(texts), code_lengths(texts, self._predictors, rare))
 
     def _unigrams(self, texts: pa.Array) -> Iterator:
         split = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.string())))
