@@ -71,6 +71,12 @@ def test_the_mixer_learns_to_distrust_wrong_predictions(predictors, monkeypatch)
     assert learning < 0.9 * frozen
 
 
+def test_the_mixer_follows_a_late_change_of_content(predictors):
+    head, tail = text_of("head", 26_000).encode(), text_of("new", 2000, 10).encode()
+    before, after = part_bits([head, head + b" " + tail], predictors)
+    assert (after - before) / len(tail) < 2.5
+
+
 @pytest.mark.parametrize("frequent_words", [0, 20, 100_000])
 def test_odd_rows(spark, frequent_words):
     rows = odd_rows()

@@ -43,7 +43,8 @@ _N_GATES = 4
 # The refining map is odd and piecewise linear; doubtful and sure logits have their own slopes.
 _SURE_LOGIT = 2.0
 _MIXER_RATE, _MAP_RATE = 0.07, 0.02
-_FIRST_STEP_BYTES = 16
+# Steps grow along a lane, but only so far that the weights still follow a late change of content.
+_FIRST_STEP_BYTES, _LONGEST_STEP_BYTES = 16, 256
 _LOGIT_UNIT = np.float32(1 / 10)
 
 _CONTEXT_MULTIPLIER, _SLOT_MULTIPLIER = np.uint64(MULTIPLIERS)
@@ -351,7 +352,7 @@ def part_bits(
     refiner = _Layer([1.0, 0.0], len(sizes), _MAP_RATE)
     nats, done = np.zeros(len(sizes)), 0
     while n_lanes := np.count_nonzero(sizes > done):
-        steps = np.arange(done, done + max(_FIRST_STEP_BYTES, done // 6))
+        steps = np.arange(done, done + min(max(_FIRST_STEP_BYTES, done // 6), _LONGEST_STEP_BYTES))
         real = steps < sizes[:n_lanes, None]
         packed = logits.take(firsts[:n_lanes, None] + steps, axis=1, mode="clip")
         packed *= real
