@@ -19,10 +19,13 @@ def by_comparing_all_windows(rows, items):
     def words(text):
         return regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
 
+    def needed(length):
+        return length if length < 8 else min(length - 1, 11)
+
     owners = defaultdict(set)
     for item_id, text in items:
         item = words(text)
-        for start in range(max(len(item) - 12, len(item) >= 8)):
+        for start in range(max(len(item) - 12, len(item) > 0)):
             owners[tuple(item[start : start + 13])] |= {item_id} - {None}
     places = defaultdict(list)
     for window in owners:
@@ -33,12 +36,11 @@ def by_comparing_all_windows(rows, items):
         equal = Counter(
             (w, at - offset) for at, word in enumerate(doc) for w, offset in places[word]
         )
-        hits = [
-            (window, start) for (window, start), n in equal.items() if n >= min(len(window), 11)
-        ]
+        hits = [(w, start) for (w, start), n in equal.items() if n >= needed(len(w))]
         covered = {start + i for window, start in hits for i in range(len(window))}
-        ids = sorted({min(owners[window]) for window, _ in hits if owners[window]})
-        yield doc_id, bool(hits), ids, len(covered & set(range(len(doc))))
+        ids = sorted({min(owners[w]) for w, _ in hits if owners[w] and len(w) >= 8})
+        short_ids = sorted({min(owners[w]) for w, _ in hits if owners[w] and len(w) < 8})
+        yield doc_id, bool(hits), ids, len(covered & set(range(len(doc)))), short_ids
 
 
 def changed(words, places):
@@ -51,10 +53,31 @@ def test_any_two_substitutions_are_found_and_no_three(spark):
     rows = [(i, f"{text_of(i, i % 7)} {changed(item, edit)} end") for i, edit in enumerate(edits)]
     found = benchmark_overlaps(docs_frame(spark, rows), frame(spark, ITEMS, [(9, " ".join(item))]))
     assert tuples(found) == [
-        (i, True, [9], 13) if len(edit) <= 2 else (i, False, [], 0) for i, edit in enumerate(edits)
+        (i, True, [9], 13, []) if len(edit) <= 2 else (i, False, [], 0, [])
+        for i, edit in enumerate(edits)
     ]
 
 
+def test_short_items_match_exactly_and_longer_ones_with_one_substitution(spark):
+    items = {n: [f"w{n}x{i}" for i in range(n)] for n in range(1, 13)}
+    cases = [(n, edit) for n in items for k in range(3) for edit in combinations(range(n), k)]
+    rows = [(i, f"so {changed(items[n], edit)} end") for i, (n, edit) in enumerate(cases)]
+    benchmark = frame(spark, ITEMS, [(n, " ".join(words)) for n, words in items.items()])
+
+    def expected(n, edit):
+        if len(edit) > (n >= 8):
+            return False, [], 0, []
+        return (True, [n], n, []) if n >= 8 else (True, [], n, [n])
+
+    found = benchmark_overlaps(docs_frame(spark, rows), benchmark)
+    assert tuples(found) == [(i, *expected(*case)) for i, case in enumerate(cases)]
+
+
+def test_short_items_can_be_kept_from_dropping_documents(spark):
+    docs, items = docs_frame(spark, [(1, "oh yes")]), frame(spark, ITEMS, [(9, "Yes")])
+    assert drop_contaminated(docs, items, OverlapRule(short_items_contaminate=False)).count() == 1
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="masks miss"):
         OverlapRule(masks=("######",))

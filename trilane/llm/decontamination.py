@@ -7,6 +7,7 @@ equality join of seeds finds every overlap, and only its hits have to be compare
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -25,36 +26,49 @@ _WORD = r"[\p{L}\p{M}\p{N}]+"
 class OverlapRule:
     """An overlap is a ``window`` of an item's words with at most ``substitutions`` changed.
 
-    A shorter item is one window, and must match in as many words as a full one would, or in all.
-    Items under ``min_words`` words could occur by chance and are not looked for. In a mask, ``#``
-    is a hashed word and ``-`` an ignored one; masks that could miss an overlap are refused.
+    A shorter item is one window. It must match in as many words as a full one would, but one may
+    always differ; ``short_masks`` are added for that. Items under ``min_words`` words must match
+    exactly. They could occur by chance, so they are listed apart, and only listed if
+    ``short_items_contaminate`` is off. In a mask, ``#`` is a hashed word and ``-`` an ignored one;
+    masks that could miss an overlap are refused.
     """
 
     window: int = 13
     substitutions: int = 2
     min_words: int = 8
     masks: tuple[str, ...] = ("##-####", "##--#-###")
+    short_masks: tuple[str, ...] = ("###-##",)
+    short_items_contaminate: bool = True
 
     def __post_init__(self) -> None:
-        for length in range(self.min_words, self.window + 1):
-            for changed in combinations(range(length), max(length - self.min_matches, 0)):
-                if not any(
-                    hashed[-1] < length and set(changed).isdisjoint(hashed)
-                    for _, hashed in self.placements()
-                ):
+        for length in self.lengths:
+            placements = self.placements(length)
+            for changed in combinations(range(length), length - self.min_matches(length)):
+                if not any(set(changed).isdisjoint(hashed) for _, hashed in placements):
                     raise ValueError(f"the masks miss {length} words changed at {changed}")
 
     @property
-    def min_matches(self) -> int:
-        """How many words of a full window must be equal."""
-        return self.window - self.substitutions
-
-    def placements(self) -> list[tuple[str, list[int]]]:
-        """Each mask at each offset in a window, with the positions that it hashes there."""
+    def lengths(self) -> range:
+        """The numbers of words that a window can have."""
+        return range(1, self.window + 1)
+
+    def min_matches(self, length: int) -> int:
+        """How many words of a window of this length must be equal."""
+        if length < self.min_words or not self.substitutions:
+            return length
+        return min(self.window - self.substitutions, length - 1)
+
+    def placements(self, length: int) -> list[tuple[str, tuple[int, ...]]]:
+        """Each mask at each offset in a window of this length, with the positions it hashes."""
+        masks = self.masks
+        if length < self.min_words:
+            masks = ("#" * length,)
+        elif self.substitutions and length <= self.window - self.substitutions:
+            masks += self.short_masks
         return [
-            (mask, [offset + i for i, sign in enumerate(mask) if sign == "#"])
-            for mask in (mask.strip("-") for mask in self.masks)
-            for offset in range(self.window - len(mask) + 1)
+            (mask, tuple(offset + i for i, sign in enumerate(mask) if sign == "#"))
+            for mask in (mask.strip("-") for mask in masks)
+            for offset in range(length - len(mask) + 1)
         ]
 
 
@@ -64,28 +78,33 @@ DEFAULT_RULE = OverlapRule()
 def benchmark_overlaps(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEFAULT_RULE
 ) -> DataFrame:
-    """For every row ``doc_id``, ``contaminated``, ``item_ids`` and ``n_overlap_words``.
+    """For every row ``doc_id``, ``contaminated``, ``item_ids``, ``n_overlap_words`` and
+    ``short_item_ids``, the items under the rule's ``min_words`` that it quotes in full.
 
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits in lower case,
     so case, punctuation and line breaks hide nothing. ``n_overlap_words`` counts the document's
     words inside overlaps. A window that several items share is credited to the smallest id, and
     an item without an id contaminates without being listed. Null and empty texts are clean.
     """
-    covered = F.explode(F.sequence("start", F.col("start") + F.col("length") - 1))
+    covered = F.explode(F.sequence("start", F.col("end") - 1))
+    short = F.col("length") < rule.min_words
     found = (
         _overlaps(docs, benchmark, rule)
-        .select("key", "item_id", covered.alias("word"))
+        .select("key", "item_id", "length", covered.alias("word"))
         .groupBy("key")
         .agg(
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+            F.bool_or(_contaminates(rule)).alias("contaminated"),
+            F.sort_array(F.collect_set(F.when(~short, F.col("item_id")))).alias("item_ids"),
+            F.sort_array(F.collect_set(F.when(short, F.col("item_id")))).alias("short_item_ids"),
             F.size(F.collect_set("word")).cast("bigint").alias("n_overlap_words"),
         )
     )
     return lookup_join(docs.select(document_key()), found, ["key"], "left", spread_by="key").select(
         "key.doc_id",
-        F.col("item_ids").isNotNull().alias("contaminated"),
+        F.coalesce("contaminated", F.lit(False)).alias("contaminated"),
         F.coalesce("item_ids", F.array()).alias("item_ids"),
         F.zeroifnull("n_overlap_words").alias("n_overlap_words"),
+        F.coalesce("short_item_ids", F.array()).alias("short_item_ids"),
     )
 
 
@@ -93,21 +112,32 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEFAULT_RULE
 ) -> DataFrame:
     """The rows that ``benchmark_overlaps`` finds clean, with all their columns."""
-    return without(docs, _overlaps(docs, benchmark, rule).select("key").distinct())
+    overlaps = _overlaps(docs, benchmark, rule)
+    return without(docs, overlaps.where(_contaminates(rule)).select("key").distinct())
+
+
+def _contaminates(rule: OverlapRule) -> Column:
+    return (F.col("length") >= rule.min_words) | F.lit(rule.short_items_contaminate)
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
-    """``key``, ``item_id``, ``start`` and ``length`` of each overlap, once per seed that hit it."""
+    """``key``, ``start`` and ``end`` of each overlap, once per seed that hit it.
+
+    ``item_id`` and ``length`` are those of the window.
+    """
     item_seeds = checkpoint(_item_seeds(benchmark, rule))
-    hits = _document_seeds(docs, item_seeds.select("seed"), rule).join(item_seeds, "seed")
+    lengths = [n for (n,) in item_seeds.select(F.size("window")).distinct().collect()]
+    seeds = _document_seeds(docs, item_seeds.select("seed"), lengths or [rule.window], rule)
+    hits = seeds.join(item_seeds, "seed")
     length = F.size("window")
     start = F.col("position") - F.col("offset")
     skipped = start - F.col("context_start")
     matches = F.filter("window", lambda word, i: word == F.get("context", skipped + i))
     first = F.greatest(start, F.lit(0))
     end = F.least(start + length, F.col("context_start") + F.size("context"))
-    return hits.where(F.size(matches) >= F.least(length, F.lit(rule.min_matches))).select(
-        "key", "item_id", first.alias("start"), (end - first).alias("length")
+    needed = F.element_at(F.lit([rule.min_matches(n) for n in rule.lengths]), length)
+    return hits.where(F.size(matches) >= needed).select(
+        "key", "item_id", length.alias("length"), first.alias("start"), end.alias("end")
     )
 
 
@@ -116,7 +146,7 @@ def _item_seeds(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
     last_start = F.greatest(F.size("words") - rule.window + 1, F.lit(1))
     windows = (
         benchmark.select("item_id", _words())
-        .where(F.size("words") >= rule.min_words)
+        .where(F.size("words") > 0)
         .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
         .groupBy(F.slice("words", F.col("start"), rule.window).alias("window"))
         .agg(F.min("item_id").alias("item_id"))
@@ -125,27 +155,38 @@ def _item_seeds(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
         F.struct(
             _seed(mask, "window", F.lit(0), hashed).alias("seed"),
             F.lit(hashed[0]).alias("offset"),
-            (F.size("window") > hashed[-1]).alias("fits"),
+            F.size("window").isin(lengths).alias("fits"),
         )
-        for mask, hashed in rule.placements()
+        for (mask, hashed), lengths in _placements(rule, rule.lengths).items()
     )
     return windows.select("*", F.inline(F.array(*seeds))).where("fits").drop("fits")
 
 
-def _document_seeds(docs: DataFrame, wanted: DataFrame, rule: OverlapRule) -> DataFrame:
+def _placements(rule: OverlapRule, lengths: Collection[int]) -> dict[tuple, list[int]]:
+    """The placements that windows of these lengths need, each with the lengths that need it."""
+    needed = {}
+    for length in sorted(lengths):
+        for placement in rule.placements(length):
+            needed.setdefault(placement, []).append(length)
+    return needed
+
+
+def _document_seeds(
+    docs: DataFrame, wanted: DataFrame, lengths: Collection[int], rule: OverlapRule
+) -> DataFrame:
     """The seeds of the documents that may be ``wanted``, with the words around them.
 
     The filter runs in the generated loop over a document's positions, so all other seeds are
-    neither copied nor shuffled.
+    neither copied nor shuffled. Only the masks for windows of the given ``lengths`` are hashed.
     """
-    position = F.col("position")
-    seeds = [_seed(mask, "words", position, at) for mask, at in rule.placements() if not at[0]]
+    position, placements = F.col("position"), _placements(rule, lengths)
+    seeds = [_seed(mask, "words", position, at) for mask, at in placements if not at[0]]
     everywhere = (
         docs.select(document_key(), _words())
         .withColumn("position", F.explode(F.sequence(F.lit(0), F.size("words"))))
         .withColumn("seed", F.explode(F.array(*seeds)))
     )
-    reach = max(hashed[0] for _, hashed in rule.placements())
+    reach = max(hashed[0] for _, hashed in placements)
     context_start = F.greatest(position - reach, F.lit(0))
     return possibly_among(everywhere, F.col("seed"), wanted).select(
         "key",
