@@ -38,8 +38,8 @@ def by_comparing_all_windows(rows, items):
         )
         hits = [(w, start) for (w, start), n in equal.items() if n >= needed(len(w))]
         covered = {start + i for window, start in hits for i in range(len(window))}
-        ids = sorted({min(owners[w]) for w, _ in hits if owners[w] and len(w) >= 8})
-        short_ids = sorted({min(owners[w]) for w, _ in hits if owners[w] and len(w) < 8})
+        ids = sorted({i for w, _ in hits for i in owners[w] if len(w) >= 8})
+        short_ids = sorted({i for w, _ in hits for i in owners[w] if len(w) < 8})
         yield doc_id, bool(hits), ids, len(covered & set(range(len(doc)))), short_ids
 
 
@@ -78,6 +78,13 @@ def test_short_items_can_be_kept_from_dropping_documents(spark):
     assert drop_contaminated(docs, items, OverlapRule(short_items_contaminate=False)).count() == 1
 
 
+def test_all_items_that_share_a_passage_are_listed(spark):
+    passage = text_of("shared", 13)
+    items = [(1, passage), (2, passage), (3, f"{text_of(3, 9)} {passage}"), (4, text_of(4, 20))]
+    found = benchmark_overlaps(docs_frame(spark, [(7, passage)]), frame(spark, ITEMS, items))
+    assert tuples(found, "item_ids", "n_overlap_words") == [([1, 2, 3], 13)]
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="masks miss"):
         OverlapRule(masks=("######",))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trilane.llm.bloom import possibly_among
-from trilane.llm.documents import document_key, whole_text, without
+from trilane.llm.documents import document_key, numbered, whole_text, without
 from trilane.operators.joins import lookup_join
 from trilane.sources.scratch import checkpoint
 
@@ -83,20 +83,29 @@ def benchmark_overlaps(
 
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits in lower case,
     so case, punctuation and line breaks hide nothing. ``n_overlap_words`` counts the document's
-    words inside overlaps. A window that several items share is credited to the smallest id, and
+    words inside overlaps. A window that several items share is credited to all of them, and
     an item without an id contaminates without being listed. Null and empty texts are clean.
     """
     covered = F.explode(F.sequence("start", F.col("end") - 1))
     short = F.col("length") < rule.min_words
+    windows = _windows(benchmark, rule)
+    owners = windows.select("row", "owners", F.size("window").alias("length"))
     found = (
-        _overlaps(docs, benchmark, rule)
-        .select("key", "item_id", "length", covered.alias("word"))
+        _overlaps(docs, windows, rule)
+        .select("key", "row", covered.alias("word"))
         .groupBy("key")
+        .agg(
+            F.collect_set("row").alias("rows"),
+            F.size(F.collect_set("word")).cast("bigint").alias("n_overlap_words"),
+        )
+        .select("key", "n_overlap_words", F.explode("rows").alias("row"))
+        .join(owners, "row")
+        .withColumn("item_id", F.explode_outer("owners"))
+        .groupBy("key", "n_overlap_words")
         .agg(
             F.bool_or(_contaminates(rule)).alias("contaminated"),
             F.sort_array(F.collect_set(F.when(~short, F.col("item_id")))).alias("item_ids"),
             F.sort_array(F.collect_set(F.when(short, F.col("item_id")))).alias("short_item_ids"),
-            F.size(F.collect_set("word")).cast("bigint").alias("n_overlap_words"),
         )
     )
     return lookup_join(docs.select(document_key()), found, ["key"], "left", spread_by="key").select(
@@ -112,7 +121,7 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEFAULT_RULE
 ) -> DataFrame:
     """The rows that ``benchmark_overlaps`` finds clean, with all their columns."""
-    overlaps = _overlaps(docs, benchmark, rule)
+    overlaps = _overlaps(docs, _windows(benchmark, rule), rule)
     return without(docs, overlaps.where(_contaminates(rule)).select("key").distinct())
 
 
@@ -120,12 +129,12 @@ def _contaminates(rule: OverlapRule) -> Column:
     return (F.col("length") >= rule.min_words) | F.lit(rule.short_items_contaminate)
 
 
-def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
+def _overlaps(docs: DataFrame, windows: DataFrame, rule: OverlapRule) -> DataFrame:
     """``key``, ``start`` and ``end`` of each overlap, once per seed that hit it.
 
-    ``item_id`` and ``length`` are those of the window.
+    ``row`` and ``length`` are those of the window.
     """
-    item_seeds = checkpoint(_item_seeds(benchmark, rule))
+    item_seeds = checkpoint(_item_seeds(windows.drop("owners"), rule))
     lengths = [n for (n,) in item_seeds.select(F.size("window")).distinct().collect()]
     seeds = _document_seeds(docs, item_seeds.select("seed"), lengths or [rule.window], rule)
     hits = seeds.join(item_seeds, "seed")
@@ -137,20 +146,24 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataF
     end = F.least(start + length, F.col("context_start") + F.size("context"))
     needed = F.element_at(F.lit([rule.min_matches(n) for n in rule.lengths]), length)
     return hits.where(F.size(matches) >= needed).select(
-        "key", "item_id", length.alias("length"), first.alias("start"), end.alias("end")
+        "key", "row", length.alias("length"), first.alias("start"), end.alias("end")
     )
 
 
-def _item_seeds(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
-    """Every distinct ``window`` of the items, once for each ``seed`` in it with its ``offset``."""
+def _windows(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Every distinct ``window`` of the items, with its ``row`` and the ids of its ``owners``."""
     last_start = F.greatest(F.size("words") - rule.window + 1, F.lit(1))
-    windows = (
+    return numbered(
         benchmark.select("item_id", _words())
         .where(F.size("words") > 0)
         .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
         .groupBy(F.slice("words", F.col("start"), rule.window).alias("window"))
-        .agg(F.min("item_id").alias("item_id"))
+        .agg(F.collect_set("item_id").alias("owners"))
     )
+
+
+def _item_seeds(windows: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Every ``window``, once for each ``seed`` in it with its ``offset``."""
     seeds = (
         F.struct(
             _seed(mask, "window", F.lit(0), hashed).alias("seed"),
