@@ -3,6 +3,9 @@
 import base64
 import random
 import re
+from string import ascii_lowercase, ascii_uppercase
+
+import pytest
 
 from tests.llm.corpus import DOCS, docs_frame, odd_rows, sha256, table_rows
 from tests.support import arrow_table, assert_same_rows, records, tuples
@@ -60,6 +63,17 @@ def test_random_strings_of_no_known_shape_are_found(spark):
     assert sum(found) >= 0.99 * len(keys)
 
 
+@pytest.mark.parametrize("alphabet", [ascii_lowercase, ascii_uppercase])
+def test_random_letters_of_one_case_are_found_but_not_words(spark, alphabet):
+    # Made-up app passwords, half of them with digits at the end.
+    choice = random.Random(3)
+    keys = ["".join(choice.choices(alphabet, k=16)) + "47" * (i % 2) for i in range(600)]
+    *results, words = scanned(spark, [*keys, "hydroxychloroquine HYDROXYCHLOROQUINE"])
+    found = [[span["kind"] for span in result["spans"]] == [RANDOM] for result in results]
+    assert sum(found) >= 0.85 * len(keys)
+    assert words["spans"] == []
+
+
 def test_digests_identifiers_and_words_are_not_called_random(spark):
     harmless = [
         "123e4567-e89b-12d3-a456-426614174000",

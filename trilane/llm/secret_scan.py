@@ -38,11 +38,14 @@ _HARMLESS = re.compile(
     | .*[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}   # UUID
     | [0-7][0-9A-HJKMNP-TV-Z]{25}                              # ULID
     | [A-Z]{0,4}[0-9+/_TZ-]+                                   # number, date or account
-    | (?:(?:[A-Z]?[a-z]++(?:[A-Z][a-z]{2,}+)*+|[A-Z]++)?+      # words in camel case, snake case
+    | (?!(?:[a-z]++|[A-Z]++)[0-9]*+\Z)                         # unless of a single case:
+      (?:(?:[A-Z]?[a-z]++(?:[A-Z][a-z]{2,}+)*+|[A-Z]++)?+      # words in camel case, snake case
         [0-9]*+(?:[+/_-]++|\Z))++                              # or a path
     """,
     re.VERBOSE,
 )
+# Letters of one case may be a long word or a key, and only their tokens tell which.
+_SINGLE_CASE = re.compile(r"(?:[a-z]++|[A-Z]++)[0-9]*+")
 
 # The split pattern of the byte-level rank files.
 _SPLIT_PATTERN = (
@@ -61,6 +64,7 @@ def find_secrets(
     max_chars_per_token: float = 1.9,
     min_length: int = 16,
     mask: str | None = None,
+    max_single_case_chars_per_token: float = 1.8,
 ) -> DataFrame:
     """``doc_id`` and the ``spans`` of secrets, judged with a tiktoken rank file.
 
@@ -70,11 +74,14 @@ def find_secrets(
     ``min_length`` key characters with at most ``max_chars_per_token``. With a ``mask``, the column
     ``redacted`` holds the text with that in place of each secret.
 
+    A run of letters of one case, with or without digits at its end, has the shape of a word. It
+    must also stay within ``max_single_case_chars_per_token``. That is measured in lower case,
+    because even words tokenize badly in capitals.
+
     Null and empty texts have no spans, and every input row gives one result row.
     """
-    scanner = per_worker(
-        docs.sparkSession, _Scanner, Path(ranks_file).read_bytes(), max_chars_per_token, min_length
-    )
+    limits = max_chars_per_token, max_single_case_chars_per_token, min_length
+    scanner = per_worker(docs.sparkSession, _Scanner, Path(ranks_file).read_bytes(), *limits)
 
     def columns(batch: pa.Array) -> Iterator[list]:
         texts = batch.to_pylist()
@@ -86,7 +93,9 @@ def find_secrets(
 
 
 class _Scanner:
-    def __init__(self, ranks: bytes, max_chars_per_token: float, min_length: int):
+    def __init__(
+        self, ranks: bytes, max_chars_per_token: float, max_single_case: float, min_length: int
+    ):
         lines = map(bytes.split, ranks.splitlines())
         self._encoding = tiktoken.Encoding(
             "secret scan",
@@ -97,6 +106,7 @@ class _Scanner:
         self._shapes = [(kind, re.compile(shape), n) for kind, (shape, n) in SHAPES.items()]
         self._candidate = re.compile(f"([A-Za-z0-9+/_-]{{{min_length},}})={{0,2}}")
         self._max_chars_per_token = max_chars_per_token
+        self._max_single_case = max_single_case
 
     def spans(self, text: str) -> list[Span]:
         found = [
@@ -111,10 +121,15 @@ class _Scanner:
         for match in self._candidate.finditer(text):
             if not all(covered[slice(*match.span(1))]) and not _HARMLESS.fullmatch(match[1]):
                 ratio = self._chars_per_token(match[1])
-                if ratio <= self._max_chars_per_token:
+                if ratio <= self._max_chars_per_token and not self._is_word(match[1]):
                     found.append((RANDOM, *match.span(), ratio))
         return sorted(found, key=lambda span: span[1])
 
+    def _is_word(self, run: str) -> bool:
+        if not _SINGLE_CASE.fullmatch(run):
+            return False
+        return self._chars_per_token(run.lower()) > self._max_single_case
+
     def _chars_per_token(self, string: str) -> float:
         starts = range(0, len(string), _TOKENIZED_AT_ONCE)
         parts = (string[start : start + _TOKENIZED_AT_ONCE] for start in starts)
