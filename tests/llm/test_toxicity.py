@@ -35,6 +35,18 @@ def test_pairs_are_learnt_that_no_weights_can_express(spark):
     assert held_out_accuracy(spark, texts, toxic, Training(factors=0)) <= 0.7
 
 
+def test_pairs_are_learnt_among_terms_that_are_not_chosen(spark):
+    # The fillers are more frequent than the words of the pairs, and none of those tells anything.
+    fillers = "a an as at be by he if in is it of".split()
+    texts, toxic = [], []
+    for i in range(2400):
+        insult, group = i % 2, i // 2 % 2
+        pair = [("grubby", "flaky")[insult], ("wizards", "dwarves")[group]]
+        texts.append(" ".join([*pair, *fillers, *prose(i, 12, 300)]))
+        toxic.append(int(insult == group))
+    assert held_out_accuracy(spark, texts, toxic, Training(max_terms=20)) >= 0.95
+
+
 def test_odd_rows_and_odd_labels(spark):
     rows = [(i, f"{text_of(i, 30)} {'Zorblak!' * (i % 4 == 0)}") for i in range(1000, 1400)]
     labels = [(i, int(i % 4 == 0)) for i, _ in rows]

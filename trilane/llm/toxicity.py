@@ -40,8 +40,9 @@ class Training:
     """How a model is fitted.
 
     ``max_examples`` bounds the labelled rows that are used; they are drawn by a hash of their id.
-    ``max_terms`` bounds the model. Nine tenths of it go to the terms that point most clearly
-    to toxicity, and the rest to the most frequent ones, which may matter in pairs only.
+    ``max_terms`` terms get parameters of their own. Nine tenths of them are those that point most
+    clearly to toxicity, and the rest are the most frequent ones. All other terms are hashed into
+    ``shared_buckets``, so a term that matters only in a pair is seen however it ranks.
     """
 
     max_examples: int = 40_000
@@ -54,6 +55,7 @@ class Training:
     l1: float = 1e-5
     factor_l2: float = 1e-3
     seed: int = 0
+    shared_buckets: int = 2**14
 
 
 DEFAULT_TRAINING = Training()
@@ -64,7 +66,7 @@ class ToxicityModel:
     """Hashed ``terms``, the ``salience`` that scales their input, and their ``parameters``.
 
     A term's row of parameters is its weight and then its vector. Row 0 is that of a constant term,
-    which every text has.
+    which every text has. The rows after those of ``terms`` are the buckets of all other terms.
     """
 
     terms: np.ndarray
@@ -72,13 +74,19 @@ class ToxicityModel:
     parameters: np.ndarray
     bias: float
 
+    def slots(self, terms: np.ndarray) -> np.ndarray:
+        """The row of each term: its own, or else that of its bucket."""
+        own = pc.index_in(pa.array(terms), pa.array(self.terms)).fill_null(0).to_numpy()
+        n_buckets = len(self.salience) - len(self.terms)
+        return np.where(own > 0, own, len(self.terms) + (terms * n_buckets >> _TERM_BITS))
+
     def score(self) -> Column:
         """The probability that the column ``text`` is toxic."""
 
         def probabilities(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             batches = (pa.record_batch({"text": texts}) for texts in columns)
             for batch in slices(batches, SLICE_BYTES):
-                inputs = _Inputs(_term_sets(batch["text"], self.terms), self.salience)
+                inputs = _Inputs(_term_sets(batch["text"], self.slots), self)
                 yield pa.array(inputs.predict(self.parameters, self.bias)[0])
 
         return F.arrow_udf(probabilities, "DOUBLE")(readable_text())
@@ -97,8 +105,9 @@ def fit_toxicity(
         _examples(docs, labels, training), n=F.count("*"), toxic=F.count_if("toxic")
     )
     terms, salience = _chosen_terms(examples, total["n"], total["toxic"], training.max_terms)
+    salience = np.r_[salience, np.full(training.shared_buckets, _LEAST_SALIENCE)]
     random = np.random.default_rng(training.seed)
-    parameters = random.normal(0, 0.05, (len(terms), 1 + training.factors))
+    parameters = random.normal(0, 0.05, (len(salience), 1 + training.factors))
     parameters[:, 0] = 0
     bias = math.log((total["toxic"] + 0.5) / (total["n"] - total["toxic"] + 1))
     model = ToxicityModel(terms, salience, parameters, bias)
@@ -106,7 +115,7 @@ def fit_toxicity(
         return model
 
     n_shards = math.ceil(total["n"] / training.shard_examples)
-    shards = checkpoint(_with_terms(examples, terms))
+    shards = checkpoint(_with_terms(examples, model.slots))
     shards = shards.withColumn("shard", F.pmod("example", F.lit(n_shards)))
     grouped = shards.repartition(max(n_shards, spark.sparkContext.defaultParallelism), "shard")
     for _ in range(training.passes):
@@ -124,7 +133,7 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """For every row ``doc_id`` and ``score``, from 0 to 1, which depends on the text alone.
 
-    Null and empty texts score as a text without any known term.
+    Null and empty texts score as a text without any term.
     """
     return in_small_batches(docs).select("doc_id", model.score().alias("score"))
 
@@ -134,8 +143,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return in_small_batches(docs).where(model.score() < threshold)
 
 
-def _term_sets(texts: pa.Array, known: np.ndarray | None = None) -> list[np.ndarray]:
-    """The distinct hashed terms of each text, or their places among the ``known`` ones."""
+def _term_sets(texts: pa.Array, slots: Callable | None = None) -> list[np.ndarray]:
+    """The distinct hashed terms of each text, or their distinct ``slots`` in a model."""
     spaced = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN ]+", " ")
     letters = np.frombuffer(" ".join(["", *spaced.to_pylist(), ""]).encode("utf-32-le"), "<u4")
     starts, ends = np.flatnonzero(np.diff(letters == ord(" "))).reshape(-1, 2).T + 1
@@ -149,20 +158,14 @@ def _term_sets(texts: pa.Array, known: np.ndarray | None = None) -> list[np.ndar
         parts.append((text[longer], hashes.of(starts[longer], n)))
     text, terms = map(np.concatenate, zip(*parts))
     terms = terms >> _TERM_BITS & 2**_TERM_BITS - 1
-    if known is not None:
-        slots = _slots(pa.array(terms), known)
-        text, terms = text[slots > 0], slots[slots > 0]
+    if slots is not None:
+        terms = slots(terms)
     pairs = np.sort(text << _TERM_BITS | terms)
     pairs = pairs[np.diff(pairs, prepend=-1) > 0]
     firsts = pairs.searchsorted(np.arange(1, len(texts)) << _TERM_BITS)
     return np.split(pairs & 2**_TERM_BITS - 1, firsts)
 
 
-def _slots(terms: pa.Array, known: np.ndarray) -> np.ndarray:
-    """The place of each term among the ``known`` ones, or 0."""
-    return pc.index_in(terms, pa.array(known)).fill_null(0).to_numpy()
-
-
 def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
     """``example`` (a hash of the text), ``toxic`` and ``text`` of the sampled rows."""
     drawn = checkpoint(
@@ -182,10 +185,10 @@ def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFra
     )
 
 
-def _with_terms(examples: DataFrame, known: np.ndarray | None = None) -> DataFrame:
+def _with_terms(examples: DataFrame, slots: Callable | None = None) -> DataFrame:
     """The examples with ``terms`` in place of their text, as ``_term_sets`` gives them."""
     carry = ["example", "toxic"]
-    return map_texts(examples, lambda texts: [_term_sets(texts, known)], "terms ARRAY<LONG>", carry)
+    return map_texts(examples, lambda texts: [_term_sets(texts, slots)], "terms ARRAY<LONG>", carry)
 
 
 def _chosen_terms(
@@ -217,16 +220,20 @@ def _chosen_terms(
 
 
 class _Inputs:
-    """Some texts as a sparse matrix: the salience of their terms, scaled to length 1 per text."""
+    """Some texts as a sparse matrix: the salience of their terms, scaled by the length per text.
+
+    Buckets do not count in the length that scales the chosen terms, so they cannot drown those.
+    """
 
-    def __init__(self, texts: Iterable[Iterable[int]], salience: np.ndarray):
+    def __init__(self, texts: Iterable[Iterable[int]], model: ToxicityModel):
         rows = [np.r_[0, np.asarray(slots, np.intp)] for slots in texts]
         lengths = list(map(len, rows))
         self.slots = np.concatenate(rows)
         self.text = np.repeat(np.arange(len(rows)), lengths)
         self._starts = np.cumsum([0, *lengths[:-1]])
-        values = salience[self.slots]
-        self.values = (values / np.sqrt(self._per_text(values**2))[self.text])[:, None]
+        values, chosen = model.salience[self.slots], self.slots < len(model.terms)
+        of_chosen, of_all = (self._per_text(v**2)[self.text] for v in (values * chosen, values))
+        self.values = (values / np.sqrt(np.where(chosen, of_chosen, of_all)))[:, None]
 
     def predict(self, parameters: np.ndarray, bias: float) -> tuple[np.ndarray, np.ndarray]:
         """The probabilities, and for each entry the derivative of its text's logit."""
@@ -255,7 +262,7 @@ def _trainer(model: ToxicityModel, training: Training) -> Callable[[pa.Table], p
         n_steps = max(training.steps_per_pass, math.ceil(len(texts) / _BATCH_EXAMPLES))
         order = np.random.default_rng(training.seed).permutation(len(texts))
         for batch in np.resize(order, (n_steps, _BATCH_EXAMPLES)):
-            inputs = _Inputs((texts[i] for i in batch), model.salience)
+            inputs = _Inputs((texts[i] for i in batch), model)
             predicted, derivatives = inputs.predict(parameters, values[0])
             errors = (predicted - toxic[batch]) / len(batch)
             pulls = (derivatives * errors[inputs.text, None]).T
