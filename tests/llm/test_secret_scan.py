@@ -27,7 +27,7 @@ def spans_by_definition(text):
     assign = re.finditer(
         names + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", text, re.I | re.A
     )
-    spans = [(m.start(2), 0, m.end(2)) for m in assign if len(m[2]) >= 6]
+    spans = [(m.start(), 0, m.end()) for m in assign if len(m[2]) >= 6]
     spans += [
         (m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20
     ]
@@ -93,3 +93,11 @@ def test_masking_replaces_overlapping_spans_once(spark):
     (result,) = scanned(spark, [text], mask="***")
     assert [span["kind"] for span in result["spans"]] == ["assign", "hex", RANDOM]
     assert result["redacted"] == "token = *** then ***, the end"
+
+
+def test_an_assignment_spans_its_name_and_its_value(spark):
+    (result,) = scanned(spark, [f'😀 Token": "{MADE_UP_HEX}"'], mask="***")
+    spans = [(s["kind"], s["start"], s["end"]) for s in result["spans"]]
+    assert spans == [("assign", 2, 43), ("hex", 11, 43)]
+    assert [span["secret_start"] for span in result["spans"]] == [11, 11]
+    assert result["redacted"] == '😀 Token": "***"'

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from trilane.llm.batches import map_texts, per_worker
 
-# Known shapes of secrets: the pattern, whose group "secret" is the span, and its least length.
+# Known shapes of secrets: the pattern, whose match is the span, and the least length of "secret".
 SHAPES = {
     "assign": (
         r"(?ai)(?:password|passwd|secret|token|api_?key)[\"']? *[:=] *[\"']?"
@@ -53,9 +53,10 @@ _SPLIT_PATTERN = (
 )
 # Merging takes quadratic time, so longer strings are tokenized in parts of this length.
 _TOKENIZED_AT_ONCE = 1024
-_SPANS = "spans ARRAY<STRUCT<kind: STRING, start: INT, end: INT, chars_per_token: DOUBLE>>"
+_SPANS = """spans ARRAY<STRUCT<
+    kind: STRING, start: INT, end: INT, chars_per_token: DOUBLE, secret_start: INT>>"""
 
-Span = tuple[str, int, int, float]
+Span = tuple[str, int, int, float, int]
 
 
 def find_secrets(
@@ -69,10 +70,12 @@ def find_secrets(
     """``doc_id`` and the ``spans`` of secrets, judged with a tiktoken rank file.
 
     A span has a ``kind`` (one of ``SHAPES``, or ``RANDOM``), ``start`` and exclusive ``end`` in
-    code points, and its ``chars_per_token``. Spans are ordered by start and then by kind, and
-    different kinds may overlap. ``RANDOM`` marks what the shapes leave uncovered: runs of at least
-    ``min_length`` key characters with at most ``max_chars_per_token``. With a ``mask``, the column
-    ``redacted`` holds the text with that in place of each secret.
+    code points, and the ``chars_per_token`` and ``secret_start`` of its secret. The span of an
+    assignment opens with the name, and its secret is the value; other spans are secret as a whole.
+    Spans are ordered by start and then by kind, and different kinds may overlap. ``RANDOM`` marks
+    what the shapes leave uncovered: runs of at least ``min_length`` key characters with at most
+    ``max_chars_per_token``. With a ``mask``, the column ``redacted`` holds the text with that in
+    place of each secret.
 
     A run of letters of one case, with or without digits at its end, has the shape of a word. It
     must also stay within ``max_single_case_chars_per_token``. That is measured in lower case,
@@ -110,19 +113,19 @@ class _Scanner:
 
     def spans(self, text: str) -> list[Span]:
         found = [
-            (kind, *match.span("secret"), self._chars_per_token(match["secret"]))
+            (kind, *match.span(), self._chars_per_token(match["secret"]), match.start("secret"))
             for kind, shape, least in self._shapes
             for match in shape.finditer(text)
             if len(match["secret"]) >= least
         ]
         covered = bytearray(len(text))
-        for _, start, end, _ in found:
+        for _, _, end, _, start in found:
             covered[start:end] = b"\1" * (end - start)
         for match in self._candidate.finditer(text):
             if not all(covered[slice(*match.span(1))]) and not _HARMLESS.fullmatch(match[1]):
                 ratio = self._chars_per_token(match[1])
                 if ratio <= self._max_chars_per_token and not self._is_word(match[1]):
-                    found.append((RANDOM, *match.span(), ratio))
+                    found.append((RANDOM, *match.span(), ratio, match.start()))
         return sorted(found, key=lambda span: span[1])
 
     def _is_word(self, run: str) -> bool:
@@ -138,7 +141,7 @@ class _Scanner:
 
 def _redacted(text: str, spans: list[Span], mask: str) -> str:
     kept, done = [], 0
-    for _, start, end, _ in spans:
+    for start, end in sorted((start, end) for _, _, end, _, start in spans):
         if start >= done:
             kept += [text[done:start], mask]
         done = max(done, end)
