@@ -8,6 +8,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ascii_lower, docs_frame, odd_rows, table_rows, text_of, words_of
 from tests.support import assert_same_rows, records, tuples
@@ -95,6 +96,15 @@ def test_scores_do_not_depend_on_how_much_of_the_model_is_broadcast(spark):
     assert_same_rows(joined, broadcast)
 
 
+def test_blocks_are_scored_with_the_counts_of_the_whole_corpus(spark, predictors):
+    texts = [*(text_of(i, 300) for i in range(230)), "", "odd ☃ 123"]
+    docs = docs_frame(spark, list(enumerate(texts)))
+    scored = score_documents(docs, F.col("doc_id") < 200, 10).orderBy("doc_id")
+    bits, _ = code_lengths(pa.array(texts), predictors)
+    scores = [row["score"] for row in records(scored)]
+    assert scores == pytest.approx(-bits * math.log10(2), rel=1e-6)
+
+
 def test_unseen_contexts_borrow_no_counts(spark):
     training = docs_frame(spark, [(i, text_of(i, 300)) for i in range(200)])
     digits = "".join(random.Random(5).choices("0123456789", k=2000))

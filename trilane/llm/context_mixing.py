@@ -9,27 +9,29 @@ So a score is a true code length, and does not depend on the other texts of a ta
 A text is coded as its words in lower case, each followed by a space, and then an end mark.
 
 A cell is the 56-bit hash of a context and then a byte that follows it. Each cell has a count of its
-own, so the model grows with the corpus. Frequent contexts are broadcast and the others are joined.
+own, so the model grows with the corpus. No task holds all of it: each block of texts sends the
+counts of its cells to buckets, which sum them over all blocks and answer with the cells' logits.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import accumulate
+from collections.abc import Iterable, Iterator
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trilane.llm.batches import list_array, readable_text, slices, utf8_bytes
+from trilane.llm.batches import readable_text, slices, utf8_bytes
 from trilane.llm.hashing import MULTIPLIERS
 from trilane.sources.scratch import checkpoint
 
 # The contexts: so many bytes before, and (None) the word so far with the space before it.
 ORDERS = (2, 3, 5, None)
-# The broadcast part of the model takes about 2 ** TABLE_BITS * 64 bytes. It changes no result.
+# A task's part of the model takes about 2 ** TABLE_BITS * 64 bytes. It changes no result.
 TABLE_BITS = 20
 
 _END = b"\xff"
@@ -50,8 +52,9 @@ _LOGIT_UNIT = np.float32(1 / 10)
 _CONTEXT_MULTIPLIER, _SLOT_MULTIPLIER = np.uint64(MULTIPLIERS)
 _ORDER_SALTS = np.arange(1, len(ORDERS) + 1, dtype=np.uint64) * _SLOT_MULTIPLIER
 _LAST_BYTES = np.uint64([2**64 - 2 ** (64 - 8 * n) for n in range(_HISTORY + 1)])
+_LONGEST_ORDER = max(filter(None, ORDERS))
 _CELL_BYTES = 16
-_COUNTED_AT_ONCE = 2**22
+_COUNTED_AT_ONCE = 2**21
 _HANDLED_AT_ONCE = 2**16
 
 # From the logits of one byte to those of another, by the XOR of the two: equal up to the first bit
@@ -66,7 +69,7 @@ class Predictors:
     """The sorted cells of some contexts, each with the logits of its eight bits as one number."""
 
     def __init__(self, cells: np.ndarray, logits: np.ndarray, levels: np.ndarray):
-        order = np.argsort(cells)
+        order = np.argsort(cells, kind="stable")
         # A first cell that predicts nothing gives every search a neighbour.
         self._cells, self._logits, self._levels = (
             np.insert(column[order], 0, 0) for column in (cells, logits, levels)
@@ -79,6 +82,15 @@ class Predictors:
         """The predictors of counted contexts (``context``, ``followers``), which may repeat."""
         return cls(*_rated_cells(*contexts.flatten()))
 
+    @classmethod
+    def of_block(cls, answers: pa.Table) -> Predictors:
+        """The predictors in the rows that ``block_predictors`` has for one block."""
+        steps = (_unpacked([packed], np.uint64) for packed in answers["contexts"])
+        contexts = np.concatenate([np.zeros(0, np.uint64), *map(np.cumsum, steps)])
+        cells = contexts << 8 | _unpacked(answers["bytes"], np.uint8)
+        logits = _unpacked(answers["logits"], np.uint64)
+        return cls(cells, logits, _unpacked(answers["levels"], np.int8))
+
     def look_up(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The logits of ``cells``, and the places of those whose context is not held here.
 
@@ -110,6 +122,7 @@ def fit_predictors(
     """Count all texts; return the predictors of the frequent contexts, and the others if any.
 
     Those are rows of a ``context`` and its ``followers``, each a count times 256 plus a byte.
+    This model is for texts that are not known yet; for a given corpus see ``block_predictors``.
     """
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,24 +143,70 @@ def fit_predictors(
     return predictors, rare if len(fitting) < len(sizes) else None
 
 
-def missing_contexts(texts: pa.Array, frequent: Predictors) -> pa.ListArray:
-    """For each text the distinct contexts in it that are not among the ``frequent`` ones."""
-    missing = [[] for _ in range(len(texts))]
-    for owners, parts in _coded_parts(texts):
-        stream = _Stream(parts)
-        coded = np.flatnonzero(stream.is_coded)
-        found = []
-        for _, span, cells in stream.cells(coded):
-            _, unknown = frequent.look_up(cells)
-            found.append((coded[span][unknown], cells[unknown] >> 8))
-        places, contexts = map(np.concatenate, zip(*found))
-        order = np.argsort(places)
-        by_part = np.split(contexts[order], places[order].searchsorted(stream.bounds[1:-1]))
-        for owner, some in zip(owners, by_part):
-            missing[owner].append(some)
-    ordered = (np.sort(np.concatenate(of_parts)) for of_parts in missing)
-    distinct = [contexts[_run_starts(contexts)] for contexts in ordered]
-    return list_array(np.concatenate(distinct).view(np.int64), list(map(len, distinct)))
+def block_predictors(blocks: DataFrame, n_buckets: int) -> DataFrame:
+    """For each ``block`` of texts, the logits of its cells under the model of all ``learnt`` ones.
+
+    A bucket is a range of context hashes. A row holds all cells of one block and bucket, packed,
+    and a block names a cell about once however frequent it is, so no context makes a hot key.
+    """
+    edges = np.uint64([2**56 * i // n_buckets << 8 for i in range(n_buckets)])
+
+    def count(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        for cells, counts in _cell_counts(batches):
+            spans = map(slice, firsts := cells.searchsorted(edges), [*firsts[1:], len(cells)])
+            rows = [
+                {"block": key[0].as_py(), "bucket": bucket, "counts": _packed(counts[span])}
+                | _packed_cells(cells[span])
+                for bucket, span in enumerate(spans)
+                if span.start < span.stop
+            ]
+            if rows:
+                yield pa.RecordBatch.from_pylist(rows)
+
+    cells = "contexts BINARY, bytes BINARY"
+    return (
+        blocks.groupBy("block")
+        .applyInArrow(count, f"block BIGINT, bucket BIGINT, counts BINARY, {cells}")
+        .repartition(n_buckets, "bucket")
+        .groupBy("bucket")
+        .applyInArrow(_answers, f"block BIGINT, logits BINARY, levels BINARY, {cells}")
+    )
+
+
+def _answers(counted: pa.Table) -> pa.Table:
+    """Sum the counts of one bucket, and give each of its rows the logits of its cells.
+
+    Cells whose logits are all zero are left out, as a search for them gives just that.
+    """
+    contexts = [np.cumsum(_unpacked([packed], np.uint64)) for packed in counted["contexts"]]
+    cells = np.concatenate(contexts) << 8 | _unpacked(counted["bytes"], np.uint8)
+    counts = _unpacked(counted["counts"], np.int64)
+    distinct, totals = _summed(cells, counts)
+    logits = _bit_logits(distinct, totals)[distinct.searchsorted(cells)]
+    levels = np.log2(np.maximum(counts, 1)).astype(np.int8)
+    bounds = pairwise(accumulate(map(len, contexts), initial=0))
+    rows = []
+    for block, (start, end) in zip(counted["block"].to_pylist(), bounds):
+        at = start + np.flatnonzero(logits[start:end])
+        rated = {"logits": _packed(logits[at]), "levels": _packed(levels[at])}
+        rows.append({"block": block} | rated | _packed_cells(cells[at]))
+    return pa.Table.from_pylist(rows)
+
+
+def _packed_cells(cells: np.ndarray) -> dict[str, bytes]:
+    """Sorted cells as the steps between their contexts, and their bytes."""
+    steps = np.diff(cells >> 8, prepend=np.uint64(0))
+    return {"contexts": _packed(steps), "bytes": _packed(cells.astype(np.uint8))}
+
+
+def _packed(values: np.ndarray) -> bytes:
+    return zstandard.compress(values.tobytes())
+
+
+def _unpacked(packs: Iterable[pa.BinaryScalar], dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(zstandard.decompress(pack.as_py()) for pack in packs), dtype)
 
 
 def code_lengths(
@@ -175,7 +234,7 @@ def _context_counts(docs: DataFrame) -> DataFrame:
 
     follower = F.col("n") * 256 + F.col("byte")
     return (
-        docs.select(readable_text())
+        docs.select(readable_text(), F.lit(True).alias("learnt"))
         .mapInArrow(count, "context BIGINT, follower BIGINT")
         .repartition("context")
         .groupBy("context", F.col("follower").bitwiseAND(255).alias("byte"))
@@ -188,35 +247,81 @@ def _context_counts(docs: DataFrame) -> DataFrame:
 
 
 def _cell_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Distinct cells and their counts, handed on whenever a task holds too many."""
-    cells, counts = nothing = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    for sighted in _sightings(batches):
-        sighted.sort()
-        firsts = _run_starts(sighted)
-        cells = np.concatenate([cells, sighted[firsts]])
-        counts = np.concatenate([counts, np.diff(firsts, append=len(sighted))])
-        counts = counts[np.argsort(cells, kind="stable")]
-        cells.sort(kind="stable")
-        firsts = _run_starts(cells)
-        cells, counts = cells[firsts], np.add.reduceat(counts, firsts)
-        if len(cells) >= _COUNTED_AT_ONCE:
-            yield cells, counts
-            cells, counts = nothing
-    yield cells, counts
-
-
-def _sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The cells of all bytes of the texts, in portions that reuse one buffer."""
-    buffer, size = np.empty(_COUNTED_AT_ONCE + _HANDLED_AT_ONCE, np.uint64), 0
+    """Sorted cells and their counts in ``learnt`` texts, handed on whenever a task holds too many.
+
+    Of the fixed orders only the longest is counted, as plain bytes; it has the others at its end.
+    """
+    runs, word_cells = _Tally(), _Tally()
+
+    def drained() -> tuple[np.ndarray, np.ndarray]:
+        found, (seen, counts) = [word_cells.drain()], runs.drain()
+        history = seen >> 8 << 64 - 8 * _LONGEST_ORDER
+        for i, order in enumerate(ORDERS):
+            if order:
+                cells = _cells(history & _LAST_BYTES[order], i, seen & 255)
+                found.append(_summed(cells, counts, "quicksort"))
+        return _summed(*map(np.concatenate, zip(*found)))
+
     for batch in slices(batches, _PART_BYTES):
-        for _, parts in _coded_parts(batch["text"]):
-            stream = _Stream(parts)
-            for *_, cells in stream.cells(np.flatnonzero(stream.is_coded)):
-                buffer[size : size + len(cells)] = cells
-                if (size := size + len(cells)) >= _COUNTED_AT_ONCE:
-                    yield buffer[:size]
-                    size = 0
-    yield buffer[:size]
+        for learnt in (False, True):
+            for _, parts in _coded_parts(batch["text"].filter(pc.equal(batch["learnt"], learnt))):
+                for some_runs, some_cells in _Stream(parts).sightings():
+                    runs.add(some_runs, learnt)
+                    word_cells.add(some_cells, learnt)
+                if max(len(runs), len(word_cells)) >= _COUNTED_AT_ONCE:
+                    yield drained()
+    yield drained()
+
+
+class _Tally:
+    """Distinct numbers, and how often each was added as one that counts."""
+
+    def __init__(self):
+        self._values, self._counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self._waiting: dict[bool, list[np.ndarray]] = {False: [], True: []}
+
+    def __len__(self) -> int:
+        return len(self._values)
+
+    def add(self, values: np.ndarray, counted: bool) -> None:
+        self._waiting[counted].append(values)
+        if sum(map(len, self._waiting[counted])) >= _COUNTED_AT_ONCE:
+            self._sort_in(counted)
+
+    def drain(self) -> tuple[np.ndarray, np.ndarray]:
+        for counted, waiting in self._waiting.items():
+            if waiting:
+                self._sort_in(counted)
+        found = self._values, self._counts
+        self._values, self._counts = (column[:0].copy() for column in found)
+        return found
+
+    def _sort_in(self, counted: bool) -> None:
+        values = np.concatenate(self._waiting[counted])
+        self._waiting[counted].clear()
+        values.sort()
+        firsts = _run_starts(values)
+        counts = np.concatenate([self._counts, np.diff(firsts, append=len(values)) * counted])
+        self._values, self._counts = _summed(np.concatenate([self._values, values[firsts]]), counts)
+
+
+def _summed(
+    values: np.ndarray, counts: np.ndarray, sort: str = "stable"
+) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values and their total counts. The stable sort is fast on sorted runs."""
+    order = np.argsort(values, kind=sort)
+    firsts = _run_starts(values := values[order])
+    return values[firsts], np.add.reduceat(counts[order], firsts)
+
+
+def _cells(contexts: np.ndarray, order_number: int, next_bytes: np.ndarray) -> np.ndarray:
+    """Turn the bytes of contexts into cells, in place."""
+    contexts ^= contexts >> 32
+    contexts *= _CONTEXT_MULTIPLIER
+    contexts += _ORDER_SALTS[order_number]
+    contexts &= ~np.uint64(255)
+    contexts |= next_bytes
+    return contexts
 
 
 def _spans(length: int) -> Iterator[slice]:
@@ -250,13 +355,16 @@ class _Stream:
             at = places[span]
             history, byte = self._history.take(at), self._bytes.take(at).astype(np.uint64)
             for i, order in enumerate(ORDERS):
-                cells = history & _LAST_BYTES.take(order or self.depth.take(at) + 1)
-                cells ^= cells >> 32
-                cells *= _CONTEXT_MULTIPLIER
-                cells += _ORDER_SALTS[i]
-                cells &= ~np.uint64(255)
-                cells |= byte
-                yield i, span, cells
+                contexts = history & _LAST_BYTES.take(order or self.depth.take(at) + 1)
+                yield i, span, _cells(contexts, i, byte)
+
+    def sightings(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each coded byte with the plain bytes of its longest fixed context, and its word cell."""
+        for span in _spans(len(self._bytes)):
+            columns = self._history, self._bytes, self.depth
+            history, byte, depth = (column[span][self.is_coded[span]] for column in columns)
+            runs = history >> 64 - 8 * _LONGEST_ORDER << 8 | byte
+            yield runs, _cells(history & _LAST_BYTES.take(depth + 1), ORDERS.index(None), byte)
 
     def logits(
         self, places: np.ndarray, frequent: Predictors, rare: Predictors | None

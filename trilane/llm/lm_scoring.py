@@ -7,30 +7,19 @@ baseline that is easy to reason about.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from trilane.llm.batches import (
-    in_small_batches,
-    list_array,
-    map_texts,
-    per_worker,
-    readable_text,
-    slices,
-)
-from trilane.llm.context_mixing import (
-    TABLE_BITS,
-    Predictors,
-    code_lengths,
-    fit_predictors,
-    missing_contexts,
-)
+from trilane.llm.batches import in_small_batches, list_array, per_worker, readable_text, slices
+from trilane.llm.context_mixing import TABLE_BITS, Predictors, block_predictors, code_lengths
 from trilane.llm.documents import numbered
 from trilane.sources.scratch import checkpoint_measured
 
@@ -40,16 +29,24 @@ FREQUENT_WORDS = 2**18
 _END = " "
 _LONGEST_FREQUENT_WORD = 32
 _COUNTED_AT_ONCE = 8 * 2**20
+_SCORED_AT_ONCE = 4 * 2**20
+_BLOCK_BYTES_PER_TABLE_ROW = 32
+# Blocks go to tasks by a hash; with tasks to spare, few of them get several.
+_TASKS_PER_BLOCK = 4
+_BUCKETS_PER_BLOCK = 2
 
 
 def score_documents(
     docs: DataFrame,
-    training: DataFrame,
+    training: DataFrame | Column,
     table_bits: int = TABLE_BITS,
     frequent_words: int = FREQUENT_WORDS,
 ) -> DataFrame:
     """Score every row of ``docs`` with models learnt from all texts of ``training``.
 
+    ``training`` is a frame, or a condition on the rows of ``docs``. A condition is cheaper, as a
+    text that is both learnt and scored is then shuffled and counted only once.
+
     Tokens are the words between ASCII white space, with A-Z in lower case, and one end token; null
     and empty texts have that alone. The result has ``doc_id`` and:
 
@@ -58,24 +55,23 @@ def score_documents(
     - ``score``, the log10 probability under the mixing model, and its ``bits_per_byte``.
 
     Without training texts the base score is 0 and every byte takes 8 bits. The counts of up to
-    ``frequent_words`` are broadcast, and as many frequent contexts as ``table_bits`` allows. All
-    other words and contexts are joined with theirs, so these parameters change no result, and what
-    would be hot keys is never shuffled. The texts are shuffled once if contexts have to be joined.
+    ``frequent_words`` are broadcast, and all other words are joined with theirs. The texts are
+    shuffled once, into blocks of about ``2 ** table_bits * 32`` bytes, and a task holds one block
+    and the logits of its contexts. These parameters change no result.
     """
+    if isinstance(training, Column):
+        texts, training = _marked(docs, training, scored=True), docs.where(training)
+    else:
+        unnamed = training.select(F.lit(None).alias("doc_id"), "text")
+        texts = _marked(docs, F.lit(False), scored=True)
+        texts = texts.union(_marked(unnamed, F.lit(True), scored=False))
     counts, corpus = checkpoint_measured(
         _token_counts(in_small_batches(training)),
         tokens=F.zeroifnull(F.sum("count")),
         distinct=F.count("*"),
     )
     frequent = _most_frequent(counts, frequent_words).toArrow()
-    predictors, rare_contexts = fit_predictors(training, table_bits)
-    scorer = per_worker(docs.sparkSession, _Scorer, frequent, predictors)
-    beside = []
-    if rare_contexts is not None:
-        docs, beside = _with_contexts(docs, rare_contexts, scorer), ["contexts"]
-    rows = numbered(
-        map_texts(docs, lambda *batch: scorer().columns(*batch), _Scorer.SCHEMA, beside=beside)
-    )
+    rows = numbered(_scored_in_blocks(texts, frequent, table_bits))
 
     rare = (
         rows.select("row", F.explode(F.split("rare_tokens", "\n")).alias("token"))
@@ -97,21 +93,37 @@ def score_documents(
     )
 
 
-def _with_contexts(docs: DataFrame, rare: DataFrame, scorer: Callable[[], _Scorer]) -> DataFrame:
-    """``doc_id``, ``text`` and as ``contexts`` the rows of ``rare`` that the text needs.
+def _marked(docs: DataFrame, learnt: Column, scored: bool) -> DataFrame:
+    marks = F.coalesce(learnt, F.lit(False)).alias("learnt"), F.lit(scored).alias("scored")
+    return docs.select("doc_id", readable_text(), *marks)
 
-    Documents whose keys collide get each other's contexts as well, which changes no score.
-    """
-    keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
-    wanted = map_texts(keyed, lambda texts: [scorer().missing(texts)], "all ARRAY<LONG>", ["key"])
-    found = (
-        wanted.select("key", F.explode("all").alias("context"))
-        .join(rare.hint("merge"), "context")
-        .repartition("key")
-        .groupBy("key")
-        .agg(F.collect_set(F.struct("context", "followers")).alias("contexts"))
-    )
-    return keyed.join(found.hint("merge"), "key", "left")
+
+def _scored_in_blocks(texts: DataFrame, frequent: pa.Table, table_bits: int) -> DataFrame:
+    """``doc_id`` and the columns of ``_Scorer`` for the ``scored`` ones of some marked texts."""
+    spark = texts.sparkSession
+    n_bytes = texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1
+    cores = spark.sparkContext.defaultParallelism
+    n_blocks = max(cores, math.ceil(n_bytes / (2**table_bits * _BLOCK_BYTES_PER_TABLE_ROW)))
+    n_tasks = n_blocks * _TASKS_PER_BLOCK
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))
+    blocks = texts.withColumn("block", block).repartition(n_tasks, "block")
+    answers = block_predictors(blocks, n_blocks * _BUCKETS_PER_BLOCK).repartition(n_tasks, "block")
+
+    scorer = per_worker(spark, _Scorer, frequent)
+    added = StructType.fromDDL(_Scorer.SCHEMA)
+    added_fields = to_arrow_schema(added)
+
+    def score(rows: pa.Table, logits: pa.Table) -> pa.Table:
+        predictors = Predictors.of_block(logits)
+        schema, results = added_fields.insert(0, rows.field("doc_id")), []
+        for batch in slices(rows.to_batches(), _SCORED_AT_ONCE):
+            if len(batch := batch.filter(batch["scored"])):
+                made = map(pa.array, scorer().columns(batch["text"], predictors), schema.types[1:])
+                results.append(pa.record_batch([batch["doc_id"], *made], schema=schema))
+        return pa.Table.from_batches(results, schema)
+
+    both = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    return both.applyInArrow(score, StructType([texts.schema["doc_id"], *added]))
 
 
 def _token_counts(docs: DataFrame) -> DataFrame:
@@ -139,23 +151,18 @@ def _most_frequent(counts: DataFrame, at_most: int) -> DataFrame:
 
 
 class _Scorer:
-    """All that a task can say about a text without a shuffle."""
+    """All that a task can say about a text without the counts of its rare words."""
 
     SCHEMA = """
         n_tokens BIGINT, n_frequent BIGINT, frequent_logs DOUBLE, rare_tokens STRING, bits DOUBLE,
         n_bytes BIGINT"""
 
-    def __init__(self, frequent: pa.Table, predictors: Predictors):
+    def __init__(self, frequent: pa.Table):
         self._tokens = frequent["token"].combine_chunks()
         self._log_counts = pa.array(np.log10(frequent["count"].to_numpy() + 1))
-        self._predictors = predictors
-
-    def missing(self, texts: pa.Array) -> pa.ListArray:
-        return missing_contexts(texts, self._predictors)
 
-    def columns(self, texts: pa.Array, contexts: pa.ListArray | None = None) -> Iterator:
-        rare = None if contexts is None else Predictors.of(contexts.flatten())
-        return chain(self._unigrams(texts), code_lengths(texts, self._predictors, rare))
+    def columns(self, texts: pa.Array, predictors: Predictors) -> Iterator:
+        return chain(self._unigrams(texts), code_lengths(texts, predictors))
 
     def _unigrams(self, texts: pa.Array) -> Iterator:
         split = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.string())))

@@ -66,7 +66,7 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of each document under models of six sevenths of the corpus."""
     docs, held_out = read_documents(spark, data_dir), fold(7) == 2
-    scored = score_documents(docs, docs.where(~held_out))
+    scored = score_documents(docs, ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
 
 
