@@ -4,10 +4,11 @@ import json
 import random
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tests.llm.corpus import docs_frame, odd_rows, sha256, table_rows
+from tests.llm.corpus import docs_frame, odd_rows, sha256, table_rows, text_of
 from tests.support import assert_same_rows, frame, tuples
 from trilane.llm import bpe
 from trilane.llm.inputs import tokenizer_file
@@ -38,6 +39,31 @@ def test_hard_rows_match_the_library(spark, name):
     assert_same_rows(tuples(encoded), library_round_trips(name, hard_rows()))
 
 
+@pytest.mark.parametrize("name", [WORD_BPE, BYTE_BPE])
+def test_new_words_are_merged_together_and_once_whatever_mark_follows(name, monkeypatch):
+    codec = bpe._Codec(Path(tokenizer_file(name)).read_text(encoding="utf-8"))
+    calls, apply = [], bpe.Merges.apply
+    monkeypatch.setattr(bpe.Merges, "apply", lambda *words: calls.append(1) or apply(*words))
+    words = text_of("new", 500).split()
+    for mark in ("", ",", ".", "?"):
+        text = "a, a. a?" + "".join(f" {word}{mark}" for word in words)
+        ((_, ids, _),) = library_round_trips(name, [(1, text)])
+        assert codec.encode(pa.array([text])).to_pylist() == [ids]
+    assert len(calls) == 1
+
+
+@pytest.mark.parametrize("name", [WORD_BPE, BYTE_BPE])
+def test_cuts_at_marks_and_spaces_change_no_id(name):
+    # Made-up strings of what may stand on either side of a cut.
+    choice = random.Random(2)
+    pieces = [*"asZ.,;:!?'1  \n\xa0\u2003\u3000\u0301\u0338éà", "<|endoftext|>"]
+    texts = ["".join(choice.choices(pieces, k=i % 20)) for i in range(3000)]
+    codec = bpe._Codec(Path(tokenizer_file(name)).read_text(encoding="utf-8"))
+    for some in ([""], [" "], texts):
+        expected = [ids for _, ids, _ in library_round_trips(name, enumerate(some))]
+        assert codec.encode(pa.array(some)).to_pylist() == expected
+
+
 def test_a_byte_level_tokenizer_gives_every_text_back(spark):
     path = tokenizer_file(BYTE_BPE)
     decoded = bpe.decode(bpe.encode(docs_frame(spark, hard_rows()), path), path)

@@ -118,13 +118,33 @@ class WordCache(dict):
 
     def __missing__(self, word: str | bytes) -> Any:
         value = self._compute(word)
+        self._remember(word, value)
+        return value
+
+    def _remember(self, word: str | bytes, value: Any) -> None:
         if len(word) <= _LONGEST_CACHED_KEY:
             if len(self) >= self._capacity:
                 for _ in range(self._capacity // 2):
                     self.popitem()
             self[word] = value
-        return value
 
     def of(self, words: Iterable[str | bytes]) -> Iterator[Any]:
         """The values of the words, in their order."""
         return map(self.__getitem__, words)
+
+
+class BatchWordCache(WordCache):
+    """A ``WordCache`` for a ``compute`` that takes a list of words and gives all their values."""
+
+    def __init__(self, compute: Callable[[list], list], capacity: int):
+        super().__init__(lambda word: compute([word])[0], capacity)
+        self._compute_all = compute
+
+    def of(self, words: Sequence[str | bytes]) -> Iterator[Any]:
+        """The values of the words, in their order. The new ones are computed in one call."""
+        values = list(map(self.get, words))
+        if new := [i for i, value in enumerate(values) if value is None]:
+            for i, value in zip(new, self._compute_all([words[i] for i in new]), strict=True):
+                values[i] = value
+                self._remember(words[i], value)
+        return iter(values)

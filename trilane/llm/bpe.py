@@ -2,10 +2,10 @@
 
 A word is merged in two contiguous arrays: its parts, and the merge rank of each boundary between
 them. The lowest rank is found by a scan, its boundary is deleted, and the two neighbouring ranks
-are refreshed. For words of ordinary length this beats any heap or linked list.
+are refreshed. All words with equally many parts take such a step together, as rows of a matrix.
 
 Only Unicode normalisation and the split into words are left to the ``tokenizers`` package, since
-they must follow its Unicode tables. Both run once per distinct word and worker.
+they must follow its Unicode tables. Each worker remembers the ids of the words it has met.
 """
 
 from __future__ import annotations
@@ -13,10 +13,10 @@ from __future__ import annotations
 import json
 import re
 import sys
-from array import array
 from collections.abc import Callable, Iterator
-from itertools import pairwise, repeat
+from itertools import chain, pairwise, product, repeat
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from trilane.llm.batches import WordCache, list_array, map_texts, per_worker
+from trilane.llm.batches import BatchWordCache, list_array, map_texts, per_worker, utf8_bytes
 
 _NO_MERGE = sys.maxsize
 _LONGEST_SHORT_WORD = 256
@@ -36,8 +36,9 @@ _CACHED_WORDS = 2**18
 _UNSUPPORTED_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
-# No word of a byte-level tokenizer runs on from a visible character into a space.
-_WORD_END = re.compile(r"(?<=\S)(?= )")
+_ASCII_WHITE_SPACE = " \t\n\v\f\r"
+_WHITE_SPACE_LAST_BYTES = [c.encode()[-1] for c in map(chr, range(0x3001)) if c.isspace()]
+_PUNCTUATION = ".,;:!?"
 
 
 def encode(docs: DataFrame, tokenizer_file: str, with_decoded: bool = False) -> DataFrame:
@@ -91,24 +92,63 @@ class Merges:
     """The ranked merges of a vocabulary, each given as the ids (left, right, merged)."""
 
     def __init__(self, merges: list[tuple[int, int, int]]):
-        self._rank = {(left, right): rank for rank, (left, right, _) in enumerate(merges)}.get
-        self._merged = [merged for _, _, merged in merges]
-
-    def apply(self, parts: list[int]) -> list[int]:
-        """Merge the ids of a word's letters: lowest rank first, and of equal ranks the leftmost."""
-        if len(parts) > _LONGEST_SHORT_WORD:
-            return self._apply_in_blocks(parts)
-        rank_of = self._rank
-        ranks = list(map(rank_of, pairwise(parts), repeat(_NO_MERGE)))
-        while ranks and (lowest := min(ranks)) != _NO_MERGE:
-            at = ranks.index(lowest)
-            parts[at] = merged = self._merged[lowest]
-            del parts[at + 1], ranks[at]
-            if at:
-                ranks[at - 1] = rank_of((parts[at - 1], merged), _NO_MERGE)
-            if at < len(ranks):
-                ranks[at] = rank_of((merged, parts[at + 1]), _NO_MERGE)
-        return parts
+        ranks = {(left, right): rank for rank, (left, right, _) in enumerate(merges)}
+        self._rank = ranks.get
+        self._merged = np.array([merged for _, _, merged in merges], np.int64)
+        pairs = sorted(ranks)
+        # A last pair that never merges gives every search a result.
+        self._pairs = np.array([*(left << 32 | right for left, right in pairs), sys.maxsize])
+        self._pair_ranks = np.array([*map(ranks.get, pairs), _NO_MERGE])
+
+    def apply(self, letters: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Merge the ids of words' letters: lowest rank first, and of equal ranks the leftmost.
+
+        Word ``i`` is ``letters[bounds[i] : bounds[i + 1]]``, and the result has the same form.
+        """
+        starts, lengths = bounds[:-1], np.diff(bounds)
+        ids = np.full(len(letters), -1, np.int32)
+        is_long = lengths > _LONGEST_SHORT_WORD
+        for start, length in zip(starts[is_long], lengths[is_long]):
+            merged = self._apply_in_blocks(letters[start : start + length].tolist())
+            ids[start : start + len(merged)] = merged
+
+        # The words under way by their number of parts, as groups of (starts, parts, ranks).
+        waiting = {}
+        for width in np.unique(lengths[~is_long & (lengths > 0)]).tolist():
+            firsts = starts[lengths == width]
+            parts = letters[firsts[:, None] + np.arange(width)]
+            ranks = np.full(parts.shape, _NO_MERGE)
+            ranks[:, :-1] = self._ranks(parts[:, :-1], parts[:, 1:])
+            waiting[width] = [(firsts, parts, ranks)]
+        while waiting:
+            firsts, parts, ranks = map(np.concatenate, zip(*waiting.pop(width := max(waiting))))
+            at = ranks.argmin(axis=1)
+            done = ranks[np.arange(len(at)), at] == _NO_MERGE
+            ids[firsts[done, None] + np.arange(width)] = parts[done]
+            if not done.all():
+                shorter = self._merge_at(parts[~done], ranks[~done], at[~done])
+                waiting.setdefault(width - 1, []).append((firsts[~done], *shorter))
+        return _without_gaps(ids, bounds)
+
+    def _merge_at(
+        self, parts: np.ndarray, ranks: np.ndarray, at: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Delete one boundary in each row, and refresh the ranks on both sides of it."""
+        rows, width = np.arange(len(at)), parts.shape[1] - 1
+        parts[rows, at] = self._merged[ranks[rows, at]]
+        ranks[rows, at] = _NO_MERGE
+        stays = np.arange(width + 1) != at[:, None] + 1
+        parts, ranks = parts[stays].reshape(-1, width), ranks[stays].reshape(-1, width)
+        for boundary in (at - 1, at):
+            inner = np.flatnonzero((boundary >= 0) & (boundary < width - 1))
+            left = boundary[inner]
+            ranks[inner, left] = self._ranks(parts[inner, left], parts[inner, left + 1])
+        return parts, ranks
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = left.astype(np.int64) << 32 | right
+        at = self._pairs.searchsorted(pairs)
+        return np.where(self._pairs[at] == pairs, self._pair_ranks[at], _NO_MERGE)
 
     def _apply_in_blocks(self, parts: list[int | None]) -> list[int]:
         """The same merges for a long word, where whole scans and shifts would be quadratic.
@@ -130,7 +170,7 @@ class Merges:
         while minima[block := int(minima.argmin())] != _NO_MERGE:
             at = block * width + int(blocks[block].argmin())
             gone = neighbour(at, 1)
-            parts[at], parts[gone], ranks[gone] = self._merged[ranks[at]], None, _NO_MERGE
+            parts[at], parts[gone], ranks[gone] = self._merged.item(ranks[at]), None, _NO_MERGE
             before, after = neighbour(at, -1), neighbour(gone, 1)
             ranks[before] = self._rank((parts[before], parts[at]), _NO_MERGE)
             ranks[at] = self._rank((parts[at], parts[after]), _NO_MERGE)
@@ -139,6 +179,12 @@ class Merges:
         return [part for part in parts[:-1] if part is not None]
 
 
+def _without_gaps(ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids that are not negative, and the bounds of the same words among them."""
+    kept = np.flatnonzero(ids >= 0)
+    return ids[kept], kept.searchsorted(bounds)
+
+
 class _Codec:
     """Turns columns of texts into columns of ids, and back."""
 
@@ -155,20 +201,24 @@ class _Codec:
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         self._merges = Merges([(ids[left], ids[right], ids[left + right]) for left, right in pairs])
 
-        self._special_ids = {token["content"]: token["id"] for token in settings["added_tokens"]}
+        special_ids = {token["content"]: token["id"] for token in settings["added_tokens"]}
+        self._special_ids = {t.encode(): np.int32(i).tobytes() for t, i in special_ids.items()}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
-        self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        tokens = {i: token for token, i in (ids | self._special_ids).items()}
+        self._special = re.compile(b"|".join(map(re.escape, longest_first)) or b"(?!)")
+        tokens = {i: token for token, i in (ids | special_ids).items()}
         self._tokens = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.string())
 
-        self._drops_white_space = not self._split_words(self._normalise(" \t\n\v\f\r"))
-        self._word_ids = WordCache(self._encode_word, _CACHED_WORDS)
-        self._chunk_ids = WordCache(self._encode_chunk, _CACHED_WORDS)
+        self._word_ends = self._sure_word_ends().ravel()
+        self._chunk_ids = BatchWordCache(self._encode_chunks, _CACHED_WORDS)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        packed = list(map(self._encode_text, texts.to_pylist()))
+        chunks, bounds = self._chunks(utf8_bytes(texts))
+        distinct = chunks.dictionary_encode()
+        packed = list(self._chunk_ids.of(distinct.dictionary.to_numpy(False).tolist()))
         ids = np.frombuffer(b"".join(packed), np.int32)
-        return list_array(ids, [len(text_ids) // ids.itemsize for text_ids in packed])
+        offsets = np.cumsum([0, *map(len, packed)]) // ids.itemsize
+        by_chunk = pa.ListArray.from_arrays(offsets, ids).take(distinct.indices)
+        return pa.ListArray.from_arrays(by_chunk.offsets.take(bounds), by_chunk.values)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         flat = ids.flatten().fill_null(-1).to_numpy()
@@ -181,21 +231,58 @@ class _Codec:
             texts = pa.array(map(self._decoder.decode, lists.to_pylist()), pa.string())
         return pc.if_else(ids.is_valid(), texts, None)
 
-    def _encode_text(self, text: str) -> bytes:
-        packed = []
-        for i, stretch in enumerate(self._special.split(text)):
-            if i % 2:
-                packed.append(array("i", [self._special_ids[stretch]]).tobytes())
-            elif self._drops_white_space:
-                packed += self._chunk_ids.of(stretch.encode().split())
-            else:
-                packed += self._chunk_ids.of(map(str.encode, _WORD_END.split(stretch)))
-        return b"".join(packed)
-
-    def _encode_chunk(self, chunk: bytes) -> bytes:
-        words = self._split_words(self._normalise(chunk.decode()))
-        return b"".join([self._word_ids[word] for word, _ in words])
-
-    def _encode_word(self, word: str) -> bytes:
-        letters = map(self._ids.get, [*word[:-1], word[-1] + self._suffix])
-        return array("i", self._merges.apply([i for i in letters if i is not None])).tobytes()
+    def _sure_word_ends(self) -> np.ndarray:
+        """By two bytes in a row, whether no word of the tokenizer runs on between them."""
+        ends = np.zeros((256, 256), bool)
+        # No word of a byte-level tokenizer runs on from a visible character into a space.
+        ends[:, ord(" ")] = True
+        ends[_WHITE_SPACE_LAST_BYTES] = False
+        if not self._words(_ASCII_WHITE_SPACE):
+            ends[:, list(_ASCII_WHITE_SPACE.encode())] = True
+        for letter, mark in product(ascii_letters, _PUNCTUATION):
+            ends[ord(letter), ord(mark)] = all(
+                self._words(letter + rest) == self._words(letter) + self._words(rest)
+                for rest in (mark, mark + mark, mark + letter, mark + "0")
+            )
+        return ends
+
+    def _chunks(self, texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+        """The texts cut at sure word ends and around special tokens, and each text's bounds."""
+        joined = np.frombuffer(b"".join(texts), np.uint8)
+        bounds = np.cumsum([0, *map(len, texts)])
+        is_cut = np.empty(len(joined) + 1, bool)
+        is_cut[1:-1] = self._word_ends[joined[:-1].astype(np.uint16) << 8 | joined[1:]]
+        is_cut[bounds] = True
+        for offset, text in zip(bounds, texts):
+            for match in self._special.finditer(text):
+                start, end = offset + match.start(), offset + match.end()
+                is_cut[start:end] = False
+                is_cut[start] = is_cut[end] = True
+        cuts = np.flatnonzero(is_cut)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
+        chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+        return chunks, cuts.searchsorted(bounds)
+
+    def _words(self, text: str) -> list[str]:
+        return [word for word, _ in self._split_words(self._normalise(text))]
+
+    def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
+        words = [self._words(chunk.decode()) for chunk in chunks]
+        ids, bounds = self._merges.apply(*self._letters(list(chain.from_iterable(words))))
+        offsets = bounds[np.cumsum([0, *map(len, words)])] * ids.itemsize
+        packed = ids.tobytes()
+        merged = (packed[start:end] for start, end in pairwise(offsets.tolist()))
+        return list(map(self._special_ids.get, chunks, merged))
+
+    def _letters(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of those letters of the words that the vocabulary has, and each word's bounds."""
+        codes = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
+        bounds = np.cumsum([0, *map(len, words)])
+        alphabet = list(map(chr, range(codes.max(initial=0) + 1)))
+        inner, final = (
+            np.int32([self._ids.get(letter + suffix, -1) for letter in alphabet])
+            for suffix in ("", self._suffix)
+        )
+        ids, lasts = inner[codes], bounds[1:] - 1
+        ids[lasts] = final[codes[lasts]]
+        return _without_gaps(ids, bounds)
