@@ -3,15 +3,21 @@ import math
 import random
 from itertools import combinations, pairwise
 from operator import lt
+from unittest.mock import patch
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import smallest_connected
 from tests.support import frame, haversine_km, tuples
+from trilane.functions.geo import great_circle_km, point
+from trilane.operators.boxes import Grid
 from trilane.operators.chains import with_chain_cluster
 from trilane.operators.components import pack_cell, unpack_cell, with_component
 from trilane.operators.proximity import pairs_nearby
 
+POINTS = "id INT, owner INT, time INT, latitude DOUBLE, longitude DOUBLE"
+
 
 def scattered_places(dice, per_region):
     """Places near Germany, the zero point, the date line and the pole, some of them twice."""
@@ -45,6 +51,58 @@ def test_nearby_pairs_equal_all_pairs_filtered(spark):
     assert tuples(pairs, F.col("probe.id").alias("a"), F.col("target.id").alias("b")) == expected
 
 
+def test_only_the_rows_of_a_crowd_are_gathered_into_boxes(spark):
+    couples = [(2 * n + owner, owner, 0, 40 + n / 10, 9.0) for n in range(100) for owner in (0, 1)]
+    crowd = [(1000 + n, 0, 0, 10.0, 20.0) for n in range(3000)] + [(4000, 1, 0, 10.0, 20.0)]
+    points = frame(spark, POINTS, couples + crowd)
+    match = Grid.boxes_in_reach
+    with patch.object(Grid, "boxes_in_reach", autospec=True, side_effect=match) as matched:
+        assert pairs_nearby(points, points, 0.8, {"time": 7}, "owner", lt).count() == 3100
+    _, probe_boxes, target_boxes = matched.call_args.args
+    for boxes in (probe_boxes, target_boxes):
+        assert tuples(boxes, "owner", "rows") == [(0, 3000), (1, 1)]
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
+def test_odd_rows_in_and_around_a_crowd_pair_as_in_a_cross_join(spark, settings, broadcast_bytes):
+    settings({"spark.trilane.maxBroadcastBytes": broadcast_bytes})
+    dice = random.Random(7)
+
+    def around_zero(owner, degrees, times):
+        place = (dice.uniform(-degrees, degrees) for _ in range(2))
+        return owner, dice.choice(times), *place
+
+    # Tiles meet at the zero point, and at time 0 the crowded ones border on almost empty ones.
+    rows = [around_zero(0, 0.01, range(10)) for _ in range(4000)]
+    rows += [around_zero(dice.choice([None, 1, 2]), 0.02, range(-20, 20)) for _ in range(150)]
+    rows += [(1, None, 0.0, 0.0), (1, 0, None, 0.0), (1, 0, 0.0, None), (3, 0, math.nan, 0.0)]
+    rows += [(1, 0, 91.0, 10.0), (2, 0, 89.0, -170.0)]
+    numbered = [(number, *row) for number, row in enumerate(rows)]
+    points = frame(spark, POINTS, numbered + numbered[::5])
+
+    def differ(one, other):
+        return ~one.eqNullSafe(other)
+
+    expected = (
+        points.alias("probe")
+        .crossJoin(points.alias("target"))
+        .where(differ(F.col("probe.owner"), F.col("target.owner")))
+        .where("abs(probe.time - target.time) <= 7")
+        .where(great_circle_km(point("probe."), point("target.")) <= 0.8)
+    )
+    pairs = pairs_nearby(points, points, 0.8, {"time": 7}, "owner", differ)
+    ids = F.col("probe.id").alias("a"), F.col("target.id").alias("b")
+    found = tuples(pairs, *ids)
+    assert len(found) > 1000 and found == tuples(expected, *ids)
+
+
+def test_an_empty_side_has_no_pairs(spark):
+    some, none = frame(spark, POINTS, [(1, 1, 0, 0.0, 0.0)]), frame(spark, POINTS, [])
+    for probes, targets in ((some, none), (none, some), (none, none)):
+        pairs = pairs_nearby(probes, targets, 1.0)
+        assert pairs.columns == ["probe", "target", "distance_km"] and pairs.isEmpty()
+
+
 def test_chain_clusters_equal_the_components_of_all_close_pairs(spark):
     places = scattered_places(random.Random(6), 180)
     links = [

@@ -52,7 +52,8 @@ class Grid:
         probes = probes.toDF(*(f"probe_{name}" for name in probes.columns))
         targets = targets.toDF(*(f"target_{name}" for name in targets.columns))
         filed = targets.withColumn("cell", self.cell("target_low_"))
-        pairs = spread_join(self._in_reached_cells(probes), filed, "cell").drop("cell")
+        copies = self.in_reached_cells(probes, "cell", "probe_low_", "probe_high_")
+        pairs = spread_join(copies, filed, "cell").drop("cell")
         for axis, reach in self.reach.items():
             gap = F.greatest(
                 F.col(f"probe_low_{axis}") - F.col(f"target_high_{axis}"),
@@ -61,10 +62,17 @@ class Grid:
             pairs = pairs.where(gap <= reach * SLACK)
         return pairs
 
-    def _in_reached_cells(self, probes: DataFrame) -> DataFrame:
+    def in_reached_cells(
+        self, probes: DataFrame, name: str, low: str = "", high: str = ""
+    ) -> DataFrame:
+        """A copy of each probe for every cell that it reaches, with the cell's id as ``name``.
+
+        A box has its two corners behind the prefixes ``low`` and ``high``; a point needs neither.
+        """
         copies = probes
         for axis, width in self.width.items():
-            first = F.floor((F.col(f"probe_low_{axis}") - self.reach[axis] * SLACK) / width)
-            last = F.floor((F.col(f"probe_high_{axis}") + self.reach[axis] * SLACK) / width)
-            copies = copies.withColumn(axis, F.explode(F.sequence(first, last)))
-        return copies.select(*probes.columns, F.xxhash64(*self.width).alias("cell"))
+            first = F.floor((F.col(low + axis) - self.reach[axis] * SLACK) / width)
+            last = F.floor((F.col(high + axis) + self.reach[axis] * SLACK) / width)
+            copies = copies.withColumn(f"_{axis}", F.explode(F.sequence(first, last)))
+        cell = F.xxhash64(*(f"_{axis}" for axis in self.width))
+        return copies.select(*probes.columns, cell.alias(name))

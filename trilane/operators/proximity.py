@@ -1,19 +1,32 @@
-"""A distance join on the globe, with no seam at the poles or the date line."""
+"""A distance join on the globe, with no seam at the poles or the date line.
+
+Space is cut into tiles. In a tile with few rows, these are compared directly. In a crowded one they
+are first shrunk to boxes, which takes several more shuffles but spares most comparisons.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trilane.functions.geo import great_circle_km, point
-from trilane.operators.boxes import BLOCK_ROWS, SPACE, Grid, in_space
+from trilane.operators.boxes import BLOCK_ROWS, SLACK, SPACE, Grid, in_space
 from trilane.operators.joins import lookup_join, spread_join
-from trilane.sources.scratch import checkpoint, checkpoint_measured
+from trilane.sources.scratch import checkpoint, checkpoint_measured, checkpoint_sized
 
 # Wider cells copy fewer boxes to their neighbours, narrower ones match fewer boxes in vain.
 _REACHES_PER_CELL = 6
+# Tiles can be wider, because the limit below bounds how many rows they compare in vain.
+_REACHES_PER_TILE = 2 * _REACHES_PER_CELL
+# Up to this many rows of both sides, a tile takes at most ``BLOCK_ROWS`` comparisons per row.
+_MAX_TILE_ROWS = 4 * BLOCK_ROWS
+_SAMPLES_PER_TILE = 32
+
+_TILE = "_tile"
+
+MayPair = Callable[[Column, Column], Column]
 
 
 def pairs_nearby(
@@ -22,18 +35,85 @@ def pairs_nearby(
     radius_km: float,
     within: Mapping[str, float] | None = None,
     owner: str | None = None,
-    may_pair: Callable[[Column, Column], Column] = lambda probe, target: F.lit(True),
+    may_pair: MayPair = lambda probe, target: F.lit(True),
 ) -> DataFrame:
     """Pairs of rows at most ``radius_km`` apart, as structs ``probe`` and ``target``.
 
     ``within`` gives the greatest allowed difference for further numeric columns, such as time.
     ``may_pair`` compares the two rows' ``owner``, which may be null. A box holds the rows of one
     owner in one cell, so the many rows of a hot owner that lie next to each other are never paired
-    only to be filtered out. The result also has ``distance_km``. Both inputs are read twice.
+    only to be filtered out. The result also has ``distance_km``. Both inputs are read three times.
     """
     within = dict(within or {})
     reach = dict.fromkeys(SPACE, radius_km) | within
-    grid = Grid(reach, {axis: distance * _REACHES_PER_CELL for axis, distance in reach.items()})
+    tiles, cells = _grid(reach, _REACHES_PER_TILE), _grid(reach, _REACHES_PER_CELL)
+    sides = _tiled(probes, targets, tiles)
+    crowded = _crowded_tiles(probes, targets, tiles)
+    scattered = (rows.join(crowded, _TILE, "left_anti") for rows in sides)
+    crowd_probes, crowd_targets = (rows.join(crowded, _TILE, "left_semi") for rows in sides)
+    crowds = checkpoint(_without_copies(crowd_probes)), checkpoint(crowd_targets.drop(_TILE))
+
+    def close(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.withColumn("distance_km", great_circle_km(point("probe."), point("target.")))
+        for axis, limit in within.items():
+            pairs = pairs.where(F.abs(F.col("probe")[axis] - F.col("target")[axis]) <= limit)
+        return pairs.where(F.col("distance_km") <= radius_km)
+
+    direct = _pairs_by_tile(*scattered, tiles, owner, may_pair)
+    return close(direct).union(close(_pairs_by_box(*crowds, cells, owner, may_pair)))
+
+
+def _grid(reach: Mapping[str, float], reaches_wide: int) -> Grid:
+    return Grid(reach, {axis: distance * reaches_wide for axis, distance in reach.items()})
+
+
+def _tiled(probes: DataFrame, targets: DataFrame, tiles: Grid) -> tuple[DataFrame, DataFrame]:
+    """Probes in all tiles that they reach and targets in their own, so each pair meets once."""
+    copies = tiles.in_reached_cells(in_space(probes), _TILE)
+    filed = in_space(targets).withColumn(_TILE, tiles.cell())
+    return copies.select(_TILE, *probes.columns), filed.select(_TILE, *targets.columns)
+
+
+def _crowded_tiles(probes: DataFrame, targets: DataFrame, tiles: Grid) -> DataFrame:
+    """The tiles with over ``_MAX_TILE_ROWS``, by a sample. Any choice gives the same pairs."""
+    # A sample by hash would overlook a crowd of equal rows.
+    fraction = _SAMPLES_PER_TILE / _MAX_TILE_ROWS
+    copies, filed = _tiled(probes.sample(fraction, seed=0), targets.sample(fraction, seed=1), tiles)
+    sizes = copies.select(_TILE).union(filed.select(_TILE)).groupBy(_TILE).count()
+    return checkpoint_sized(sizes.where(F.col("count") > _SAMPLES_PER_TILE).select(_TILE)).hinted()
+
+
+def _without_copies(probes: DataFrame) -> DataFrame:
+    """Each probe in only the first of its tiles. Rows that were equal to begin with all stay."""
+    columns = probes.drop(_TILE).columns
+    place = F.rank().over(Window.partitionBy(*columns).orderBy(_TILE))
+    return probes.withColumn("_place", place).where(F.col("_place") == 1).select(columns)
+
+
+def _pairs_by_tile(
+    probes: DataFrame, targets: DataFrame, tiles: Grid, owner: str | None, may_pair: MayPair
+) -> DataFrame:
+    """The pairs of rows in one tile that are within reach on every axis."""
+    sides = {"probe": probes, "target": targets}
+    # Computing the axes again after the shuffle keeps them out of it.
+    left, right = (in_space(rows.repartition(_TILE)).alias(role) for role, rows in sides.items())
+    pairs = left.join(right.hint("merge"), _TILE)
+    for axis, reach in tiles.reach.items():
+        gap = F.abs(F.col(f"probe.{axis}") - F.col(f"target.{axis}"))
+        pairs = pairs.where(gap <= reach * SLACK)
+    owners = (F.col(f"{role}.{owner}") if owner else F.lit(0) for role in sides)
+
+    def member(role: str) -> Column:
+        names = sides[role].drop(_TILE).columns
+        return F.struct(*(f"{role}.{name}" for name in names)).alias(role)
+
+    return pairs.where(may_pair(*owners)).select(*map(member, sides))
+
+
+def _pairs_by_box(
+    probes: DataFrame, targets: DataFrame, grid: Grid, owner: str | None, may_pair: MayPair
+) -> DataFrame:
+    """The pairs of rows whose boxes are within reach on every axis."""
     whose = F.col(owner) if owner else F.lit(0)
     box = F.xxhash64(grid.cell(), whose)
 
@@ -47,26 +127,26 @@ def pairs_nearby(
     def members(rows: DataFrame, role: str) -> DataFrame:
         return in_space(rows).select(box.alias(f"{role}_box"), F.struct(*rows.columns).alias(role))
 
-    probe_boxes, most_probes = probe_side = boxes(probes)
-    target_boxes, most_targets = probe_side if targets is probes else boxes(targets)
+    probe_boxes, most_probes = boxes(probes)
+    target_boxes, most_targets = boxes(targets)
     box_pairs = (
         grid.boxes_in_reach(probe_boxes, target_boxes)
         .where(may_pair(F.col("probe_owner"), F.col("target_owner")))
         .select("probe_box", "target_box", F.greatest("probe_rows", "target_rows").alias("rows"))
     )
-    row_pairs = _in_blocks if max(most_probes, most_targets) > BLOCK_ROWS else _row_pairs
-    pairs = row_pairs(box_pairs, members(probes, "probe"), members(targets, "target"))
-    pairs = pairs.withColumn("distance_km", great_circle_km(point("probe."), point("target.")))
-    for axis, limit in within.items():
-        pairs = pairs.where(F.abs(F.col("probe")[axis] - F.col("target")[axis]) <= limit)
-    return pairs.where(F.col("distance_km") <= radius_km)
+    sides = members(probes, "probe"), members(targets, "target")
+    if max(most_probes, most_targets) > BLOCK_ROWS:
+        return _in_blocks(box_pairs, *sides, {"probe": probe_boxes, "target": target_boxes})
+    return _row_pairs(box_pairs, *sides)
 
 
 def _row_pairs(box_pairs: DataFrame, probes: DataFrame, targets: DataFrame) -> DataFrame:
     return box_pairs.join(probes, "probe_box").join(targets, "target_box").select("probe", "target")
 
 
-def _in_blocks(box_pairs: DataFrame, probes: DataFrame, targets: DataFrame) -> DataFrame:
+def _in_blocks(
+    box_pairs: DataFrame, probes: DataFrame, targets: DataFrame, boxes: Mapping[str, DataFrame]
+) -> DataFrame:
     """The same pairs, with large boxes cut into blocks that are joined two at a time."""
     box_pairs = checkpoint(box_pairs)
     crowded = box_pairs.where(F.col("rows") > BLOCK_ROWS)
@@ -75,6 +155,14 @@ def _in_blocks(box_pairs: DataFrame, probes: DataFrame, targets: DataFrame) -> D
         paired = lookup_join(members, crowded, [f"{role}_box"], spread_by=role)
         return paired.select(F.xxhash64("probe_box", "target_box").alias("pair"), role)
 
+    def in_small_boxes(members: DataFrame, role: str) -> DataFrame:
+        large = boxes[role].where(F.col("rows") > BLOCK_ROWS).select("box").toDF(f"{role}_box")
+        return lookup_join(members, large, large.columns, "left_anti", spread_by=role)
+
     spread = spread_join(facing(probes, "probe"), facing(targets, "target"), "pair", BLOCK_ROWS)
-    others = _row_pairs(box_pairs.where(F.col("rows") <= BLOCK_ROWS), probes, targets)
+    others = _row_pairs(
+        box_pairs.where(F.col("rows") <= BLOCK_ROWS),
+        in_small_boxes(probes, "probe"),
+        in_small_boxes(targets, "target"),
+    )
     return others.union(spread.drop("pair"))
