@@ -69,6 +69,17 @@ def test_a_stretch_may_span_many_slices(rows, series, order):
     assert tuples(marked, "key", "step", "stretch") == expected
 
 
+@pytest.mark.parametrize("order", ORDERS.values(), ids=ORDERS)
+def test_work_per_key_keeps_null_keys_and_repeated_rows(rows, order):
+    def numbered(own_order, own_rows):
+        return own_order.scan(own_rows, earlier=sum_before(F.lit(1)))
+
+    keyless = rows.where("key = 'key3'").withColumn("key", F.lit(None).cast("string"))
+    odd = rows.union(rows.where("step % 3 = 0")).union(keyless)
+    assert tuples(order.per_key(odd, numbered)) == tuples(numbered(order, odd))
+    assert order.per_key(odd.limit(0), numbered).isEmpty()
+
+
 def test_versions_are_numbered_and_closed_across_slices(rows, series, tiny_slices):
     expected = []
     for key, own in series.items():

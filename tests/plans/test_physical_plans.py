@@ -5,9 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import assert_same_rows, frame, state, tuples
 from trilane import queries
 from trilane.operators.fuzzy import closest_entries
 from trilane.plans.air.geofence import read_geofence
+from trilane.plans.air.store import AIRCRAFT
+from trilane.plans.air.tracks import flight_segments, trajectories
 from trilane.sources.tables import read_table
 
 
@@ -20,6 +23,18 @@ def plan_of(capsys):
     return explained
 
 
+def shuffled_bytes(result):
+    """What the exchanges of a plan move when it runs. Adaptive execution must be off."""
+    result.collect()
+    nodes, total = [result._jdf.queryExecution().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        nodes += map(node.children().apply, range(node.children().size()))
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply("dataSize").value()
+    return total
+
+
 def test_the_box_of_the_geofence_reaches_the_scan_and_states_are_not_shuffled(
     spark, data_dir, plan_of
 ):
@@ -56,3 +71,21 @@ def test_ship_cards_do_not_read_the_raw_messages(spark, data_dir, plan_of):
 )
 def test_a_payload_is_parsed_once_however_many_filters_use_it(spark, data_dir, plan_of, query):
     assert plan_of(query(spark, data_dir("sf0.001"))).count("from_json(") == 1
+
+
+@pytest.mark.parametrize(
+    "build",
+    [trajectories, lambda aircraft, positions: flight_segments(positions)],
+    ids=["trajectories", "flights"],
+)
+def test_a_hot_aircraft_does_not_cost_the_others_a_second_shuffle(spark, settings, build):
+    names = ["hot" if n % 10 == 0 else f"a{n % 499}" for n in range(12_000)]
+    states = [state(n, name, 10 * n, latitude=n / 1000) for n, name in enumerate(names)]
+    positions = frame(spark, "air_states", states)
+    aircraft = frame(spark, AIRCRAFT.schema, [{"icao24": name} for name in set(names)])
+    settings({"spark.sql.adaptive.enabled": "false"})
+    whole = build(aircraft, positions)
+    settings({"spark.trilane.minSliceRows": "4"})
+    sliced = build(aircraft, positions)
+    assert 1 < shuffled_bytes(sliced) / shuffled_bytes(whole) < 1.3
+    assert_same_rows(tuples(sliced), tuples(whole))

air_logbook_refresh: regroup only the hot aircraft

Symptom: air_logbook_refresh shuffled 351 MB to read 46 MB of states and flights.
Evidence: One hot aircraft put all aircraft on the sliced window, so grouping by aircraft shuffled again: 58 MB for trajectories and 9 MB for flights, whose first shuffle also carried four columns twice.
Fix: KeyedOrder.per_key works on hot and other keys apart, so trajectories and flight_segments each shuffle the other aircraft once, as bare rows, and slice only the hot ones.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 915 -> 726 s, shuffle 3.49 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.22 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 243 -> 269 MB; at 6 GB of input CPU 2821 -> 2467 s, shuffle 24.59 -> 15.87 GB, spill 0.00 -> 0.00 GB, read 7.68 -> 7.58 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 403 -> 487 MB; with hot keys, at 1 GB of input CPU 721 -> 670 s, shuffle 3.15 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.13 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -143,6 +143,22 @@ class KeyedOrder:
         placed = bucketizer.transform(rows.withColumn("_place", place))
         return placed.withColumn(SLICE, F.col(SLICE).cast("int")).drop("_place")
 
+    def per_key(
+        self, rows: DataFrame, work: Callable[[KeyedOrder, DataFrame], DataFrame]
+    ) -> DataFrame:
+        """The result of ``work(self, rows)``, for work that treats each key on its own.
+
+        Grouping sliced rows by their key takes a second shuffle. So the keys that are not hot are
+        worked on apart and stay whole: their windows and groupings share one shuffle of bare rows.
+        """
+        if not self.cuts:
+            return work(self, rows.repartition(self.key))
+        if self.hot_keys is None:
+            return work(self, rows)
+        others = rows.where(~self._is_hot().eqNullSafe(True))
+        whole = KeyedOrder(self.key, self.order).per_key(others, work)
+        return whole.unionByName(work(self, rows.where(self._is_hot())))
+
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan, all in a single shuffle of the rows."""
         return self._scan(self.sliced(rows), scans).drop(SLICE)

@@ -80,7 +80,9 @@ def border_crossings(positions: DataFrame, fence: Geofence) -> DataFrame:
     )
 
 
-def flight_legs(positions: DataFrame, max_speed_kmh: float | None = None) -> DataFrame:
+def flight_legs(
+    positions: DataFrame, max_speed_kmh: float | None = None, order: KeyedOrder | None = None
+) -> DataFrame:
     """Airborne positions with ``started_at`` of their flight and its ``previous`` position.
 
     A flight ends on the ground, after a long silence and, if a speed limit is given, at a jump.
@@ -88,7 +90,8 @@ def flight_legs(positions: DataFrame, max_speed_kmh: float | None = None) -> Dat
     continues = is_airborne("previous.onground") & (leg_seconds() <= MAX_GAP_SECONDS)
     if max_speed_kmh is not None:
         continues &= leg_speed_kmh() <= max_speed_kmh
-    stretches = KeyedOrder.fit(positions, *POSITION_KEY).stretches(
+    order = order or KeyedOrder.fit(positions, *POSITION_KEY)
+    stretches = order.stretches(
         positions, ["observed_at", "latitude", "longitude", "onground"], continues
     )
     return stretches.where(is_airborne()).withColumnRenamed("stretch", "started_at")
@@ -97,17 +100,21 @@ def flight_legs(positions: DataFrame, max_speed_kmh: float | None = None) -> Dat
 def flight_segments(positions: DataFrame) -> DataFrame:
     """One row per flight, with its first known callsign, top altitude and length."""
     with_callsign_at = F.when(F.col("callsign").isNotNull(), F.col("observed_at"))
-    return (
-        flight_legs(positions)
-        .groupBy("icao24", "started_at")
-        .agg(
-            F.max("observed_at").alias("ended_at"),
-            F.count("*").alias("n_positions"),
-            F.min_by("callsign", with_callsign_at).alias("callsign"),
-            F.max("altitude").alias("max_altitude"),
-            F.zeroifnull(F.sum(leg_km())).alias("distance_km"),
+
+    def flights_of(order: KeyedOrder, tracks: DataFrame) -> DataFrame:
+        return (
+            flight_legs(tracks, order=order)
+            .groupBy("icao24", "started_at")
+            .agg(
+                F.max("observed_at").alias("ended_at"),
+                F.count("*").alias("n_positions"),
+                F.min_by("callsign", with_callsign_at).alias("callsign"),
+                F.max("altitude").alias("max_altitude"),
+                F.zeroifnull(F.sum(leg_km())).alias("distance_km"),
+            )
         )
-    )
+
+    return KeyedOrder.fit(positions, *POSITION_KEY).per_key(positions, flights_of)
 
 
 def country_traffic(positions: DataFrame, borders: DataFrame) -> DataFrame:
@@ -156,12 +163,14 @@ def trajectories(
     A long trajectory goes on in further rows, numbered by ``part_no``, so no row outgrows a task.
     """
     listed = ("observed_at", *POSITION_VALUES)
-    numbered = KeyedOrder.fit(positions, *POSITION_KEY).scan(
-        positions, earlier=sum_before(F.lit(1))
-    )
-    parts = numbered.groupBy(
-        "icao24", (F.floor(F.col("earlier") / part_size) + 1).alias("part_no")
-    ).agg(F.sort_array(F.collect_list(F.struct(*listed))).alias("points"))
+
+    def parts_of(order: KeyedOrder, tracks: DataFrame) -> DataFrame:
+        numbered = order.scan(tracks, earlier=sum_before(F.lit(1)))
+        return numbered.groupBy(
+            "icao24", (F.floor(F.col("earlier") / part_size) + 1).alias("part_no")
+        ).agg(F.sort_array(F.collect_list(F.struct(*listed))).alias("points"))
+
+    parts = KeyedOrder.fit(positions, *POSITION_KEY).per_key(positions, parts_of)
     described = aircraft.select("icao24", *AIRCRAFT_DETAILS)
     return lookup_join(parts, described, ["icao24"], spread_by="part_no").select(
         *described.columns, "part_no", *(F.col("points")[name].alias(name) for name in listed)
