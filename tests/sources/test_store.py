@@ -1,10 +1,11 @@
 import time
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.support import frame, tuples
+from tests.support import assert_same_rows, frame, tuples
 from trilane.sources.store import Store, StoreBusy, Table
 
 SCHEMA = "day INT, name STRING, value INT"
@@ -26,6 +27,10 @@ def touch(store):
         changes.notes["touches"] = changes.notes.get("touches", 0) + 1
 
 
+def added_up(stored, rows):
+    return stored.unionByName(rows).groupBy(*FACTS.key).agg(F.sum("value").alias("value"))
+
+
 def test_the_first_write_wins_when_inserting(spark, store):
     with store.transaction() as changes:
         added = changes.insert_absent(FACTS, frame(spark, SCHEMA, [(1, "a", 2), (4, "a", 2)]))
@@ -57,6 +62,31 @@ def test_a_repeated_key_rewrites_only_its_own_file(spark, store, settings):
     assert store.unused_folders() == []
 
 
+def test_only_rows_that_share_a_key_are_merged_even_in_a_large_batch(spark, store, settings):
+    settings({"spark.trilane.maxBroadcastBytes": "1000"})
+    alone = [(2, f"name {n}", n) for n in range(200)]
+    sharing = [(2, "a", 5), (4, "x", 1), (4, "x", 2)]
+    merge = Mock(side_effect=added_up)
+    with store.transaction() as changes:
+        changes.upsert(FACTS, frame(spark, SCHEMA, alone + sharing), merge)
+    assert [tuples(rows) for rows in merge.call_args.args] == [[(2, "a", 1)], sharing]
+    merged = [(2, "a", 6), (4, "x", 3)]
+    assert tuples(store.read(FACTS)) == sorted([INITIAL[0], *INITIAL[2:], *merged, *alone])
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
+def test_an_upsert_with_null_keys_copies_or_no_rows(spark, store, settings, broadcast_bytes):
+    settings({"spark.trilane.maxBroadcastBytes": broadcast_bytes})
+    arriving = [(2, None, 2), (2, None, 3), (3, None, 4), (2, "a", 5), (2, "c", 1), (2, "c", 1)]
+    with store.transaction() as changes:
+        changes.replace(FACTS, frame(spark, SCHEMA, [(2, None, 1), (2, "a", 1), (2, "b", 1)] * 2))
+        for rows in (arriving, [], [(9, "a", None)]):
+            changes.upsert(FACTS, frame(spark, SCHEMA, rows), added_up)
+    untouched = [(2, None, 1), (2, "b", 1)] * 2
+    written = [(2, None, 5), (3, None, 4), (2, "a", 7), (2, "c", 2), (9, "a", None)]
+    assert_same_rows(tuples(store.read(FACTS)), untouched + written)
+
+
 def test_nobody_sees_a_transaction_that_has_not_committed(spark, store):
     with pytest.raises(AnalysisException), store.transaction() as changes:
         changes.replace(FACTS, frame(spark, SCHEMA, []))

ship_run_commits: merge only the reports that share a key

Symptom: ship_run_commits shuffled 168 MB to read 37 MB of messages and positions.
Evidence: Every new report went through the merge's 36 MB shuffle with its raw payload, although only 19,000 of those 253,000 rows shared a key with another.
Fix: A partitioned upsert joins on just the keys that are stored already or repeat in the batch, and sends other new rows straight to the write while those keys measure under the broadcast limit; runs are looked up by number to make room for that lookup in the task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 669 -> 622 s, shuffle 2.92 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 226 -> 252 MB; at 6 GB of input CPU 2000 -> 1891 s, shuffle 18.03 -> 9.31 GB, spill 0.00 -> 0.00 GB, read 5.56 -> 5.56 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 653 -> 688 s, shuffle 2.95 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 226 -> 252 MB.

@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trilane.functions.times import MINUTE, slot_start, utc_day
+from trilane.functions.times import MINUTE, slot_number, slot_start, utc_day
 from trilane.operators.joins import lookup_join
 from trilane.operators.ranking import over_time_slots
 from trilane.plans.loading import take_unread
@@ -66,7 +66,10 @@ def load_strict_runs(
             return
 
         def messages_of(runs: DataFrame) -> DataFrame:
-            return lookup_join(parsed, runs, ["run_start"], "left_semi", spread_by="message_id")
+            # A lookup by a whole number takes far less of a task's memory than one by a time.
+            run = slot_number("run_start", RUN_SECONDS).alias("run")
+            numbered, wanted = parsed.select("*", run), runs.select(run)
+            return lookup_join(numbered, wanted, ["run"], "left_semi", spread_by="message_id")
 
         sound = messages_of(parts.where("succeeded"))
         growth = _growth(changes, sound.where(is_kind(POSITION)), logged)

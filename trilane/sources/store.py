@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 from trilane.session import run_together
 from trilane.settings import LEASE_SECONDS
 from trilane.sources.files import Folder
-from trilane.sources.scratch import checkpoint_sized, new_folder
+from trilane.sources.scratch import Sized, checkpoint, checkpoint_sized, new_folder
 from trilane.sources.tables import empty_frame, has_table, read_table
 
 _UNPARTITIONED = "all"
@@ -133,7 +133,8 @@ class Transaction(Snapshot):
         """Last write wins, or ``merge(stored, rows)`` decides.
 
         Of a partitioned table, only those files are rewritten in which a key comes again, and
-        ``merge`` sees only the stored rows with such a key. Any other table is merged whole.
+        ``merge`` sees only the stored rows with such a key. A new row that shares its key with no
+        other may pass it by, so it must leave such a row as it is. Any other table is merged whole.
         """
         key = list(table.key)
         if table.partition is None or not self.folders(table.name):
@@ -145,19 +146,24 @@ class Transaction(Snapshot):
                 self.replace(table, untouched.unionByName(rows.select(stored.columns)))
             return
 
-        arriving, nearby = self._neighbourhood(table, rows)
-        met = nearby.select(*key, "_metadata.file_path").join(arriving, key, "left_semi")
+        arriving, nearby = self._neighbourhood(table, rows.groupBy(*key, table.part()).count())
+        located = nearby.select(*key, "_metadata.file_path")
+        met = checkpoint(located.join(arriving.hinted(), key, "left_semi"))
         outdated = [_stored_name(path) for (path,) in met.select("file_path").distinct().collect()]
+        # Only keys with several rows need a decision. They are mostly a small share of the batch.
+        repeated = arriving.frame.where(F.col("count") > 1)
+        contested = checkpoint_sized(met.select(key).union(repeated.select(key)).distinct())
         stored = self._read_folders(table, outdated)
-        merged = merge(stored.join(arriving, key, "left_semi"), rows) if merge else rows
-        untouched = stored.join(arriving, key, "left_anti")
+        merged = _merge_contested(stored, rows, contested, merge) if merge else rows
+        untouched = stored.join(contested.hinted(), key, "left_anti")
         self.append(table, untouched.unionByName(merged.select(stored.columns)))
         self._drop_files(table, outdated)
 
     def met_again(self, table: Table, rows: DataFrame) -> DataFrame:
         """The stored rows whose key occurs in ``rows``."""
-        arriving, nearby = self._neighbourhood(table, rows)
-        return nearby.join(arriving, list(table.key), "left_semi")
+        keys = rows.select(*table.key, table.part()).distinct()
+        arriving, nearby = self._neighbourhood(table, keys)
+        return nearby.join(arriving.hinted(), list(table.key), "left_semi")
 
     def commit(self) -> None:
         """Publish the changes, unless somebody else has committed since they began."""
@@ -173,14 +179,14 @@ class Transaction(Snapshot):
         entry["schema"] = " ".join(table.schema.split())
         return entry["partitions"]
 
-    def _neighbourhood(self, table: Table, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The keys of ``rows``, and the stored partitions in which they could be.
+    def _neighbourhood(self, table: Table, keys: DataFrame) -> tuple[Sized, DataFrame]:
+        """Distinct ``keys`` with their ``part``, and the stored partitions in which they could be.
 
         For a batch of ordinary size the keys are broadcast, so the stored rows are not shuffled.
         """
-        arriving = checkpoint_sized(rows.select(*table.key, table.part()).distinct())
+        arriving = checkpoint_sized(keys)
         nearby = self.read(table, _part_names(arriving.frame) if table.partition else None)
-        return arriving.hinted(), nearby
+        return arriving, nearby
 
     def _drop_files(self, table: Table, files: list[str]) -> None:
         """Take files out of a table. The others of their folders are then listed one by one."""
@@ -345,6 +351,24 @@ def current_state(spark: SparkSession, name: str, data_dir: str, store_dir: str
     return state if state.version or not store_dir else open_store(spark, data_dir, name).snapshot()
 
 
+def _merge_contested(
+    stored: DataFrame, rows: DataFrame, contested: Sized, merge: Merge
+) -> DataFrame:
+    """The ``rows``, with those of the ``contested`` keys merged among themselves and the stored.
+
+    The others are spared the merge's shuffle, unless telling them apart would take one too.
+    """
+    keys = contested.hinted()
+    rivals = stored.join(keys, keys.columns, "left_semi")
+    if not contested.fits_broadcast:
+        return merge(rivals, rows)
+    # A null key meets no stored row, but a merge groups the new rows that have it.
+    same_key = [rows[name].eqNullSafe(keys[name]) for name in keys.columns]
+    merged = merge(rivals, rows.join(keys, same_key, "left_semi"))
+    alone = rows.join(keys, same_key, "left_anti")
+    return alone.select(stored.columns).union(merged.select(stored.columns))
+
+
 def _stored_name(file_path: str) -> str:
     """Table, write, partition and file."""
     return "/".join(unquote(file_path).split("/")[-4:])
