@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, state, tuples
+from tests.support import assert_same_rows, at, frame, state, tuples
 from trilane import queries
 from trilane.operators.fuzzy import closest_entries
 from trilane.plans.air.geofence import read_geofence
@@ -89,3 +89,12 @@ def test_a_hot_aircraft_does_not_cost_the_others_a_second_shuffle(spark, setting
     sliced = build(aircraft, positions)
     assert 1 < shuffled_bytes(sliced) / shuffled_bytes(whole) < 1.3
     assert_same_rows(tuples(sliced), tuples(whole))
+
+
+def test_aircraft_go_to_their_tracks_without_a_broadcast(spark, plan_of):
+    aircraft = frame(spark, AIRCRAFT.schema, [{"icao24": name} for name in ("a", "a", "b", None)])
+    positions = frame(spark, "air_states", [state(1, "a"), state(2, None), state(3, "unknown")])
+    tracks = trajectories(aircraft, positions)
+    plan = plan_of(tracks)
+    assert "Broadcast" not in plan and plan.count("Arguments: hashpartitioning") == 2
+    assert tuples(tracks, "icao24", "observed_at") == [("a", [at(0)])] * 2

air_logbook_refresh: join aircraft where their tracks lie

Symptom: Each trajectory task held a broadcast of all aircraft beside its sort, so its memory grew with the fleet.
Evidence: The tracks of all but the hot aircraft are already partitioned by aircraft when the details are joined.
Fix: lookup_join can leave partitioned rows in place and hash only each task's share of the lookup; trajectories uses that, and looks up the hot aircraft apart.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 915 -> 726 s, shuffle 3.49 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.22 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 243 -> 269 MB; at 6 GB of input CPU 2821 -> 2467 s, shuffle 24.59 -> 15.87 GB, spill 0.00 -> 0.00 GB, read 7.68 -> 7.58 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 403 -> 487 MB; with hot keys, at 1 GB of input CPU 721 -> 670 s, shuffle 3.15 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.13 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -25,15 +25,26 @@ _MAX_SALTED_KEYS = 10_000
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: str
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: str,
+    partitioned: bool = False,
 ) -> DataFrame:
     """``rows.join(lookup, keys, how)`` for inner and all left joins, with few lookup rows a key.
 
     The lookup is computed once. If its measured size allows it is broadcast, and ``rows`` is not
     shuffled. Otherwise the hot keys of ``rows`` are salted by ``spread_by``, a column that varies
     within a key, and their lookup rows are copied once per salt.
+
+    Rows that are already ``partitioned`` by the keys stay where they are at any size of the lookup,
+    of which each task holds only its own share.
     """
     keys = list(keys)
+    if partitioned:
+        return rows.join(lookup.hint("shuffle_hash"), keys, how)
     sized = checkpoint_sized(lookup)
     if sized.fits_broadcast:
         return rows.join(sized.hinted(), keys, how)

@@ -157,7 +157,11 @@ class KeyedOrder:
             return work(self, rows)
         others = rows.where(~self._is_hot().eqNullSafe(True))
         whole = KeyedOrder(self.key, self.order).per_key(others, work)
-        return whole.unionByName(work(self, rows.where(self._is_hot())))
+        return whole.unionByName(work(self, self.hot(rows)))
+
+    def hot(self, rows: DataFrame) -> DataFrame:
+        """The rows of the hot keys, from any table that has the key."""
+        return rows.where(self._is_hot())
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan, all in a single shuffle of the rows."""

@@ -21,6 +21,7 @@ from trilane.plans.air.states import (
 )
 from trilane.sources.flight_documents import read_flights
 from trilane.sources.lookups import read_borders
+from trilane.sources.scratch import checkpoint
 
 # After a longer silence nothing is assumed about what the aircraft did in between.
 MAX_GAP_SECONDS = 30 * MINUTE
@@ -163,16 +164,20 @@ def trajectories(
     A long trajectory goes on in further rows, numbered by ``part_no``, so no row outgrows a task.
     """
     listed = ("observed_at", *POSITION_VALUES)
+    described = checkpoint(aircraft.select("icao24", *AIRCRAFT_DETAILS))
 
     def parts_of(order: KeyedOrder, tracks: DataFrame) -> DataFrame:
         numbered = order.scan(tracks, earlier=sum_before(F.lit(1)))
-        return numbered.groupBy(
+        parts = numbered.groupBy(
             "icao24", (F.floor(F.col("earlier") / part_size) + 1).alias("part_no")
         ).agg(F.sort_array(F.collect_list(F.struct(*listed))).alias("points"))
+        owners = order.hot(described) if order.cuts else described
+        return lookup_join(
+            parts, owners, ["icao24"], spread_by="part_no", partitioned=not order.cuts
+        )
 
-    parts = KeyedOrder.fit(positions, *POSITION_KEY).per_key(positions, parts_of)
-    described = aircraft.select("icao24", *AIRCRAFT_DETAILS)
-    return lookup_join(parts, described, ["icao24"], spread_by="part_no").select(
+    described_parts = KeyedOrder.fit(positions, *POSITION_KEY).per_key(positions, parts_of)
+    return described_parts.select(
         *described.columns, "part_no", *(F.col("points")[name].alias(name) for name in listed)
     )
 
